@@ -1,10 +1,11 @@
 """Model experiments that leave a record in the registry. None of them moves an alias."""
 
 import logging
+import operator
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from barrelcast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _FOREST = "random_forest"
-_CONCURRENT_PRODUCTS = 4
+_CONCURRENT_PRODUCTS = 8
 _TRIAL_SCHEMA = """
     max_depth int, min_samples_leaf int, n_estimators int, validation_rows bigint,
     mae double, mse double, r2 double, is_best boolean
@@ -72,13 +73,14 @@ def challenge_families(split_rows: DataFrame, config: JobConfig, run_key: str) -
     training, validation = rows_of(split_rows, TRAINING), rows_of(split_rows, VALIDATION)
     vectorizer = Vectorizer.fit(training, config.forest.excluded_inputs)
     with vectorizer.training_vectors(training) as vectors:
-        forest = grow_forest(vectors, vectorizer, config.forest)
-        estimators = rival_estimators(config.forest.seed)
-        rivals = {family: RivalModel.fit(estimator, vectors, vectorizer) for family, estimator in estimators.items()}
+        fits = {_FOREST: partial(grow_forest, vectors, vectorizer, config.forest)}
+        for family, estimator in rival_estimators(config.forest.seed).items():
+            fits[family] = partial(RivalModel.fit, estimator, vectors, vectorizer)
+        models = dict(zip(fits, run_concurrently(spark, operator.call, fits.values(), len(fits)), strict=True))
 
     predictions = {
         family: materialize(model.predict(validation).select("feature_uid", LABEL, PREDICTION))
-        for family, model in {_FOREST: Scorer(forest), **rivals}.items()
+        for family, model in (models | {_FOREST: Scorer(models[_FOREST])}).items()
     }
     sizes = records_per_split(split_rows)
     runs = {
@@ -86,14 +88,14 @@ def challenge_families(split_rows: DataFrame, config: JobConfig, run_key: str) -
         for family, rows in predictions.items()
     }
     runs[_FOREST] = replace(runs[_FOREST], settings=config.forest)
-    best = min(runs, key=lambda family: (runs[family].scores.mae, family))
+    best = min(runs, key=lambda family: (runs[family].scores.mae or 0.0, family))
 
     registry = _registry(split_rows, config)
     if best == _FOREST:
-        registry.save_forest(runs[best].run_id, forest)
+        registry.save_forest(runs[best].run_id, models[best])
     else:
         folder = Folder(spark, config.warehouse) / "models" / uuid.uuid4().hex
-        rivals[best].save(folder)
+        models[best].save(folder)
         runs[best] = replace(runs[best], model_folder=folder.path)
     registry.record(list(runs.values()))
     log.info("best family: %s, %s", best, runs[best].scores)

@@ -1,8 +1,9 @@
 """Experiments that show how far a forest can be trusted, and how it should be set."""
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,35 +41,45 @@ def tune_forest(
     A shallower forest is the top of the deeper one with the same seed, so each leaf size is grown
     once, to the greatest depth, and cut back for the others.
     """
+    spark = training.sparkSession
     vectorizer = Vectorizer.fit(training, base.excluded_inputs)
-    trials = []
     with vectorizer.training_vectors(training) as vectors:
-        for leaf_size in leaf_sizes:
-            deepest = grow_forest(vectors, vectorizer, replace(base, max_depth=max(depths), min_samples_leaf=leaf_size))
-            for depth in depths:
-                settings = replace(base, max_depth=depth, min_samples_leaf=leaf_size)
-                forest = replace(deepest, nodes=cut_back(deepest.nodes, settings))
-                trials.append(Trial(settings, forest, score(Scorer(forest).predict(validation))))
-    return sorted(trials, key=lambda trial: (trial.scores.mae, trial.settings.max_depth, -trial.settings.min_samples_leaf))
+        deepest = [replace(base, max_depth=max(depths), min_samples_leaf=leaf_size) for leaf_size in leaf_sizes]
+        grown = run_concurrently(spark, partial(grow_forest, vectors, vectorizer), deepest, _CONCURRENT_FORESTS)
+
+    def try_out(settings: ForestSettings) -> Trial:
+        whole = grown[leaf_sizes.index(settings.min_samples_leaf)]
+        forest = replace(whole, nodes=cut_back(whole.nodes, settings))
+        return Trial(settings, forest, score(Scorer(forest).predict(validation)))
+
+    simplest_first = [
+        replace(base, max_depth=depth, min_samples_leaf=leaf_size)
+        for depth in sorted(depths)
+        for leaf_size in sorted(leaf_sizes, reverse=True)
+    ]
+    trials = run_concurrently(spark, try_out, simplest_first, _CONCURRENT_FORESTS)
+    return sorted(trials, key=lambda trial: trial.scores.mae or 0.0)
 
 
 def rolling_backtest(training_set: DataFrame, settings: ForestSettings, folds: int = 3) -> DataFrame:
     """Predict each of the latest months with an encoder and a forest fitted on all rows before it."""
     dated = training_set.where(F.col("transaction_date").isNotNull())
-    months = sorted(dated.groupBy(month_start()).agg(F.count(LABEL)).collect())
+    labelled_per_month = dict(dated.groupBy(month_start()).agg(F.count(LABEL)).collect())
     unpredicted = dated.withColumns({"fold_start": month_start(), PREDICTION: F.lit(None).cast("double")})
 
     def as_fold(rows: DataFrame, training_rows: int) -> DataFrame:
         return rows.select("fold_start", F.lit(training_rows).cast("bigint").alias("training_rows"), *PREDICTIONS)
 
-    results = [as_fold(unpredicted.where(F.lit(False)), 0)]
-    for fold_start, _ in months[-folds:]:
+    def predict_fold(fold_start: dt.date) -> DataFrame:
         rows = unpredicted.where(F.col("fold_start") == fold_start)
-        training_rows = sum(labelled for month, labelled in months if month < fold_start)
+        training_rows = sum(labelled for month, labelled in labelled_per_month.items() if month < fold_start)
         if training_rows:
             rows = Scorer(fit_forest(dated.where(F.col("transaction_date") < fold_start), settings)).predict(rows)
-        results.append(as_fold(rows, training_rows))
-    return reduce(DataFrame.unionByName, results)
+        return as_fold(rows, training_rows)
+
+    latest_months = sorted(labelled_per_month)[-folds:]
+    predicted = run_concurrently(dated.sparkSession, predict_fold, latest_months, _CONCURRENT_FORESTS)
+    return reduce(DataFrame.unionByName, predicted) if predicted else as_fold(unpredicted, 0)
 
 
 def gain_shares(forest: Forest) -> dict[str, float]:

@@ -109,7 +109,8 @@ class Scorer:
             return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
 
         numbers = [(F.zeroifnull(name) if name in LAGS else F.col(name)).cast("double") for name in NUMERIC_INPUTS]
-        return leaf_sums(*numbers, *SERIES)
+        # The marking keeps the optimizer from copying the call into every expression that uses its result.
+        return leaf_sums.asNondeterministic()(*numbers, *SERIES)
 
 
 def forecast_recursively(states: DataFrame, scorer: Scorer, horizon_days: int = 7) -> DataFrame:

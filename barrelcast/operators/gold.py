@@ -17,9 +17,9 @@ def by_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("transaction_date")
 
 
-def daily_sums(transactions: DataFrame) -> DataFrame:
+def daily_sums(transactions: DataFrame, *also_by: str) -> DataFrame:
     """Unrounded sums and counts per day and series. Every measure is additive across batches."""
-    return transactions.groupBy(*SERIES_DAY).agg(
+    return transactions.groupBy(*SERIES_DAY, *also_by).agg(
         *DecimalSum.of("demand_quantity").as_columns("demand"),
         *DecimalSum.of("unit_price_usd").as_columns("price"),
         F.sum("available_inventory").alias("inventory_sum"),

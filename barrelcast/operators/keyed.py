@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelcast.sources.scratch import materialize
+
 BROADCAST_KEYS = 1_000_000
 """The most keys that are sent to every executor; more than that are joined by a shuffle."""
 
@@ -26,10 +28,13 @@ class KeySet:
 
     def __init__(self, batch: DataFrame, key: Sequence[str]):
         self._key = key
-        self.size, lowest, highest = batch.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        size, lowest, highest = batch.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
         self._in_range = F.col(key[0]).isNull() | F.col(key[0]).between(lowest, highest)
-        keys = batch.select(*_renamed(key)).distinct()
-        self._keys = F.broadcast(keys) if self.size <= BROADCAST_KEYS else keys
+        keys = batch.select(*_renamed(key))
+        if size > BROADCAST_KEYS:
+            keys = materialize(keys.distinct())
+            size = keys.count()
+        self._keys = F.broadcast(keys) if size <= BROADCAST_KEYS else keys
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. The range test lets Parquet skip unrelated files."""

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from barrelcast.columns import TRANSACTION, TRANSACTION_VALUES
 from barrelcast.functions.names import exact_column
-from barrelcast.operators.keyed import KeySet, with_counterpart
+from barrelcast.operators.keyed import with_counterpart
 from barrelcast.operators.ranking import first_per_key
-from barrelcast.sources.scratch import materialize
 
 KEY = ("transaction_id",)
 
@@ -26,26 +25,22 @@ def deduplicate(records: DataFrame) -> DataFrame:
     return first_per_key(records, KEY, _preference(records))
 
 
-def improvements(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def improvements(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The records of a batch that `deduplicate` strictly prefers to the stored record of their id.
 
     `displaced` holds the values of the stored record that gives way, and is null for a new id.
+    Narrow `stored` to the batch's ids first, so that the whole table is not shuffled.
     """
-    candidates = materialize(deduplicate(batch))
-    rivals = KeySet(candidates, KEY).matching(stored.select(*TRANSACTION))
-    return preferred_over(candidates, rivals)
-
-
-def preferred_over(candidates: DataFrame, rivals: DataFrame) -> DataFrame:
-    """As `improvements`, for two sets of records that each have one row per id."""
     displaced = F.col("displaced")
-    paired = with_counterpart(candidates, rivals.select(*TRANSACTION), KEY, "displaced")
+    paired = with_counterpart(deduplicate(batch), stored.select(*TRANSACTION), KEY, "displaced")
     return paired.where(displaced.isNull() | (F.struct(*TRANSACTION_VALUES) < displaced))
 
 
-def displaced_records(changes: DataFrame) -> DataFrame:
-    """The values of the stored records that `improvements` push out."""
-    return changes.where(F.col("displaced").isNotNull()).select("displaced.*")
+def signed_values(changes: DataFrame) -> DataFrame:
+    """The values that `improvements` bring in, with `is_added` true, and those they push out, with false."""
+    added = changes.select(*TRANSACTION_VALUES, F.lit(True).alias("is_added"))
+    removed = changes.where(F.col("displaced").isNotNull()).select("displaced.*", F.lit(False).alias("is_added"))
+    return added.unionByName(removed)
 
 
 def apply_change_feed(records: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def model_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's testing predictions with 90% intervals from its validation errors, for stock planning."""
     _, forest = inputs.champion(spark, data_dir)
-    predicted = Scorer(forest).predict(inputs.split_rows(spark, data_dir))
-    return with_intervals(rows_of(predicted, TESTING), rows_of(predicted, VALIDATION))
+    scorer, split_rows = Scorer(forest), inputs.split_rows(spark, data_dir)
+    return with_intervals(scorer.predict(rows_of(split_rows, TESTING)), scorer.predict(rows_of(split_rows, VALIDATION)))
 
 
 def saved_models_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, SERIES, SERIES_DAY, TRANSACTION, TRANSACTION_VALUES
+from barrelcast.columns import DAILY_TOTALS, SERIES, SERIES_DAY, TRANSACTION, TRANSACTION_VALUES
 from barrelcast.operators import gold, silver
 from barrelcast.operators.keyed import KeySet
+from barrelcast.operators.ranking import first_per_key
 from barrelcast.sources.scratch import materialize
 from barrelcast.sources.warehouse import Table
 from barrelcast.streaming.sinks import KeyedSink, Trigger, start_stream
@@ -60,19 +61,17 @@ class DailyTotalsStream:
         self._totals.create_if_absent(gold.with_totals(gold.daily_sums(self._counted.read())).schema)
 
     def _write_batch(self, records: DataFrame, batch_id: int) -> None:
-        candidates = materialize(silver.deduplicate(records))
-        changes = materialize(silver.preferred_over(candidates, self._counted.read(KeySet(candidates, silver.KEY))))
-        added = gold.daily_sums(changes)
-        measures = [name for name in added.columns if name not in SERIES_DAY]
-        taken_back = gold.daily_sums(silver.displaced_records(changes)).withColumns({n: -F.col(n) for n in measures})
-        self._update_gold(materialize(added.unionByName(taken_back)), batch_id)
+        changes = materialize(silver.improvements(records, self._counted.read(KeySet(records, silver.KEY))))
+        self._update_gold(silver.signed_values(changes), batch_id)
         self._counted.upsert(changes.select(*TRANSACTION), batch_id)
 
-    def _update_gold(self, difference: DataFrame, batch_id: int) -> None:
-        stored = self._totals.read(KeySet(difference, SERIES_DAY)).select(*difference.columns)
-        sums = [F.sum(name).alias(name) for name in difference.columns if name not in SERIES_DAY]
-        updated = gold.with_totals(stored.unionByName(difference).groupBy(*SERIES_DAY).agg(*sums))
-        self._totals.upsert(updated, batch_id, is_deletion=F.col("transactions") == 0)
+    def _update_gold(self, signed: DataFrame, batch_id: int) -> None:
+        difference = gold.daily_sums(signed, "is_added")
+        stored = self._totals.read(KeySet(signed, SERIES_DAY)).withColumn("is_added", F.lit(True))
+        measures = (name for name in difference.columns if name not in (*SERIES_DAY, "is_added"))
+        sums = [F.expr(f"sum(IF(is_added, {name}, -{name})) AS {name}") for name in measures]
+        updated = stored.select(*difference.columns).unionByName(difference).groupBy(*SERIES_DAY).agg(*sums)
+        self._totals.upsert(gold.with_totals(updated), batch_id, is_deletion=F.col("transactions") == 0)
 
 
 class LatestFeaturesStream(DailyTotalsStream):
@@ -90,12 +89,11 @@ class LatestFeaturesStream(DailyTotalsStream):
         super()._create_gold()
         self._serving.create_if_absent(gold.daily_features(self._totals.read()).schema)
 
-    def _update_gold(self, difference: DataFrame, batch_id: int) -> None:
-        super()._update_gold(difference, batch_id)
-        touched = difference.select(*SERIES).dropna().distinct()
+    def _update_gold(self, signed: DataFrame, batch_id: int) -> None:
+        super()._update_gold(signed, batch_id)
+        touched = signed.select(*SERIES).dropna()
         features = gold.daily_features(self._totals.read(KeySet(touched, SERIES)))
-        newest = features.withColumn("next_date", F.lead("transaction_date").over(gold.by_series())).where(
-            F.col("next_date").isNull()
-        )
-        current = newest.join(touched, list(SERIES), "right").select(*DAILY_FEATURES)
-        self._serving.upsert(current, batch_id, is_deletion=F.col("transaction_date").isNull())
+        # An undated row per series comes out on top only where no dated one is left, and deletes it.
+        candidates = features.unionByName(touched, allowMissingColumns=True)
+        newest = first_per_key(candidates, SERIES, [F.desc_nulls_last("transaction_date")])
+        self._serving.upsert(newest, batch_id, is_deletion=F.col("transaction_date").isNull())

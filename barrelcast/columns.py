@@ -41,5 +41,6 @@ MODEL_INPUTS = {
 NUMERIC_INPUTS = tuple(name for name in MODEL_INPUTS if name not in SERIES)
 
 FEATURE_TABLE = ("feature_uid", *SERIES_DAY, *NUMERIC_INPUTS)
+LABEL_TABLE = ("feature_uid", LABEL)
 TRAINING_SET = (*FEATURE_TABLE, LABEL)
 PREDICTIONS = ("feature_uid", *SERIES_DAY, LABEL, PREDICTION)

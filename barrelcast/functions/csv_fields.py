@@ -1,7 +1,8 @@
 """Splitting CSV lines into fields and reading typed values from them.
 
 Spark's own casts are too lenient for delivered files: they read `2024` as a date and `NaN` or
-`1d` as numbers. Each reader here checks the form first and gives null for anything else.
+`1d` as numbers, and a cast that fails is slow. Each reader here checks the form first and gives
+null for anything else.
 """
 
 from pyspark.sql import Column
@@ -14,7 +15,7 @@ _ENCLOSING_QUOTES = rf'\A"({_QUOTED_TEXT})"?'
 
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
-_DATE = r"((?!0000)\d{4}-\d{2}-\d{2})"
+_DATE = r"(?!0000)\d{4}-\d{2}-\d{2}"
 _OPTIONAL_TIME = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
 
 
@@ -51,4 +52,4 @@ def read_number(text: Column) -> Column:
 def read_date(text: Column, allow_time: bool = True) -> Column:
     """A valid yyyy-MM-dd date; a following HH:mm:ss is dropped if `allow_time`."""
     pattern = _padded(_DATE + _OPTIONAL_TIME if allow_time else _DATE)
-    return F.regexp_extract(text, pattern, 1).try_cast("date")
+    return F.when(text.rlike(pattern), F.substring(F.trim(text), 1, 10).try_cast("date"))

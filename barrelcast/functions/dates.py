@@ -24,6 +24,11 @@ def nightly_run_start(date: Column) -> Column:
     return date.cast("timestamp_ntz") + F.lit(_NIGHTLY_RUN_AFTER)
 
 
+def latest_night(now: dt.datetime) -> dt.date:
+    """The latest date whose nightly run is due. It stays the same for a day, so a restart finds it again."""
+    return (now.astimezone(dt.UTC) - _NIGHTLY_RUN_AFTER).date()
+
+
 def utc_literal(moment: dt.datetime) -> Column:
     """A moment as a zone-less UTC timestamp; a moment without a zone is taken to be UTC."""
     if moment.tzinfo:

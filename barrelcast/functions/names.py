@@ -18,9 +18,14 @@ def is_blank(column: str) -> Column:
     return F.coalesce(F.trim(column), F.lit("")) == ""
 
 
+def quoted(name: str) -> str:
+    """A name as a SQL identifier, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def exact_column(name: str) -> Column:
-    """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def fold_name(name: Column) -> Column:

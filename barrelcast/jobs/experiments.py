@@ -1,7 +1,6 @@
 """Model experiments that leave a record in the registry. None of them moves an alias."""
 
 import logging
-import operator
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, replace
@@ -20,7 +19,7 @@ from barrelcast.models.scoring import Scorer
 from barrelcast.models.vectors import Vectorizer
 from barrelcast.operators.evaluation import score
 from barrelcast.operators.splits import TESTING, TRAINING, VALIDATION, records_per_split, rows_of
-from barrelcast.session import run_concurrently
+from barrelcast.session import run_concurrently, run_together
 from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.files import Folder
 from barrelcast.sources.scratch import materialize, scratch_folder
@@ -29,7 +28,7 @@ from barrelcast.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _FOREST = "random_forest"
-_CONCURRENT_PRODUCTS = 8
+_CONCURRENT_PRODUCTS = 12
 _TRIAL_SCHEMA = """
     max_depth int, min_samples_leaf int, n_estimators int, validation_rows bigint,
     mae double, mse double, r2 double, is_best boolean
@@ -76,7 +75,7 @@ def challenge_families(split_rows: DataFrame, config: JobConfig, run_key: str) -
         fits = {_FOREST: partial(grow_forest, vectors, vectorizer, config.forest)}
         for family, estimator in rival_estimators(config.forest.seed).items():
             fits[family] = partial(RivalModel.fit, estimator, vectors, vectorizer)
-        models = dict(zip(fits, run_concurrently(spark, operator.call, fits.values(), len(fits)), strict=True))
+        models = dict(zip(fits, run_together(spark, *fits.values()), strict=True))
 
     predictions = {
         family: materialize(model.predict(validation).select("feature_uid", LABEL, PREDICTION))
@@ -138,7 +137,7 @@ def train_per_product(split_rows: DataFrame, config: JobConfig, run_key: str, mi
         rows = by_product.read([product.part])
         model_name = f"{config.model_name}/{product.product_name}"
         run_id = run_id_for(model_name, run_key)
-        forest = fit_forest(rows_of(rows, TRAINING), settings)
+        forest = fit_forest(rows_of(rows, TRAINING), settings, min(len(products), _CONCURRENT_PRODUCTS))
         registry.save_forest(run_id, forest)
         keep(Scorer(forest).predict(rows_of(rows, TESTING)), "product_forest")
         return Run(run_id, model_name, settings, {TRAINING: product.training_rows})

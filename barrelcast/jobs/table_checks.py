@@ -4,23 +4,40 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
+from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, FEATURE_TABLE, LABEL_TABLE, TRANSACTION
 from barrelcast.sources.datasets import frame_of
-from barrelcast.sources.warehouse import Table, Warehouse
+from barrelcast.sources.warehouse import Table
+from barrelcast.tables import Tables
 
 _CHECKS = ("exists", "has_records", "unique_column_names", "required_columns")
 
 
-def check_tables(warehouse: Warehouse, required_columns: Mapping[str, Collection[str]]) -> DataFrame:
-    """Four rows per named table, each with what was `observed` and whether the check `passed`.
+def check_tables(required_columns: Mapping[Table, Collection[str]]) -> DataFrame:
+    """Four rows per table, each with what was `observed` and whether the check `passed`.
 
     A missing table fails all its checks and does not keep the others from being checked.
     """
     results = [
-        {"table_name": name, "check_name": check, "observed": observed, "passed": passed}
-        for name, required in required_columns.items()
-        for check, (observed, passed) in _check(warehouse.table(name), required).items()
+        {"table_name": table.name, "check_name": check, "observed": observed, "passed": passed}
+        for table, required in required_columns.items()
+        for check, (observed, passed) in _check(table, required).items()
     ]
-    return frame_of(warehouse.spark, results, "table_name string, check_name string, observed bigint, passed boolean")
+    spark = next(iter(required_columns)).spark
+    return frame_of(spark, results, "table_name string, check_name string, observed bigint, passed boolean")
+
+
+def check_prepared_tables(tables: Tables) -> DataFrame:
+    """Check every layer that the preparation task writes."""
+    return check_tables(
+        {
+            tables.bronze: TRANSACTION,
+            tables.silver: TRANSACTION,
+            tables.daily_totals: DAILY_TOTALS,
+            tables.daily_features: DAILY_FEATURES,
+            tables.features: FEATURE_TABLE,
+            tables.labels: LABEL_TABLE,
+        }
+    )
 
 
 def _check(table: Table, required: Collection[str]) -> dict[str, tuple[int | None, bool]]:

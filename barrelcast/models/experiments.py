@@ -45,7 +45,8 @@ def tune_forest(
     vectorizer = Vectorizer.fit(training, base.excluded_inputs)
     with vectorizer.training_vectors(training) as vectors:
         deepest = [replace(base, max_depth=max(depths), min_samples_leaf=leaf_size) for leaf_size in leaf_sizes]
-        grown = run_concurrently(spark, partial(grow_forest, vectors, vectorizer), deepest, _CONCURRENT_FORESTS)
+        grow = partial(grow_forest, vectors, vectorizer, forests_at_once=min(len(deepest), _CONCURRENT_FORESTS))
+        grown = run_concurrently(spark, grow, deepest, _CONCURRENT_FORESTS)
 
     def try_out(settings: ForestSettings) -> Trial:
         whole = grown[leaf_sizes.index(settings.min_samples_leaf)]
@@ -62,7 +63,7 @@ def tune_forest(
 
 
 def rolling_backtest(training_set: DataFrame, settings: ForestSettings, folds: int = 3) -> DataFrame:
-    """Predict each of the latest months with an encoder and a forest fitted on all rows before it."""
+    """Predict each of the latest months with an encoder and a forest fitted on the labelled rows before it."""
     dated = training_set.where(F.col("transaction_date").isNotNull())
     labelled_per_month = dict(dated.groupBy(month_start()).agg(F.count(LABEL)).collect())
     unpredicted = dated.withColumns({"fold_start": month_start(), PREDICTION: F.lit(None).cast("double")})
@@ -74,7 +75,8 @@ def rolling_backtest(training_set: DataFrame, settings: ForestSettings, folds: i
         rows = unpredicted.where(F.col("fold_start") == fold_start)
         training_rows = sum(labelled for month, labelled in labelled_per_month.items() if month < fold_start)
         if training_rows:
-            rows = Scorer(fit_forest(dated.where(F.col("transaction_date") < fold_start), settings)).predict(rows)
+            earlier = dated.where((F.col("transaction_date") < fold_start) & F.col(LABEL).isNotNull())
+            rows = Scorer(fit_forest(earlier, settings, min(folds, _CONCURRENT_FORESTS))).predict(rows)
         return as_fold(rows, training_rows)
 
     latest_months = sorted(labelled_per_month)[-folds:]

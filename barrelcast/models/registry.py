@@ -14,6 +14,7 @@ from barrelcast.models import selection
 from barrelcast.models.forest import ForestSettings
 from barrelcast.models.scoring import ENCODER_COLUMNS, NODE_COLUMNS, Forest
 from barrelcast.operators.evaluation import Scores
+from barrelcast.session import run_together
 from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.warehouse import Table
 from barrelcast.tables import Tables
@@ -127,9 +128,12 @@ class ModelRegistry:
     def save_forest(self, run_id: str, forest: Forest) -> None:
         """Store a run's input types, encoder and trees."""
         inputs = [{"input_name": name, "data_type": data_type} for name, data_type in forest.inputs.items()]
-        self._save(self._tables.model_inputs, run_id, frame_of(self._spark, inputs, _INPUT_SCHEMA))
-        self._save(self._tables.encoders, run_id, forest.encoder.select(*ENCODER_COLUMNS))
-        self._save(self._tables.forests, run_id, forest.nodes.select(*NODE_COLUMNS))
+        run_together(
+            self._spark,
+            lambda: self._save(self._tables.model_inputs, run_id, frame_of(self._spark, inputs, _INPUT_SCHEMA)),
+            lambda: self._save(self._tables.encoders, run_id, forest.encoder.select(*ENCODER_COLUMNS)),
+            lambda: self._save(self._tables.forests, run_id, forest.nodes.select(*NODE_COLUMNS)),
+        )
 
     def load_forest(self, run_id: str | None) -> Forest:
         """A run's saved forest; it has no trees if none was saved."""

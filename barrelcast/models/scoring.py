@@ -95,7 +95,7 @@ class Scorer:
     def _leaf_sums(self, forest: Forest, first_tree: int, last_tree: int) -> Column:
         nodes = forest.nodes.where(F.col("tree_no").between(first_tree, last_tree)).select(*NODE_COLUMNS)
         # Only categories that a node tests are needed, which bounds them by the number of nodes.
-        tested = forest.encoder.join(nodes.select("input_index").distinct(), "input_index", "left_semi").toArrow()
+        tested = forest.encoder.join(F.broadcast(nodes), "input_index", "left_semi").toArrow()
         encoders = [tested.filter(pc.field("source_column") == name) for name in SERIES]
         credit_groups = [CONTRIBUTIONS.index(part) for part in _CREDITED_TO] if self._explain else []
         numeric_count = len(NUMERIC_INPUTS)

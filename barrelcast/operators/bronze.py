@@ -1,6 +1,7 @@
 """Bronze: typed records from CSV lines, each read by the header of its own file."""
 
 from collections.abc import Iterable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,14 +15,10 @@ MAX_EXTRA_COLUMNS = 2_000
 _NUMBER_READERS = {"demand_quantity": read_number, "unit_price_usd": read_number, "available_inventory": read_integer}
 _READERS = {"transaction_date": read_date, **_NUMBER_READERS}
 
-# Narrowest first: a column gets the first type that all its values fit.
-_INFERRED_TYPES = {
-    "int": read_integer,
-    "bigint": lambda text: read_integer(text, "bigint"),
-    "double": read_number,
-    "date": lambda text: read_date(text, allow_time=False),
-    "timestamp": read_date,
-}
+# Narrowest first: each type holds all values of the types before it in its family.
+_NUMBER_TYPES = {"int": read_integer, "bigint": partial(read_integer, data_type="bigint"), "double": read_number}
+_TIME_TYPES = {"date": partial(read_date, allow_time=False), "timestamp": read_date}
+_TYPE_NAMES = [*_NUMBER_TYPES, *_TIME_TYPES, "string"]
 
 LINE_DETAILS = ("line_no", "reason", "line_text")
 _OWN_COLUMNS = ("file_name", *TRANSACTION, *LINE_DETAILS, "bronze_ingestion_timestamp", "silver_ingestion_timestamp")
@@ -60,22 +57,32 @@ def checked_records(delivery: Delivery) -> DataFrame:
 def infer_column_types(delivery: Delivery) -> DataFrame:
     """Per file and header position, the narrowest type that fits every filled field."""
     fields = delivery.body.select("file_key", F.posexplode(split_fields(F.col("line_text"))).alias("offset", "text"))
-    all_fit = [F.bool_and(read(F.col("text")).isNotNull()).alias(name) for name, read in _INFERRED_TYPES.items()]
     observed = (
-        fields.where(F.col("text") != "").groupBy("file_key", "offset").agg(F.count("*").alias("filled"), *all_fit)
+        fields.where(F.col("text") != "")
+        .withColumn("type_no", _narrowest_type_no(F.col("text")))
+        .groupBy("file_key", "offset")
+        .agg(F.count("*").alias("filled"), F.min("type_no").alias("narrowest"), F.max("type_no").alias("widest"))
     )
     declared = file_layouts(delivery).select(
         "file_key", "file_name", F.posexplode("column_names").alias("offset", "column_name")
     )
+    is_one_family = (F.col("narrowest") < len(_NUMBER_TYPES)) == (F.col("widest") < len(_NUMBER_TYPES))
     return declared.join(observed, ["file_key", "offset"], "left").select(
         "file_name",
         (F.col("offset") + 1).alias("column_no"),
         "column_name",
-        F.coalesce(*(F.when(F.col(name), name) for name in _INFERRED_TYPES), F.lit("string")).alias("inferred_type"),
+        F.when(is_one_family, F.get(F.lit(_TYPE_NAMES), "widest")).otherwise("string").alias("inferred_type"),
         F.zeroifnull("filled").alias("filled_fields"),
     )
 
 
+def _narrowest_type_no(text: Column) -> Column:
+    readers = enumerate((_NUMBER_TYPES | _TIME_TYPES).values())
+    first_fit = F.coalesce(*(F.when(read(text).isNotNull(), type_no) for type_no, read in readers))
+    may_be_typed = F.ascii(F.ltrim(text)) <= ord("9")
+    return F.coalesce(F.when(may_be_typed, first_fit), F.lit(_TYPE_NAMES.index("string")))
+
+
 def _read_records(delivery: Delivery, layouts: DataFrame) -> DataFrame:
     layouts = layouts.withColumn("column_names", _made_distinct(F.col("column_names")))
     extras = _stored_names(_extra_columns(layouts))
@@ -88,18 +95,18 @@ def _read_records(delivery: Delivery, layouts: DataFrame) -> DataFrame:
         F.size("column_names").alias("width"),
         (F.size("missing_columns") > 0).alias("is_refused"),
     )
-    # Exploding a one-element array splits each line once; otherwise a later filter on the
-    # result would repeat the split for every field that it looks at.
+    text = {name: F.expr(f"nullif(get(fields, offsets[{place}]), '')") for place, name in enumerate(wanted)}
     records = (
         delivery.body.where(F.col("line_text") != "")
         .join(files, "file_key")
-        .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
+        .withColumn("fields", _computed_once(split_fields(F.col("line_text"))))
+        .withColumn("text", _computed_once(F.struct(*(text[name].alias(name) for name in _READERS))))
+        .withColumn("typed", _computed_once(F.struct(*(read(F.col("text")[n]).alias(n) for n, read in _READERS.items()))))
     )
-    text = {name: F.expr(f"nullif(get(fields, offsets[{place}]), '')") for place, name in enumerate(wanted)}
-    value = text | {name: read(text[name]) for name, read in _READERS.items()}
+    value = text | {name: F.col("typed")[name] for name in _READERS}
 
     def unreadable(*names: str) -> Column:
-        return F.array_contains(F.array(*(text[name].isNotNull() & value[name].isNull() for name in names)), True)
+        return reduce(Column.__or__, (F.col("text")[name].isNotNull() & value[name].isNull() for name in names))
 
     reason = (
         F.when(F.col("is_refused"), "missing_column")
@@ -111,6 +118,11 @@ def _read_records(delivery: Delivery, layouts: DataFrame) -> DataFrame:
     return records.select("file_name", *columns, "line_no", reason.alias("reason"), "line_text")
 
 
+def _computed_once(value: Column) -> Column:
+    """Exploding a one-element array keeps the optimizer from copying the work into every later filter."""
+    return F.explode(F.array(value))
+
+
 def _made_distinct(names: Column) -> Column:
     """Append the position to empty and repeated header names, so that their fields are kept too."""
     return F.transform(

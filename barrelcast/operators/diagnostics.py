@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelcast.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, SERIES
-from barrelcast.functions.reports import aggregate_lines
+from barrelcast.functions.reports import aggregate_lines, with_blank_row
 from barrelcast.functions.statistics import correlation
 from barrelcast.operators.ranking import with_running_total
 from barrelcast.operators.splits import TESTING, TRAINING
@@ -60,16 +60,20 @@ def input_report(rows: DataFrame, encoder: DataFrame) -> DataFrame:
 
 def correlations(rows: DataFrame) -> DataFrame:
     """The correlation of each two of the numeric inputs and the label, from one pass over the rows."""
-    lines = (
-        [
-            F.lit(left).alias("column_a"),
-            F.lit(right).alias("column_b"),
-            F.regr_count(left, right).alias("pair_count"),
-            correlation(left, right).alias("correlation"),
-        ]
-        for left, right in combinations(sorted([LABEL, *NUMERIC_INPUTS]), 2)
+    names = sorted([LABEL, *NUMERIC_INPUTS])
+    first_names, second_names = zip(*combinations(names, 2), strict=True)
+    pairs = ", ".join(f"(double({left}) AS a, double({right}) AS b)" for left, right in combinations(names, 2))
+    values = with_blank_row(rows.select(*names)).select(F.posexplode(F.expr(f"array({pairs})")).alias("place", "pair"))
+    return (
+        values.groupBy("place")
+        .agg(F.regr_count("pair.a", "pair.b").alias("pair_count"), correlation("pair.a", "pair.b").alias("correlation"))
+        .select(
+            F.get(F.lit(list(first_names)), "place").alias("column_a"),
+            F.get(F.lit(list(second_names)), "place").alias("column_b"),
+            "pair_count",
+            "correlation",
+        )
     )
-    return aggregate_lines(rows, lines)
 
 
 def drift(split_rows: DataFrame) -> DataFrame:

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from barrelcast.sources.scratch import materialize
 
-BROADCAST_KEYS = 1_000_000
-"""The most keys that are sent to every executor; more than that are joined by a shuffle."""
+BROADCAST_BYTES = 64 * 2**20
+"""The most memory that keys may take on every executor; more keys than that are joined by a shuffle."""
+
+_BYTES_PER_KEY_COLUMN = 32
+
+
+def _bytes_of(key: Sequence[str]) -> Column:
+    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_KEY_COLUMN * len(key)))
 
 
 def _renamed(key: Sequence[str]) -> list[Column]:
@@ -28,13 +34,14 @@ class KeySet:
 
     def __init__(self, batch: DataFrame, key: Sequence[str]):
         self._key = key
-        size, lowest, highest = batch.agg(F.count("*"), F.min(key[0]), F.max(key[0])).first()
+        keys = batch.select(*key)
+        size, lowest, highest = keys.agg(_bytes_of(key), F.min(key[0]), F.max(key[0])).first()
         self._in_range = F.col(key[0]).isNull() | F.col(key[0]).between(lowest, highest)
-        keys = batch.select(*_renamed(key))
-        if size > BROADCAST_KEYS:
+        if size > BROADCAST_BYTES:
             keys = materialize(keys.distinct())
-            size = keys.count()
-        self._keys = F.broadcast(keys) if size <= BROADCAST_KEYS else keys
+            (size,) = keys.agg(_bytes_of(key)).first()
+        keys = keys.select(*_renamed(key))
+        self._keys = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. The range test lets Parquet skip unrelated files."""

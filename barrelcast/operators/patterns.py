@@ -88,14 +88,13 @@ def autocorrelation(days: DataFrame, max_lag_days: int = 28, min_pairs: int = 3)
 def anomalies(days: DataFrame, baseline_rows: int = 28, min_baseline_rows: int = 7, max_z: float = 3.0) -> DataFrame:
     """The days whose demand is more than `max_z` standard deviations from the rows before them."""
     baseline = by_series().rowsBetween(-baseline_rows, -1)
-    can_judge = (F.count("*").over(baseline) >= min_baseline_rows) & (
-        F.min(LABEL).over(baseline) < F.max(LABEL).over(baseline)
-    )
+    has_baseline = F.row_number().over(by_series()) > min_baseline_rows
     judged = days.select(
         *SERIES_DAY,
         LABEL,
         F.avg(LABEL).over(baseline).alias("baseline_mean"),
-        F.when(can_judge, F.stddev_samp(LABEL).over(baseline)).alias("baseline_std"),
+        F.when(has_baseline, F.stddev_samp(LABEL).over(baseline)).alias("baseline_std"),
     )
+    # Within a window, equal demands have a deviation of exactly 0, which leaves the day unjudged.
     z_score = F.try_divide(F.col(LABEL) - F.col("baseline_mean"), F.col("baseline_std"))
     return judged.withColumn("z_score", z_score).where(F.abs("z_score") > max_z)

@@ -9,6 +9,7 @@ from barrelcast.columns import LABEL, SERIES, TRANSACTION
 from barrelcast.functions.dates import month_start
 from barrelcast.functions.decimals import exact_sum_or_zero
 from barrelcast.functions.names import exact_column, fold_name, is_blank
+from barrelcast.sources.scratch import materialize
 
 
 def dedup_stats(records: DataFrame) -> DataFrame:
@@ -28,8 +29,13 @@ def dedup_stats(records: DataFrame) -> DataFrame:
 
 
 def duplicate_conflicts(records: DataFrame) -> DataFrame:
-    """The transactions whose copies disagree, so that deduplication discards information."""
-    variants = records.where(F.col("transaction_id").isNotNull()).groupBy(*TRANSACTION).count()
+    """The transactions whose copies disagree, so that deduplication discards information.
+
+    A count over the ids alone first sets aside the great majority, which occur once.
+    """
+    ids = records.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
+    repeated = materialize(ids.where(F.col("count") > 1).select("transaction_id"))
+    variants = records.join(repeated, "transaction_id", "left_semi").groupBy(*TRANSACTION).count()
     # A struct is never null, which makes null a value of its own in the distinct counts.
     per_id = variants.groupBy("transaction_id").agg(
         F.sum("count").alias("copies"),

@@ -1,6 +1,8 @@
 """The nightly job and its tasks, each run in a new warehouse that starts from the stored datasets."""
 
 import datetime as dt
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,30 +17,50 @@ from barrelcast.jobs.training import train
 from barrelcast.models.registry import ModelRegistry
 from barrelcast.operators.splits import TESTING, rows_of
 from barrelcast.plans import inputs
+from barrelcast.session import run_together
 from barrelcast.sources.datasets import read_dataset
+from barrelcast.sources.deliveries import restore_files
 from barrelcast.sources.scratch import scratch_folder
 from barrelcast.tables import Tables
 
+type _Load = Callable[[SparkSession, str, JobConfig], object]
 
-def _new_warehouse(spark: SparkSession, source_folder: str | None = None) -> tuple[JobConfig, Tables]:
-    config = JobConfig(warehouse=scratch_folder(spark).path, source_folder=source_folder)
+
+def _warehouse_with(spark: SparkSession, data_dir: str, *loads: _Load) -> tuple[JobConfig, Tables]:
+    """A new warehouse and source folder, filled with what a job expects to find."""
+    folder = scratch_folder(spark)
+    config = JobConfig(warehouse=folder.path_of("warehouse"), source_folder=folder.path_of("delivery"))
+    run_together(spark, *(partial(load, spark, data_dir, config) for load in loads))
     return config, config.open_tables(spark)
 
 
-def _copy_features(spark: SparkSession, data_dir: str, tables: Tables) -> None:
-    feature_table.upsert(read_dataset(spark, data_dir, "stored_features"), tables.features)
+def _delivery(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
+    restore_files(read_dataset(spark, data_dir, "demand_csv_lines"), config.source_folder)
+
+
+def _features(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
+    feature_table.upsert(read_dataset(spark, data_dir, "stored_features"), config.open_tables(spark).features)
+
+
+def _labels(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
+    config.open_tables(spark).labels.overwrite(read_dataset(spark, data_dir, "stored_labels"))
+
+
+def _testing_rows(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
+    config.open_tables(spark).testing.overwrite(rows_of(inputs.split_rows(spark, data_dir), TESTING))
+
+
+def _runs(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
+    ModelRegistry(config.open_tables(spark)).import_runs(read_dataset(spark, data_dir, "model_runs"))
 
 
-def _copy_registry(spark: SparkSession, data_dir: str, tables: Tables) -> None:
-    registry = ModelRegistry(tables)
-    registry.import_runs(read_dataset(spark, data_dir, "model_runs"))
-    registry.import_forests(*inputs.saved_forests(spark, data_dir))
+def _forests(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
+    ModelRegistry(config.open_tables(spark)).import_forests(*inputs.saved_forests(spark, data_dir))
 
 
 def data_preparation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the CSV delivery through all layers into a copy of `stored_features`; returns the feature table."""
-    config, tables = _new_warehouse(spark, inputs.delivery_folder(spark, data_dir))
-    _copy_features(spark, data_dir, tables)
+    config, tables = _warehouse_with(spark, data_dir, _delivery, _features)
     prepare(spark, config, inputs.RUN_KEY)
     return tables.features.read()
 
@@ -48,10 +70,7 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the validation predictions, each with the run's scores, version and promotion.
     """
-    config, tables = _new_warehouse(spark)
-    _copy_features(spark, data_dir, tables)
-    tables.labels.overwrite(read_dataset(spark, data_dir, "stored_labels"))
-    ModelRegistry(tables).import_runs(read_dataset(spark, data_dir, "model_runs"))
+    config, tables = _warehouse_with(spark, data_dir, _features, _labels, _runs)
     registration = train(spark, config, inputs.RUN_KEY)
     return tables.validation_predictions.read().select(
         "feature_uid",
@@ -67,26 +86,21 @@ def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the testing split with the recorded champion's saved forest; returns the predictions table."""
-    config, tables = _new_warehouse(spark)
-    tables.testing.overwrite(rows_of(inputs.split_rows(spark, data_dir), TESTING))
-    _copy_registry(spark, data_dir, tables)
+    config, tables = _warehouse_with(spark, data_dir, _testing_rows, _runs, _forests)
     predict(spark, config)
     return tables.predictions.read()
 
 
 def daily_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole nightly job on the CSV delivery with an empty registry; returns the predictions table."""
-    config, tables = _new_warehouse(spark, inputs.delivery_folder(spark, data_dir))
-    _copy_features(spark, data_dir, tables)
+    config, tables = _warehouse_with(spark, data_dir, _delivery, _features)
     run_nightly(spark, config, inputs.RUN_KEY)
     return tables.predictions.read()
 
 
 def missed_nights_catch_up(spark: SparkSession, data_dir: str, missed_nights: int = 3) -> DataFrame:
     """Rerun the last nights of the extract, from the stored feature table and registry; one report per night."""
-    config, tables = _new_warehouse(spark)
-    _copy_features(spark, data_dir, tables)
-    _copy_registry(spark, data_dir, tables)
+    config, _ = _warehouse_with(spark, data_dir, _features, _runs, _forests)
     records = inputs.records(spark, data_dir)
     (last_night,) = records.agg(F.max("transaction_date")).first()
     nights = [last_night - dt.timedelta(days=back) for back in range(missed_nights)] if last_night else []

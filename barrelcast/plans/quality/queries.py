@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, LABEL, SERIES_DAY
+from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, LABEL, LABEL_TABLE, SERIES_DAY
 from barrelcast.jobs.layers import validate_records
 from barrelcast.jobs.table_checks import check_tables
 from barrelcast.operators import arrivals, feature_store, gold, profiling, quality
@@ -37,8 +37,8 @@ def gold_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = inputs.scratch_warehouse(spark)
     totals = warehouse.table("gold_daily_totals").overwrite(inputs.daily_totals(spark, data_dir))
     warehouse.table("gold_features").overwrite(gold.daily_features(totals))
-    required = {"gold_daily_totals": DAILY_TOTALS, "gold_features": DAILY_FEATURES, "label_table": ("feature_uid", LABEL)}
-    return check_tables(warehouse, required)
+    required = {"gold_daily_totals": DAILY_TOTALS, "gold_features": DAILY_FEATURES, "label_table": LABEL_TABLE}
+    return check_tables({warehouse.table(name): columns for name, columns in required.items()})
 
 
 def feature_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from barrelcast.plans import inputs
 from barrelcast.plans.ingestion.queries import bronze_view
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.replay import Replay, play
-from barrelcast.sources.warehouse import Table
 from barrelcast.streaming.closed_days import ClosedDaysStream
 from barrelcast.streaming.forecasts import RealisedErrorStream, ScoringStream
 from barrelcast.streaming.ingest import BronzeStream
@@ -18,10 +17,6 @@ from barrelcast.streaming.sinks import StreamingJob
 BATCHES = 3
 
 
-def _tables(spark: SparkSession, *names: str) -> list[Table]:
-    return list(map(inputs.scratch_warehouse(spark).table, names))
-
-
 def _records_as_they_arrived(spark: SparkSession, data_dir: str) -> Replay:
     arrival = F.coalesce("ingestion_timestamp", F.col("transaction_date").cast("timestamp_ntz"))
     return Replay.in_order(inputs.records(spark, data_dir), arrival, BATCHES)
@@ -38,53 +33,53 @@ def _run(job: StreamingJob, *replays: Replay) -> DataFrame:
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered CSV files into bronze as they land in a folder, each exactly once."""
-    job = BronzeStream(*_tables(spark, "bronze.transactions", "quarantine.refused_files"))
+    job = BronzeStream(inputs.scratch_warehouse(spark))
     return bronze_view(_run(job, Replay.of_files(read_dataset(spark, data_dir, "demand_csv_lines"), BATCHES)))
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the silver table deduplicated while transactions stream in."""
-    return _run(SilverStream(*_tables(spark, "silver.transactions")), _records_as_they_arrived(spark, data_dir))
+    return _run(SilverStream(inputs.scratch_warehouse(spark)), _records_as_they_arrived(spark, data_dir))
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily totals current, taking back records that a later copy displaces."""
-    job = DailyTotalsStream(*_tables(spark, "silver.transactions", "gold.daily_totals"))
+    job = DailyTotalsStream(inputs.scratch_warehouse(spark))
     return _run(job, _records_as_they_arrived(spark, data_dir))
 
 
 def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each series' newest feature row current, for serving."""
-    job = LatestFeaturesStream(*_tables(spark, "silver.transactions", "gold.daily_totals", "serving.latest_features"))
+    job = LatestFeaturesStream(inputs.scratch_warehouse(spark))
     return _run(job, _records_as_they_arrived(spark, data_dir))
 
 
 def stream_closed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each day's totals once, a week after the day; later records go to a table of late rows."""
-    job = ClosedDaysStream(*_tables(spark, "gold.closed_days", "quarantine.late_rows", "silver.recent_records"))
+    job = ClosedDaysStream(inputs.scratch_warehouse(spark))
     return _run(job, _records_as_they_arrived(spark, data_dir))
 
 
 def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the feed hour by hour: volume, late records and missing keys per sending system."""
-    return _run(ArrivalMonitor(*_tables(spark, "monitoring.arrivals")), _records_as_they_arrived(spark, data_dir))
+    return _run(ArrivalMonitor(inputs.scratch_warehouse(spark)), _records_as_they_arrived(spark, data_dir))
 
 
 def stream_champion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the rows of `stored_features` with the champion's saved forest as they arrive."""
-    job = ScoringStream(*_tables(spark, "ml.streamed_predictions"), *inputs.champion(spark, data_dir))
+    job = ScoringStream(inputs.scratch_warehouse(spark), *inputs.champion(spark, data_dir))
     return _run(job, _in_any_order(read_dataset(spark, data_dir, "stored_features"), "feature_uid"))
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each run's error over sliding seven-day windows, and flag windows below the quality gate."""
-    job = ErrorMonitor(*_tables(spark, "monitoring.forecast_errors"))
+    job = ErrorMonitor(inputs.scratch_warehouse(spark))
     return _run(job, _in_any_order(read_dataset(spark, data_dir, "forecast_log"), "forecast_id"))
 
 
 def stream_forecast_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming forecasts with streaming labels, whichever comes first, for each forecast's realised error."""
-    job = RealisedErrorStream(*_tables(spark, "monitoring.realised_errors", "monitoring.forecasts_and_labels"))
+    job = RealisedErrorStream(inputs.scratch_warehouse(spark))
     forecasts = _in_any_order(read_dataset(spark, data_dir, "forecast_log"), "forecast_id")
     labels = _in_any_order(read_dataset(spark, data_dir, "stored_labels"), "feature_uid")
     return _run(job, forecasts, labels)

@@ -1,8 +1,11 @@
-"""Spark session set-up."""
+"""Setting up a Spark session, and submitting independent jobs to it side by side."""
 
+import operator
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -42,8 +45,13 @@ def run_concurrently[T, R](spark: SparkSession, action: Callable[[T], R], items:
     The jobs inherit the caller's job group and pool, so they are cancelled together with it.
     """
     with ThreadPoolExecutor(width) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run a few independent actions at once, so that the last tasks of one do not leave the cluster idle."""
+    return run_concurrently(spark, operator.call, actions, len(actions))

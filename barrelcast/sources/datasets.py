@@ -13,8 +13,19 @@ from barrelcast.functions.names import exact_column
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, with every timestamp as zone-less UTC."""
-    return with_utc_timestamps(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+    """Read `<data_dir>/<name>.parquet`."""
+    return read_parquet(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or folder, with every timestamp as zone-less UTC."""
+    return with_utc_timestamps(spark.read.parquet(path))
+
+
+def stream_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of the Parquet files that land in a folder; one must be there already to give the columns."""
+    schema = spark.read.parquet(folder, recursiveFileLookup=True).schema
+    return with_utc_timestamps(spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True))
 
 
 def with_utc_timestamps(rows: DataFrame) -> DataFrame:

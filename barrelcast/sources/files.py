@@ -21,6 +21,11 @@ class Folder:
         subfolder.path = self.path_of(name)
         return subfolder
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system, so that it means the same in any session."""
+        return self._fs.makeQualified(self._entry()).toString()
+
     def path_of(self, name: str) -> str:
         """The full path of an entry."""
         return f"{self.path}/{name}"

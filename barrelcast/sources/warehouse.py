@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barrelcast.session import run_concurrently
 from barrelcast.sources.files import Folder
 
 BY_MONTH = "trunc(transaction_date, 'month')"
@@ -184,6 +185,12 @@ class Table:
         return self._version(f"{number:08d}.json")
 
 
+def overwrite_all(contents: Mapping[Table, DataFrame]) -> None:
+    """Overwrite several tables side by side. Each is replaced whole, but not in one step with the others."""
+    spark = next(iter(contents)).spark
+    run_concurrently(spark, lambda table: table.overwrite(contents[table]), contents, len(contents))
+
+
 class Warehouse:
     """A folder of tables, found by dotted names such as `gold.daily_totals`."""
 

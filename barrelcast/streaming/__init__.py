@@ -1 +1,5 @@
-"""Structured Streaming jobs that keep warehouse tables current between nightly runs."""
+"""Structured Streaming jobs that keep warehouse tables current between nightly runs.
+
+Each job keeps its tables under a name of its own below `live`, so all of them can run beside the
+nightly job in one warehouse.
+"""

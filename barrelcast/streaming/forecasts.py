@@ -9,15 +9,15 @@ from barrelcast.columns import LABEL, PREDICTION, SERIES_DAY
 from barrelcast.models.scoring import Forest, Scorer
 from barrelcast.operators.keyed import KeySet
 from barrelcast.sources.scratch import materialize
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.warehouse import Warehouse
 from barrelcast.streaming.sinks import Trigger, append_once, start_stream
 
 
 class ScoringStream:
     """Appends one prediction per arriving feature row, from one run's saved forest."""
 
-    def __init__(self, table: Table, run_id: str | None, forest: Forest):
-        self._table = table
+    def __init__(self, warehouse: Warehouse, run_id: str | None, forest: Forest):
+        self._table = warehouse.table("live.scoring.predictions")
         self._run_id = F.lit(run_id).cast("string").alias("run_id")
         self._scorer = Scorer(forest)
 
@@ -44,9 +44,9 @@ class RealisedErrorStream:
     each batch meets them in ordinary joins, which adaptive execution can split.
     """
 
-    def __init__(self, matches: Table, seen_rows: Table):
-        self._matches = matches
-        self._seen = seen_rows
+    def __init__(self, warehouse: Warehouse):
+        self._matches = warehouse.table("live.realised_errors.matches")
+        self._seen = warehouse.table("live.realised_errors.seen_rows")
 
     def start(self, forecasts: DataFrame, labels: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of logged forecasts and a stream of labels."""

@@ -8,16 +8,16 @@ from barrelcast.columns import TRANSACTION_SCHEMA
 from barrelcast.jobs.layers import as_bronze, warn_of_refused_files
 from barrelcast.operators import bronze
 from barrelcast.sources.deliveries import Delivery
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.warehouse import Warehouse
 from barrelcast.streaming.sinks import Trigger, append_once, start_stream
 
 
 class BronzeStream:
     """Appends the records of every file exactly once, each file read by its own header."""
 
-    def __init__(self, table: Table, refused_files: Table):
-        self._table = table
-        self._refused_files = refused_files
+    def __init__(self, warehouse: Warehouse):
+        self.refused_files = warehouse.table("live.bronze.refused_files")
+        self._table = warehouse.table("live.bronze.transactions")
 
     def start(self, lines: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow `deliveries.stream_lines`. A file that lacks a required column is listed and skipped."""
@@ -31,6 +31,6 @@ class BronzeStream:
     def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
         delivery = Delivery.from_text(lines)
         refused = bronze.refused_files(delivery)
-        warn_of_refused_files(refused, self._refused_files)
-        append_once(self._refused_files, refused, batch_id)
+        warn_of_refused_files(refused, self.refused_files)
+        append_once(self.refused_files, refused, batch_id)
         append_once(self._table, as_bronze(bronze.typed_records(delivery)), batch_id)

@@ -13,15 +13,15 @@ from barrelcast.operators import gold, silver
 from barrelcast.operators.keyed import KeySet
 from barrelcast.operators.ranking import first_per_key
 from barrelcast.sources.scratch import materialize
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.warehouse import Warehouse
 from barrelcast.streaming.sinks import KeyedSink, Trigger, start_stream
 
 
 class SilverStream:
     """Keeps the preferred record of each transaction, and the number of `copies_seen`."""
 
-    def __init__(self, table: Table):
-        self._sink = KeyedSink(table, silver.KEY)
+    def __init__(self, warehouse: Warehouse):
+        self._sink = KeyedSink(warehouse.table("live.silver.transactions"), silver.KEY)
 
     def start(self, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of records. The state is one record per id, however many copies it has."""
@@ -42,9 +42,9 @@ class DailyTotalsStream:
     batch looks up its ids. The totals keep their unrounded sums, and a batch adds its difference.
     """
 
-    def __init__(self, counted_records: Table, totals: Table):
-        self._counted = KeyedSink(counted_records, silver.KEY)
-        self._totals = KeyedSink(totals, SERIES_DAY)
+    def __init__(self, warehouse: Warehouse, name: str = "daily_totals"):
+        self._counted = KeyedSink(warehouse.table(f"live.{name}.counted_records"), silver.KEY)
+        self._totals = KeyedSink(warehouse.table(f"live.{name}.totals"), SERIES_DAY)
 
     def start(self, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of records."""
@@ -77,9 +77,9 @@ class DailyTotalsStream:
 class LatestFeaturesStream(DailyTotalsStream):
     """Also keeps each series' newest feature row, for serving."""
 
-    def __init__(self, counted_records: Table, totals: Table, serving: Table):
-        super().__init__(counted_records, totals)
-        self._serving = KeyedSink(serving, SERIES)
+    def __init__(self, warehouse: Warehouse, name: str = "latest_features"):
+        super().__init__(warehouse, name)
+        self._serving = KeyedSink(warehouse.table(f"live.{name}.serving"), SERIES)
 
     def read(self) -> DataFrame:
         """The serving table: one row per named series that has a dated row."""

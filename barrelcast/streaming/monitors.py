@@ -11,14 +11,15 @@ from barrelcast.columns import LABEL, PREDICTION
 from barrelcast.functions.statistics import error_metrics
 from barrelcast.models.selection import DEFAULT_GATE, QualityGate
 from barrelcast.operators.arrivals import hourly_arrivals
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.warehouse import Warehouse
 from barrelcast.streaming.sinks import KeyedSink, Trigger
 
 
 class ArrivalMonitor:
     """Keeps `hourly_arrivals` current; its state is one row per hour and sending system."""
 
-    def __init__(self, table: Table):
+    def __init__(self, warehouse: Warehouse):
+        table = warehouse.table("live.arrivals.hours")
         self._sink = KeyedSink(table, ["arrival_date", "arrival_hour", "source_system"])
 
     def start(self, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -33,8 +34,8 @@ class ArrivalMonitor:
 class ErrorMonitor:
     """Keeps each run's error over every seven consecutive days, and flags windows below the gate."""
 
-    def __init__(self, table: Table, gate: QualityGate = DEFAULT_GATE):
-        self._sink = KeyedSink(table, ["run_id", "window_start"])
+    def __init__(self, warehouse: Warehouse, gate: QualityGate = DEFAULT_GATE):
+        self._sink = KeyedSink(warehouse.table("live.forecast_errors.weeks"), ["run_id", "window_start"])
         self._gate = gate
 
     def start(self, forecasts: DataFrame, trigger: Trigger = None) -> StreamingQuery:

@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from typing import Any, Self
 
+from barrelcast.sources.views import publish_view
 from barrelcast.sources.warehouse import Table, Warehouse
 
 
@@ -50,3 +51,9 @@ class Tables:
     def open(cls, warehouse: Warehouse, overrides: Mapping[str, str] | None = None) -> Self:
         """Find the tables in a warehouse; they need not exist yet."""
         return cls(**{role: warehouse.table(name) for role, name in cls.names(overrides or {}).items()})
+
+    def publish_views(self, catalog: str | None) -> None:
+        """Show the current rows of every written table in a Spark catalog, if one is given."""
+        for table in vars(self).values():
+            if catalog and table.exists():
+                publish_view(table, catalog)

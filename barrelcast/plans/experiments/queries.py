@@ -1,6 +1,7 @@
 """Model experiments on `stored_features` and `stored_labels`."""
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from barrelcast.config import JobConfig
 from barrelcast.functions.statistics import error_metrics
 from barrelcast.jobs.experiments import challenge_families, train_per_product, tune
 from barrelcast.models.experiments import input_importance, rolling_backtest
-from barrelcast.models.forest import ForestSettings, fit_forest
+from barrelcast.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from barrelcast.models.scoring import Scorer
 from barrelcast.operators.evaluation import score
 from barrelcast.operators.splits import TESTING, TRAINING, VALIDATION, rows_of
@@ -19,8 +20,6 @@ from barrelcast.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
-FULL_FOREST = ForestSettings()
-HONEST_FOREST = ForestSettings(excluded_inputs=("moving_avg_7",))
 # Experiments that fit many forests compare them with each other, for which twenty trees are enough.
 TRIAL_FOREST = ForestSettings(n_estimators=20)
 
@@ -29,16 +28,19 @@ def _config(spark: SparkSession, settings: ForestSettings) -> JobConfig:
     return JobConfig(warehouse=scratch_folder(spark).path, forest=settings)
 
 
-def forest_without_leak(spark: SparkSession, data_dir: str, settings: ForestSettings = HONEST_FOREST) -> DataFrame:
+def forest_without_leak(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Testing predictions of a forest trained without the moving average, which contains the label."""
     split_rows = inputs.split_rows(spark, data_dir)
-    scorer = Scorer(fit_forest(rows_of(split_rows, TRAINING), settings))
+    honest = replace(settings, excluded_inputs=(*settings.excluded_inputs, "moving_avg_7"))
+    scorer = Scorer(fit_forest(rows_of(split_rows, TRAINING), honest))
     predictions = materialize(scorer.predict(rows_of(split_rows, TESTING)).select(*PREDICTIONS))
     log.info("testing rows: %s", score(predictions))
     return predictions
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str, settings: ForestSettings = FULL_FOREST) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Which inputs the forest relies on, by their training gain and by the error when each is shuffled."""
     split_rows = inputs.split_rows(spark, data_dir)
     forest = fit_forest(rows_of(split_rows, TRAINING), settings)

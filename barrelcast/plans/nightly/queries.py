@@ -14,6 +14,7 @@ from barrelcast.jobs.nightly import catch_up, run_nightly
 from barrelcast.jobs.prediction import predict
 from barrelcast.jobs.preparation import prepare
 from barrelcast.jobs.training import train
+from barrelcast.models.forest import DEFAULT_FOREST, ForestSettings
 from barrelcast.models.registry import ModelRegistry
 from barrelcast.operators.splits import TESTING, rows_of
 from barrelcast.plans import inputs
@@ -26,10 +27,12 @@ from barrelcast.tables import Tables
 type _Load = Callable[[SparkSession, str, JobConfig], object]
 
 
-def _warehouse_with(spark: SparkSession, data_dir: str, *loads: _Load) -> tuple[JobConfig, Tables]:
+def _warehouse_with(
+    spark: SparkSession, data_dir: str, *loads: _Load, forest: ForestSettings = DEFAULT_FOREST
+) -> tuple[JobConfig, Tables]:
     """A new warehouse and source folder, filled with what a job expects to find."""
     folder = scratch_folder(spark)
-    config = JobConfig(warehouse=folder.path_of("warehouse"), source_folder=folder.path_of("delivery"))
+    config = JobConfig(warehouse=folder.path_of("warehouse"), source_folder=folder.path_of("delivery"), forest=forest)
     run_together(spark, *(partial(load, spark, data_dir, config) for load in loads))
     return config, config.open_tables(spark)
 
@@ -65,12 +68,12 @@ def data_preparation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.features.read()
 
 
-def model_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_training_job(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Train on the stored features and labels and register the forest after `model_runs`.
 
     Returns the validation predictions, each with the run's scores, version and promotion.
     """
-    config, tables = _warehouse_with(spark, data_dir, _features, _labels, _runs)
+    config, tables = _warehouse_with(spark, data_dir, _features, _labels, _runs, forest=settings)
     registration = train(spark, config, inputs.RUN_KEY)
     return tables.validation_predictions.read().select(
         "feature_uid",
@@ -91,16 +94,18 @@ def batch_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.predictions.read()
 
 
-def daily_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_forecast_job(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Run the whole nightly job on the CSV delivery with an empty registry; returns the predictions table."""
-    config, tables = _warehouse_with(spark, data_dir, _delivery, _features)
+    config, tables = _warehouse_with(spark, data_dir, _delivery, _features, forest=settings)
     run_nightly(spark, config, inputs.RUN_KEY)
     return tables.predictions.read()
 
 
-def missed_nights_catch_up(spark: SparkSession, data_dir: str, missed_nights: int = 3) -> DataFrame:
+def missed_nights_catch_up(
+    spark: SparkSession, data_dir: str, missed_nights: int = 3, settings: ForestSettings = DEFAULT_FOREST
+) -> DataFrame:
     """Rerun the last nights of the extract, from the stored feature table and registry; one report per night."""
-    config, _ = _warehouse_with(spark, data_dir, _features, _runs, _forests)
+    config, _ = _warehouse_with(spark, data_dir, _features, _runs, _forests, forest=settings)
     records = inputs.records(spark, data_dir)
     (last_night,) = records.agg(F.max("transaction_date")).first()
     nights = [last_night - dt.timedelta(days=back) for back in range(missed_nights)] if last_night else []

@@ -50,6 +50,13 @@ def defined_rows(name: str, data_dir: Path | str, select: str = "SELECT * FROM r
         return connection.sql(f"WITH result AS ({sql_definition(name)}) {select}").fetchall()
 
 
+def error_of_training_mean(data_dir: Path | str, split_name: str) -> float:
+    """The mean absolute error, on one split, of always predicting the mean training label."""
+    select = f"SELECT mae FROM result WHERE predictor = 'training_mean' AND split_name = '{split_name}'"
+    ((mae,),) = defined_rows("naive_baseline_scores", data_dir, select)
+    return mae
+
+
 def assert_matches_definition(actual: DataFrame, name: str, data_dir: Path | str) -> None:
     """Assert that a result has the columns, types and rows of its SQL definition."""
     with connect(data_dir) as connection:

@@ -6,11 +6,13 @@ import pytest
 from barrelcast.session import build_session
 from barrelcast.sources.warehouse import Warehouse
 from barrelcast.tables import Tables
+from tests.odd_data import odd_rows, write_datasets
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC and with daylight saving, to show that no result depends on the session's zone.
@@ -25,8 +27,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("odd"), odd_rows())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_datasets(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

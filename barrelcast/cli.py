@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from barrelcast.config import JobConfig
 from barrelcast.functions.dates import latest_night
 from barrelcast.jobs import feature_table, nightly, prediction, preparation, table_checks, training
-from barrelcast.models.registry import ModelRegistry
 from barrelcast.plans.catalog import all_queries
 from barrelcast.session import build_session
 from barrelcast.sources.datasets import read_parquet
@@ -24,12 +23,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    if "config" not in options:
+    if "config" in options:
+        config = JobConfig.from_file(options.config)
+        options.run(_session(), config, options)
+    else:
         options.run(options)
-        return 0
-    config = JobConfig.from_file(options.config)
-    spark = _session()
-    options.run(spark, config, options)
     return 0
 
 
@@ -71,13 +69,20 @@ def _backfill(spark: SparkSession, config: JobConfig, options: argparse.Namespac
 
 
 def _check(spark: SparkSession, config: JobConfig, _: argparse.Namespace) -> None:
-    """Check that the prepared tables exist, hold records and have their columns."""
+    """Check that the prepared tables exist, hold records, have their columns and keep their primary keys."""
     results = table_checks.check_prepared_tables(config.open_tables(spark))
     results.show(_SHOWN_ROWS, truncate=False)
     if failed := results.where("NOT passed").count():
         raise SystemExit(f"{failed} check(s) failed")
 
 
+def _superseded(spark: SparkSession, config: JobConfig, _: argparse.Namespace) -> None:
+    """List the data folders that the nightly job's tables no longer use, for a retention rule to remove."""
+    for table in config.open_tables(spark):
+        for folder in table.superseded_folders():
+            print(folder)
+
+
 def _stream(spark: SparkSession, config: JobConfig, options: argparse.Namespace) -> None:
     """Keep a table current from the files that land in a folder."""
     trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
@@ -135,6 +140,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--first", required=True, type=dt.date.fromisoformat, help="the first date, yyyy-MM-dd")
         command.add_argument("--last", required=True, type=dt.date.fromisoformat, help="the last date, included")
     add("check", _check)
+    add("superseded", _superseded)
 
     stream = add("stream", _stream)
     stream.add_argument("name", choices=STREAM_NAMES)

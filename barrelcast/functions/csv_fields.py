@@ -8,6 +8,10 @@ null for anything else.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Narrowest first: each type holds all values of the types before it in its family.
+NUMBER_TYPES = ("int", "bigint", "double")
+TYPE_NAMES = (*NUMBER_TYPES, "date", "timestamp", "string")
+
 # Possessive quantifiers keep the matcher from recursing on fields of thousands of characters.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
@@ -34,8 +38,15 @@ def split_fields(line: Column) -> Column:
     Double quotes enclose a field and are doubled inside it; a backslash is an ordinary
     character. A quote that is never closed runs to the end of the line.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
+    # Most writers quote either nothing or everything, and such lines are much cheaper to split.
+    inner = line.substr(F.lit(2), F.length(line) - 2)
+    is_enclosed = line.like('"%"') & ~F.replace(inner, F.lit('","')).contains('"')
+    mixed = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(is_enclosed, F.split(inner, '","'))
+        .otherwise(F.transform(mixed, _unquote))
+    )
 
 
 def read_integer(text: Column, data_type: str = "int") -> Column:
@@ -49,7 +60,23 @@ def read_number(text: Column) -> Column:
     return F.when(text.rlike(_padded(_DECIMAL)) & (F.abs(number) < float("inf")), number)
 
 
-def read_date(text: Column, allow_time: bool = True) -> Column:
-    """A valid yyyy-MM-dd date; a following HH:mm:ss is dropped if `allow_time`."""
-    pattern = _padded(_DATE + _OPTIONAL_TIME if allow_time else _DATE)
-    return F.when(text.rlike(pattern), F.substring(F.trim(text), 1, 10).try_cast("date"))
+def read_date(text: Column) -> Column:
+    """A valid yyyy-MM-dd date; a following HH:mm:ss is dropped."""
+    return F.when(text.rlike(_padded(_DATE + _OPTIONAL_TIME)), F.substring(F.trim(text), 1, 10).try_cast("date"))
+
+
+def narrowest_type_no(text: Column) -> Column:
+    """The place in `TYPE_NAMES` of the first type that a field can be read as; null for an empty field."""
+    type_no = TYPE_NAMES.index
+    bare = F.trim(text)
+    as_time = F.when(F.length(bare) == 10, type_no("date")).otherwise(type_no("timestamp"))
+    as_whole = F.coalesce(*(F.when(read_integer(text, name).isNotNull(), type_no(name)) for name in ("int", "bigint")))
+    as_double = F.when(read_number(text).isNotNull(), type_no("double"))
+    # A glance at the characters leaves most fields one reader to try, or none.
+    typed = (
+        F.when(F.ascii(bare) > ord("9"), None)
+        .when((F.substring(bare, 5, 1) == "-") & read_date(text).isNotNull(), as_time)
+        .when(bare.contains("."), as_double)
+        .otherwise(F.coalesce(as_whole, as_double))
+    )
+    return F.when(text != "", F.coalesce(typed, F.lit(type_no("string"))))

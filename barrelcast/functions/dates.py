@@ -24,6 +24,11 @@ def nightly_run_start(date: Column) -> Column:
     return date.cast("timestamp_ntz") + F.lit(_NIGHTLY_RUN_AFTER)
 
 
+def first_night_after(moment: Column) -> Column:
+    """The date whose nightly run is the first to find a record that arrived at this moment."""
+    return F.date_add((moment - F.lit(_NIGHTLY_RUN_AFTER)).cast("date"), 1)
+
+
 def latest_night(now: dt.datetime) -> dt.date:
     """The latest date whose nightly run is due. It stays the same for a day, so a restart finds it again."""
     return (now.astimezone(dt.UTC) - _NIGHTLY_RUN_AFTER).date()

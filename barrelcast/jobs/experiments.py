@@ -4,41 +4,31 @@ import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, replace
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelcast.columns import LABEL, PREDICTION, PREDICTIONS
+from barrelcast.columns import LABEL, PREDICTION
 from barrelcast.config import JobConfig
 from barrelcast.models.experiments import tune_forest
-from barrelcast.models.families import RivalModel, rival_estimators
-from barrelcast.models.forest import fit_forest, grow_forest
-from barrelcast.models.registry import ModelRegistry, Run, run_id_for
+from barrelcast.models.families import FOREST_FAMILY, fit_families
+from barrelcast.models.registry import Run
 from barrelcast.models.scoring import Scorer
-from barrelcast.models.vectors import Vectorizer
 from barrelcast.operators.evaluation import score
-from barrelcast.operators.splits import TESTING, TRAINING, VALIDATION, records_per_split, rows_of
-from barrelcast.session import run_concurrently, run_together
+from barrelcast.operators.splits import TRAINING, VALIDATION, records_per_split, rows_of
 from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.files import Folder
-from barrelcast.sources.scratch import materialize, scratch_folder
-from barrelcast.sources.warehouse import Warehouse
+from barrelcast.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-_FOREST = "random_forest"
-_CONCURRENT_PRODUCTS = 12
 _TRIAL_SCHEMA = """
-    max_depth int, min_samples_leaf int, n_estimators int, validation_rows bigint,
-    mae double, mse double, r2 double, is_best boolean
+    max_depth int, min_samples_leaf int, n_estimators int,
+    scored_rows bigint, mae double, mse double, r2 double, is_best boolean
 """
 
 
-def _registry(split_rows: DataFrame, config: JobConfig) -> ModelRegistry:
-    return ModelRegistry(config.open_tables(split_rows.sparkSession), config.gate)
-
-
 def tune(
     split_rows: DataFrame,
     config: JobConfig,
@@ -47,20 +37,18 @@ def tune(
     leaf_sizes: Sequence[int] = (2, 10),
 ) -> DataFrame:
     """Score every depth and leaf size on the validation rows, record a run for each and save the best forest."""
-    trials = tune_forest(rows_of(split_rows, TRAINING), rows_of(split_rows, VALIDATION), config.forest, depths, leaf_sizes)
-    sizes = records_per_split(split_rows)
-    runs = [
-        Run(run_id_for(config.model_name, run_key, repr(trial.settings)), config.model_name, trial.settings, sizes, trial.scores)
-        for trial in trials
-    ]
-    registry = _registry(split_rows, config)
+    spark = split_rows.sparkSession
+    training, validation = rows_of(split_rows, TRAINING), rows_of(split_rows, VALIDATION)
+    trials = tune_forest(training, validation, config.forest, depths, leaf_sizes)
+
+    started = Run.start(config.model_name, run_key, split_sizes=records_per_split(split_rows))
+    runs = [started.variant(repr(trial.settings), settings=trial.settings, scores=trial.scores) for trial in trials]
+    registry = config.open_registry(spark)
     registry.save_forest(runs[0].run_id, trials[0].forest)
     registry.record(runs)
-    results = [
-        {**asdict(run.settings), **run.scores._asdict(), "validation_rows": run.scores.scored_rows, "is_best": run is runs[0]}
-        for run in runs
-    ]
-    return frame_of(split_rows.sparkSession, results, _TRIAL_SCHEMA)
+
+    results = [{**asdict(run.settings), **run.scores._asdict(), "is_best": run is runs[0]} for run in runs]
+    return frame_of(spark, results, _TRIAL_SCHEMA).withColumnRenamed("scored_rows", "validation_rows")
 
 
 def challenge_families(split_rows: DataFrame, config: JobConfig, run_key: str) -> DataFrame:
@@ -69,80 +57,37 @@ def challenge_families(split_rows: DataFrame, config: JobConfig, run_key: str) -
     Returns every family's validation predictions, with its `validation_mae` and whether it `is_best`.
     """
     spark = split_rows.sparkSession
-    training, validation = rows_of(split_rows, TRAINING), rows_of(split_rows, VALIDATION)
-    vectorizer = Vectorizer.fit(training, config.forest.excluded_inputs)
-    with vectorizer.training_vectors(training) as vectors:
-        fits = {_FOREST: partial(grow_forest, vectors, vectorizer, config.forest)}
-        for family, estimator in rival_estimators(config.forest.seed).items():
-            fits[family] = partial(RivalModel.fit, estimator, vectors, vectorizer)
-        models = dict(zip(fits, run_together(spark, *fits.values()), strict=True))
-
+    forest, rivals = fit_families(rows_of(split_rows, TRAINING), config.forest)
     predictions = {
-        family: materialize(model.predict(validation).select("feature_uid", LABEL, PREDICTION))
-        for family, model in (models | {_FOREST: Scorer(models[_FOREST])}).items()
+        family: materialize(model.predict(rows_of(split_rows, VALIDATION)).select("feature_uid", LABEL, PREDICTION))
+        for family, model in {FOREST_FAMILY: Scorer(forest), **rivals}.items()
     }
-    sizes = records_per_split(split_rows)
+
+    started = Run.start(config.model_name, run_key, split_sizes=records_per_split(split_rows))
     runs = {
-        family: Run(run_id_for(config.model_name, run_key, family), config.model_name, None, sizes, score(rows), family)
-        for family, rows in predictions.items()
+        family: started.variant(family, model_family=family, scores=score(rows)) for family, rows in predictions.items()
     }
-    runs[_FOREST] = replace(runs[_FOREST], settings=config.forest)
+    runs[FOREST_FAMILY] = replace(runs[FOREST_FAMILY], settings=config.forest)
     best = min(runs, key=lambda family: (runs[family].scores.mae or 0.0, family))
+    log.info("best family: %s, %s", best, runs[best].scores)
 
-    registry = _registry(split_rows, config)
-    if best == _FOREST:
-        registry.save_forest(runs[best].run_id, models[best])
+    registry = config.open_registry(spark)
+    if best == FOREST_FAMILY:
+        registry.save_forest(runs[best].run_id, forest)
     else:
         folder = Folder(spark, config.warehouse) / "models" / uuid.uuid4().hex
-        models[best].save(folder)
+        rivals[best].save(folder)
         runs[best] = replace(runs[best], model_folder=folder.path)
     registry.record(list(runs.values()))
-    log.info("best family: %s, %s", best, runs[best].scores)
-
-    results = (
-        rows.select(
-            F.lit(family).alias("model_family"),
-            "*",
-            F.lit(runs[family].scores.mae).cast("double").alias("validation_mae"),
-            F.lit(family == best).alias("is_best"),
-        )
-        for family, rows in predictions.items()
-    )
-    return reduce(DataFrame.unionByName, results)
 
+    marked = (_with_outcome(rows, runs[family], family == best) for family, rows in predictions.items())
+    return reduce(DataFrame.unionByName, marked)
 
-def train_per_product(split_rows: DataFrame, config: JobConfig, run_key: str, min_rows: int = 30) -> DataFrame:
-    """Fit and save one forest per product, and score each testing row with that of its product.
 
-    Products with fewer than `min_rows` labelled training rows repeat their last demand instead.
-    Every fit is a distributed job of its own, so a product with most of the rows needs no large task.
-    """
-    spark = split_rows.sparkSession
-    registry = _registry(split_rows, config)
-    settings = replace(config.forest, excluded_inputs=(*config.forest.excluded_inputs, "product_name"))
-    sizes = materialize(rows_of(split_rows, TRAINING).groupBy("product_name").agg(F.count(LABEL).alias("training_rows")))
-    has_model = F.col("product_name").isNotNull() & (F.col("training_rows") >= min_rows)
-    part = F.when(has_model, F.md5("product_name")).otherwise("no_model").alias("part")
-
-    # Dividing the rows once lets each product read only its own.
-    scratch = Warehouse(spark, scratch_folder(spark).path)
-    by_product, results = scratch.table("by_product"), scratch.table("results")
-    sized = split_rows.where(F.col("split_name") != VALIDATION).join(sizes, "product_name", "left")
-    by_product.overwrite(sized.fillna({"training_rows": 0}).select("*", part), part_by="part")
-
-    def keep(predicted: DataFrame, model_kind: str) -> None:
-        results.append(predicted.select(*PREDICTIONS, "training_rows", F.lit(model_kind).alias("model_kind")))
-
-    def fit_and_score(product: Row) -> Run:
-        rows = by_product.read([product.part])
-        model_name = f"{config.model_name}/{product.product_name}"
-        run_id = run_id_for(model_name, run_key)
-        forest = fit_forest(rows_of(rows, TRAINING), settings, min(len(products), _CONCURRENT_PRODUCTS))
-        registry.save_forest(run_id, forest)
-        keep(Scorer(forest).predict(rows_of(rows, TESTING)), "product_forest")
-        return Run(run_id, model_name, settings, {TRAINING: product.training_rows})
-
-    keep(rows_of(by_product.read(["no_model"]), TESTING).withColumn(PREDICTION, F.col("demand_lag_1")), "last_demand")
-    products = sizes.where(has_model).select("*", part).orderBy(F.desc("training_rows")).collect()
-    registry.record(run_concurrently(spark, fit_and_score, products, _CONCURRENT_PRODUCTS))
-    return results.read()
+def _with_outcome(predictions: DataFrame, run: Run, is_best: bool) -> DataFrame:
+    return predictions.select(
+        F.lit(run.model_family).alias("model_family"),
+        "*",
+        F.lit(run.scores.mae).cast("double").alias("validation_mae"),
+        F.lit(is_best).alias("is_best"),
+    )

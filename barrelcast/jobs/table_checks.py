@@ -1,8 +1,9 @@
 """Checks on stored tables, to run after a job has written them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, FEATURE_TABLE, LABEL_TABLE, TRANSACTION
 from barrelcast.sources.datasets import frame_of
@@ -15,7 +16,8 @@ _CHECKS = ("exists", "has_records", "unique_column_names", "required_columns")
 def check_tables(required_columns: Mapping[Table, Collection[str]]) -> DataFrame:
     """Four rows per table, each with what was `observed` and whether the check `passed`.
 
-    A missing table fails all its checks and does not keep the others from being checked.
+    A table that declares a primary key has a fifth, which counts the rows that break it. A missing
+    table fails all its checks and does not keep the others from being checked.
     """
     results = [
         {"table_name": table.name, "check_name": check, "observed": observed, "passed": passed}
@@ -46,9 +48,17 @@ def _check(table: Table, required: Collection[str]) -> dict[str, tuple[int | Non
     rows = table.read()
     records, columns = rows.count(), rows.columns
     missing = set(required) - set(columns)
-    return {
+    results = {
         "exists": (1, True),
         "has_records": (records, records > 0),
         "unique_column_names": (len(columns), len({name.lower() for name in columns}) == len(columns)),
         "required_columns": (len(missing), not missing),
     }
+    if key := table.properties.get("primary_key"):
+        breaking = records - _rows_with_own_key(rows, key)
+        results["primary_key"] = (breaking, breaking == 0)
+    return results
+
+
+def _rows_with_own_key(rows: DataFrame, key: Sequence[str]) -> int:
+    return rows.dropna(subset=key).groupBy(*key).count().where(F.col("count") == 1).count()

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, PREDICTION, PREDICTIONS
 from barrelcast.functions.dates import month_start
 from barrelcast.functions.reports import aggregate_lines
-from barrelcast.functions.statistics import error_metrics
 from barrelcast.models.forest import ForestSettings, cut_back, fit_forest, grow_forest
 from barrelcast.models.scoring import Forest, Scorer, forest_of_run
 from barrelcast.models.vectors import Vectorizer
@@ -22,6 +21,7 @@ from barrelcast.sources.scratch import materialize
 
 _SHUFFLE_BUCKET_ROWS = 20_000
 _CONCURRENT_FORESTS = 4
+_RESCORE_SCHEMA = "run_id string, is_champion boolean, scored_rows bigint, mae double, mse double, r2 double"
 
 
 @dataclass(frozen=True)
@@ -132,7 +132,9 @@ def _with_donors(rows: DataFrame, seed: int) -> DataFrame:
     return dealt.withColumn("donor", F.coalesce(F.lead(inputs).over(ring), F.first(inputs).over(ring)))
 
 
-def rescore_saved_forests(rows: DataFrame, encoders: DataFrame, nodes: DataFrame, champion_run: str | None) -> DataFrame:
+def rescore_saved_forests(
+    rows: DataFrame, encoders: DataFrame, nodes: DataFrame, champion_run: str | None
+) -> DataFrame:
     """The errors of every saved forest, each with its own encoder, on the same rows.
 
     Only a few forests are on the executors at a time, however many the registry holds.
@@ -146,4 +148,4 @@ def rescore_saved_forests(rows: DataFrame, encoders: DataFrame, nodes: DataFrame
 
     run_ids = [run_id for (run_id,) in nodes.select("run_id").distinct().collect()]
     results = run_concurrently(spark, rescore, run_ids, _CONCURRENT_FORESTS)
-    return frame_of(spark, results, "run_id string, is_champion boolean, scored_rows bigint, mae double, mse double, r2 double")
+    return frame_of(spark, results, _RESCORE_SCHEMA)

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
@@ -10,16 +11,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.columns import LABEL, PREDICTION
+from barrelcast.models.forest import ForestSettings, grow_forest
+from barrelcast.models.scoring import Forest
 from barrelcast.models.vectors import VECTOR, Vectorizer
 from barrelcast.operators.diagnostics import require_inputs
+from barrelcast.session import run_together
 from barrelcast.sources.files import Folder
 
+FOREST_FAMILY = "random_forest"
+
 
 def rival_estimators(seed: int) -> dict[str, Estimator]:
     """The unfitted rivals by family name."""
     columns = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
     return {
-        "boosted_trees": GBTRegressor(**columns, maxIter=20, maxDepth=5, stepSize=0.2, minInstancesPerNode=5, seed=seed),
+        "boosted_trees": GBTRegressor(
+            **columns, maxIter=20, maxDepth=5, stepSize=0.2, minInstancesPerNode=5, seed=seed
+        ),
         # The slight penalty makes the fit solvable although a name's one-hot inputs add up to 1.
         "linear": LinearRegression(**columns, regParam=0.01),
     }
@@ -59,3 +67,16 @@ class RivalModel:
         saved = json.loads(folder.read_text("inputs.json"))
         vectorizer = Vectorizer(folder.spark.read.parquet(folder.path_of("encoder")), **saved["vectorizer"])
         return cls(vectorizer, PipelineModel.load(folder.path_of("model")), tuple(saved["label_range"]))
+
+
+def fit_families(training: DataFrame, settings: ForestSettings) -> tuple[Forest, dict[str, RivalModel]]:
+    """Fit the forest and, by family name, its rivals, side by side on the same vectors."""
+    estimators = rival_estimators(settings.seed)
+    vectorizer = Vectorizer.fit(training, settings.excluded_inputs)
+    with vectorizer.training_vectors(training) as vectors:
+        forest, *rivals = run_together(
+            training.sparkSession,
+            partial(grow_forest, vectors, vectorizer, settings),
+            *(partial(RivalModel.fit, estimator, vectors, vectorizer) for estimator in estimators.values()),
+        )
+    return forest, dict(zip(estimators, rivals, strict=True))

@@ -3,14 +3,15 @@
 import datetime as dt
 import hashlib
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field
-from typing import Any, NamedTuple
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.columns import MODEL_INPUTS
 from barrelcast.models import selection
+from barrelcast.models.families import FOREST_FAMILY
 from barrelcast.models.forest import ForestSettings
 from barrelcast.models.scoring import ENCODER_COLUMNS, NODE_COLUMNS, Forest
 from barrelcast.operators.evaluation import Scores
@@ -48,11 +49,20 @@ class Run:
     settings: ForestSettings | None = None
     split_sizes: Mapping[str, int] = field(default_factory=dict)
     scores: Scores | None = None
-    model_family: str = "random_forest"
+    model_family: str = FOREST_FAMILY
     model_folder: str | None = None
     run_status: str = "FINISHED"
     started_at: dt.datetime = field(default_factory=lambda: dt.datetime.now(dt.UTC))
 
+    @classmethod
+    def start(cls, model_name: str, run_key: str, **details: Any) -> Self:
+        """A model's run under a key; starting it again gives the same id."""
+        return cls(run_id_for(model_name, run_key), model_name, **details)
+
+    def variant(self, name: str, **details: Any) -> Self:
+        """One of several runs that an experiment makes under the same key."""
+        return replace(self, run_id=run_id_for(self.run_id, name), **details)
+
     def as_record(self) -> dict[str, Any]:
         """The run as a row of the run table."""
         scores = self.scores._asdict() if self.scores else {}
@@ -94,9 +104,9 @@ class ModelRegistry:
         self._tables.forests.overwrite(nodes, part_by="run_id")
 
     def runs(self) -> DataFrame:
-        """One row per recorded run."""
-        none = frame_of(self._spark, [], _RUN_SCHEMA)
-        return none.unionByName(self._tables.runs.read(), allowMissingColumns=True) if self._tables.runs.exists() else none
+        """One row per recorded run, with null in the columns that an imported history lacks."""
+        table, no_runs = self._tables.runs, frame_of(self._spark, [], _RUN_SCHEMA)
+        return no_runs.unionByName(table.read(), allowMissingColumns=True) if table.exists() else no_runs
 
     def record(self, runs: Sequence[Run]) -> None:
         """Record runs without giving them a version."""

@@ -4,7 +4,7 @@ A forest is two DataFrames, its encoder and its nodes, so forests from earlier t
 newly fitted ones are scored alike. Scoring is a plain map: rows are neither joined nor shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,7 +23,16 @@ from barrelcast.sources.scratch import materialize
 cloudpickle.register_pickle_by_value(tree_walk)
 
 ENCODER_COLUMNS = ("input_index", "source_column", "category")
-NODE_COLUMNS = ("tree_no", "node_no", "input_index", "threshold", "missing_left", "left_node", "right_node", "node_value")
+NODE_COLUMNS = (
+    "tree_no",
+    "node_no",
+    "input_index",
+    "threshold",
+    "missing_left",
+    "left_node",
+    "right_node",
+    "node_value",
+)
 
 BROADCAST_NODES = 2_500_000
 """The most nodes sent to the executors at once, about 100 MB. Larger forests take several passes."""

@@ -57,24 +57,30 @@ def build_trees(
     categories = []
     for encoder in encoders:
         used = encoder.filter(np.isin(encoder["input_index"], one_hot))
-        categories.append((used["category"].to_pylist(), 2 * numeric_count + np.searchsorted(one_hot, used["input_index"])))
+        columns = 2 * numeric_count + np.searchsorted(one_hot, used["input_index"])
+        categories.append((used["category"].to_pylist(), columns))
 
-    value = field["node_value"]
-    credits = np.zeros((len(value), max(credit_groups, default=-1) + 1))
-    parents = roots[is_inner[roots]]
-    while credit_groups and parents.size:
-        group = np.take(credit_groups, np.minimum(tested[parents], numeric_count))
-        for child in children[parents].T:
-            credits[child] = credits[parents]
-            credits[child, group] += value[child] - value[parents]
-        parents = children[parents].ravel()
-        parents = parents[is_inner[parents]]
-
-    outputs = np.column_stack([value, credits])
+    outputs = field["node_value"][:, np.newaxis]
+    if credit_groups:
+        tests_group = np.eye(max(credit_groups) + 1)[np.take(credit_groups, np.minimum(tested, numeric_count))]
+        outputs = np.hstack([outputs, _path_credits(field["node_value"], tests_group, roots, children, is_inner)])
     width = 2 * numeric_count + len(one_hot)
     return Trees(roots, children.ravel(), is_inner, column, field["threshold"], outputs, categories, width)
 
 
+def _path_credits(
+    value: np.ndarray, tests_group: np.ndarray, roots: np.ndarray, children: np.ndarray, is_inner: np.ndarray
+) -> np.ndarray:
+    """Per node and group, the change in value over the steps since the root that tested the group."""
+    credits = np.zeros(tests_group.shape)
+    level = roots
+    while (parents := level[is_inner[level]]).size:
+        for child in children[parents].T:
+            credits[child] = credits[parents] + tests_group[parents] * (value[child] - value[parents])[:, np.newaxis]
+        level = children[parents].ravel()
+    return credits
+
+
 def sum_leaf_outputs(trees: Trees, numbers: Sequence[pa.Array], names: Sequence[pa.Array]) -> np.ndarray:
     """Per row, the outputs of the leaves that it reaches, summed over the trees in their order."""
     row_count = len(numbers[0])

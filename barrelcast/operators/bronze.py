@@ -1,13 +1,21 @@
 """Bronze: typed records from CSV lines, each read by the header of its own file."""
 
 from collections.abc import Iterable
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.columns import AUDIT, TRANSACTION
-from barrelcast.functions.csv_fields import read_date, read_integer, read_number, split_fields
+from barrelcast.functions.csv_fields import (
+    NUMBER_TYPES,
+    TYPE_NAMES,
+    narrowest_type_no,
+    read_date,
+    read_integer,
+    read_number,
+    split_fields,
+)
 from barrelcast.sources.deliveries import Delivery
 
 MAX_EXTRA_COLUMNS = 2_000
@@ -15,11 +23,6 @@ MAX_EXTRA_COLUMNS = 2_000
 _NUMBER_READERS = {"demand_quantity": read_number, "unit_price_usd": read_number, "available_inventory": read_integer}
 _READERS = {"transaction_date": read_date, **_NUMBER_READERS}
 
-# Narrowest first: each type holds all values of the types before it in its family.
-_NUMBER_TYPES = {"int": read_integer, "bigint": partial(read_integer, data_type="bigint"), "double": read_number}
-_TIME_TYPES = {"date": partial(read_date, allow_time=False), "timestamp": read_date}
-_TYPE_NAMES = [*_NUMBER_TYPES, *_TIME_TYPES, "string"]
-
 LINE_DETAILS = ("line_no", "reason", "line_text")
 _OWN_COLUMNS = ("file_name", *TRANSACTION, *LINE_DETAILS, "bronze_ingestion_timestamp", "silver_ingestion_timestamp")
 
@@ -51,62 +54,52 @@ def checked_records(delivery: Delivery) -> DataFrame:
     The reason is the first that applies of `missing_column` (in the header), `field_count`,
     `bad_date` and `bad_number`; it is null for a record that was read faithfully.
     """
-    return _read_records(delivery, file_layouts(delivery))
+    # Exploding a one-element array keeps the optimizer from copying the parsing into a later filter.
+    return _read_records(delivery, file_layouts(delivery)).withColumn("reason", F.explode(F.array("reason")))
 
 
 def infer_column_types(delivery: Delivery) -> DataFrame:
     """Per file and header position, the narrowest type that fits every filled field."""
-    fields = delivery.body.select("file_key", F.posexplode(split_fields(F.col("line_text"))).alias("offset", "text"))
     observed = (
-        fields.where(F.col("text") != "")
-        .withColumn("type_no", _narrowest_type_no(F.col("text")))
+        delivery.body.withColumn("fields", split_fields(F.col("line_text")))
+        .select("file_key", F.posexplode_outer("fields").alias("offset", "text"))
+        .withColumn("type_no", narrowest_type_no(F.col("text")))
         .groupBy("file_key", "offset")
-        .agg(F.count("*").alias("filled"), F.min("type_no").alias("narrowest"), F.max("type_no").alias("widest"))
+        .agg(F.count("type_no").alias("filled"), F.min("type_no").alias("narrowest"), F.max("type_no").alias("widest"))
     )
     declared = file_layouts(delivery).select(
         "file_key", "file_name", F.posexplode("column_names").alias("offset", "column_name")
     )
-    is_one_family = (F.col("narrowest") < len(_NUMBER_TYPES)) == (F.col("widest") < len(_NUMBER_TYPES))
+    is_one_family = (F.col("narrowest") < len(NUMBER_TYPES)) == (F.col("widest") < len(NUMBER_TYPES))
     return declared.join(observed, ["file_key", "offset"], "left").select(
         "file_name",
         (F.col("offset") + 1).alias("column_no"),
         "column_name",
-        F.when(is_one_family, F.get(F.lit(_TYPE_NAMES), "widest")).otherwise("string").alias("inferred_type"),
+        F.when(is_one_family, F.get(F.lit(list(TYPE_NAMES)), "widest")).otherwise("string").alias("inferred_type"),
         F.zeroifnull("filled").alias("filled_fields"),
     )
 
 
-def _narrowest_type_no(text: Column) -> Column:
-    readers = enumerate((_NUMBER_TYPES | _TIME_TYPES).values())
-    first_fit = F.coalesce(*(F.when(read(text).isNotNull(), type_no) for type_no, read in readers))
-    may_be_typed = F.ascii(F.ltrim(text)) <= ord("9")
-    return F.coalesce(F.when(may_be_typed, first_fit), F.lit(_TYPE_NAMES.index("string")))
-
-
 def _read_records(delivery: Delivery, layouts: DataFrame) -> DataFrame:
     layouts = layouts.withColumn("column_names", _made_distinct(F.col("column_names")))
     extras = _stored_names(_extra_columns(layouts))
-    wanted = [*TRANSACTION, *extras]
-    offsets = F.transform(F.lit(wanted), lambda name: (F.array_position("column_names", name) - 1).cast("int"))
+    # Header names can be anything, so until the end each column goes by its place in the result.
+    slots = {name: f"slot_{place}" for place, name in enumerate([*TRANSACTION, *extras])}
+    offsets = ((F.array_position("column_names", name) - 1).cast("int").alias(slot) for name, slot in slots.items())
+    is_refused = F.size("missing_columns") > 0
     files = layouts.select(
-        "file_key",
-        "file_name",
-        offsets.alias("offsets"),
-        F.size("column_names").alias("width"),
-        (F.size("missing_columns") > 0).alias("is_refused"),
+        "file_key", "file_name", F.size("column_names").alias("width"), is_refused.alias("is_refused"), *offsets
     )
-    text = {name: F.expr(f"nullif(get(fields, offsets[{place}]), '')") for place, name in enumerate(wanted)}
     records = (
-        delivery.body.where(F.col("line_text") != "")
-        .join(files, "file_key")
-        .withColumn("fields", _computed_once(split_fields(F.col("line_text"))))
-        .withColumn("text", _computed_once(F.struct(*(text[name].alias(name) for name in _READERS))))
-        .withColumn("typed", _computed_once(F.struct(*(read(F.col("text")[n]).alias(n) for n, read in _READERS.items()))))
+        delivery.body_with(files)
+        .where(F.col("line_text") != "")
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .withColumns({slot: F.expr(f"nullif(get(fields, {slot}), '')") for slot in slots.values()})
+        .withColumns({name: read(F.col(slots[name])) for name, read in _READERS.items()})
     )
-    value = text | {name: F.col("typed")[name] for name in _READERS}
 
     def unreadable(*names: str) -> Column:
-        return reduce(Column.__or__, (F.col("text")[name].isNotNull() & value[name].isNull() for name in names))
+        return reduce(Column.__or__, (F.col(slots[name]).isNotNull() & F.col(name).isNull() for name in names))
 
     reason = (
         F.when(F.col("is_refused"), "missing_column")
@@ -114,15 +107,10 @@ def _read_records(delivery: Delivery, layouts: DataFrame) -> DataFrame:
         .when(unreadable("transaction_date"), "bad_date")
         .when(unreadable(*_NUMBER_READERS), "bad_number")
     )
-    columns = [value[name].alias(extras.get(name, name)) for name in wanted]
+    columns = (name if name in _READERS else F.col(slot).alias(extras.get(name, name)) for name, slot in slots.items())
     return records.select("file_name", *columns, "line_no", reason.alias("reason"), "line_text")
 
 
-def _computed_once(value: Column) -> Column:
-    """Exploding a one-element array keeps the optimizer from copying the work into every later filter."""
-    return F.explode(F.array(value))
-
-
 def _made_distinct(names: Column) -> Column:
     """Append the position to empty and repeated header names, so that their fields are kept too."""
     return F.transform(

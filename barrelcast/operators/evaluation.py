@@ -5,10 +5,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelcast.columns import LABEL, LAGS, PREDICTION, PREDICTIONS, SERIES
+from barrelcast.columns import LABEL, LAGS, PREDICTION, PREDICTIONS, SERIES, SERIES_DAY
 from barrelcast.functions.decimals import DecimalSum
 from barrelcast.functions.reports import aggregate_lines
 from barrelcast.functions.statistics import error_metrics, r_squared
@@ -71,6 +71,24 @@ def error_by_series(scored: DataFrame) -> DataFrame:
     return ranked.drop("absolute_total")
 
 
+def tracking_signal(scored: DataFrame, limit: float = 4.0) -> DataFrame:
+    """Day by day, each run's summed error on a series in units of its mean absolute error so far.
+
+    Errors that cancel out keep the signal near 0. Beyond `limit` either way the run `is_biased`:
+    it keeps forecasting too much or too little, which its MAE does not show.
+    """
+    daily = (
+        scored.where(F.col("transaction_date").isNotNull())
+        .groupBy("run_id", *SERIES_DAY)
+        .agg(F.sum("error").alias("error"), F.sum(F.abs("error")).alias("absolute_error"), F.count("*").alias("rows"))
+    )
+    so_far = Window.partitionBy("run_id", *SERIES).orderBy("transaction_date")
+    summed_error, absolute_error, rows = (F.sum(name).over(so_far) for name in ("error", "absolute_error", "rows"))
+    signal = F.try_divide(summed_error * rows, absolute_error)
+    tracked = daily.select("run_id", *SERIES_DAY, summed_error.alias("summed_error"), signal.alias("tracking_signal"))
+    return tracked.withColumn("is_biased", (F.abs("tracking_signal") > limit).eqNullSafe(True))
+
+
 def head_to_head(scored: DataFrame) -> DataFrame:
     """For each two runs, their errors and wins on the keys that both have scored.
 

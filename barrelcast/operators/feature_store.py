@@ -35,6 +35,17 @@ def feature_rows(daily_features: DataFrame) -> DataFrame:
     return keyed.where(~_may_break_key()).unionByName(cleared)
 
 
+def with_change_kinds(merged: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Add what a merge of `incoming` into `before` did to each row: `inserted`, `updated` or `kept`."""
+    is_incoming, was_stored = F.col("is_incoming"), F.col("was_stored")
+    change_kind = F.when(is_incoming & was_stored, "updated").when(is_incoming, "inserted").otherwise("kept")
+    return (
+        merged.join(incoming.select(*KEY, F.lit(True).alias("is_incoming")), "feature_uid", "left")
+        .join(before.select(*KEY, F.lit(True).alias("was_stored")), "feature_uid", "left")
+        .select(*FEATURE_TABLE, change_kind.alias("change_kind"))
+    )
+
+
 def label_rows(daily: DataFrame) -> DataFrame:
     """The key and demand of every daily row. Labels have no primary key, so none is left out."""
     return daily.select(feature_uid().alias("feature_uid"), LABEL)

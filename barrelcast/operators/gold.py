@@ -11,6 +11,9 @@ from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, LABEL, SERIES, SERI
 from barrelcast.functions.dates import calendar_features
 from barrelcast.functions.decimals import DecimalSum, from_cents, to_cents
 
+FEATURE_ROWS = 8
+"""A row's features depend on this many rows of its series: itself and the seven before."""
+
 
 def by_series() -> WindowSpec:
     """The rows of one series in date order, a null date first."""
@@ -28,6 +31,13 @@ def daily_sums(transactions: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
+def add_up(sums: DataFrame, is_added: str = "true") -> DataFrame:
+    """Combine the `daily_sums` of the same day and series; rows are taken away where the column `is_added` is false."""
+    measures = (name for name in sums.columns if name not in (*SERIES_DAY, is_added))
+    signed = (F.expr(f"sum(IF({is_added}, {name}, -{name}))").alias(name) for name in measures)
+    return sums.groupBy(*SERIES_DAY).agg(*signed)
+
+
 def with_totals(sums: DataFrame) -> DataFrame:
     """Add the three published measures to `daily_sums`."""
     return sums.withColumns(
@@ -62,6 +72,12 @@ def daily_features(totals: DataFrame) -> DataFrame:
     return totals.withColumns(features).select(*DAILY_FEATURES)
 
 
+def latest_rows(totals: DataFrame, count: int) -> DataFrame:
+    """The last `count` rows of each series, with their `age`: 1 for the newest."""
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("transaction_date"))
+    return totals.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= count)
+
+
 def observed_days(totals: DataFrame) -> DataFrame:
     """The totals that time-series work can use: those with a date, both names and a demand."""
     return totals.dropna(subset=[*SERIES_DAY, LABEL])

@@ -7,15 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.sources.scratch import materialize
-
-BROADCAST_BYTES = 64 * 2**20
-"""The most memory that keys may take on every executor; more keys than that are joined by a shuffle."""
-
-_BYTES_PER_KEY_COLUMN = 32
-
-
-def _bytes_of(key: Sequence[str]) -> Column:
-    return F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", *key)) + _BYTES_PER_KEY_COLUMN * len(key)))
+from barrelcast.sources.sizes import broadcast_if_fits, bytes_of, fits_broadcast
 
 
 def _renamed(key: Sequence[str]) -> list[Column]:
@@ -35,13 +27,12 @@ class KeySet:
     def __init__(self, batch: DataFrame, key: Sequence[str]):
         self._key = key
         keys = batch.select(*key)
-        size, lowest, highest = keys.agg(_bytes_of(key), F.min(key[0]), F.max(key[0])).first()
+        size, lowest, highest = keys.agg(bytes_of(key), F.min(key[0]), F.max(key[0])).first()
         self._in_range = F.col(key[0]).isNull() | F.col(key[0]).between(lowest, highest)
-        if size > BROADCAST_BYTES:
+        if not fits_broadcast(size):
             keys = materialize(keys.distinct())
-            (size,) = keys.agg(_bytes_of(key)).first()
-        keys = keys.select(*_renamed(key))
-        self._keys = F.broadcast(keys) if size <= BROADCAST_BYTES else keys
+            (size,) = keys.agg(bytes_of(key)).first()
+        self._keys = broadcast_if_fits(keys.select(*_renamed(key)), size)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. The range test lets Parquet skip unrelated files."""

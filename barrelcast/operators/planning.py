@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barrelcast.columns import LABEL, SERIES, SERIES_DAY
+from barrelcast.columns import LABEL, PREDICTION, SERIES, SERIES_DAY
 from barrelcast.functions.dates import month_start
 from barrelcast.functions.decimals import DecimalSum, to_cents
 from barrelcast.functions.statistics import varies
 from barrelcast.operators.gold import by_series
 
+PLANNING_HISTORY_DAYS = 28
+
 
 def demand_rollup(transactions: DataFrame) -> DataFrame:
     """Transactions, demand and revenue by every combination of month, product and city.
@@ -69,6 +71,32 @@ def shortage_episodes(days: DataFrame) -> DataFrame:
     return episodes.drop("covered_rows_so_far")
 
 
+def replenishment_plan(days: DataFrame, forecast: DataFrame, safety_factor: float = 1.645) -> DataFrame:
+    """How much each series should order, beyond its latest stock, for the days of a `forecast`.
+
+    Models learn from days with sales only, so the forecast is scaled by the share of the last
+    `PLANNING_HISTORY_DAYS` on which the series sold. Safety stock is `safety_factor` standard
+    deviations of demand over the forecast's days; the default aims at enough in 95% of cases.
+    """
+    outlook = forecast.groupBy(*SERIES).agg(
+        F.min("forecast_date").alias("first_date"), F.count("*").alias("horizon"), F.sum(PREDICTION).alias("forecast")
+    )
+    recent_demand = F.when(F.datediff("first_date", "transaction_date") <= PLANNING_HISTORY_DAYS, F.col(LABEL))
+    mean, mean_square = (F.zeroifnull(F.sum(recent_demand**power)) / PLANNING_HISTORY_DAYS for power in (1, 2))
+    daily_variance = F.greatest(mean_square - mean * mean, F.lit(0.0))
+    needs = (
+        days.join(outlook, list(SERIES))
+        .groupBy(*outlook.columns)
+        .agg(
+            (F.col("forecast") * F.count(recent_demand) / PLANNING_HISTORY_DAYS).alias("expected_demand"),
+            (safety_factor * F.sqrt(daily_variance * F.col("horizon"))).alias("safety_stock"),
+            F.max_by("total_inventory", "transaction_date").alias("stock"),
+        )
+    )
+    gap = F.col("expected_demand") + F.col("safety_stock") - F.greatest("stock", F.lit(0))
+    return needs.withColumn("order_quantity", F.when(gap < 0, 0.0).otherwise(gap)).drop("horizon", "forecast")
+
+
 def price_elasticity(days: DataFrame) -> DataFrame:
     """Per product, the slope of log demand on log price, with each city measured from its own mean."""
     log_price, log_demand = F.ln("avg_unit_price"), F.ln(LABEL)

@@ -32,11 +32,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
 def quantity_quantiles(transactions: DataFrame) -> DataFrame:
     """Per series, estimates of the median, 90th and 99th percentile of the order size."""
     estimates = F.percentile_approx("demand_quantity", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        transactions.where(F.col("demand_quantity").isNotNull())
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("transactions"), *(estimates[place].alias(name) for place, name in enumerate(_QUANTILES)))
-    )
+    quantiles = (estimates[place].alias(name) for place, name in enumerate(_QUANTILES))
+    measured = transactions.where(F.col("demand_quantity").isNotNull())
+    return measured.groupBy(*SERIES).agg(F.count("*").alias("transactions"), *quantiles)
 
 
 def heavy_series(records: DataFrame, min_percent: float = 1.0) -> DataFrame:

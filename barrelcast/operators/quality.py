@@ -35,7 +35,9 @@ def duplicate_conflicts(records: DataFrame) -> DataFrame:
     """
     ids = records.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").count()
     repeated = materialize(ids.where(F.col("count") > 1).select("transaction_id"))
-    variants = records.join(repeated, "transaction_id", "left_semi").groupBy(*TRANSACTION).count()
+    copies = records.join(repeated, "transaction_id", "left_semi")
+    # Grouping by a struct does not build on the join's partitions, so adaptive execution may split a hot id there.
+    variants = copies.groupBy(F.struct(*TRANSACTION).alias("variant")).count().select("variant.*", "count")
     # A struct is never null, which makes null a value of its own in the distinct counts.
     per_id = variants.groupBy("transaction_id").agg(
         F.sum("count").alias("copies"),
@@ -109,6 +111,15 @@ def name_variants(records: DataFrame) -> DataFrame:
     return compared.where(F.col("spellings") > 1).drop("spellings")
 
 
+def with_usual_spellings(rows: DataFrame, variants: DataFrame) -> DataFrame:
+    """Give each product and city its usual spelling. Pass stored `name_variants`, so that Spark knows their size."""
+    for column in SERIES:
+        usual = variants.where(F.col("source_column") == column).withColumnRenamed("spelling", column)
+        joined = rows.join(usual.select(column, "usual_spelling"), column, "left")
+        rows = joined.withColumn(column, F.coalesce("usual_spelling", column)).select(*rows.columns)
+    return rows
+
+
 def reconcile_layers(raw: DataFrame, silver: DataFrame, gold: DataFrame, features: DataFrame) -> DataFrame:
     """Per month, each layer's row count and demand, to show where rows and barrels go."""
     layers = {"raw": (raw, "demand_quantity"), "silver": (silver, "demand_quantity"), "gold": (gold, LABEL)}

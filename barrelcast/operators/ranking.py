@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 from barrelcast.operators.keyed import with_counterpart
 from barrelcast.sources.scratch import materialize
 
-ONE_TASK_ROWS = 500_000
+ONE_TASK_ROWS = 100_000
 """Up to this many rows, sorting in one task is faster than spreading the sort."""
 
 
+def hash_first(key: Sequence[str]) -> list[Column | str]:
+    """The same groups as `key`, but quicker to sort: Spark's sort is slow on keys that share their first bytes."""
+    return [F.xxhash64(*key), *key]
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The first row of each key in the given order; null is a key like any other.
 
     Spark applies the limit in every task before the shuffle, so a hot key sends one row per task.
-    The leading hash speeds up the sort, which is slow on keys that share their first bytes.
     """
-    window = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
+    window = Window.partitionBy(*hash_first(key)).orderBy(*order)
     return rows.withColumn("_place", F.row_number().over(window)).where(F.col("_place") == 1).drop("_place")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, NUMERIC_INPUTS, SERIES, SERIES_DAY
 from barrelcast.functions.dates import calendar_features
 from barrelcast.functions.decimals import from_cents, to_cents
-from barrelcast.operators.gold import by_series
+from barrelcast.operators.gold import by_series, latest_rows
 from barrelcast.sources.scratch import materialize
 
 _CARRIED = ("avg_unit_price", "total_inventory")
@@ -86,11 +86,9 @@ def series_states(days: DataFrame) -> DataFrame:
 
     `forecast_date` is the day after the latest date of any series.
     """
-    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("transaction_date"))
-    recent = days.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") <= _RECENT_ROWS)
-    whole_series = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     states = materialize(
-        recent.withColumn("recent_demand", F.collect_list(LABEL).over(whole_series))
+        latest_rows(days, _RECENT_ROWS)
+        .withColumn("recent_demand", F.reverse(F.collect_list(LABEL).over(by_series())))
         .where(F.col("age") == 1)
         .select(*SERIES, F.col("transaction_date").alias("last_date"), *_CARRIED, "recent_demand")
     )

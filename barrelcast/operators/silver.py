@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from barrelcast.columns import TRANSACTION, TRANSACTION_VALUES
 from barrelcast.functions.names import exact_column
-from barrelcast.operators.keyed import with_counterpart
-from barrelcast.operators.ranking import first_per_key
+from barrelcast.operators.ranking import first_per_key, hash_first
 
 KEY = ("transaction_id",)
 
@@ -26,14 +25,22 @@ def deduplicate(records: DataFrame) -> DataFrame:
 
 
 def improvements(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The records of a batch that `deduplicate` strictly prefers to the stored record of their id.
+    """The records of a batch that `deduplicate` strictly prefers to all stored records of their id.
 
     `displaced` holds the values of the stored record that gives way, and is null for a new id.
-    Narrow `stored` to the batch's ids first, so that the whole table is not shuffled.
+    Narrow `stored` to the batch's ids first: both go through one shuffle together.
     """
-    displaced = F.col("displaced")
-    paired = with_counterpart(deduplicate(batch), stored.select(*TRANSACTION), KEY, "displaced")
-    return paired.where(displaced.isNull() | (F.struct(*TRANSACTION_VALUES) < displaced))
+    offered, displaced = F.col("offered"), F.col("displaced")
+    offers = batch.select(*KEY, F.struct(*_preference(batch)).alias("offered"))
+    holders = stored.select(*KEY, F.struct(*TRANSACTION_VALUES).alias("displaced"))
+    return (
+        offers.unionByName(holders, allowMissingColumns=True)
+        .groupBy(*hash_first(KEY))
+        .agg(F.min(offered).alias("offered"), F.min(displaced).alias("displaced"))
+        .where(offered.isNotNull())
+        .select(*KEY, "offered.*", displaced)
+        .where(displaced.isNull() | (F.struct(*TRANSACTION_VALUES) < displaced))
+    )
 
 
 def signed_values(changes: DataFrame) -> DataFrame:

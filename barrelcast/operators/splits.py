@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL
 from barrelcast.functions.reports import aggregate_lines
 from barrelcast.operators.ranking import with_position
+from barrelcast.sources.scratch import materialize
 
 TRAINING, VALIDATION, TESTING = SPLITS = ("training", "validation", "testing")
 
@@ -17,7 +18,8 @@ def split_by_time(training_set: DataFrame) -> DataFrame:
 
     Rows are ordered by date, key and label, nulls first, and the cuts are exact. There is no
     global sort: a count per day places every whole day, and only the rows of the one or two days
-    that a cut runs through are numbered. The input is read three times, so it should be stored.
+    that a cut runs through are numbered, once. The input is read three times, so it should be
+    stored; reading the result then takes no shuffle.
     """
     rows = training_set.withColumn("_day", F.coalesce(F.unix_date("transaction_date"), F.lit(_UNDATED)))
     rows_per_day = sorted(rows.groupBy("_day").count().collect())
@@ -34,7 +36,7 @@ def split_by_time(training_set: DataFrame) -> DataFrame:
         order=["feature_uid", LABEL],
         group_rows=max((count for day, count in rows_per_day if day in cut_days), default=0),
     )
-    placed = rows.where(~on_cut_day).withColumn("_place", F.lit(0)).unionByName(numbered)
+    placed = rows.where(~on_cut_day).withColumn("_place", F.lit(0)).unionByName(materialize(numbered))
     name = F.when(_up_to(*cuts[0]), TRAINING).when(_up_to(*cuts[1]), VALIDATION).otherwise(TESTING)
     return placed.select(*training_set.columns, name.alias("split_name"))
 

@@ -1,9 +1,11 @@
 """Queries on the demand in `demand_transactions`: its patterns, what it means for stock, and where it is heading."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelcast.models import clusters
-from barrelcast.operators import patterns, planning, smoothing
+from barrelcast.operators import arrivals, patterns, planning, smoothing
 from barrelcast.plans import inputs
 
 
@@ -52,6 +54,11 @@ def series_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_series(clusters.weekday_profiles(seasonal_indexes(spark, data_dir)))
 
 
+def demand_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As of the extract's last night, what the latest days' demand will be once their late records are in."""
+    return arrivals.nowcast(inputs.records(spark, data_dir), inputs.last_night(spark, data_dir) or dt.date.today())
+
+
 def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of forecasts per series by exponential smoothing with weekday effects."""
     return smoothing.weekday_smoothing_forecast(inputs.observed_days(spark, data_dir))

@@ -1,7 +1,6 @@
 """Model experiments on `stored_features` and `stored_labels`."""
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +8,8 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, PREDICTION, PREDICTIONS
 from barrelcast.config import JobConfig
 from barrelcast.functions.statistics import error_metrics
-from barrelcast.jobs.experiments import challenge_families, train_per_product, tune
+from barrelcast.jobs.experiments import challenge_families, tune
+from barrelcast.jobs.per_product import train_per_product
 from barrelcast.models.experiments import input_importance, rolling_backtest
 from barrelcast.models.forest import DEFAULT_FOREST, ForestSettings, fit_forest
 from barrelcast.models.scoring import Scorer
@@ -31,8 +31,7 @@ def _config(spark: SparkSession, settings: ForestSettings) -> JobConfig:
 def forest_without_leak(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Testing predictions of a forest trained without the moving average, which contains the label."""
     split_rows = inputs.split_rows(spark, data_dir)
-    honest = replace(settings, excluded_inputs=(*settings.excluded_inputs, "moving_avg_7"))
-    scorer = Scorer(fit_forest(rows_of(split_rows, TRAINING), honest))
+    scorer = Scorer(fit_forest(rows_of(split_rows, TRAINING), settings.without("moving_avg_7")))
     predictions = materialize(scorer.predict(rows_of(split_rows, TESTING)).select(*PREDICTIONS))
     log.info("testing rows: %s", score(predictions))
     return predictions

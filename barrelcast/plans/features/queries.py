@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barrelcast.jobs import feature_table
 from barrelcast.operators import feature_store, gold, series_features
 from barrelcast.plans import inputs
+from barrelcast.session import run_together
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.scratch import materialize
 
@@ -25,9 +26,14 @@ def feature_table_create(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract's features into a copy of `stored_features`, and say what became of each key."""
     tables = inputs.scratch_tables(spark)
-    feature_table.upsert(read_dataset(spark, data_dir, "stored_features"), tables.features)
-    daily_features = tables.daily_features.overwrite(inputs.daily_features(spark, data_dir))
-    return feature_table.publish(daily_features, tables.features, tables.key_violations)
+    stored = read_dataset(spark, data_dir, "stored_features")
+    daily_features, _ = run_together(
+        spark,
+        lambda: tables.daily_features.overwrite(inputs.daily_features(spark, data_dir)),
+        lambda: feature_table.upsert(stored, tables.features),
+    )
+    feature_table.publish(daily_features, tables.features, tables.key_violations)
+    return feature_store.with_change_kinds(tables.features.read(), stored, feature_store.feature_rows(daily_features))
 
 
 def feature_backfill(
@@ -35,9 +41,10 @@ def feature_backfill(
 ) -> DataFrame:
     """Rebuild one date range in a copy of `stored_features` from the extract, dropping its stale keys."""
     table = inputs.scratch_tables(spark).features
-    feature_table.upsert(read_dataset(spark, data_dir, "stored_features"), table)
+    stored = read_dataset(spark, data_dir, "stored_features")
     in_range = inputs.daily_features(spark, data_dir).where(F.col("transaction_date").between(first_date, last_date))
-    feature_table.backfill(materialize(in_range), table, first_date, last_date)
+    rebuilt, _ = run_together(spark, lambda: materialize(in_range), lambda: feature_table.upsert(stored, table))
+    feature_table.backfill(rebuilt, table, first_date, last_date)
     return table.read()
 
 

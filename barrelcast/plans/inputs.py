@@ -1,6 +1,9 @@
 """The starting points that the ready-made queries share."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barrelcast.columns import TRANSACTION
 from barrelcast.models import selection
@@ -38,6 +41,11 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "demand_transactions")
 
 
+def last_night(spark: SparkSession, data_dir: str) -> dt.date | None:
+    """The latest date in the extract, if it has any."""
+    return records(spark, data_dir).agg(F.max("transaction_date")).first()[0]
+
+
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction of the extract."""
     return silver.deduplicate(records(spark, data_dir).select(*TRANSACTION))

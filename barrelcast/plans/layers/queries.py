@@ -4,11 +4,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelcast.columns import TRANSACTION
+from barrelcast.columns import DAILY_TOTALS, TRANSACTION
 from barrelcast.jobs import incremental
 from barrelcast.jobs.layers import write_current_state, write_silver
+from barrelcast.operators import gold, quality
 from barrelcast.operators.arrivals import split_at_arrival
 from barrelcast.plans import inputs
+from barrelcast.sources.scratch import materialize
 from barrelcast.sources.warehouse import BY_MONTH
 
 BATCH_SINCE = dt.datetime(2024, 12, 1)
@@ -29,6 +31,13 @@ def gold_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.scratch_tables(spark).daily_features.overwrite(inputs.daily_features(spark, data_dir))
 
 
+def unified_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily totals with every name in its usual spelling, so that variants no longer split a series."""
+    variants = materialize(quality.name_variants(inputs.records(spark, data_dir)))
+    sums = quality.with_usual_spellings(gold.daily_sums(inputs.transactions(spark, data_dir)), variants)
+    return gold.with_totals(gold.add_up(sums)).select(*DAILY_TOTALS)
+
+
 def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each transaction's current state, reading the extract as inserts, corrections and deletes."""
     warehouse = inputs.scratch_warehouse(spark)

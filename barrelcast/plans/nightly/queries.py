@@ -15,7 +15,6 @@ from barrelcast.jobs.prediction import predict
 from barrelcast.jobs.preparation import prepare
 from barrelcast.jobs.training import train
 from barrelcast.models.forest import DEFAULT_FOREST, ForestSettings
-from barrelcast.models.registry import ModelRegistry
 from barrelcast.operators.splits import TESTING, rows_of
 from barrelcast.plans import inputs
 from barrelcast.session import run_together
@@ -54,11 +53,11 @@ def _testing_rows(spark: SparkSession, data_dir: str, config: JobConfig) -> None
 
 
 def _runs(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
-    ModelRegistry(config.open_tables(spark)).import_runs(read_dataset(spark, data_dir, "model_runs"))
+    config.open_registry(spark).import_runs(read_dataset(spark, data_dir, "model_runs"))
 
 
 def _forests(spark: SparkSession, data_dir: str, config: JobConfig) -> None:
-    ModelRegistry(config.open_tables(spark)).import_forests(*inputs.saved_forests(spark, data_dir))
+    config.open_registry(spark).import_forests(*inputs.saved_forests(spark, data_dir))
 
 
 def data_preparation_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +101,11 @@ def daily_forecast_job(spark: SparkSession, data_dir: str, settings: ForestSetti
 
 
 def missed_nights_catch_up(
-    spark: SparkSession, data_dir: str, missed_nights: int = 3, settings: ForestSettings = DEFAULT_FOREST
+    spark: SparkSession, data_dir: str, missed_nights: int = 2, settings: ForestSettings = DEFAULT_FOREST
 ) -> DataFrame:
     """Rerun the last nights of the extract, from the stored feature table and registry; one report per night."""
     config, _ = _warehouse_with(spark, data_dir, _features, _runs, _forests, forest=settings)
-    records = inputs.records(spark, data_dir)
-    (last_night,) = records.agg(F.max("transaction_date")).first()
+    last_night = inputs.last_night(spark, data_dir)
     nights = [last_night - dt.timedelta(days=back) for back in range(missed_nights)] if last_night else []
-    return catch_up(records, config, nights).select(F.col("run_key").cast("date").alias("night"), "*").drop("run_key")
+    reports = catch_up(inputs.records(spark, data_dir), config, nights)
+    return reports.select(F.col("run_key").cast("date").alias("night"), "*").drop("run_key")

@@ -40,6 +40,11 @@ def forecast_error_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.error_by_series(_scored_forecasts(spark, data_dir))
 
 
+def forecast_tracking_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, whether a run keeps forecasting too much or too little for a series."""
+    return evaluation.tracking_signal(_scored_forecasts(spark, data_dir))
+
+
 def run_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs compared two by two on the rows both predicted, since their own scores cover different days."""
     return evaluation.head_to_head(_scored_forecasts(spark, data_dir))

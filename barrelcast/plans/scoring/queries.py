@@ -7,6 +7,7 @@ from barrelcast.columns import PREDICTION
 from barrelcast.models import encoder
 from barrelcast.models.experiments import rescore_saved_forests
 from barrelcast.models.scoring import CONTRIBUTIONS, Scorer, forecast_recursively
+from barrelcast.operators import gold, planning
 from barrelcast.operators.diagnostics import input_report
 from barrelcast.operators.evaluation import with_intervals
 from barrelcast.operators.series_features import series_states
@@ -59,3 +60,11 @@ def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     _, forest = inputs.champion(spark, data_dir)
     forecast = forecast_recursively(series_states(inputs.observed_days(spark, data_dir)), Scorer(forest))
     return inputs.scratch_warehouse(spark).table("serving.week_forecast").overwrite(forecast)
+
+
+def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write how much each series should order for the coming week, given the champion's forecast and its stock."""
+    _, forest = inputs.champion(spark, data_dir)
+    recent = materialize(gold.latest_rows(inputs.observed_days(spark, data_dir), planning.PLANNING_HISTORY_DAYS))
+    plan = planning.replenishment_plan(recent, forecast_recursively(series_states(recent), Scorer(forest)))
+    return inputs.scratch_warehouse(spark).table("serving.replenishment_plan").overwrite(plan)

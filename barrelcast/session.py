@@ -10,11 +10,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Joins on keys that may be hot rely on adaptive execution to split the oversized partition.
 _SETTINGS = {
+    # Joins on keys that may be hot rely on adaptive execution to split the oversized partition.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, as parsing a wide delivery would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

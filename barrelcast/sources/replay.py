@@ -37,7 +37,8 @@ class Replay:
     def in_order(cls, rows: DataFrame, moment: Column, batches: int) -> Self:
         """Replay rows by a date or timestamp in batches of about equal size; rows without one come first."""
         seconds = F.unix_seconds(moment.cast("timestamp"))
-        (bounds,) = rows.agg(F.percentile_approx(seconds, [step / batches for step in range(1, batches + 1)], 100)).first()
+        shares = [step / batches for step in range(1, batches + 1)]
+        (bounds,) = rows.agg(F.percentile_approx(seconds, shares, 100)).first()
         return cls.of_rows(rows, sum((F.when(seconds > bound, 1).otherwise(0) for bound in bounds or ()), F.lit(0)))
 
     @classmethod

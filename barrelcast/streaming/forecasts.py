@@ -51,8 +51,8 @@ class RealisedErrorStream:
     def start(self, forecasts: DataFrame, labels: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of logged forecasts and a stream of labels."""
         usable_labels = labels.select("feature_uid", F.col(LABEL).alias("label_demand")).dropna()
-        usable_forecasts = forecasts.select("feature_uid", "forecast_id", "run_id", PREDICTION).dropna(subset="feature_uid")
-        both = usable_forecasts.unionByName(usable_labels, allowMissingColumns=True)
+        keyed = forecasts.select("feature_uid", "forecast_id", "run_id", PREDICTION).dropna(subset="feature_uid")
+        both = keyed.unionByName(usable_labels, allowMissingColumns=True)
         self._seen.create_if_absent(both.schema)
         self._matches.create_if_absent(_match(self._seen.read(), self._seen.read()).schema)
         return start_stream(both, self._write_batch, self._seen, trigger)
@@ -75,4 +75,5 @@ def _match(forecast_source: DataFrame, label_source: DataFrame) -> DataFrame:
     forecasts = forecast_source.where(~is_label).drop("label_demand")
     labels = label_source.where(is_label).select("feature_uid", "label_demand")
     error = (F.col(PREDICTION) - F.col("label_demand")).alias("forecast_error")
-    return forecasts.join(labels, "feature_uid").select("forecast_id", "label_demand", "run_id", "feature_uid", PREDICTION, error)
+    matched = forecasts.join(labels, "feature_uid")
+    return matched.select("forecast_id", "label_demand", "run_id", "feature_uid", PREDICTION, error)

@@ -6,7 +6,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from barrelcast.config import JobConfig
-from barrelcast.models.registry import ModelRegistry
 from barrelcast.sources.datasets import stream_parquet
 from barrelcast.sources.deliveries import stream_lines
 from barrelcast.sources.warehouse import Warehouse
@@ -42,7 +41,7 @@ def _job(spark: SparkSession, config: JobConfig, name: str) -> StreamingJob:
     if name == "forecast-errors":
         return ErrorMonitor(warehouse, config.gate)
     if name == "scoring":
-        registry = ModelRegistry(config.open_tables(spark), config.gate)
+        registry = config.open_registry(spark)
         run_id = registry.champion_run(config.model_name)
         return ScoringStream(warehouse, run_id, registry.load_forest(run_id))
     return _UNCONFIGURED[name](warehouse)

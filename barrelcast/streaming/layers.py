@@ -61,16 +61,15 @@ class DailyTotalsStream:
         self._totals.create_if_absent(gold.with_totals(gold.daily_sums(self._counted.read())).schema)
 
     def _write_batch(self, records: DataFrame, batch_id: int) -> None:
-        changes = materialize(silver.improvements(records, self._counted.read(KeySet(records, silver.KEY))))
+        ever_counted = KeySet(records, silver.KEY).matching(self._counted.table.read())
+        changes = materialize(silver.improvements(records, ever_counted))
         self._update_gold(silver.signed_values(changes), batch_id)
         self._counted.upsert(changes.select(*TRANSACTION), batch_id)
 
     def _update_gold(self, signed: DataFrame, batch_id: int) -> None:
         difference = gold.daily_sums(signed, "is_added")
         stored = self._totals.read(KeySet(signed, SERIES_DAY)).withColumn("is_added", F.lit(True))
-        measures = (name for name in difference.columns if name not in (*SERIES_DAY, "is_added"))
-        sums = [F.expr(f"sum(IF(is_added, {name}, -{name})) AS {name}") for name in measures]
-        updated = stored.select(*difference.columns).unionByName(difference).groupBy(*SERIES_DAY).agg(*sums)
+        updated = gold.add_up(stored.select(*difference.columns).unionByName(difference), "is_added")
         self._totals.upsert(gold.with_totals(updated), batch_id, is_deletion=F.col("transactions") == 0)
 
 
@@ -92,7 +91,7 @@ class LatestFeaturesStream(DailyTotalsStream):
     def _update_gold(self, signed: DataFrame, batch_id: int) -> None:
         super()._update_gold(signed, batch_id)
         touched = signed.select(*SERIES).dropna()
-        features = gold.daily_features(self._totals.read(KeySet(touched, SERIES)))
+        features = gold.daily_features(gold.latest_rows(self._totals.read(KeySet(touched, SERIES)), gold.FEATURE_ROWS))
         # An undated row per series comes out on top only where no dated one is left, and deletes it.
         candidates = features.unionByName(touched, allowMissingColumns=True)
         newest = first_per_key(candidates, SERIES, [F.desc_nulls_last("transaction_date")])

@@ -23,7 +23,9 @@ type Trigger = Mapping[str, Any] | None
 
 # State that grows with the number of keys belongs on disk, not on the executors' heaps.
 _STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -70,7 +72,9 @@ def has_batch(table: Table, batch_id: int) -> bool:
     return batch_id <= table.properties.get("batch_id", -1)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int, drop_parts: Collection[str] = (), **progress: Any) -> None:
+def append_once(
+    table: Table, rows: DataFrame, batch_id: int, drop_parts: Collection[str] = (), **progress: Any
+) -> None:
     """Append a micro-batch's rows, unless the table holds them; `progress` is stored with them."""
     if not has_batch(table, batch_id):
         table.replace_parts(drop_parts, rows, {"batch_id": batch_id, **progress})

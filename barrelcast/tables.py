@@ -1,6 +1,6 @@
 """The tables that the nightly job reads and writes."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, fields
 from typing import Any, Self
 
@@ -52,8 +52,11 @@ class Tables:
         """Find the tables in a warehouse; they need not exist yet."""
         return cls(**{role: warehouse.table(name) for role, name in cls.names(overrides or {}).items()})
 
+    def __iter__(self) -> Iterator[Table]:
+        return iter(vars(self).values())
+
     def publish_views(self, catalog: str | None) -> None:
         """Show the current rows of every written table in a Spark catalog, if one is given."""
-        for table in vars(self).values():
+        for table in self:
             if catalog and table.exists():
                 publish_view(table, catalog)

@@ -93,7 +93,10 @@ def test_each_file_is_read_by_its_own_header(ingest, tables):
 
 
 def test_windows_and_compressed_files_are_read(ingest):
-    files = {"windows.csv": f"﻿{HEADER}\r\n{RECORD}\r\n", "a.csv.gz": gzip.compress(f"{HEADER}\n{RECORD}".encode())}
+    files = {
+        "windows.csv": f"\ufeff{HEADER}\r\n{RECORD}\r\n",
+        "packed.csv.gz": gzip.compress(f"{HEADER}\n{RECORD}".encode()),
+    }
     assert_rows(ingest(files).select(*TRANSACTION), [sale("T1", 1)] * 2)
 
 
@@ -127,4 +130,5 @@ def test_strict_loading_puts_each_record_in_exactly_one_place(spark, odd_dir, wa
     sound, faulty = warehouse.table("sound"), warehouse.table("faulty")
     ingest_strictly(Delivery.from_archive(lines), sound, faulty)
     assert sound.read().count() + faulty.read().count() == lines.where("line_no > 1 AND line_text != ''").count()
-    assert {row.reason for row in faulty.read().collect()} == {"missing_column", "field_count", "bad_date", "bad_number"}
+    reasons = {row.reason for row in faulty.read().collect()}
+    assert reasons == {"missing_column", "field_count", "bad_date", "bad_number"}

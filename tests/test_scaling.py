@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barrelcast.operators import keyed, ranking
+from barrelcast.operators import ranking
 from barrelcast.plans import inputs
 from barrelcast.plans.catalog import all_queries
 from barrelcast.session import default_settings
+from barrelcast.sources import sizes
 from tests.comparing import assert_matches_definition
 
 QUERIES = all_queries()
@@ -57,7 +58,10 @@ def test_no_rows_meet_in_one_task_in_a_cross_join_or_in_row_wise_python(spark, s
 )
 def test_results_stay_when_nothing_fits_one_task_or_a_broadcast(spark, odd_dir, monkeypatch, name):
     monkeypatch.setattr(ranking, "ONE_TASK_ROWS", 0)
-    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 0)
-    spread_out = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    monkeypatch.setattr(sizes, "BROADCAST_BYTES", 0)
+    spread_out = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
     with default_settings(spark, spread_out):
         assert_matches_definition(QUERIES[name](spark, odd_dir), name, odd_dir)

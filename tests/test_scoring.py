@@ -1,7 +1,7 @@
 """Scoring with saved forests, against a walk through the trees one row at a time."""
 
 import datetime as dt
-from statistics import fmean
+from statistics import fmean, pstdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barrelcast.columns import NUMERIC_INPUTS, SERIES
 from barrelcast.models.scoring import Forest, Scorer, forest_of_run
 from barrelcast.plans import inputs
-from barrelcast.plans.scoring.queries import recursive_week_forecast
+from barrelcast.plans.scoring.queries import recursive_week_forecast, replenishment_plan
 from barrelcast.sources.warehouse import SchemaMismatchError
 from tests.comparing import assert_rows, defined_rows
 
@@ -44,7 +44,8 @@ def test_a_forest_too_large_to_send_at_once_predicts_the_same(spark, odd_dir, ch
         assert row.predicted_demand == pytest.approx(expected)
 
 
-def test_the_week_forecast_feeds_each_prediction_back(spark, odd_dir, champion):
+@pytest.fixture(scope="module")
+def week_forecast(odd_dir, champion) -> list[tuple]:
     predict = one_row_predictor(champion)
     expected = []
     for *names, first_date, _, price, stock, recent in defined_rows("series_states", odd_dir):
@@ -53,7 +54,24 @@ def test_the_week_forecast_feeds_each_prediction_back(spark, odd_dir, champion):
             history = recent[0], recent[6] if len(recent) > 6 else 0, fmean(recent[:7])
             recent.insert(0, predict([price, stock, date.isoweekday() % 7 + 1, date.month, *history], names))
             expected.append((*names, horizon, date, recent[0]))
-    assert_rows(recursive_week_forecast(spark, odd_dir), expected)
+    return expected
+
+
+def test_the_week_forecast_feeds_each_prediction_back(spark, odd_dir, week_forecast):
+    assert_rows(recursive_week_forecast(spark, odd_dir), week_forecast)
+
+
+def test_orders_cover_the_forecast_and_a_safety_stock(spark, odd_dir, week_forecast):
+    demand_of = {row[:3]: row[3] for row in defined_rows("observed_days", odd_dir)}
+    expected = []
+    for product, city, first_date, _, _, stock, _ in defined_rows("series_states", odd_dir):
+        history = [demand_of.get((first_date - dt.timedelta(days=back), product, city)) for back in range(1, 29)]
+        forecast = sum(row[-1] for row in week_forecast if row[:2] == (product, city))
+        demand = forecast * fmean(sold is not None for sold in history)
+        safety = 1.645 * pstdev(sold or 0.0 for sold in history) * 7**0.5
+        order = max(0.0, demand + safety - max(stock or 0, 0))
+        expected.append((product, city, first_date, demand, safety, stock, order))
+    assert_rows(replenishment_plan(spark, odd_dir), expected)
 
 
 def test_without_a_saved_forest_every_row_stays_with_a_null_prediction(spark, odd_dir):

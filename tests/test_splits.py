@@ -36,9 +36,9 @@ CASES = {
 
 def assert_split_like_a_full_sort(spark, rows: list[tuple]) -> None:
     in_order = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
-    before_testing = len(rows) * 8 // 10
-    training = before_testing * 8 // 10
-    names = [TRAINING] * training + [VALIDATION] * (before_testing - training) + [TESTING] * (len(rows) - before_testing)
+    head = len(rows) * 8 // 10
+    training = head * 8 // 10
+    names = [TRAINING] * training + [VALIDATION] * (head - training) + [TESTING] * (len(rows) - head)
     frame = spark.createDataFrame(rows, "transaction_date date, feature_uid string, total_demand double")
     assert_rows(split_by_time(frame), [(*row, name) for row, name in zip(in_order, names, strict=True)])
 

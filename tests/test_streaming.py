@@ -59,7 +59,9 @@ def run_with_a_stop_in_the_second_batch(make_job, last_table: str, *replays: Rep
         ),
     ],
 )
-def test_a_restart_neither_loses_nor_doubles_rows(spark, odd_dir, warehouse, definition, job_class, last_table, datasets):
+def test_a_restart_neither_loses_nor_doubles_rows(
+    spark, odd_dir, warehouse, definition, job_class, last_table, datasets
+):
     replays = [in_random_halves(spark, odd_dir, dataset) for dataset in datasets]
     result = run_with_a_stop_in_the_second_batch(lambda: job_class(warehouse), last_table, *replays)
     assert_matches_definition(result, definition, odd_dir)

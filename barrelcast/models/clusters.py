@@ -1,19 +1,16 @@
 """Grouping series by their weekday pattern."""
 
-import logging
-
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from barrelcast.columns import SERIES
+from barrelcast.session import run_concurrently
 from barrelcast.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 _WEEKDAYS = range(1, 8)
-_ATTEMPTS = 10
+_STARTS = 3
 
 
 def weekday_profiles(seasonal_indexes: DataFrame) -> DataFrame:
@@ -46,16 +43,18 @@ def cluster_series(profiles: DataFrame, clusters: int = 4, seed: int = 42) -> Da
 
 
 def _k_means(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """Run k-means until its centres rest, again from another start if a cluster ends up empty."""
+    """Run k-means from several starts until its centres rest, and keep the tightest result that uses most clusters."""
     vectors = profiles.withColumn("vector", array_to_vector("profile"))
-    for attempt in range(_ATTEMPTS):
-        k_means = KMeans(featuresCol="vector", predictionCol="cluster_no", k=clusters, maxIter=300, tol=1e-6)
-        model = k_means.setSeed(seed + attempt).fit(vectors)
-        if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    else:
-        log.warning("k-means left a cluster empty in each of %d attempts", _ATTEMPTS)
-    return model.transform(vectors).drop("vector")
+
+    def fit(start: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, initSteps=clusters, maxIter=300, tol=1e-6, seed=seed + start)
+        return k_means.setFeaturesCol("vector").setPredictionCol("cluster_no").fit(vectors)
+
+    def quality(model: KMeansModel) -> tuple[int, float]:
+        return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost
+
+    models = run_concurrently(profiles.sparkSession, fit, range(_STARTS), _STARTS)
+    return max(models, key=quality).transform(vectors).drop("vector")
 
 
 def _of_own_cluster(summaries: list[Row], name: str, data_type: str) -> Column:

@@ -6,6 +6,7 @@ newly fitted ones are scored alike. Scoring is a plain map: rows are neither joi
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -123,11 +124,14 @@ class Scorer:
 
 
 def forecast_recursively(states: DataFrame, scorer: Scorer, horizon_days: int = 7) -> DataFrame:
-    """Forecast each of `series_states` day by day, feeding every prediction back as history."""
-    states = states.withColumn("forecasts", F.array())
-    for _ in range(horizon_days):
-        predicted = scorer.predict(with_forecast_inputs(states))
-        forecasts = F.concat("forecasts", F.array(F.struct("forecast_date", PREDICTION)))
-        states = advance_one_day(predicted.withColumn("forecasts", forecasts), F.col(PREDICTION))
-    days = states.select(*SERIES, F.posexplode_outer("forecasts").alias("offset", "forecast"))
-    return days.select(*SERIES, (F.col("offset") + 1).alias("horizon"), "forecast.*")
+    """Forecast each of `series_states` day by day, feeding every prediction back as history.
+
+    Each day is stored before the next: chained in one task, every day would hold its own Python
+    worker with a copy of the forest.
+    """
+    days = []
+    for horizon in range(1, horizon_days + 1):
+        predicted = materialize(scorer.predict(with_forecast_inputs(states)))
+        days.append(predicted.select(*SERIES, F.lit(horizon).alias("horizon"), "forecast_date", PREDICTION))
+        states = advance_one_day(predicted, F.col(PREDICTION))
+    return reduce(DataFrame.unionByName, days)

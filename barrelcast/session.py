@@ -17,6 +17,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a longer method, as parsing a wide delivery would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python line behind every column slows the planning of each micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

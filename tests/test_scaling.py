@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from barrelcast.operators import ranking
+from barrelcast.operators import feature_store, gold, quality, ranking, series_features
 from barrelcast.plans import inputs
 from barrelcast.plans.catalog import all_queries
 from barrelcast.session import default_settings
 from barrelcast.sources import sizes
+from barrelcast.sources.scratch import materialize
 from tests.comparing import assert_matches_definition
 
 QUERIES = all_queries()
@@ -22,6 +23,51 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture(scope="module")
+def hot_records(spark):
+    """Records of which a third share one id, day and series, in a session to which they look large."""
+    session = spark.newSession()
+    settings = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.files.maxPartitionBytes": "100k",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    keys = session.range(0, 30_000, numPartitions=4).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    records = keys.selectExpr(
+        "string(key) AS transaction_id",
+        "DATE '2024-01-01' + int(key % 100) AS transaction_date",
+        "'Diesel' AS product_name",
+        "string(key DIV 100) AS destination_city",
+        "rand(1) AS demand_quantity",
+        "rand(2) AS unit_price_usd",
+        "1 AS available_inventory",
+    )
+    return materialize(records)
+
+
+def join_hot_labels(records):
+    features = materialize(feature_store.feature_rows(gold.daily_features(gold.daily_totals(records))))
+    labels = feature_store.label_rows(records.withColumnRenamed("demand_quantity", "total_demand"))
+    return feature_store.training_set(labels, features)
+
+
+def look_up_a_hot_day(records):
+    transactions = records.withColumn("transaction_id", F.col("demand_quantity").cast("string"))
+    return series_features.features_before(transactions, gold.daily_features(gold.daily_totals(transactions)))
+
+
+@pytest.mark.parametrize("operator", [join_hot_labels, look_up_a_hot_day, quality.duplicate_conflicts])
+def test_a_join_splits_its_hot_key_over_tasks(hot_records, plan_of, operator):
+    result = operator(hot_records)
+    assert result.collect()
+    assert "skew=true" in plan_of(result)
+
+
 def test_features_read_only_their_columns_and_shrink_the_rows_before_each_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(inputs.daily_features(spark, sample_dir))
     assert "remarks" not in plan

@@ -73,6 +73,13 @@ def test_checks_notice_an_empty_table_and_missing_columns(spark, warehouse):
     assert_rows(results, [("exists", 1, True), ("unique_column_names", 1, True), *failed])
 
 
+def test_checks_count_the_rows_that_break_a_declared_primary_key(spark, warehouse):
+    table = warehouse.table("sales")
+    rows = sales(spark, sale("a", 1), sale("b", 1), sale("b", 2), sale(None, 1))
+    table.overwrite(rows, properties={"primary_key": ["transaction_id"]})
+    assert_rows(check_tables({table: []}).where("NOT passed"), [("sales", "primary_key", 3, False)])
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
     outside = materialize(spark.range(3))
     with scratch_scope():

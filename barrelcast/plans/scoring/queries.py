@@ -21,6 +21,11 @@ def _testing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_of(inputs.split_rows(spark, data_dir), TESTING)
 
 
+def _champion_scorer(spark: SparkSession, data_dir: str, explain: bool = False) -> Scorer:
+    _, forest = inputs.champion(spark, data_dir)
+    return Scorer(forest, explain)
+
+
 def saved_encoder_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feature table encoded with the champion's saved encoder."""
     run_id, forest = inputs.champion(spark, data_dir)
@@ -36,8 +41,7 @@ def model_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's testing predictions with 90% intervals from its validation errors, for stock planning."""
-    _, forest = inputs.champion(spark, data_dir)
-    scorer, split_rows = Scorer(forest), inputs.split_rows(spark, data_dir)
+    scorer, split_rows = _champion_scorer(spark, data_dir), inputs.split_rows(spark, data_dir)
     return with_intervals(scorer.predict(rows_of(split_rows, TESTING)), scorer.predict(rows_of(split_rows, VALIDATION)))
 
 
@@ -50,21 +54,20 @@ def saved_models_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the champion's testing predictions as a base value plus what each kind of input added."""
-    _, forest = inputs.champion(spark, data_dir)
-    explained = Scorer(forest, explain=True).predict(_testing_rows(spark, data_dir))
+    explained = _champion_scorer(spark, data_dir, explain=True).predict(_testing_rows(spark, data_dir))
     return explained.select("feature_uid", PREDICTION, "base_value", *CONTRIBUTIONS)
 
 
 def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the champion's forecast of the next seven days of every series."""
-    _, forest = inputs.champion(spark, data_dir)
-    forecast = forecast_recursively(series_states(inputs.observed_days(spark, data_dir)), Scorer(forest))
+    states = series_states(inputs.observed_days(spark, data_dir))
+    forecast = forecast_recursively(states, _champion_scorer(spark, data_dir))
     return inputs.scratch_warehouse(spark).table("serving.week_forecast").overwrite(forecast)
 
 
 def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write how much each series should order for the coming week, given the champion's forecast and its stock."""
-    _, forest = inputs.champion(spark, data_dir)
     recent = materialize(gold.latest_rows(inputs.observed_days(spark, data_dir), planning.PLANNING_HISTORY_DAYS))
-    plan = planning.replenishment_plan(recent, forecast_recursively(series_states(recent), Scorer(forest)))
+    forecast = forecast_recursively(series_states(recent), _champion_scorer(spark, data_dir))
+    plan = planning.replenishment_plan(recent, forecast)
     return inputs.scratch_warehouse(spark).table("serving.replenishment_plan").overwrite(plan)

@@ -22,8 +22,8 @@ def _records_as_they_arrived(spark: SparkSession, data_dir: str) -> Replay:
     return Replay.in_order(inputs.records(spark, data_dir), arrival, BATCHES)
 
 
-def _in_any_order(rows: DataFrame, column: str) -> Replay:
-    return Replay.of_rows(rows, F.pmod(F.xxhash64(column), F.lit(BATCHES)))
+def _in_any_order(spark: SparkSession, data_dir: str, dataset: str) -> Replay:
+    return Replay.shuffled(read_dataset(spark, data_dir, dataset), BATCHES)
 
 
 def _run(job: StreamingJob, *replays: Replay) -> DataFrame:
@@ -68,18 +68,18 @@ def stream_arrival_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_champion_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the rows of `stored_features` with the champion's saved forest as they arrive."""
     job = ScoringStream(inputs.scratch_warehouse(spark), *inputs.champion(spark, data_dir))
-    return _run(job, _in_any_order(read_dataset(spark, data_dir, "stored_features"), "feature_uid"))
+    return _run(job, _in_any_order(spark, data_dir, "stored_features"))
 
 
 def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each run's error over sliding seven-day windows, and flag windows below the quality gate."""
     job = ErrorMonitor(inputs.scratch_warehouse(spark))
-    return _run(job, _in_any_order(read_dataset(spark, data_dir, "forecast_log"), "forecast_id"))
+    return _run(job, _in_any_order(spark, data_dir, "forecast_log"))
 
 
 def stream_forecast_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming forecasts with streaming labels, whichever comes first, for each forecast's realised error."""
     job = RealisedErrorStream(inputs.scratch_warehouse(spark))
-    forecasts = _in_any_order(read_dataset(spark, data_dir, "forecast_log"), "forecast_id")
-    labels = _in_any_order(read_dataset(spark, data_dir, "stored_labels"), "feature_uid")
+    forecasts = _in_any_order(spark, data_dir, "forecast_log")
+    labels = _in_any_order(spark, data_dir, "stored_labels")
     return _run(job, forecasts, labels)

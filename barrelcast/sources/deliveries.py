@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barrelcast.sources.scratch import materialize
 from barrelcast.sources.sizes import broadcast_if_fits, bytes_of
 
-_LINES_PER_PIECE = 1_000_000
+_LINES_PER_PIECE = 250_000
 
 
 @dataclass(frozen=True)

@@ -41,6 +41,11 @@ class Replay:
         (bounds,) = rows.agg(F.percentile_approx(seconds, shares, 100)).first()
         return cls.of_rows(rows, sum((F.when(seconds > bound, 1).otherwise(0) for bound in bounds or ()), F.lit(0)))
 
+    @classmethod
+    def shuffled(cls, rows: DataFrame, batches: int, seed: int = 0) -> Self:
+        """Replay rows in random batches, so that copies and related rows arrive apart."""
+        return cls.of_rows(rows, F.floor(F.rand(seed) * batches))
+
     @classmethod
     def of_files(cls, lines: DataFrame, batches: int) -> Self:
         """Replay an archived CSV delivery as whole files, in no particular order."""

@@ -87,7 +87,11 @@ class Table:
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some parts."""
-        return self.spark.read.schema(self.schema).parquet(*self.data_folders(parts))
+        schema, folders = self.schema, self.data_folders(parts)
+        if not folders:
+            # The limit tells the optimizer that there are no rows, so that it drops the joins with them.
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts in which these rows lie, or would lie."""

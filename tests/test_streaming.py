@@ -21,7 +21,7 @@ from tests.comparing import assert_matches_definition, assert_rows
 
 
 def in_random_halves(spark, data_dir: str, dataset: str) -> Replay:
-    return Replay.of_rows(read_dataset(spark, data_dir, dataset), F.floor(F.rand(1) * 2))
+    return Replay.shuffled(read_dataset(spark, data_dir, dataset), 2)
 
 
 def in_batches(spark, *batches: list[tuple], schema: str = TRANSACTION_SCHEMA) -> Replay:

@@ -7,8 +7,9 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from barrelcast.columns import TRANSACTION_SCHEMA
+from barrelcast.columns import TRANSACTION, TRANSACTION_SCHEMA
 from barrelcast.models.forest import ForestSettings
+from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.warehouse import Table
 
 SMALL_FOREST = ForestSettings(n_estimators=5, max_depth=5)
@@ -26,7 +27,7 @@ def sale(transaction_id, day_no, quantity=1.0, price=1.0, stock=1, product="Dies
 
 def sales(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Transaction rows as a DataFrame."""
-    return spark.createDataFrame(rows, TRANSACTION_SCHEMA)
+    return frame_of(spark, [dict(zip(TRANSACTION, row, strict=True)) for row in rows], TRANSACTION_SCHEMA)
 
 
 @contextmanager

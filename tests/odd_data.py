@@ -138,7 +138,7 @@ def _csv_lines(draw: random.Random) -> Iterator[tuple]:
             ",,,,,,,",
             f"remarks,{names}",
         ],
-        "_reordered.csv": [",".join(reversed(names.split(","))), "5,2.5,3000000000,C,A_B,2023-07-25,0042"],
+        "_réordonné.csv": [",".join(reversed(names.split(","))), "5,2.5,3000000000,C,A_B,2023-07-25,0042"],
         "no_city.csv": [names.replace("destination_city", "Destination_City"), "N1,2023-07-21,Diesel,Oslo,1,1,1"],
         "no_records.csv": [names],
     }

@@ -75,6 +75,11 @@ class Table:
         """Descriptions, tags and progress marks that were stored together with the rows."""
         return self._current().properties if self.exists() else {}
 
+    @property
+    def part_by(self) -> str | None:
+        """The SQL expression that names a row's part; None if the table is not divided."""
+        return self._current().part_by
+
     @property
     def parts(self) -> list[str]:
         """The names of the parts that hold rows."""
@@ -95,8 +100,7 @@ class Table:
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts in which these rows lie, or would lie."""
-        part_by = self._current().part_by
-        if part_by is None:
+        if (part_by := self.part_by) is None:
             return [_UNDIVIDED]
         return [part for (part,) in rows.select(_part_name(part_by)).distinct().collect()]
 
@@ -131,7 +135,7 @@ class Table:
     ) -> None:
         """Drop some parts and add rows, in one step. Other parts are neither read nor rewritten."""
         self.create_if_absent(rows.schema)
-        written = self._write(rows, self._current().part_by)
+        written = self._write(rows, self.part_by)
         with self._lock:
             current = self._current()
             kept = {part: folders for part, folders in current.parts.items() if part not in parts}

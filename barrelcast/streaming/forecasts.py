@@ -10,7 +10,7 @@ from barrelcast.models.scoring import Forest, Scorer
 from barrelcast.operators.keyed import KeySet
 from barrelcast.sources.scratch import materialize
 from barrelcast.sources.warehouse import Warehouse
-from barrelcast.streaming.sinks import Trigger, append_once, start_stream
+from barrelcast.streaming.sinks import KeyedSink, Trigger, append_once, start_stream
 
 
 class ScoringStream:
@@ -46,7 +46,8 @@ class RealisedErrorStream:
 
     def __init__(self, warehouse: Warehouse):
         self._matches = warehouse.table("live.realised_errors.matches")
-        self._seen = warehouse.table("live.realised_errors.seen_rows")
+        seen_rows = warehouse.table("live.realised_errors.seen_rows")
+        self._seen = KeyedSink(seen_rows, ["feature_uid", "forecast_id", "label_demand"])
 
     def start(self, forecasts: DataFrame, labels: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of logged forecasts and a stream of labels."""
@@ -55,19 +56,19 @@ class RealisedErrorStream:
         both = keyed.unionByName(usable_labels, allowMissingColumns=True)
         self._seen.create_if_absent(both.schema)
         self._matches.create_if_absent(_match(self._seen.read(), self._seen.read()).schema)
-        return start_stream(both, self._write_batch, self._seen, trigger)
+        return start_stream(both, self._write_batch, self._seen.table, trigger)
 
     def read(self) -> DataFrame:
         """All matches so far, each with its `forecast_error`."""
         return self._matches.read()
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = KeySet(rows, ["feature_uid"]).matching(self._seen.read())
+        earlier = self._seen.history(KeySet(rows, ["feature_uid"]))
         stacked = earlier.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
         known = materialize(stacked.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")))
         new, old = known.where("is_new"), known.where("NOT is_new")
         append_once(self._matches, _match(new, known).unionByName(_match(old, new)), batch_id)
-        append_once(self._seen, new.drop("is_new"), batch_id)
+        self._seen.upsert(new.drop("is_new"), batch_id)
 
 
 def _match(forecast_source: DataFrame, label_source: DataFrame) -> DataFrame:

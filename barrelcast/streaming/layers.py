@@ -61,8 +61,7 @@ class DailyTotalsStream:
         self._totals.create_if_absent(gold.with_totals(gold.daily_sums(self._counted.read())).schema)
 
     def _write_batch(self, records: DataFrame, batch_id: int) -> None:
-        ever_counted = KeySet(records, silver.KEY).matching(self._counted.table.read())
-        changes = materialize(silver.improvements(records, ever_counted))
+        changes = materialize(silver.improvements(records, self._counted.history(KeySet(records, silver.KEY))))
         self._update_gold(silver.signed_values(changes), batch_id)
         self._counted.upsert(changes.select(*TRANSACTION), batch_id)
 

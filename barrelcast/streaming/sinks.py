@@ -100,6 +100,10 @@ class KeyedSink:
         log = self.table.read()
         return self._newest(only.matching(log) if only else log).drop("_batch_id", "_is_deleted")
 
+    def history(self, only: KeySet) -> DataFrame:
+        """As `read`, but without its shuffle, so outdated rows may be among the result."""
+        return only.matching(self.table.read()).drop("_batch_id", "_is_deleted")
+
     def upsert(self, rows: DataFrame, batch_id: int, is_deletion: Column | None = None) -> None:
         """Let each row replace, or delete, the current row with its key."""
         is_deleted = F.lit(False) if is_deletion is None else is_deletion

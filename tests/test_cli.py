@@ -63,6 +63,15 @@ def test_the_tasks_run_one_by_one_and_their_tables_can_be_queried(spark, config_
     assert_rows(result, warehouse.table("reports.forecast").read())
 
 
+def test_a_backfill_leaves_the_folders_it_replaced_for_a_retention_rule(config_option, tables, capsys):
+    main(["prepare", config_option])
+    before, july = tables.features.read(), tables.features.data_folders(["2023-07-01"])
+    main(["backfill", config_option, "--first=2023-07-21", "--last=2023-07-22"])
+    main(["superseded", config_option])
+    assert july and capsys.readouterr().out.splitlines() == july
+    assert_rows(tables.features.read(), before)
+
+
 def test_a_stream_processes_what_has_landed_and_stops(spark, odd_dir, config_option, warehouse, tmp_path):
     inputs.records(spark, odd_dir).write.parquet(f"{tmp_path}/landing")
     main(["stream", config_option, "silver", f"{tmp_path}/landing"])

@@ -21,9 +21,10 @@ AUDIT = ("ingestion_timestamp", "source_system", "operation_type")
 LABEL = "total_demand"
 PREDICTION = "predicted_demand"
 LAGS = ("demand_lag_1", "demand_lag_7")
+DEMAND_HISTORY = (*LAGS, "moving_avg_7")
 
 DAILY_TOTALS = (*SERIES_DAY, LABEL, "avg_unit_price", "total_inventory")
-DAILY_FEATURES = (*DAILY_TOTALS, "day_of_week", "month", *LAGS, "moving_avg_7")
+DAILY_FEATURES = (*DAILY_TOTALS, "day_of_week", "month", *DEMAND_HISTORY)
 
 # What a model reads, with types. The numeric columns are its inputs 0 to 6, in this order;
 # the two names follow as one-hot inputs.

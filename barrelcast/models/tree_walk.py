@@ -12,7 +12,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 LEAF = -1
+
+# Rows are walked in blocks of a few megabytes, however many trees or inputs there are.
 _WALKS_PER_BLOCK = 50_000
+_CELLS_PER_BLOCK = 500_000
 
 
 class Trees(NamedTuple):
@@ -85,7 +88,7 @@ def sum_leaf_outputs(trees: Trees, numbers: Sequence[pa.Array], names: Sequence[
     """Per row, the outputs of the leaves that it reaches, summed over the trees in their order."""
     row_count = len(numbers[0])
     sums = np.zeros((row_count, trees.outputs.shape[1]))
-    block_rows = max(1, _WALKS_PER_BLOCK // max(len(trees.roots), 10))
+    block_rows = max(1, min(_WALKS_PER_BLOCK // len(trees.roots), _CELLS_PER_BLOCK // trees.width))
     for start in range(0, row_count, block_rows):
         block = slice(start, start + block_rows)
         matrix = _input_matrix(trees, [values[block] for values in numbers], [values[block] for values in names])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, SERIES
 from barrelcast.functions.reports import aggregate_lines, with_blank_row
 from barrelcast.functions.statistics import correlation
-from barrelcast.operators.ranking import with_running_total
+from barrelcast.operators.ranking import largest_group, with_running_total
 from barrelcast.operators.splits import TESTING, TRAINING
 from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.scratch import materialize
@@ -115,10 +115,12 @@ def _decile_bins(split_rows: DataFrame) -> DataFrame:
     counts = [F.count_if(F.col("split_name") == split).alias(split) for split in (TRAINING, TESTING)]
     values = materialize(numbers.dropna(subset="value").groupBy("input_name", "value").agg(*counts))
     totals = values.groupBy("input_name").agg(F.sum(TRAINING).alias("training_total"))
+    most_values = largest_group(values, ["input_name"])
     running = with_running_total(
-        values, "up_to", F.col(TRAINING), group=["input_name"], order=["value"], group_rows=values.count()
+        values, "up_to", F.col(TRAINING), group=["input_name"], order=["value"], group_rows=most_values
     )
     tenths_below = F.expr(f"IF(training_total = 0, 9, least(9, (up_to - {TRAINING}) * 10 DIV training_total))")
+    # The totals have one row per input.
     binned = running.join(F.broadcast(totals), "input_name").select(
         "input_name", tenths_below.alias("bin"), TRAINING, TESTING
     )

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barrelcast.columns import LABEL, LAGS, PREDICTION, PREDICTIONS, SERIES, SERIES_DAY
+from barrelcast.columns import DEMAND_HISTORY, LABEL, PREDICTION, PREDICTIONS, SERIES, SERIES_DAY
 from barrelcast.functions.decimals import DecimalSum
 from barrelcast.functions.reports import aggregate_lines
 from barrelcast.functions.statistics import error_metrics, r_squared
@@ -150,7 +150,7 @@ def baseline_scores(split_rows: DataFrame) -> DataFrame:
             *error_metrics(F.col(LABEL), F.when(F.col("split_name") == split, F.col(predictor))),
         ]
         for split in (VALIDATION, TESTING)
-        for predictor in (*LAGS, "moving_avg_7", "training_mean")
+        for predictor in (*DEMAND_HISTORY, "training_mean")
     ]
     return aggregate_lines(held_out.withColumn("training_mean", F.lit(training_mean).cast("double")), lines)
 

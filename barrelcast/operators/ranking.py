@@ -26,6 +26,11 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Col
     return rows.withColumn("_place", F.row_number().over(window)).where(F.col("_place") == 1).drop("_place")
 
 
+def largest_group(rows: DataFrame, group: Sequence[str]) -> int:
+    """How many rows the largest group has."""
+    return rows.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+
+
 def with_position(
     rows: DataFrame, name: str, *, group: Sequence[str], order: Sequence[str | Column], group_rows: int
 ) -> DataFrame:

@@ -22,6 +22,7 @@ def split_by_time(training_set: DataFrame) -> DataFrame:
     stored; reading the result then takes no shuffle.
     """
     rows = training_set.withColumn("_day", F.coalesce(F.unix_date("transaction_date"), F.lit(_UNDATED)))
+    # One row per calendar day, however large the input.
     rows_per_day = sorted(rows.groupBy("_day").count().collect())
     last_validation = sum(count for _, count in rows_per_day) * 4 // 5
     last_training = last_validation * 4 // 5

@@ -1,4 +1,7 @@
-"""Model experiments on `stored_features` and `stored_labels`."""
+"""Model experiments on `stored_features` and `stored_labels`.
+
+Those that record runs and save models take a `warehouse` folder, to keep them beyond the session.
+"""
 
 import logging
 
@@ -24,8 +27,8 @@ log = logging.getLogger(__name__)
 TRIAL_FOREST = ForestSettings(n_estimators=20)
 
 
-def _config(spark: SparkSession, settings: ForestSettings) -> JobConfig:
-    return JobConfig(warehouse=scratch_folder(spark).path, forest=settings)
+def _config(spark: SparkSession, settings: ForestSettings, warehouse: str | None) -> JobConfig:
+    return JobConfig(warehouse=warehouse or scratch_folder(spark).path, forest=settings)
 
 
 def forest_without_leak(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
@@ -46,9 +49,11 @@ def forest_feature_importance(
     return input_importance(forest, rows_of(split_rows, VALIDATION), settings.seed)
 
 
-def forest_tuning(spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST) -> DataFrame:
+def forest_tuning(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST, warehouse: str | None = None
+) -> DataFrame:
     """Choose the forest's depth and leaf size on the validation split, leaving the testing split untouched."""
-    return tune(inputs.split_rows(spark, data_dir), _config(spark, settings), inputs.RUN_KEY)
+    return tune(inputs.split_rows(spark, data_dir), _config(spark, settings, warehouse), inputs.RUN_KEY)
 
 
 def forest_rolling_backtest(spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST) -> DataFrame:
@@ -59,11 +64,15 @@ def forest_rolling_backtest(spark: SparkSession, data_dir: str, settings: Forest
     return predictions
 
 
-def per_product_forests(spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST) -> DataFrame:
+def per_product_forests(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST, warehouse: str | None = None
+) -> DataFrame:
     """Testing predictions from one forest per product instead of a single one."""
-    return train_per_product(inputs.split_rows(spark, data_dir), _config(spark, settings), inputs.RUN_KEY)
+    return train_per_product(inputs.split_rows(spark, data_dir), _config(spark, settings, warehouse), inputs.RUN_KEY)
 
 
-def model_family_challenge(spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST) -> DataFrame:
+def model_family_challenge(
+    spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST, warehouse: str | None = None
+) -> DataFrame:
     """Validation predictions of a forest, boosted trees and a linear model, with the best marked."""
-    return challenge_families(inputs.split_rows(spark, data_dir), _config(spark, settings), inputs.RUN_KEY)
+    return challenge_families(inputs.split_rows(spark, data_dir), _config(spark, settings, warehouse), inputs.RUN_KEY)

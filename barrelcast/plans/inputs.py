@@ -1,11 +1,12 @@
 """The starting points that the ready-made queries share."""
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelcast.columns import TRANSACTION
+from barrelcast.columns import MODEL_INPUTS, TRANSACTION
 from barrelcast.models import selection
 from barrelcast.models.scoring import Forest, forest_of_run
 from barrelcast.operators import feature_store, gold, silver
@@ -72,9 +73,10 @@ def training_set(spark: SparkSession, data_dir: str, matched_only: bool = False)
     return feature_store.training_set(labels, features, matched_only)
 
 
-def split_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training set with each row's `split_name`."""
-    return split_by_time(materialize(training_set(spark, data_dir)))
+def split_rows(spark: SparkSession, data_dir: str, model_inputs: Collection[str] = MODEL_INPUTS) -> DataFrame:
+    """The training set with each row's `split_name`. It is stored on the way, so name only the inputs needed."""
+    unneeded = MODEL_INPUTS.keys() - model_inputs
+    return split_by_time(materialize(training_set(spark, data_dir).drop(*unneeded)))
 
 
 def saved_forests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

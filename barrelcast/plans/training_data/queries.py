@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelcast.columns import LABEL, NUMERIC_INPUTS
+from barrelcast.columns import DEMAND_HISTORY, LABEL, NUMERIC_INPUTS, SERIES
 from barrelcast.jobs.training import store_splits
 from barrelcast.models import encoder
 from barrelcast.operators import diagnostics, evaluation, splits
@@ -38,7 +38,7 @@ def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and date range of each split."""
-    return splits.split_sizes(inputs.split_rows(spark, data_dir))
+    return splits.split_sizes(inputs.split_rows(spark, data_dir, model_inputs=()))
 
 
 def approx_split_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def approx_split_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the one-hot encoder: the training rows' products and cities with their input positions."""
-    return _saved_encoder(inputs.split_rows(spark, data_dir))
+    return _saved_encoder(inputs.split_rows(spark, data_dir, SERIES))
 
 
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +75,14 @@ def onehot_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of simple forecasts on the validation and testing splits: the bar that a model must clear."""
-    return evaluation.baseline_scores(inputs.split_rows(spark, data_dir))
+    return evaluation.baseline_scores(inputs.split_rows(spark, data_dir, DEMAND_HISTORY))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric input has shifted between the training and the testing split."""
-    return diagnostics.drift(inputs.split_rows(spark, data_dir))
+    return diagnostics.drift(inputs.split_rows(spark, data_dir, NUMERIC_INPUTS))
 
 
 def feature_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations among the numeric inputs and the label, which expose redundant and leaking features."""
-    return diagnostics.correlations(splits.rows_of(inputs.split_rows(spark, data_dir), splits.TRAINING))
+    return diagnostics.correlations(splits.rows_of(inputs.split_rows(spark, data_dir, NUMERIC_INPUTS), splits.TRAINING))

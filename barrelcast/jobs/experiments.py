@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, PREDICTION
 from barrelcast.config import JobConfig
 from barrelcast.models.experiments import tune_forest
-from barrelcast.models.families import FOREST_FAMILY, fit_families
+from barrelcast.models.families import fit_families
+from barrelcast.models.forest import FOREST_FAMILY
 from barrelcast.models.registry import Run
 from barrelcast.models.scoring import Scorer
 from barrelcast.operators.evaluation import score

@@ -11,15 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.columns import LABEL, PREDICTION
-from barrelcast.models.forest import ForestSettings, grow_forest
+from barrelcast.models.forest import FOREST_FAMILY, ForestSettings, grow_forest
 from barrelcast.models.scoring import Forest
 from barrelcast.models.vectors import VECTOR, Vectorizer
 from barrelcast.operators.diagnostics import require_inputs
 from barrelcast.session import run_together
 from barrelcast.sources.files import Folder
 
-FOREST_FAMILY = "random_forest"
-
 
 def rival_estimators(seed: int) -> dict[str, Estimator]:
     """The unfitted rivals by family name."""

@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from barrelcast.columns import MODEL_INPUTS
 from barrelcast.models import selection
-from barrelcast.models.families import FOREST_FAMILY
-from barrelcast.models.forest import ForestSettings
+from barrelcast.models.forest import FOREST_FAMILY, ForestSettings
 from barrelcast.models.scoring import ENCODER_COLUMNS, NODE_COLUMNS, Forest
 from barrelcast.operators.evaluation import Scores
 from barrelcast.session import run_together

@@ -17,6 +17,7 @@ from barrelcast.functions.csv_fields import (
     split_fields,
 )
 from barrelcast.sources.deliveries import Delivery
+from barrelcast.sources.sizes import broadcast_if_fits
 
 MAX_EXTRA_COLUMNS = 2_000
 
@@ -91,8 +92,8 @@ def _read_records(delivery: Delivery, layouts: DataFrame) -> DataFrame:
         "file_key", "file_name", F.size("column_names").alias("width"), is_refused.alias("is_refused"), *offsets
     )
     records = (
-        delivery.body_with(files)
-        .where(F.col("line_text") != "")
+        delivery.body.where(F.col("line_text") != "")
+        .join(broadcast_if_fits(files), "file_key")
         .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns({slot: F.expr(f"nullif(get(fields, {slot}), '')") for slot in slots.values()})
         .withColumns({name: read(F.col(slots[name])) for name, read in _READERS.items()})

@@ -31,11 +31,14 @@ def daily_sums(transactions: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def add_up(sums: DataFrame, is_added: str = "true") -> DataFrame:
-    """Combine the `daily_sums` of the same day and series; rows are taken away where the column `is_added` is false."""
+def add_up(sums: DataFrame, is_added: str | None = None) -> DataFrame:
+    """Combine the `daily_sums` of the same day and series.
+
+    `is_added` may name a column that is false on the rows to take away.
+    """
     measures = (name for name in sums.columns if name not in (*SERIES_DAY, is_added))
-    signed = (F.expr(f"sum(IF({is_added}, {name}, -{name}))").alias(name) for name in measures)
-    return sums.groupBy(*SERIES_DAY).agg(*signed)
+    signed = {name: f"IF({is_added}, {name}, -{name})" if is_added else name for name in measures}
+    return sums.groupBy(*SERIES_DAY).agg(*(F.expr(f"sum({value})").alias(name) for name, value in signed.items()))
 
 
 def with_totals(sums: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barrelcast.sources.scratch import materialize
-from barrelcast.sources.sizes import broadcast_if_fits, bytes_of
+from barrelcast.sources.sizes import broadcast_if_fits
 
 _LINES_PER_PIECE = 250_000
 
@@ -27,13 +27,6 @@ class Delivery:
     body: DataFrame
     """`file_key`, `line_no` and `line_text` of all further lines."""
 
-    header_bytes: int
-    """An upper bound on the size of `headers`."""
-
-    def body_with(self, per_file: DataFrame) -> DataFrame:
-        """Join the body to rows made from `headers`. Lines are shuffled only if those are too many to broadcast."""
-        return self.body.join(broadcast_if_fits(per_file, self.header_bytes), "file_key")
-
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """All files in a folder and its subfolders."""
@@ -62,17 +55,15 @@ class Delivery:
             "file_key", _delivered_name(F.col("file_key")).alias("file_name"), F.col("first_line").alias("line_text")
         )
         line_no = F.col("position") - F.col("first_position") + F.col("lines_before") + 1
-        (size,) = blocks.agg(bytes_of(blocks.columns)).first()
-        placed = lines.join(broadcast_if_fits(blocks, size), ["file_key", "block_start"]).withColumn("line_no", line_no)
-        return cls(headers, placed.where("line_no > 1").select("file_key", "line_no", "line_text"), size)
+        placed = lines.join(broadcast_if_fits(blocks.drop("first_line", "line_count")), ["file_key", "block_start"])
+        return cls(headers, placed.select("file_key", line_no.alias("line_no"), "line_text").where("line_no > 1"))
 
     @classmethod
     def from_archive(cls, lines: DataFrame) -> Self:
         """A delivery archived as a table of `file_name`, `line_no` and `line_text`."""
         keyed = lines.withColumn("file_key", F.col("file_name"))
         headers = materialize(keyed.where("line_no = 1").select("file_key", "file_name", "line_text"))
-        (size,) = headers.agg(bytes_of(headers.columns)).first()
-        return cls(headers, keyed.where("line_no > 1").select("file_key", "line_no", "line_text"), size)
+        return cls(headers, keyed.where("line_no > 1").select("file_key", "line_no", "line_text"))
 
 
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 256 * 2**20
 """The most memory that one side of a join may take on every executor; a larger one is joined by a shuffle."""
 
 _OVERHEAD_PER_VALUE = 32
@@ -21,6 +21,8 @@ def fits_broadcast(size: int) -> bool:
     return size <= BROADCAST_BYTES
 
 
-def broadcast_if_fits(rows: DataFrame, size: int) -> DataFrame:
-    """Mark rows for a broadcast join if their measured size allows it."""
+def broadcast_if_fits(rows: DataFrame, size: int | None = None) -> DataFrame:
+    """Mark rows for a broadcast join if their size allows it; they are measured here unless it is given."""
+    if size is None:
+        (size,) = rows.agg(bytes_of(rows.columns)).first()
     return F.broadcast(rows) if fits_broadcast(size) else rows

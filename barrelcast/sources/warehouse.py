@@ -99,7 +99,7 @@ class Table:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts in which these rows lie, or would lie."""
+        """The parts in which these rows lie, or would lie: a short list, as parts are months, days or runs."""
         if (part_by := self.part_by) is None:
             return [_UNDIVIDED]
         return [part for (part,) in rows.select(_part_name(part_by)).distinct().collect()]

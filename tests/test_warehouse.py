@@ -1,6 +1,7 @@
 """Tables, their views in a catalog, and scratch folders."""
 
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -88,3 +89,11 @@ def test_a_scope_removes_only_the_scratch_folders_made_within_it(spark):
         assert inside.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not inside.exists()
     assert outside.count() == 3
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster)

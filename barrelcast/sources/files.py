@@ -69,11 +69,15 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
+        """Create a small UTF-8 file as `publish_bytes` does."""
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all; an existing file is never replaced."""
         draft = f".draft-{uuid.uuid4().hex}"
         stream = self._fs.create(self._entry(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

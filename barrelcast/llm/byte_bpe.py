@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.llm.documents import doc_id, utf8
-from barrelcast.llm.tasks import Memo, Rows, map_rows
+from barrelcast.llm.memos import Memo
+from barrelcast.llm.tasks import Rows, map_rows
 from barrelcast.llm.vocabularies import broadcast_file, tokens_by_rank
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -7,9 +7,10 @@ expectation-maximisation on the word counts of all labelled documents.
 """
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from barrelcast.llm.documents import doc_id, utf8
 from barrelcast.llm.lattice import Lattice, PieceTrie
+from barrelcast.llm.memos import WordTranslator
 from barrelcast.llm.tasks import Rows, batched_by_size, map_rows
 from barrelcast.llm.vocabularies import tokens_by_rank
 from barrelcast.sources.scratch import materialize, scratch_scope
@@ -28,10 +30,9 @@ from barrelcast.sources.sizes import fits_broadcast
 UNDETERMINED = "und"
 
 _LATTICE_BYTES = 2**16
-_TEXT_BYTES_AT_ONCE = 2**19
+_SCORE_BYTES_AT_ONCE = 2**23
 _COUNTED_BYTES = 2**25
 _COUNTED_WORDS = 500_000
-_REMEMBERED_BYTES = 96 * 2**20
 
 
 @dataclass(frozen=True, eq=False)
@@ -85,10 +86,10 @@ def is_in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds).eqNullSafe(fold)
 
 
-def _words_of(text: bytes) -> list[bytes]:
-    """The words in lower case; none if the text has no letter."""
+def _lowered(text: bytes) -> bytes:
+    """The text in lower case; nothing if it has no letter."""
     decoded = text.decode(errors="replace")
-    return decoded.lower().encode().split() if any(map(str.isalpha, decoded)) else []
+    return decoded.lower().encode() if any(map(str.isalpha, decoded)) else b""
 
 
 @lru_cache(maxsize=1)
@@ -108,7 +109,7 @@ def _count_words(rows: Rows) -> Rows:
         return ((lang, word, n) for lang, words in counts.items() for word, n in words.items())
 
     for lang, text in rows:
-        counts[lang].update(_words_of(text))
+        counts[lang].update(_lowered(text).split())
         n_bytes += len(text)
         if n_bytes > _COUNTED_BYTES or sum(map(len, counts.values())) > _COUNTED_WORDS:
             yield from counted()
@@ -141,42 +142,26 @@ def _expect_pieces(shared: Broadcast, rows: Rows) -> Rows:
         yield from ((piece, language, float(expected[piece])) for piece in np.flatnonzero(expected).tolist())
 
 
-class _WordScorer:
-    """Sums the log likelihoods of words under every language, remembering as many words as its memory allows."""
-
-    def __init__(self, model: LanguageModel):
-        self._model, self._scores, self._bytes = model, {}, 0
-
-    def prepare(self, words: set[bytes]) -> None:
-        """Score together those of the words that are not remembered."""
-        if self._bytes > _REMEMBERED_BYTES:
-            self._scores, self._bytes = {}, 0
-        for batch in batched_by_size(words.difference(self._scores), len, _LATTICE_BYTES):
-            scores = _lattice_of(self._model, batch).log_likelihoods(self._model.log_probabilities).astype(np.float32)
-            self._scores.update(zip(batch, map(np.ndarray.tobytes, scores), strict=True))
-            self._bytes += scores.nbytes + sum(len(word) + 120 for word in batch)
-
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """The log likelihood of prepared words under each language."""
-        scores = np.frombuffer(b"".join(map(self._scores.__getitem__, words)), np.float32)
-        return scores.reshape(len(words), -1).sum(axis=0, dtype=np.float64)
+@lru_cache(maxsize=1)
+def _scorer_for(model: LanguageModel) -> WordTranslator:
+    """Turns words into their log likelihood under each language. It is one per process, to serve later tasks too."""
 
+    def score(words: list[bytes]) -> Iterator[bytes]:
+        for batch in batched_by_size(words, len, _LATTICE_BYTES):
+            scores = _lattice_of(model, batch).log_likelihoods(model.log_probabilities)
+            yield from map(np.ndarray.tobytes, scores.astype(np.float32))
 
-@lru_cache(maxsize=1)
-def _scorer_for(model: LanguageModel) -> _WordScorer:
-    """One scorer per process, so that what it remembers serves later tasks too."""
-    return _WordScorer(model)
+    return WordTranslator(score)
 
 
 def _identify_rows(shared: Broadcast, rows: Rows) -> Rows:
     model = shared.value
-    scorer = _scorer_for(model)
-    for batch in batched_by_size(rows, lambda row: len(row[1]) + 1, _TEXT_BYTES_AT_ONCE):
-        texts = [_words_of(text) if model.languages else [] for _, text in batch]
-        scorer.prepare(set(chain.from_iterable(texts)))
-        for (identifier, _), words in zip(batch, texts, strict=True):
-            if words:
-                scores = scorer.score(words)
+    n_languages = len(model.languages)
+    for batch in batched_by_size(rows, lambda row: (len(row[1]) + 1) * max(n_languages, 4), _SCORE_BYTES_AT_ONCE):
+        word_scores = _scorer_for(model).translate([_lowered(text) if n_languages else b"" for _, text in batch])
+        for (identifier, _), packed in zip(batch, word_scores, strict=True):
+            if packed:
+                scores = np.frombuffer(packed, np.float32).reshape(-1, n_languages).sum(axis=0, dtype=np.float64)
                 yield identifier, model.languages[scores.argmax()], float(1 / np.exp(scores - scores.max()).sum())
             else:
                 yield identifier, UNDETERMINED, 0.0

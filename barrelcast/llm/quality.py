@@ -6,7 +6,7 @@ small ledger and never another of the corpus.
 """
 
 import operator
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -146,22 +146,34 @@ def _measurements(parts: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the phrases with their places, so that repeats become neighbours, and count the words that they cover."""
-    n_phrases = F.greatest(F.size(words) - _PHRASE_WORDS + 1, F.lit(0))
+    """Count the words that repeated phrases cover. Hashes, which sort fast, name suspects; their words then decide."""
 
-    def phrase_at(_: Column, place: Column) -> Column:
-        phrase = F.concat_ws(" ", *(words[place + shift] for shift in range(_PHRASE_WORDS)))
-        return F.struct(phrase.alias("phrase"), place.alias("place"))
+    def phrase_at(place: Column) -> list[Column]:
+        return [words[place + shift] for shift in range(_PHRASE_WORDS)]
 
-    def count_covered(phrases: Column) -> Column:
-        def is_repeat(item: Column, rank: Column) -> Column:
-            before, after = F.get(phrases, rank - 1), F.get(phrases, rank + 1)
-            return (item["phrase"] == before["phrase"]) | (item["phrase"] == after["phrase"])
+    def hash_and_place(_: Column, place: Column) -> Column:
+        return F.shiftleft(F.hash(*phrase_at(place)).cast("long"), 32) + place
 
-        places = F.filter(phrases, is_repeat)["place"]
-        covered = F.transform(places, lambda place: F.sequence(place, place + _PHRASE_WORDS - 1))
-        return F.size(F.array_distinct(F.flatten(covered)))
+    def phrase_and_place(hashed: Column) -> Column:
+        place = hashed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *phrase_at(place)).alias("phrase"), place.alias("place"))
 
-    in_order = F.sort_array(F.transform(F.slice(words, 1, n_phrases), phrase_at))
-    # Passing the array through a lambda evaluates it once, however often `count_covered` names it.
-    return F.transform(F.array(in_order), count_covered)[0]
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - _PHRASE_WORDS + 1, F.lit(0)))
+    suspects = _repeats(F.transform(first_words, hash_and_place), lambda hashed: F.shiftright(hashed, 32))
+    places = _repeats(F.transform(suspects, phrase_and_place), lambda item: item["phrase"])["place"]
+    covered = F.transform(places, lambda place: F.sequence(place, place + _PHRASE_WORDS - 1))
+    return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _repeats(items: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The items of an array that share their key with another. They must sort by that key first."""
+
+    def with_equal_neighbour(in_order: Column) -> Column:
+        def has_one(item: Column, rank: Column) -> Column:
+            before, after = (key_of(F.get(in_order, rank + step)) for step in (-1, 1))
+            return (key_of(item) == before) | (key_of(item) == after)
+
+        return F.filter(in_order, has_one)
+
+    # Passing the array through a lambda sorts it once, however often it is named.
+    return F.transform(F.array(F.sort_array(items)), with_equal_neighbour)[0]

@@ -71,15 +71,15 @@ class _Successors:
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts = contexts
-        self._entries = self._table.take(contexts)
+        self._entries = self._table[contexts]
         self.ids, self.confidence = self._entries >> 2, self._entries & 3
 
     def learn(self, ids: np.ndarray) -> np.ndarray:
         """A hit raises the confidence and a miss lowers it; at 0 the new id takes over. Gives the hits."""
         is_hit, is_sure = ids == self.ids, self.confidence > 0
         change = (is_hit & (self.confidence < 3)).view(np.int8) - (is_sure & ~is_hit).view(np.int8)
-        # `put` writes in order, so of several lanes in one context the last decides.
-        self._table.put(self._contexts, self._entries + change + ~is_sure * ((ids - self.ids) << 2))
+        # Of several lanes in one context, the last decides.
+        self._table[self._contexts] = self._entries + change + ~is_sure * ((ids - self.ids) << 2)
         return is_hit
 
 
@@ -100,11 +100,12 @@ class _MixingModel:
         order1.predict(self._last)
         order2.predict((self._second_last * _PAIR_MULTIPLIER + self._last) & (_PAIR_SLOTS - 1))
         self._situation = (order2.confidence * 8 + order1.confidence * 2 + (order1.ids == order2.ids)).astype(np.int64)
-        self._weight0, self._mass1, self._mass2 = (row.take(self._situation) for row in self._weights)
+        self._weight0, self._mass1, self._mass2 = (row[self._situation] for row in self._weights)
 
     def interval_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's share: its weighted frequency, plus the mass of each successor that names it."""
-        start, width = self._weight0 * self._starts.take(ids), self._weight0 * self._frequencies.take(ids)
+        places = ids.astype(np.intp)
+        start, width = self._weight0 * self._starts[places], self._weight0 * self._frequencies[places]
         for successors, mass in ((self._order1, self._mass1), (self._order2, self._mass2)):
             start += mass * (successors.ids < ids)
             width += mass * (successors.ids == ids)
@@ -159,7 +160,7 @@ class _Encoder:
         skipped = unit * start
         self._low += skipped
         self._range = unit * width
-        carried = self._next.take(np.flatnonzero(self._low < skipped)) - 1
+        carried = self._next[np.flatnonzero(self._low < skipped)] - 1
         while carried.size:
             self._words[carried] += 1
             carried = carried[self._words[carried] == 0] - 1
@@ -174,7 +175,7 @@ class _Encoder:
         return lengths.astype("<u2").tobytes() + self._words[is_used.ravel()].tobytes()
 
     def _shift_out(self, lanes: np.ndarray) -> None:
-        low, places = self._low.take(lanes), self._next.take(lanes)
+        low, places = self._low[lanes], self._next[lanes]
         self._words[places] = (low >> _WORD_BITS).astype("<u4")
         self._low[lanes], self._next[lanes] = low << _WORD_BITS, places + 1
         self._range[lanes] <<= _WORD_BITS
@@ -198,7 +199,7 @@ class _Decoder:
         self._above -= unit * start
         self._range = unit * width
         lanes = np.flatnonzero(self._range < _WORD)
-        places = self._next.take(lanes)
-        self._above[lanes] = self._above.take(lanes) << _WORD_BITS | self._words.take(places)
+        places = self._next[lanes]
+        self._above[lanes] = self._above[lanes] << _WORD_BITS | self._words[places]
         self._next[lanes] = places + 1
         self._range[lanes] <<= _WORD_BITS

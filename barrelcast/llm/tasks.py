@@ -4,7 +4,7 @@ import functools
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sized
+from collections.abc import Callable, Iterable, Iterator
 from contextvars import Context
 from pathlib import Path
 
@@ -21,8 +21,6 @@ type Rows = Iterator[tuple]
 
 _ROWS_AT_ONCE = 512
 _OUTPUT_BATCH_BYTES = 2**20
-_MEMO_BYTES = 128 * 2**20
-_MEMO_ENTRY_BYTES = 100
 _RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _supplied_contexts = weakref.WeakSet()
@@ -81,21 +79,6 @@ def map_rows(rows: DataFrame, transform: Callable[[Rows], Rows], schema: str) ->
     return rows.mapInArrow(transform_batches, struct)
 
 
-class Memo[K: Sized, V](dict[K, V]):
-    """A function's results by word, at the speed of a dictionary; it starts afresh when it has grown too large."""
-
-    def __init__(self, compute: Callable[[K], V], max_bytes: int = _MEMO_BYTES):
-        self._compute, self._max_bytes, self._bytes = compute, max_bytes, 0
-
-    def __missing__(self, word: K) -> V:
-        if self._bytes > self._max_bytes:
-            self.clear()
-            self._bytes = 0
-        self._bytes += _MEMO_ENTRY_BYTES + 4 * len(word)
-        self[word] = result = self._compute(word)
-        return result
-
-
 def stored_result[**P](operator: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     """Make an operator on a DataFrame run at once and leave nothing but its result on shared storage.
 

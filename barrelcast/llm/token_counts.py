@@ -10,7 +10,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 
 from barrelcast.llm.documents import doc_id, utf8
-from barrelcast.llm.tasks import Memo, Rows, map_rows
+from barrelcast.llm.memos import Memo
+from barrelcast.llm.tasks import Rows, map_rows
 from barrelcast.llm.vocabularies import broadcast_file, drops_white_space, load_tokenizer
 
 # Options of a tokenizer file that would change the count in ways that `TokenCounter` does not follow.

@@ -11,8 +11,9 @@ little-endian.
 
 import struct
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
+from itertools import batched, pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -21,8 +22,9 @@ from pyspark.sql import functions as F
 
 from barrelcast.llm.documents import doc_id, utf8
 from barrelcast.llm.file_sets import Chunks, FileSizes, range_cuts, read_file_set, write_file_set
+from barrelcast.llm.memos import WordTranslator
 from barrelcast.llm.range_coder import decode_ids, encode_ids
-from barrelcast.llm.tasks import Memo, Rows, batched_by_size
+from barrelcast.llm.tasks import Rows, batched_by_size
 from barrelcast.llm.vocabularies import broadcast_file, drops_white_space, load_tokenizer
 
 ID_TYPE = np.dtype("<u4")
@@ -32,7 +34,9 @@ _MAGIC = b"BTK1"
 _FRAME = struct.Struct("<4sQI")
 _SUMMARY = struct.Struct("<III")
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("n_tokens", "<u4")])
-_DOCUMENT_OVERHEAD_IDS = 32
+_DOCUMENT_OVERHEAD = 32
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
+_WORDS_AT_ONCE = 256
 
 
 def write_token_files(
@@ -54,10 +58,14 @@ def write_token_files(
     vocabulary_size = max(end_id, *load_tokenizer(tokenizer_file.value).get_vocab().values()) + 1
     end = _pack([end_id])
 
-    def encode(rows: Rows) -> Chunks:
+    def tokenized(rows: Rows) -> Rows:
         tokenize = _tokenizer_for(tokenizer_file.value)
-        documents = ((identifier, tokenize(text) + end) for identifier, text in rows)
-        for block in batched_by_size(documents, _room_for, block_ids):
+        for batch in batched_by_size(rows, lambda row: len(row[1]) + _DOCUMENT_OVERHEAD, _TEXT_BYTES_AT_ONCE):
+            identifiers, texts = zip(*batch, strict=True)
+            yield from zip(identifiers, (packed + end for packed in tokenize(texts)), strict=True)
+
+    def encode(rows: Rows) -> Chunks:
+        for block in batched_by_size(tokenized(rows), _room_for, block_ids):
             yield _encode_block(block, vocabulary_size)
 
     rows = docs.select(doc_id(), utf8().alias("text"))
@@ -81,21 +89,24 @@ def _pack(ids: Sequence[int]) -> bytes:
 
 
 def _room_for(document: tuple[int | None, bytes]) -> int:
-    return len(document[1]) // ID_TYPE.itemsize + _DOCUMENT_OVERHEAD_IDS
+    return len(document[1]) // ID_TYPE.itemsize + _DOCUMENT_OVERHEAD
 
 
 @lru_cache(maxsize=1)
-def _tokenizer_for(content: bytes) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 to packed ids. Where the result is the same, each process tokenizes a word only once."""
+def _tokenizer_for(content: bytes) -> Callable[[Sequence[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their packed ids. Where the result is the same, it remembers them by word."""
     tokenizer = load_tokenizer(content)
 
-    def tokenize(text: bytes) -> bytes:
-        return _pack(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+    def tokenize_texts(texts: Sequence[bytes]) -> list[bytes]:
+        return [_pack(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids) for text in texts]
+
+    def tokenize_words(words: list[bytes]) -> Iterator[bytes]:
+        for some in batched((word.decode(errors="replace") for word in words), _WORDS_AT_ONCE):
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            packed, bounds = _pack(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
+            yield from (packed[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist()))
 
-    if not drops_white_space(tokenizer):
-        return tokenize
-    by_word = Memo(tokenize)
-    return lambda text: b"".join(map(by_word.__getitem__, text.split()))
+    return WordTranslator(tokenize_words).translate if drops_white_space(tokenizer) else tokenize_texts
 
 
 def _encode_block(documents: list[tuple[int | None, bytes]], vocabulary_size: int) -> tuple[bytes, int]:

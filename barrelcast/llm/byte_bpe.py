@@ -57,7 +57,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """`doc_id` and the `decoded` bytes for each row of `doc_id` and `ids`; null ids give no bytes, unknown ones fail."""
+    """Each row's `doc_id` and the `decoded` bytes of its `ids`; null ids give no bytes, unknown ones fail."""
     ranks_file = broadcast_file(encoded.sparkSession, ranks_path)
 
     def decode_rows(rows: Rows) -> Rows:

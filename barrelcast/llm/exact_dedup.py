@@ -40,7 +40,9 @@ class IndexLayout:
 
 
 @stored_result
-def exact_duplicate_groups(docs: DataFrame, index_path: str | None = None, layout: IndexLayout = IndexLayout()) -> DataFrame:
+def exact_duplicate_groups(
+    docs: DataFrame, index_path: str | None = None, layout: IndexLayout = IndexLayout()
+) -> DataFrame:
     """One row per document: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `document_key`.
 
     Texts are equal when they are identical, over their whole length, after lower-casing A-Z; null

@@ -61,7 +61,7 @@ def fit_language_model(
         word_counts = materialize(counted.groupBy("lang", "word").agg(F.sum("n").alias("n")))
         languages = tuple(sorted(lang for (lang,) in word_counts.select("lang").distinct().collect()))
         if not fits_broadcast(np.float32().nbytes * n_pieces * len(languages)):
-            raise ValueError(f"a model of {len(languages)} languages is too large to broadcast; are these all languages?")
+            raise ValueError(f"a model of {len(languages)} languages is too large to broadcast")
         uniform = np.full((n_pieces, len(languages)), -np.log(n_pieces), np.float32)
         model = LanguageModel(languages, ranks_file, uniform)
         for _ in range(n_iterations if languages else 0):
@@ -78,7 +78,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     pass through, and an empty table gives no rows. Nothing is shuffled.
     """
     identify = partial(_identify_rows, docs.sparkSession.sparkContext.broadcast(model))
-    return map_rows(docs.select(doc_id(), utf8().alias("text")), identify, "doc_id long, lang_pred string, score double")
+    texts = docs.select(doc_id(), utf8().alias("text"))
+    return map_rows(texts, identify, "doc_id long, lang_pred string, score double")
 
 
 def is_in_fold(fold: int, n_folds: int) -> Column:

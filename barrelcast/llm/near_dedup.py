@@ -30,7 +30,8 @@ from barrelcast.llm.tiles import link_within_groups
 from barrelcast.sources.scratch import materialize
 
 _SKETCH_SCHEMA = (
-    "doc_id long, content_hash long, n_bytes long, n_shingles long, fingerprint binary, tokens array<int>, sketch binary"
+    "doc_id long, content_hash long, n_bytes long, n_shingles long, "
+    "fingerprint binary, tokens array<int>, sketch binary"
 )
 
 

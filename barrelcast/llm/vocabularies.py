@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_SPACED_TEXT = " It's  12\tcafés,\nand\r\n's\x0b(3)\x0ćx - y\n\n"
+_SPACED_TEXT = " It's  12\tcafés,\nand\r\n's\x0b(3)\x0c\u0301x - y\n\n"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -48,4 +48,5 @@ def drops_white_space(tokenizer: Tokenizer) -> bool:
         return tokenizer.encode(text, add_special_tokens=False).tokens
 
     spans_words = any(len(added.content.split()) != 1 for added in tokenizer.get_added_tokens_decoder().values())
-    return not spans_words and pieces(_SPACED_TEXT) == [piece for word in _SPACED_TEXT.split() for piece in pieces(word)]
+    word_by_word = [piece for word in _SPACED_TEXT.split() for piece in pieces(word)]
+    return not spans_words and pieces(_SPACED_TEXT) == word_by_word

@@ -130,7 +130,8 @@ def _encode_records(date: str, rows: Rows) -> Chunks:
 
 def _compress_record(fields: dict[str, object], payload: bytes) -> bytes:
     """A record as a gzip member. A revisit keeps the HTTP header, and with it the payload's length."""
-    block = _format_head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
+    block = _format_head("HTTP/1.1 200 OK", http_fields)
     if fields["WARC-Type"] == RESPONSE:
         block += payload
     derived = {

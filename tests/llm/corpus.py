@@ -16,10 +16,10 @@ ODD_TEXTS = (
     " \t\r\n\x0b\x0c",
     "one",
     "Two WORDS",
-    "  it's they'LL 'd ''s 1234.5 x y z\x85 \n\n  end  ",
+    "  it's they'LL 'd ''s 1234.5\u00a0x\u2003y\u2028z\x85 \n\n  end  ",
     "\x00\x01 \x1c\x1d\x1e\x1f \x7f",
-    "École École İstanbul ΟΔΟΣ Straße ́ K",
-    "日本語の文 \U0001f6e2️ مرحبا ٣² ▁�Ā",
+    "École E\u0301cole İstanbul ΟΔΟΣ Straße \u0301 \u212a",
+    "日本語の文 \U0001f6e2\ufe0f مرحبا ٣² ▁\ufffdĀ",
     "a<|endoftext|>b <|startoftext|><|endoftext|> <|ENDOFTEXT|> <unk> <s> x</w>",
     "a" * 3001,
     "ab " * 700,
@@ -27,7 +27,8 @@ ODD_TEXTS = (
 
 # Names that the operators use for their own columns, or that need quoting.
 CLASHING_NAMES = (
-    "document", "document_key", "row_no", "size", "shard", "key", "kept", "vertex", "payload", "n_words", "_salt", "a.b",
+    "document", "document_key", "row_no", "size", "shard", "key",
+    "kept", "vertex", "payload", "n_words", "_salt", "a.b",
 )
 
 _SYLLABLES = {

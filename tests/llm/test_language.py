@@ -45,7 +45,8 @@ def test_the_lattice_sums_over_all_segmentations():
 
 
 def test_held_out_documents_of_the_sample_are_identified(spark, sample_dir):
-    predicted = queries.document_languages(spark, sample_dir).join(read_dataset(spark, sample_dir, "documents"), "doc_id")
+    docs = read_dataset(spark, sample_dir, "documents")
+    predicted = queries.document_languages(spark, sample_dir).join(docs, "doc_id")
     n_held_out, n_right = predicted.where("held_out").agg(F.count("*"), F.expr("count_if(lang_pred = lang)")).first()
     assert n_held_out > 30 and n_right >= 0.95 * n_held_out
 

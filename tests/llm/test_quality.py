@@ -41,7 +41,8 @@ def test_odd_rows_match_the_definition(spark, no_docs):
 
 
 def test_measurements_worked_by_hand(spark):
-    texts = [None, "a b c x a b c", "a a a a", "a a a", "a b c A b c", "<\U0001f6e2>\n \n<\U0001f6e2>\r\n \n<\U0001f6e2>"]
+    lines = "<\U0001f6e2>\n \n<\U0001f6e2>\r\n \n<\U0001f6e2>"
+    texts = [None, "a b c x a b c", "a a a a", "a a a", "a b c A b c", lines]
     ledger = quality.evaluate_rules(table_of(spark, enumerate(texts)))
     measured = ledger.orderBy("doc_id").select("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     expected = [(0, 0, 0, 0, 0), (7, 7, 0, 0, 6), (4, 4, 0, 0, 4), (3, 3, 0, 0, 0), (6, 6, 0, 0, 0), (3, 9, 6, 1, 0)]

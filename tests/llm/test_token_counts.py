@@ -19,7 +19,7 @@ from tests.llm.corpus import ODD_TEXTS, odd_rows
 def by_library(rows: list[tuple], path: str) -> list[tuple]:
     tokenizer = Tokenizer.from_file(path)
     texts = [(doc_id, text or "") for doc_id, text in rows]
-    return [(doc_id, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for doc_id, text in texts]
+    return [(key, len(text.encode()), len(tokenizer.encode(text, add_special_tokens=False))) for key, text in texts]
 
 
 def test_the_sample_is_counted_as_by_the_library(spark, sample_dir, word_tokenizer):

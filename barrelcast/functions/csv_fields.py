@@ -66,12 +66,12 @@ def read_date(text: Column) -> Column:
 
 
 def narrowest_type_no(text: Column) -> Column:
-    """The place in `TYPE_NAMES` of the first type that a field can be read as; null for an empty field."""
+    """The place in `TYPE_NAMES` of the first type whose form a field has; null for an empty field."""
     type_no = TYPE_NAMES.index
     bare = F.trim(text)
     as_time = F.when(F.length(bare) == 10, type_no("date")).otherwise(type_no("timestamp"))
     as_whole = F.coalesce(*(F.when(read_integer(text, name).isNotNull(), type_no(name)) for name in ("int", "bigint")))
-    as_double = F.when(read_number(text).isNotNull(), type_no("double"))
+    as_double = F.when(text.rlike(_padded(_DECIMAL)), type_no("double"))
     # A glance at the characters leaves most fields one reader to try, or none.
     typed = (
         F.when(F.ascii(bare) > ord("9"), None)

@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DECIMAL = "DECIMAL(37, 18)"
+# A double this large cannot tell one cent from the next, and sums of such values would overflow the decimal.
+_OVERSIZED = "1e15"
 
 
 def _fits_units(column: str, per_one: int, below: float) -> str:
@@ -22,6 +24,16 @@ def _in_units(column: str, per_one: int) -> str:
     return f"CAST(rint({column} * {per_one}) AS BIGINT)"
 
 
+def _wide_product(left: str, right: str) -> str:
+    """Multiply whole parts and fractions apart: Spark rounds the product of two wide decimals to six places."""
+
+    def parts(column: str) -> tuple[str, str]:
+        value = f"CAST({column} AS {_DECIMAL})"
+        return f"CAST({value} DIV 1 AS DECIMAL(16, 0))", f"CAST({value} % 1 AS DECIMAL(18, 18))"
+
+    return " + ".join(f"CAST({a} * {b} AS DECIMAL(34, 18))" for a in parts(left) for b in parts(right))
+
+
 @dataclass(frozen=True)
 class DecimalSum:
     """A sum in three additive parts, so that it can be stored, added to and taken back.
@@ -42,7 +54,7 @@ class DecimalSum:
         much slower conversion to a wide decimal.
         """
         is_cents = _fits_units(column, 100, below=1e5)
-        is_oversized = f"abs({column}) >= 1e15"
+        is_oversized = f"abs({column}) >= {_OVERSIZED}"
         cents = f"sum(IF({is_cents}, {_in_units(column, 100)}, 0))"
         finer = f"sum(IF({is_cents} OR {is_oversized}, NULL, CAST({column} AS {_DECIMAL})))"
         return cls(
@@ -53,12 +65,18 @@ class DecimalSum:
 
     @classmethod
     def of_products(cls, left: str, right: str) -> Self:
-        """Aggregate the product of two double columns, exactly for factors of up to six decimals."""
-        both_fit = " AND ".join(_fits_units(column, 10**6, below=1e7) for column in (left, right))
-        product = " * ".join(f"CAST({_in_units(column, 10**6)} AS DECIMAL(13, 0))" for column in (left, right))
+        """Aggregate the product of two double columns.
+
+        Factors in whole cents are multiplied as integers, and all others as wide decimals.
+        """
+        are_cents = " AND ".join(_fits_units(column, 100, below=1e7) for column in (left, right))
+        is_oversized = f"greatest(abs({left}), abs({right}), abs({left} * {right})) >= {_OVERSIZED}"
+        in_units = f"CAST({_in_units(left, 100)} * {_in_units(right, 100)} AS DECIMAL(19, 0))"
+        units = f"sum(IF({are_cents}, {in_units}, 0))"
+        finer = f"sum(IF({are_cents} OR {is_oversized}, NULL, {_wide_product(left, right)}))"
         return cls(
-            F.expr(f"sum(IF({both_fit}, CAST({product} AS DECIMAL(26, 0)) * 1e-12BD, 0))"),
-            F.expr(f"sum(IF({both_fit}, 0, {left} * {right}))"),
+            F.expr(f"CAST({units} * 0.0001 AS {_DECIMAL}) + CAST(coalesce({finer}, 0) AS {_DECIMAL})"),
+            F.expr(f"coalesce(sum(IF({is_oversized}, {left} * {right}, 0)), 0)"),
             F.expr(f"count({left} * {right})"),
         )
 

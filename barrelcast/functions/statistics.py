@@ -29,4 +29,7 @@ def correlation(left: str, right: str) -> Column:
     """Pearson correlation over the rows that have both values; null if either side is constant."""
     paired = [f"IF({other} IS NULL, NULL, {own})" for own, other in ((left, right), (right, left))]
     both_vary = " AND ".join(f"min({values}) < max({values})" for values in paired)
-    return F.expr(f"IF({both_vary}, corr({left}, {right}), NULL)")
+    # Spark's own `corr` divides before any guard around it is looked at, and so fails on a constant side.
+    pair = f"{left}, {right}"
+    ratio = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))"
+    return F.expr(f"IF({both_vary}, {ratio}, NULL)")

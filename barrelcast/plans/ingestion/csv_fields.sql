@@ -14,9 +14,8 @@ filled AS (
 SELECT file_name, line_no, column_no, column_name, text, length(bare) > 10 AS has_time,
        CASE WHEN regexp_full_match(bare, '[+-]?[0-9]+') THEN TRY_CAST(bare AS INTEGER) END AS as_int,
        CASE WHEN regexp_full_match(bare, '[+-]?[0-9]+') THEN TRY_CAST(bare AS BIGINT) END AS as_bigint,
-       CASE WHEN regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
-             AND isfinite(TRY_CAST(bare AS DOUBLE))
-            THEN TRY_CAST(bare AS DOUBLE) END AS as_double,
+       regexp_full_match(bare, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') AS is_decimal,
+       CASE WHEN is_decimal AND isfinite(TRY_CAST(bare AS DOUBLE)) THEN TRY_CAST(bare AS DOUBLE) END AS as_double,
        CASE WHEN regexp_full_match(bare, '[0-9]{4}-[0-9]{2}-[0-9]{2}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?')
             THEN TRY_CAST(bare[:10] AS DATE) END AS as_date
 FROM filled

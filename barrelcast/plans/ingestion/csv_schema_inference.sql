@@ -7,7 +7,7 @@ SELECT file_name, column_no::INTEGER AS column_no, column_name,
        CASE WHEN count(text) = 0 THEN 'string'
             WHEN count(as_int) = count(text) THEN 'int'
             WHEN count(as_bigint) = count(text) THEN 'bigint'
-            WHEN count(as_double) = count(text) THEN 'double'
+            WHEN bool_and(is_decimal) THEN 'double'
             WHEN count(as_date) = count(text) THEN if(bool_or(has_time), 'timestamp', 'date')
             ELSE 'string' END AS inferred_type,
        count(text) AS filled_fields

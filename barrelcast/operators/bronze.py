@@ -19,8 +19,6 @@ from barrelcast.functions.csv_fields import (
 from barrelcast.sources.deliveries import Delivery
 from barrelcast.sources.sizes import broadcast_if_fits
 
-MAX_EXTRA_COLUMNS = 2_000
-
 _NUMBER_READERS = {"demand_quantity": read_number, "unit_price_usd": read_number, "available_inventory": read_integer}
 _READERS = {"transaction_date": read_date, **_NUMBER_READERS}
 
@@ -124,10 +122,7 @@ def _made_distinct(names: Column) -> Column:
 
 def _extra_columns(layouts: DataFrame) -> list[str]:
     names = layouts.where(F.size("missing_columns") == 0).select(F.explode("column_names").alias("name"))
-    extra = names.where(~F.col("name").isin(*TRANSACTION, *AUDIT)).distinct().take(MAX_EXTRA_COLUMNS + 1)
-    if len(extra) > MAX_EXTRA_COLUMNS:
-        raise ValueError(f"the delivery's headers name more than {MAX_EXTRA_COLUMNS} different columns")
-    return sorted(name for (name,) in extra)
+    return sorted(name for (name,) in names.where(~F.col("name").isin(*TRANSACTION, *AUDIT)).distinct().collect())
 
 
 def _stored_names(delivered: Iterable[str]) -> dict[str, str]:

@@ -19,8 +19,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="barrelcast-"))
-    return context.getCheckpointDir()
+    # In local mode there is one machine, so its own temporary folder is shared by all tasks.
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession) -> Folder:

@@ -2,14 +2,16 @@
 
 import argparse
 import datetime as dt
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelcast.config import JobConfig
-from barrelcast.functions.dates import latest_night
-from barrelcast.jobs import feature_table, nightly, prediction, preparation, table_checks, training
+from barrelcast.functions.dates import dates_between, latest_night
+from barrelcast.jobs import feature_table, nightly, prediction, preparation, refresh, table_checks, training
 from barrelcast.plans.catalog import all_queries
 from barrelcast.session import build_session
 from barrelcast.sources.datasets import read_parquet
@@ -50,14 +52,22 @@ def _train(spark: SparkSession, config: JobConfig, options: argparse.Namespace)
     training.train(spark, config, options.run_key)
 
 
-def _predict(spark: SparkSession, config: JobConfig, _: argparse.Namespace) -> None:
-    """Score the testing table with the champion."""
+def _predict(spark: SparkSession, config: JobConfig, options: argparse.Namespace) -> None:
+    """Score the testing table with the configured model, or with the one given."""
+    if options.model:
+        config = replace(config, predict_with=int(options.model) if options.model.isdecimal() else options.model)
     prediction.predict(spark, config)
 
 
+def _refresh(spark: SparkSession, config: JobConfig, _: argparse.Namespace) -> None:
+    """Rebuild the layers and splits from the bronze table, and predict without training."""
+    refresh.refresh_and_predict(spark, config)
+    refresh.describe_tables(config.open_tables(spark)).show(truncate=False)
+
+
 def _catch_up(spark: SparkSession, config: JobConfig, options: argparse.Namespace) -> None:
     """Run each missed night on the records that had arrived by then."""
-    nights = [options.first + dt.timedelta(days=day) for day in range((options.last - options.first).days + 1)]
+    nights = dates_between(options.first, options.last)
     nightly.catch_up(read_parquet(spark, options.records), config, nights).show(vertical=True, truncate=False)
 
 
@@ -78,7 +88,7 @@ def _check(spark: SparkSession, config: JobConfig, _: argparse.Namespace) -> Non
 
 def _superseded(spark: SparkSession, config: JobConfig, _: argparse.Namespace) -> None:
     """List the data folders that the nightly job's tables no longer use, for a retention rule to remove."""
-    for table in config.open_tables(spark):
+    for table in config.open_tables(spark).in_warehouse():
         for folder in table.superseded_folders():
             print(folder)
 
@@ -99,7 +109,10 @@ def _sql(spark: SparkSession, config: JobConfig, options: argparse.Namespace) ->
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet datasets."""
-    _deliver(all_queries()[options.name](_session(), options.data_dir), options.output)
+    query, kept_in = all_queries()[options.name], {"warehouse": options.warehouse} if options.warehouse else {}
+    if kept_in and "warehouse" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} keeps no tables; use --output for its result")
+    _deliver(query(_session(), options.data_dir, **kept_in), options.output)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -132,7 +145,8 @@ def _parser() -> argparse.ArgumentParser:
             default=latest_night(dt.datetime.now(dt.UTC)).isoformat(),
             help="names the run; the same key resumes it (default: the date of the latest night)",
         )
-    add("predict", _predict)
+    add("predict", _predict).add_argument("--model", help="champion, challenger or a version number")
+    add("refresh", _refresh)
 
     catch_up, backfill = add("catch-up", _catch_up), add("backfill", _backfill)
     catch_up.add_argument("--records", required=True, help="Parquet records with their ingestion_timestamp")
@@ -151,6 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     sql.add_argument("statement")
     query.add_argument("name", choices=all_queries(), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("--warehouse", help="a folder in which to keep the tables that the query writes")
     for command in (sql, query):
         command.add_argument("--output", help="a new folder for the whole result as Parquet; else the top is printed")
     add("list", _list, configured=False)

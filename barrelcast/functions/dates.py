@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 # The nightly run for a date starts at the following midnight in Asia/Kolkata: 18:30 UTC that day.
 _NIGHTLY_RUN_AFTER = dt.timedelta(hours=18, minutes=30)
 
+UNDATED = -(2**31)
+
+
+def day_number(date: str = "transaction_date") -> Column:
+    """A date as a number that is never null: a null date is `UNDATED`, before all others."""
+    return F.coalesce(F.unix_date(date), F.lit(UNDATED))
+
+
+def dates_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """All dates of a range, both ends included."""
+    return [first + dt.timedelta(days=day) for day in range((last - first).days + 1)]
+
 
 def calendar_features(date: Column) -> dict[str, Column]:
     """`day_of_week`, from 1 for Sunday to 7 for Saturday, and `month`."""

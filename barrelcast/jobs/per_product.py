@@ -1,26 +1,31 @@
 """One forest per product instead of a single one.
 
-Every fit is a distributed job of its own, so a product with most of the rows needs no large task.
-The price is a number of jobs that grows with the number of products.
+Encoders and medians are learned for all products in grouped passes, all forests are saved in one
+write, and all rows are scored in one pass. Only the fits are a job each: they are distributed, so
+that a product with most of the rows needs no large task.
 """
 
-from dataclasses import replace
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from barrelcast.columns import LABEL, PREDICTION, PREDICTIONS
+from barrelcast.columns import LABEL, NUMERIC_INPUTS, PREDICTION, PREDICTIONS
 from barrelcast.config import JobConfig
-from barrelcast.models.forest import fit_forest
+from barrelcast.models import tree_walk
+from barrelcast.models.forest import ForestSettings, fit_trees, node_table
 from barrelcast.models.registry import Run
-from barrelcast.models.scoring import Scorer
+from barrelcast.models.scoring import NODE_COLUMNS, Forest, numeric_inputs
+from barrelcast.models.vectors import Vectorizer, median_of
+from barrelcast.operators.ranking import largest_group, with_position
 from barrelcast.operators.splits import TESTING, TRAINING, VALIDATION, rows_of
 from barrelcast.session import run_concurrently
-from barrelcast.sources.scratch import materialize, scratch_folder, scratch_scope
-from barrelcast.sources.warehouse import Table, Warehouse
+from barrelcast.sources.datasets import frame_of
+from barrelcast.sources.scratch import materialize, scratch_folder
+from barrelcast.sources.sizes import broadcast_if_fits
 
-_CONCURRENT_PRODUCTS = 12
-_NO_MODEL = "no_model"
+_CONCURRENT_FITS = 6
+_SCORED_ROWS_PER_TASK = 500_000
+_CITY = "destination_city"
 
 
 def train_per_product(split_rows: DataFrame, config: JobConfig, run_key: str, min_rows: int = 30) -> DataFrame:
@@ -28,37 +33,101 @@ def train_per_product(split_rows: DataFrame, config: JobConfig, run_key: str, mi
 
     Products with fewer than `min_rows` labelled training rows repeat their last demand instead.
     """
-    spark = split_rows.sparkSession
-    registry = config.open_registry(spark)
-    settings = config.forest.without("product_name")
-    scratch = Warehouse(spark, scratch_folder(spark).path)
-    by_product, results = scratch.table("by_product"), scratch.table("results")
-    products = _divide_by_product(split_rows, min_rows, by_product)
-
-    def keep(predicted: DataFrame, model_kind: str) -> None:
-        results.append(predicted.select(*PREDICTIONS, "training_rows", F.lit(model_kind).alias("model_kind")))
-
-    def fit_and_score(product: Row) -> Run:
-        run = Run.start(f"{config.model_name}/{product.product_name}", run_key, settings=settings)
-        rows = by_product.read([product.part])
-        with scratch_scope():
-            forest = fit_forest(rows_of(rows, TRAINING), settings, min(len(products), _CONCURRENT_PRODUCTS))
-            registry.save_forest(run.run_id, forest)
-            keep(Scorer(forest).predict(rows_of(rows, TESTING)), "product_forest")
-        return replace(run, split_sizes={TRAINING: product.training_rows})
-
-    keep(rows_of(by_product.read([_NO_MODEL]), TESTING).withColumn(PREDICTION, F.col("demand_lag_1")), "last_demand")
-    registry.record(run_concurrently(spark, fit_and_score, products, _CONCURRENT_PRODUCTS))
-    return results.read()
-
-
-def _divide_by_product(split_rows: DataFrame, min_rows: int, table: Table) -> list[Row]:
-    """Store the rows so that each product reads only its own; returns those that get a model, largest first."""
-    training = rows_of(split_rows, TRAINING)
-    sizes = materialize(training.groupBy("product_name").agg(F.count(LABEL).alias("training_rows")))
-    has_model = F.col("product_name").isNotNull() & (F.col("training_rows") >= min_rows)
-    part = F.when(has_model, F.md5("product_name")).otherwise(_NO_MODEL).alias("part")
-
-    sized = split_rows.where(F.col("split_name") != VALIDATION).join(sizes, "product_name", "left")
-    table.overwrite(sized.fillna({"training_rows": 0}).select("*", part), part_by="part")
-    return sizes.where(has_model).select("*", part).orderBy(F.desc("training_rows")).collect()
+    spark, settings = split_rows.sparkSession, config.forest.without("product_name")
+    profiles = materialize(_profiles(split_rows))
+    has_model = F.col("training_rows") >= min_rows
+    sizes = broadcast_if_fits(profiles.drop("medians"))
+    testing = rows_of(split_rows, TESTING).join(sizes, "product_name", "left").fillna({"training_rows": 0})
+    results = _as_results(testing.where(~has_model).withColumn(PREDICTION, F.col("demand_lag_1")), "last_demand")
+
+    modelled = profiles.where(has_model)
+    products = modelled.orderBy(F.desc("training_rows")).collect()
+    if not products:
+        return results
+    training = rows_of(split_rows, TRAINING).join(sizes.where(has_model).select("product_name", "part"), "product_name")
+    encoders = _fit_encoders(training, settings)
+    saved = _fit_each(training, encoders, products, settings).join(modelled, "part")
+    nodes = materialize(node_table(saved, F.col("medians"), settings, by=["part", "n_tasks"]))
+
+    runs = {
+        product.part: Run.start(
+            f"{config.model_name}/{product.product_name}",
+            run_key,
+            settings=settings,
+            split_sizes={TRAINING: product.training_rows},
+        )
+        for product in products
+    }
+    run_ids = [{"part": part, "run_id": run.run_id} for part, run in runs.items()]
+    named = frame_of(spark, run_ids, "part string, run_id string")
+    registry, forests = config.open_registry(spark), Forest(encoders.join(named, "part"), nodes.join(named, "part"))
+    registry.save_forests([run.run_id for run in runs.values()], forests)
+    registry.record(list(runs.values()))
+    return results.unionByName(_as_results(_predict(testing.where(has_model), nodes, encoders), "product_forest"))
+
+
+def _as_results(predicted: DataFrame, model_kind: str) -> DataFrame:
+    return predicted.select(*PREDICTIONS, "training_rows", F.lit(model_kind).alias("model_kind"))
+
+
+def _profiles(split_rows: DataFrame) -> DataFrame:
+    """Per product: a `part` name fit for paths, its labelled `training_rows`, their `medians`, and scoring tasks."""
+    is_learned = (F.col("split_name") == TRAINING) & F.col(LABEL).isNotNull()
+    named = split_rows.where(F.col("product_name").isNotNull() & (F.col("split_name") != VALIDATION))
+    return named.groupBy("product_name", F.md5("product_name").alias("part")).agg(
+        F.count_if(is_learned).alias("training_rows"),
+        F.array(*(median_of(F.when(is_learned, F.col(name))) for name in NUMERIC_INPUTS)).alias("medians"),
+        (F.floor(F.count_if(F.col("split_name") == TESTING) / _SCORED_ROWS_PER_TASK) + 1).alias("n_tasks"),
+    )
+
+
+def _fit_encoders(training: DataFrame, settings: ForestSettings) -> DataFrame:
+    """The cities of each `part`, placed by code point after the numeric inputs."""
+    used = training.where(F.col(_CITY).isNotNull() & F.lit(_CITY not in settings.excluded_inputs))
+    cities = materialize(used.select("part", F.col(_CITY).alias("category")).distinct())
+    most = largest_group(cities, ["part"])
+    placed = with_position(cities, "place", group=["part"], order=["category"], group_rows=most)
+    input_index = (len(NUMERIC_INPUTS) + F.col("place") - 1).cast("int").alias("input_index")
+    return materialize(placed.select("part", input_index, F.lit(_CITY).alias("source_column"), "category"))
+
+
+def _fit_each(training: DataFrame, encoders: DataFrame, products: list[Row], settings: ForestSettings) -> DataFrame:
+    """Fit every product on a folder of its own rows; returns the nodes as MLlib saves them, with their `part`."""
+    spark = training.sparkSession
+    folder = scratch_folder(spark)
+    training.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path_of("rows"))
+    city_counts = dict(encoders.groupBy("part").count().collect())
+
+    def fit(product: Row) -> None:
+        medians = dict(zip(NUMERIC_INPUTS, product.medians, strict=True))
+        vectorizer = Vectorizer(
+            encoders.where(F.col("part") == product.part),
+            {_CITY: city_counts.get(product.part, 0)},
+            {name: median for name, median in medians.items() if name not in settings.excluded_inputs},
+        )
+        rows = spark.read.schema(training.drop("part").schema).parquet(folder.path_of(f"rows/part={product.part}"))
+        with vectorizer.training_vectors(rows, settings.partitions) as vectors:
+            fit_trees(vectors, settings).save(folder.path_of(f"models/{product.part}"))
+
+    run_concurrently(spark, fit, products, _CONCURRENT_FITS)
+    part = F.element_at(F.split("_metadata.file_path", "/"), -3)
+    return spark.read.parquet(folder.path_of("models/*/data")).withColumn("part", part)
+
+
+def _predict(rows: DataFrame, nodes: DataFrame, encoders: DataFrame) -> DataFrame:
+    """Deal each product's rows over its tasks, and send its forest to each of these."""
+    kept = [name for name in (*PREDICTIONS, "training_rows") if name != PREDICTION]
+
+    def predict(own_rows: pa.Table, own_nodes: pa.Table) -> pa.Table:
+        cities = own_nodes.select(["input_index", "category"]).drop_null()
+        trees = tree_walk.build_trees(own_nodes.select(NODE_COLUMNS), [cities], len(NUMERIC_INPUTS))
+        *numbers, city = (own_rows[name].combine_chunks() for name in (*NUMERIC_INPUTS, _CITY))
+        means = tree_walk.sum_leaf_outputs(trees, numbers, [city])[:, 0] / len(trees.roots)
+        return own_rows.select(kept).append_column(PREDICTION, [means])
+
+    task = F.pmod(F.xxhash64("feature_uid", LABEL), F.col("n_tasks"))
+    dealt = rows.withColumns({**numeric_inputs(), "task": task})
+    tasks = F.explode(F.sequence(F.lit(0), F.col("n_tasks") - 1))
+    forests = nodes.join(encoders, ["part", "input_index"], "left").withColumn("task", tasks)
+    paired = dealt.groupBy("part", "task").cogroup(forests.groupBy("part", "task"))
+    return paired.applyInArrow(predict, rows.select(*kept).schema.toNullable().add(PREDICTION, "double"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, FEATURE_TABLE, LABEL_TABLE, TRANSACTION
 from barrelcast.sources.datasets import frame_of
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.table import Table
 from barrelcast.tables import Tables
 
 _CHECKS = ("exists", "has_records", "unique_column_names", "required_columns")

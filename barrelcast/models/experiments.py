@@ -3,7 +3,7 @@
 import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, PREDICTION, PREDICTIONS
 from barrelcast.functions.dates import month_start
 from barrelcast.functions.reports import aggregate_lines
-from barrelcast.models.forest import ForestSettings, cut_back, fit_forest, grow_forest
+from barrelcast.models.forest import ForestSettings, fit_forest, grow_forest
 from barrelcast.models.scoring import Forest, Scorer, forest_of_run
 from barrelcast.models.vectors import Vectorizer
 from barrelcast.operators.evaluation import Scores, score
@@ -36,29 +36,21 @@ class Trial:
 def tune_forest(
     training: DataFrame, validation: DataFrame, base: ForestSettings, depths: Sequence[int], leaf_sizes: Sequence[int]
 ) -> list[Trial]:
-    """Try every depth with every leaf size. Best first: lowest MAE, then the simpler forest.
-
-    A shallower forest is the top of the deeper one with the same seed, so each leaf size is grown
-    once, to the greatest depth, and cut back for the others.
-    """
-    spark = training.sparkSession
-    vectorizer = Vectorizer.fit(training, base.excluded_inputs)
-    with vectorizer.training_vectors(training) as vectors:
-        deepest = [replace(base, max_depth=max(depths), min_samples_leaf=leaf_size) for leaf_size in leaf_sizes]
-        grow = partial(grow_forest, vectors, vectorizer, forests_at_once=min(len(deepest), _CONCURRENT_FORESTS))
-        grown = run_concurrently(spark, grow, deepest, _CONCURRENT_FORESTS)
-
-    def try_out(settings: ForestSettings) -> Trial:
-        whole = grown[leaf_sizes.index(settings.min_samples_leaf)]
-        forest = replace(whole, nodes=cut_back(whole.nodes, settings))
-        return Trial(settings, forest, score(Scorer(forest).predict(validation)))
-
+    """Fit a forest for every depth with every leaf size. Best first: lowest MAE, then the simpler forest."""
     simplest_first = [
         replace(base, max_depth=depth, min_samples_leaf=leaf_size)
         for depth in sorted(depths)
         for leaf_size in sorted(leaf_sizes, reverse=True)
     ]
-    trials = run_concurrently(spark, try_out, simplest_first, _CONCURRENT_FORESTS)
+    vectorizer = Vectorizer.fit(training, base.excluded_inputs)
+    with vectorizer.training_vectors(training, base.partitions) as vectors:
+
+        def try_out(settings: ForestSettings) -> Trial:
+            forest = grow_forest(vectors, vectorizer, settings)
+            with Scorer(forest) as scorer:
+                return Trial(settings, forest, score(scorer.predict(validation)))
+
+        trials = run_concurrently(training.sparkSession, try_out, simplest_first, _CONCURRENT_FORESTS)
     return sorted(trials, key=lambda trial: trial.scores.mae or 0.0)
 
 
@@ -76,7 +68,8 @@ def rolling_backtest(training_set: DataFrame, settings: ForestSettings, folds: i
         training_rows = sum(labelled for month, labelled in labelled_per_month.items() if month < fold_start)
         if training_rows:
             earlier = dated.where((F.col("transaction_date") < fold_start) & F.col(LABEL).isNotNull())
-            rows = Scorer(fit_forest(earlier, settings, min(folds, _CONCURRENT_FORESTS))).predict(rows)
+            with Scorer(fit_forest(earlier, settings)) as scorer:
+                rows = materialize(scorer.predict(rows).select("fold_start", *PREDICTIONS))
         return as_fold(rows, training_rows)
 
     latest_months = sorted(labelled_per_month)[-folds:]
@@ -143,7 +136,8 @@ def rescore_saved_forests(
     labelled = rows.where(F.col(LABEL).isNotNull())
 
     def rescore(run_id: str) -> dict[str, object]:
-        scores = score(Scorer(forest_of_run(run_id, encoders, nodes)).predict(labelled))
+        with Scorer(forest_of_run(run_id, encoders, nodes)) as scorer:
+            scores = score(scorer.predict(labelled))
         return {"run_id": run_id, "is_champion": run_id == champion_run, **scores._asdict()}
 
     run_ids = [run_id for (run_id,) in nodes.select("run_id").distinct().collect()]

@@ -56,14 +56,15 @@ class RivalModel:
         """Write the model and its encoder into a new folder."""
         self.model.save(folder.path_of("model"))
         self.vectorizer.encoder.write.parquet(folder.path_of("encoder"))
-        learned = {name: getattr(self.vectorizer, name) for name in ("category_counts", "medians", "labelled_rows")}
+        learned = {name: getattr(self.vectorizer, name) for name in ("category_counts", "medians")}
         folder.publish_text("inputs.json", json.dumps({"vectorizer": learned, "label_range": self.label_range}))
 
     @classmethod
     def load(cls, folder: Folder) -> Self:
         """Read what `save` wrote."""
         saved = json.loads(folder.read_text("inputs.json"))
-        vectorizer = Vectorizer(folder.spark.read.parquet(folder.path_of("encoder")), **saved["vectorizer"])
+        encoder, learned = folder.spark.read.parquet(folder.path_of("encoder")), saved["vectorizer"]
+        vectorizer = Vectorizer(encoder, learned["category_counts"], learned["medians"])
         return cls(vectorizer, PipelineModel.load(folder.path_of("model")), tuple(saved["label_range"]))
 
 
@@ -71,7 +72,7 @@ def fit_families(training: DataFrame, settings: ForestSettings) -> tuple[Forest,
     """Fit the forest and, by family name, its rivals, side by side on the same vectors."""
     estimators = rival_estimators(settings.seed)
     vectorizer = Vectorizer.fit(training, settings.excluded_inputs)
-    with vectorizer.training_vectors(training) as vectors:
+    with vectorizer.training_vectors(training, settings.partitions) as vectors:
         forest, *rivals = run_together(
             training.sparkSession,
             partial(grow_forest, vectors, vectorizer, settings),

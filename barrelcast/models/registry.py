@@ -4,6 +4,7 @@ import datetime as dt
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from barrelcast.models.scoring import ENCODER_COLUMNS, NODE_COLUMNS, Forest
 from barrelcast.operators.evaluation import Scores
 from barrelcast.session import run_together
 from barrelcast.sources.datasets import frame_of
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.table import Table
 from barrelcast.tables import Tables
 
 _RUN_SCHEMA = """
@@ -24,7 +25,8 @@ _RUN_SCHEMA = """
     n_estimators int, max_depth int, min_samples_split int, min_samples_leaf int,
     total_records bigint, training_records bigint, validation_records bigint, testing_records bigint,
     validation_mae double, validation_mse double, validation_r2 double,
-    model_family string, model_folder string, seed bigint, excluded_inputs array<string>, model_status string
+    model_family string, model_folder string, model_status string,
+    seed bigint, max_features string, max_bins int, partitions int, excluded_inputs array<string>
 """
 _ENCODER_SCHEMA = "input_index int, source_column string, category string"
 _NODE_SCHEMA = """
@@ -84,6 +86,13 @@ class Registration(NamedTuple):
     validation_r2: float | None
 
 
+class ChosenModel(NamedTuple):
+    """The version and run that a choice leads to; both are None if there is no such version."""
+
+    model_version: int | None = None
+    run_id: str | None = None
+
+
 class ModelRegistry:
     """Keeps runs and forests in warehouse tables. Every write may be repeated without harm."""
 
@@ -129,20 +138,35 @@ class ModelRegistry:
         """Store each model's champion and challenger where prediction reads them."""
         return self._tables.aliases.overwrite(selection.current_aliases(self.runs(), self._gate))
 
-    def champion_run(self, model_name: str) -> str | None:
-        """The run behind the stored champion alias, if there is one."""
-        aliases = self._tables.aliases
-        return selection.champion_run(aliases.read(), model_name) if aliases.exists() else None
+    def resolve(self, model_name: str, choice: selection.Choice) -> ChosenModel:
+        """Look up a stored alias or a version number. Of runs that share a version, the largest id is meant."""
+        if isinstance(choice, str):
+            table = self._tables.aliases
+            aliases = table.read().where(F.col("model_name") == model_name).first() if table.exists() else None
+            if aliases and choice == selection.CHAMPION:
+                return ChosenModel(aliases.champion_version, aliases.champion_run_id)
+            choice = aliases[f"{choice}_version"] if aliases else None
+        runs = self.runs().where((F.col("model_name") == model_name) & (F.col("model_version") == F.lit(choice)))
+        return ChosenModel(*runs.agg(F.max("model_version"), F.max("run_id")).first())
 
     def save_forest(self, run_id: str, forest: Forest) -> None:
         """Store a run's input types, encoder and trees."""
-        inputs = [{"input_name": name, "data_type": data_type} for name, data_type in forest.inputs.items()]
-        run_together(
-            self._spark,
-            lambda: self._save(self._tables.model_inputs, run_id, frame_of(self._spark, inputs, _INPUT_SCHEMA)),
-            lambda: self._save(self._tables.encoders, run_id, forest.encoder.select(*ENCODER_COLUMNS)),
-            lambda: self._save(self._tables.forests, run_id, forest.nodes.select(*NODE_COLUMNS)),
-        )
+        encoder, nodes = (rows.withColumn("run_id", F.lit(run_id)) for rows in (forest.encoder, forest.nodes))
+        self.save_forests([run_id], Forest(encoder, nodes, forest.inputs))
+
+    def save_forests(self, run_ids: Sequence[str], forests: Forest) -> None:
+        """Store the forests of several runs, whose encoders and nodes have a `run_id`, with one write per table."""
+        inputs = [
+            {"run_id": run_id, "input_name": name, "data_type": data_type}
+            for run_id in run_ids
+            for name, data_type in forests.inputs.items()
+        ]
+        contents = {
+            self._tables.model_inputs: frame_of(self._spark, inputs, f"run_id string, {_INPUT_SCHEMA}"),
+            self._tables.encoders: forests.encoder.select("run_id", *ENCODER_COLUMNS),
+            self._tables.forests: forests.nodes.select("run_id", *NODE_COLUMNS),
+        }
+        run_together(self._spark, *(partial(self._save, table, run_ids, rows) for table, rows in contents.items()))
 
     def load_forest(self, run_id: str | None) -> Forest:
         """A run's saved forest; it has no trees if none was saved."""
@@ -160,10 +184,9 @@ class ModelRegistry:
         self._tables.runs.overwrite(others.unionByName(new).hint("rebalance"))
 
     @staticmethod
-    def _save(table: Table, run_id: str, rows: DataFrame) -> None:
-        of_run = rows.select(F.lit(run_id).alias("run_id"), "*")
-        table.create_if_absent(of_run.schema, part_by="run_id")
-        table.replace_parts([run_id], of_run)
+    def _save(table: Table, run_ids: Sequence[str], rows: DataFrame) -> None:
+        table.create_if_absent(rows.schema, part_by="run_id")
+        table.replace_parts(run_ids, rows)
 
     def _load(self, table: Table, run_id: str | None, schema: str) -> DataFrame:
         return table.read([run_id]).drop("run_id") if table.exists() else frame_of(self._spark, [], schema)

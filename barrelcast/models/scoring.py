@@ -7,11 +7,13 @@ newly fitted ones are scored alike. Scoring is a plain map: rows are neither joi
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import batched
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,32 +69,48 @@ def forest_of_run(run_id: str | None, encoders: DataFrame, nodes: DataFrame) ->
     return Forest(encoders.where(of_run).select(*ENCODER_COLUMNS), nodes.where(of_run).select(*NODE_COLUMNS))
 
 
+def numeric_inputs() -> dict[str, Column]:
+    """The numeric inputs as the trees compare them: doubles, with missing lags as 0."""
+    return {name: (F.zeroifnull(name) if name in LAGS else F.col(name)).cast("double") for name in NUMERIC_INPUTS}
+
+
 class Scorer:
     """A forest made ready on the executors, to score any number of DataFrames.
 
-    A forest without trees predicts null.
+    A forest without trees predicts null. Used in a `with` block, it frees its memory at the end, so
+    store the predictions before that; otherwise Spark frees it once nothing refers to it.
     """
 
     def __init__(self, forest: Forest, explain: bool = False, broadcast_nodes: int = BROADCAST_NODES):
-        self._inputs = forest.inputs
+        self._forest = forest
         self._explain = explain
         root_value = F.max(F.when(F.col("node_no") == 0, F.col("node_value"))).alias("root_value")
         trees = sorted(forest.nodes.groupBy("tree_no").agg(F.count("*").alias("size"), root_value).collect())
         self._root_values = [tree.root_value for tree in trees]
         per_pass = max(1, broadcast_nodes // max((tree.size for tree in trees), default=1))
-        passes = [trees[start : start + per_pass] for start in range(0, len(trees), per_pass)]
-        self._pass_sums = [self._leaf_sums(forest, some[0].tree_no, some[-1].tree_no) for some in passes]
+        self._passes = [(some[0].tree_no, some[-1].tree_no) for some in batched(trees, per_pass)]
+        # Only the last pass is kept ready; each of the others is sent when its turn comes, and then dropped.
+        self._last_pass = self._broadcast(*self._passes.pop()) if trees else None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        if self._last_pass:
+            self._last_pass.destroy()
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `predicted_demand`, the mean value of the leaves that the row reaches.
 
         With `explain`, also add `base_value` and the `CONTRIBUTIONS`, which add up to it.
         """
-        require_inputs(rows, self._inputs)
-        first, *later = self._pass_sums or [F.lit(None).cast("array<double>")]
-        summed = rows.withColumn("_sums", first)
-        for sums in later:
-            summed = materialize(summed).withColumn("_sums", F.zip_with("_sums", sums, Column.__add__))
+        require_inputs(rows, self._forest.inputs)
+        summed = rows.drop("_sums")
+        for trees in self._passes:
+            shared = self._broadcast(*trees)
+            summed = materialize(self._add_leaf_sums(summed, shared))
+            shared.destroy()
+        summed = self._add_leaf_sums(summed, self._last_pass)
 
         tree_count = max(1, len(self._root_values))
         results = {PREDICTION: F.col("_sums")[0] / tree_count}
@@ -102,15 +120,20 @@ class Scorer:
             results |= {name: F.col("_sums")[place] / tree_count for place, name in enumerate(CONTRIBUTIONS, 1)}
         return summed.withColumns(results).drop("_sums")
 
-    def _leaf_sums(self, forest: Forest, first_tree: int, last_tree: int) -> Column:
-        nodes = forest.nodes.where(F.col("tree_no").between(first_tree, last_tree)).select(*NODE_COLUMNS)
+    def _broadcast(self, first_tree: int, last_tree: int) -> Broadcast:
+        nodes = self._forest.nodes.where(F.col("tree_no").between(first_tree, last_tree)).select(*NODE_COLUMNS)
         # Only categories that a node tests are needed, which bounds them by the number of nodes.
-        tested = forest.encoder.join(F.broadcast(nodes), "input_index", "left_semi").toArrow()
+        tested = self._forest.encoder.join(F.broadcast(nodes), "input_index", "left_semi").toArrow()
         encoders = [tested.filter(pc.field("source_column") == name) for name in SERIES]
         credit_groups = [CONTRIBUTIONS.index(part) for part in _CREDITED_TO] if self._explain else []
+        trees = tree_walk.build_trees(nodes.toArrow(), encoders, len(NUMERIC_INPUTS), credit_groups)
+        return nodes.sparkSession.sparkContext.broadcast(tuple(trees))
+
+    @staticmethod
+    def _add_leaf_sums(rows: DataFrame, shared: Broadcast | None) -> DataFrame:
+        if shared is None:
+            return rows.withColumn("_sums", F.lit(None).cast("array<double>"))
         numeric_count = len(NUMERIC_INPUTS)
-        trees = tree_walk.build_trees(nodes.toArrow(), encoders, numeric_count, credit_groups)
-        shared = nodes.sparkSession.sparkContext.broadcast(tuple(trees))
 
         @F.arrow_udf("array<double>")
         def leaf_sums(*inputs: pa.Array) -> pa.Array:
@@ -118,9 +141,9 @@ class Scorer:
             sums = tree_walk.sum_leaf_outputs(tree_walk.Trees(*shared.value), numbers, names)
             return pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
 
-        numbers = [(F.zeroifnull(name) if name in LAGS else F.col(name)).cast("double") for name in NUMERIC_INPUTS]
         # The marking keeps the optimizer from copying the call into every expression that uses its result.
-        return leaf_sums.asNondeterministic()(*numbers, *SERIES)
+        sums = leaf_sums.asNondeterministic()(*numeric_inputs().values(), *SERIES)
+        return rows.withColumn("_sums", F.zip_with("_sums", sums, Column.__add__) if "_sums" in rows.columns else sums)
 
 
 def forecast_recursively(states: DataFrame, scorer: Scorer, horizon_days: int = 7) -> DataFrame:

@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MODEL_NAME = "demand_forest"
+CHAMPION, CHALLENGER = ALIASES = ("champion", "challenger")
 FOREST_SETTINGS = ("n_estimators", "max_depth", "min_samples_split", "min_samples_leaf")
 
+type Choice = str | int | None
+"""One of the `ALIASES`, or a version number; None chooses no model."""
+
 
 @dataclass(frozen=True)
 class QualityGate:
@@ -85,6 +89,13 @@ def champion_run(aliases: DataFrame, model_name: str) -> str | None:
     return found.champion_run_id if found else None
 
 
+def previous_champion_version(runs: DataFrame, model_name: str, gate: QualityGate = DEFAULT_GATE) -> int | None:
+    """The version that the model's champion displaced, to fall back on; None if it displaced none."""
+    promoted = champion_history(runs, gate).where(F.col("promoted") & (F.col("model_name") == model_name))
+    found = promoted.orderBy(F.desc("model_version")).offset(1).first()
+    return found.model_version if found else None
+
+
 def settings_leaderboard(runs: DataFrame, gate: QualityGate = DEFAULT_GATE) -> DataFrame:
     """Per model and forest settings, how the finished runs did and which was best."""
     finished = runs.where((F.col("run_status") == "FINISHED") & F.col("validation_mae").isNotNull())

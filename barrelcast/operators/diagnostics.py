@@ -13,7 +13,7 @@ from barrelcast.operators.ranking import largest_group, with_running_total
 from barrelcast.operators.splits import TESTING, TRAINING
 from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.scratch import materialize
-from barrelcast.sources.warehouse import SchemaMismatchError
+from barrelcast.sources.table import SchemaMismatchError
 
 
 def require_inputs(rows: DataFrame, inputs: Mapping[str, str] = MODEL_INPUTS) -> None:

@@ -35,17 +35,6 @@ def feature_rows(daily_features: DataFrame) -> DataFrame:
     return keyed.where(~_may_break_key()).unionByName(cleared)
 
 
-def with_change_kinds(merged: DataFrame, before: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Add what a merge of `incoming` into `before` did to each row: `inserted`, `updated` or `kept`."""
-    is_incoming, was_stored = F.col("is_incoming"), F.col("was_stored")
-    change_kind = F.when(is_incoming & was_stored, "updated").when(is_incoming, "inserted").otherwise("kept")
-    return (
-        merged.join(incoming.select(*KEY, F.lit(True).alias("is_incoming")), "feature_uid", "left")
-        .join(before.select(*KEY, F.lit(True).alias("was_stored")), "feature_uid", "left")
-        .select(*FEATURE_TABLE, change_kind.alias("change_kind"))
-    )
-
-
 def label_rows(daily: DataFrame) -> DataFrame:
     """The key and demand of every daily row. Labels have no primary key, so none is left out."""
     return daily.select(feature_uid().alias("feature_uid"), LABEL)
@@ -59,10 +48,13 @@ def fill_lags(rows: DataFrame) -> DataFrame:
 def training_set(labels: DataFrame, features: DataFrame, matched_only: bool = False) -> DataFrame:
     """Each label with the features of its key; labels without features stay unless `matched_only`.
 
-    Both sides go into the join as they are stored, which lets adaptive execution split a key
-    that many labels share, the null key included.
+    Null keys match nothing and go around the join. Both sides enter it as they are stored, which
+    lets adaptive execution split a key that many labels share.
     """
-    joined = labels.select(*KEY, LABEL).join(features, "feature_uid", "inner" if matched_only else "left")
+    labels, has_key = labels.select(*KEY, LABEL), F.col("feature_uid").isNotNull()
+    joined = labels.where(has_key).join(features, "feature_uid", "inner" if matched_only else "left")
+    if not matched_only:
+        joined = joined.unionByName(labels.where(~has_key), allowMissingColumns=True)
     return fill_lags(joined.select(*TRAINING_SET))
 
 

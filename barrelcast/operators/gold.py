@@ -4,7 +4,7 @@ However many transactions a series has, its totals have one row per day. That is
 over a series of totals are safe here and in the modules that build on this one.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barrelcast.columns import DAILY_FEATURES, DAILY_TOTALS, LABEL, SERIES, SERIES_DAY
@@ -20,9 +20,9 @@ def by_series() -> WindowSpec:
     return Window.partitionBy(*SERIES).orderBy("transaction_date")
 
 
-def daily_sums(transactions: DataFrame, *also_by: str) -> DataFrame:
+def daily_sums(transactions: DataFrame) -> DataFrame:
     """Unrounded sums and counts per day and series. Every measure is additive across batches."""
-    return transactions.groupBy(*SERIES_DAY, *also_by).agg(
+    return transactions.groupBy(*SERIES_DAY).agg(
         *DecimalSum.of("demand_quantity").as_columns("demand"),
         *DecimalSum.of("unit_price_usd").as_columns("price"),
         F.sum("available_inventory").alias("inventory_sum"),
@@ -31,14 +31,9 @@ def daily_sums(transactions: DataFrame, *also_by: str) -> DataFrame:
     )
 
 
-def add_up(sums: DataFrame, is_added: str | None = None) -> DataFrame:
-    """Combine the `daily_sums` of the same day and series.
-
-    `is_added` may name a column that is false on the rows to take away.
-    """
-    measures = (name for name in sums.columns if name not in (*SERIES_DAY, is_added))
-    signed = {name: f"IF({is_added}, {name}, -{name})" if is_added else name for name in measures}
-    return sums.groupBy(*SERIES_DAY).agg(*(F.expr(f"sum({value})").alias(name) for name, value in signed.items()))
+def add_up(sums: DataFrame) -> DataFrame:
+    """Combine the `daily_sums` of the same day and series."""
+    return sums.groupBy(*SERIES_DAY).agg(*(F.sum(name).alias(name) for name in sums.columns if name not in SERIES_DAY))
 
 
 def with_totals(sums: DataFrame) -> DataFrame:
@@ -60,19 +55,23 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
     return with_totals(daily_sums(transactions)).select(*DAILY_TOTALS)
 
 
-def daily_features(totals: DataFrame) -> DataFrame:
-    """Add weekday, month, the demand 1 and 7 rows earlier and the mean of the last seven rows.
+def feature_columns() -> dict[str, Column]:
+    """Weekday, month, the demand 1 and 7 rows earlier and the mean of the last seven rows.
 
     Offsets count rows, not days, and the mean includes the row's own demand.
     """
     series = by_series()
-    features = {
+    return {
         **calendar_features(F.col("transaction_date")),
         "demand_lag_1": F.lag(LABEL, 1).over(series),
         "demand_lag_7": F.lag(LABEL, 7).over(series),
         "moving_avg_7": from_cents(F.avg(to_cents(F.col(LABEL))).over(series.rowsBetween(-6, 0))),
     }
-    return totals.withColumns(features).select(*DAILY_FEATURES)
+
+
+def daily_features(totals: DataFrame) -> DataFrame:
+    """The daily totals with their `feature_columns`."""
+    return totals.withColumns(feature_columns()).select(*DAILY_FEATURES)
 
 
 def latest_rows(totals: DataFrame, count: int) -> DataFrame:

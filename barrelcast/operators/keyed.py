@@ -56,11 +56,22 @@ def differences(before: DataFrame, after: DataFrame, key: Sequence[str]) -> Data
     `change_kind` is `inserted`, `updated` or `deleted`. Deleted rows carry their old values,
     the others their new ones.
     """
+    old, new = F.col("_old"), F.col("_new")
+    return _newest(_paired(before, after, key).where(~old.eqNullSafe(new)), only_before="deleted")
+
+
+def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key of either side, the incoming one if there is one; it is `inserted`, `updated` or `kept`."""
+    return _newest(_paired(stored, incoming, key), only_before="kept")
+
+
+def _paired(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
     whole_row = F.struct(*after.columns)
+    olds = before.select(*_renamed(key), whole_row.alias("_old"))
+    return after.select(*key, whole_row.alias("_new")).join(olds, _same_key(key), "full")
+
+
+def _newest(paired: DataFrame, only_before: str) -> DataFrame:
     old, new = F.col("_old"), F.col("_new")
-    paired = after.select(*key, whole_row.alias("_new")).join(
-        before.select(*_renamed(key), whole_row.alias("_old")), _same_key(key), "full"
-    )
-    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").otherwise("updated")
-    changed = paired.where(~old.eqNullSafe(new)).select(F.coalesce(new, old).alias("_row"), kind.alias("change_kind"))
-    return changed.select("_row.*", "change_kind")
+    kind = F.when(old.isNull(), "inserted").when(new.isNull(), only_before).otherwise("updated")
+    return paired.select(F.coalesce(new, old).alias("_row"), kind.alias("change_kind")).select("_row.*", "change_kind")

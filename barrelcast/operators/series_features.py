@@ -77,8 +77,11 @@ def features_before(transactions: DataFrame, daily_features: DataFrame) -> DataF
     previous = daily_features.where(F.col("transaction_date").isNotNull()).select(
         *SERIES_DAY, *(F.lag(source).over(by_series()).alias(name) for name, source in names.items())
     )
-    joined = transactions.select("transaction_id", *SERIES_DAY).join(previous, list(SERIES_DAY), "left")
-    return joined.select("transaction_id", *SERIES_DAY, *names)
+    rows = transactions.select("transaction_id", *SERIES_DAY)
+    # Rows without a date or a name match nothing, and would all meet in a few tasks of the join.
+    can_match = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in SERIES_DAY))
+    joined = rows.where(can_match).join(previous, list(SERIES_DAY), "left").select(*rows.columns, *names)
+    return joined.unionByName(rows.where(~can_match), allowMissingColumns=True)
 
 
 def series_states(days: DataFrame) -> DataFrame:

@@ -1,45 +1,52 @@
 """Splitting the training set in time order into training, validation and testing rows."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.columns import LABEL
+from barrelcast.functions.dates import UNDATED, day_number
 from barrelcast.functions.reports import aggregate_lines
 from barrelcast.operators.ranking import with_position
 from barrelcast.sources.scratch import materialize
 
 TRAINING, VALIDATION, TESTING = SPLITS = ("training", "validation", "testing")
 
-_UNDATED = -(2**31)
-
 
 def split_by_time(training_set: DataFrame) -> DataFrame:
     """Add `split_name`: the last 20% of rows are for testing, the last 20% of the rest for validation.
 
     Rows are ordered by date, key and label, nulls first, and the cuts are exact. There is no
     global sort: a count per day places every whole day, and only the rows of the one or two days
-    that a cut runs through are numbered, once. The input is read three times, so it should be
-    stored; reading the result then takes no shuffle.
+    that a cut runs through are numbered. The rows are stored in files sorted by date and each split
+    is a range of dates, so reading one takes no shuffle and skips the pages of the others.
     """
-    rows = training_set.withColumn("_day", F.coalesce(F.unix_date("transaction_date"), F.lit(_UNDATED)))
+    date = F.col("transaction_date")
+    rows = materialize(training_set.sortWithinPartitions(date))
     # One row per calendar day, however large the input.
-    rows_per_day = sorted(rows.groupBy("_day").count().collect())
+    rows_per_day = sorted(rows.groupBy(day_number()).count().collect())
     last_validation = sum(count for _, count in rows_per_day) * 4 // 5
     last_training = last_validation * 4 // 5
     cuts = [_locate(position, rows_per_day) for position in (last_training, last_validation)]
 
-    cut_days = {day for day, _ in cuts}
-    on_cut_day = F.col("_day").isin(*cut_days)
+    cut_days = [day for day, _ in cuts]
+    first, second = (F.date_from_unix_date(F.lit(None if day == UNDATED else day)) for day in cut_days)
     numbered = with_position(
-        rows.where(on_cut_day),
+        rows.where(date.eqNullSafe(first) | date.eqNullSafe(second)),
         "_place",
-        group=["_day"],
+        group=["transaction_date"],
         order=["feature_uid", LABEL],
         group_rows=max((count for day, count in rows_per_day if day in cut_days), default=0),
     )
-    placed = rows.where(~on_cut_day).withColumn("_place", F.lit(0)).unionByName(materialize(numbered))
     name = F.when(_up_to(*cuts[0]), TRAINING).when(_up_to(*cuts[1]), VALIDATION).otherwise(TESTING)
-    return placed.select(*training_set.columns, name.alias("split_name"))
+    whole_days = {
+        TRAINING: _is_before(date, first),
+        VALIDATION: _is_before(first, date) & _is_before(date, second),
+        TESTING: _is_before(second, date),
+    }
+    pieces = (rows.where(belongs).withColumn("split_name", F.lit(split)) for split, belongs in whole_days.items())
+    return reduce(DataFrame.union, pieces, materialize(numbered.select(*rows.columns, name.alias("split_name"))))
 
 
 def _locate(position: int, rows_per_day: list[tuple[int, int]]) -> tuple[int, int]:
@@ -48,11 +55,15 @@ def _locate(position: int, rows_per_day: list[tuple[int, int]]) -> tuple[int, in
         if position <= count:
             return day, position
         position -= count
-    return _UNDATED, 0
+    return UNDATED, 0
+
+
+def _is_before(earlier: Column, later: Column) -> Column:
+    return (earlier < later) | (earlier.isNull() & later.isNotNull())
 
 
 def _up_to(day: int, place: int) -> Column:
-    return (F.col("_day") < day) | ((F.col("_day") == day) & (F.col("_place") <= place))
+    return (day_number() < day) | ((day_number() == day) & (F.col("_place") <= place))
 
 
 def rows_of(split_rows: DataFrame, *names: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ready-made queries: every job and operator, set up to run on a folder of Parquet datasets.
 
 Each is a function of `(spark, data_dir)` that returns a DataFrame. Those that write tables do so
-in a warehouse of their own under `spark.checkpoint.dir`, and never change `data_dir`. Where SQL
-can state a query's result, a `.sql` file of the same name lies beside it.
+in a warehouse of their own under `spark.checkpoint.dir`, and never change `data_dir`. If the
+nightly job does not write these tables too, the query takes a `warehouse` folder to keep them in.
+Where SQL can state a query's result, a `.sql` file of the same name lies beside it.
 """

@@ -56,7 +56,8 @@ def series_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """As of the extract's last night, what the latest days' demand will be once their late records are in."""
-    return arrivals.nowcast(inputs.records(spark, data_dir), inputs.last_night(spark, data_dir) or dt.date.today())
+    records = inputs.records(spark, data_dir)
+    return arrivals.nowcast(records, arrivals.last_night(records) or dt.date.today())
 
 
 def smoothing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

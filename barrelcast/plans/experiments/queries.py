@@ -34,8 +34,8 @@ def _config(spark: SparkSession, settings: ForestSettings, warehouse: str | None
 def forest_without_leak(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Testing predictions of a forest trained without the moving average, which contains the label."""
     split_rows = inputs.split_rows(spark, data_dir)
-    scorer = Scorer(fit_forest(rows_of(split_rows, TRAINING), settings.without("moving_avg_7")))
-    predictions = materialize(scorer.predict(rows_of(split_rows, TESTING)).select(*PREDICTIONS))
+    with Scorer(fit_forest(rows_of(split_rows, TRAINING), settings.without("moving_avg_7"))) as scorer:
+        predictions = materialize(scorer.predict(rows_of(split_rows, TESTING)).select(*PREDICTIONS))
     log.info("testing rows: %s", score(predictions))
     return predictions
 
@@ -58,7 +58,7 @@ def forest_tuning(
 
 def forest_rolling_backtest(spark: SparkSession, data_dir: str, settings: ForestSettings = TRIAL_FOREST) -> DataFrame:
     """Retrain at the start of each of the last three months and predict it, to see whether accuracy holds."""
-    predictions = materialize(rolling_backtest(materialize(inputs.training_set(spark, data_dir)), settings))
+    predictions = rolling_backtest(materialize(inputs.training_set(spark, data_dir)), settings)
     per_fold = predictions.groupBy("fold_start").agg(*error_metrics(F.col(LABEL), F.col(PREDICTION)))
     log.info("backtest: %s", sorted(per_fold.collect()))
     return predictions

@@ -32,8 +32,7 @@ def feature_merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: tables.daily_features.overwrite(inputs.daily_features(spark, data_dir)),
         lambda: feature_table.upsert(stored, tables.features),
     )
-    feature_table.publish(daily_features, tables.features, tables.key_violations)
-    return feature_store.with_change_kinds(tables.features.read(), stored, feature_store.feature_rows(daily_features))
+    return feature_table.publish(daily_features, tables.features, tables.key_violations)
 
 
 def feature_backfill(
@@ -65,9 +64,9 @@ def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return series_features.features_before(transactions, gold.daily_features(gold.daily_totals(transactions)))
 
 
-def next_day_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_day_features(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the serving table: each series' model inputs for the coming day."""
-    serving = inputs.scratch_warehouse(spark).table("serving.next_day_features")
+    serving = inputs.open_warehouse(spark, warehouse).table("serving.next_day_features")
     return serving.overwrite(series_features.next_day_features(inputs.observed_days(spark, data_dir)))
 
 

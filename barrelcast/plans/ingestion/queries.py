@@ -33,9 +33,9 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_column_types(_archived_delivery(spark, data_dir))
 
 
-def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load the sound records, and return the faulty ones that were set aside, with their place and reason."""
-    warehouse = inputs.scratch_warehouse(spark)
-    quarantine = warehouse.table("quarantine.csv_lines")
-    ingest_strictly(_archived_delivery(spark, data_dir), warehouse.table("bronze.sound_transactions"), quarantine)
+    tables = inputs.open_warehouse(spark, warehouse)
+    quarantine = tables.table("quarantine.csv_lines")
+    ingest_strictly(_archived_delivery(spark, data_dir), tables.table("bronze.sound_transactions"), quarantine)
     return quarantine.read()

@@ -1,19 +1,18 @@
 """The starting points that the ready-made queries share."""
 
-import datetime as dt
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from barrelcast.columns import MODEL_INPUTS, TRANSACTION
 from barrelcast.models import selection
-from barrelcast.models.scoring import Forest, forest_of_run
+from barrelcast.models.scoring import Forest, Scorer, forecast_recursively, forest_of_run
 from barrelcast.operators import feature_store, gold, silver
+from barrelcast.operators.series_features import series_states
 from barrelcast.operators.splits import split_by_time
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.deliveries import restore_files
-from barrelcast.sources.scratch import materialize, scratch_folder
+from barrelcast.sources.scratch import scratch_folder
 from barrelcast.sources.warehouse import Warehouse
 from barrelcast.tables import Tables
 
@@ -25,6 +24,11 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark).path)
 
 
+def open_warehouse(spark: SparkSession, path: str | None) -> Warehouse:
+    """The warehouse in a folder that the caller keeps, or without one a `scratch_warehouse`."""
+    return Warehouse(spark, path) if path else scratch_warehouse(spark)
+
+
 def scratch_tables(spark: SparkSession) -> Tables:
     """The nightly job's tables in a `scratch_warehouse`."""
     return Tables.open(scratch_warehouse(spark))
@@ -42,11 +46,6 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "demand_transactions")
 
 
-def last_night(spark: SparkSession, data_dir: str) -> dt.date | None:
-    """The latest date in the extract, if it has any."""
-    return records(spark, data_dir).agg(F.max("transaction_date")).first()[0]
-
-
 def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction of the extract."""
     return silver.deduplicate(records(spark, data_dir).select(*TRANSACTION))
@@ -76,7 +75,7 @@ def training_set(spark: SparkSession, data_dir: str, matched_only: bool = False)
 def split_rows(spark: SparkSession, data_dir: str, model_inputs: Collection[str] = MODEL_INPUTS) -> DataFrame:
     """The training set with each row's `split_name`. It is stored on the way, so name only the inputs needed."""
     unneeded = MODEL_INPUTS.keys() - model_inputs
-    return split_by_time(materialize(training_set(spark, data_dir).drop(*unneeded)))
+    return split_by_time(training_set(spark, data_dir).drop(*unneeded))
 
 
 def saved_forests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -94,3 +93,10 @@ def champion(spark: SparkSession, data_dir: str) -> tuple[str | None, Forest]:
     """The champion's run and its saved forest."""
     run_id = champion_run(spark, data_dir)
     return run_id, forest_of_run(run_id, *saved_forests(spark, data_dir))
+
+
+def week_forecast(spark: SparkSession, data_dir: str, days: DataFrame) -> DataFrame:
+    """The champion's stored forecast of the seven days after some observed ones."""
+    _, forest = champion(spark, data_dir)
+    with Scorer(forest) as scorer:
+        return forecast_recursively(series_states(days), scorer)

@@ -11,7 +11,7 @@ from barrelcast.operators import gold, quality
 from barrelcast.operators.arrivals import split_at_arrival
 from barrelcast.plans import inputs
 from barrelcast.sources.scratch import materialize
-from barrelcast.sources.warehouse import BY_MONTH
+from barrelcast.sources.table import BY_MONTH
 
 BATCH_SINCE = dt.datetime(2024, 12, 1)
 
@@ -38,10 +38,10 @@ def unified_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.with_totals(gold.add_up(sums)).select(*DAILY_TOTALS)
 
 
-def silver_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_apply_changes(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write each transaction's current state, reading the extract as inserts, corrections and deletes."""
-    warehouse = inputs.scratch_warehouse(spark)
-    state, quarantine = warehouse.table("silver.current_state"), warehouse.table("quarantine.without_id")
+    tables = inputs.open_warehouse(spark, warehouse)
+    state, quarantine = tables.table("silver.current_state"), tables.table("quarantine.without_id")
     return write_current_state(inputs.records(spark, data_dir), state, quarantine).select(*TRANSACTION)
 
 

@@ -2,26 +2,33 @@
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barrelcast.columns import LABEL, PREDICTION
+from barrelcast.columns import AUDIT, LABEL, PREDICTION
 from barrelcast.config import JobConfig
+from barrelcast.functions.dates import dates_between
 from barrelcast.jobs import feature_table
 from barrelcast.jobs.nightly import catch_up, run_nightly
 from barrelcast.jobs.prediction import predict
 from barrelcast.jobs.preparation import prepare
+from barrelcast.jobs.refresh import describe_tables, refresh_and_predict
 from barrelcast.jobs.training import train
+from barrelcast.models import selection
 from barrelcast.models.forest import DEFAULT_FOREST, ForestSettings
+from barrelcast.models.registry import run_id_for
+from barrelcast.operators import arrivals
 from barrelcast.operators.splits import TESTING, rows_of
 from barrelcast.plans import inputs
 from barrelcast.session import run_together
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.deliveries import restore_files
-from barrelcast.sources.scratch import scratch_folder
-from barrelcast.tables import Tables
+from barrelcast.sources.scratch import materialize, scratch_folder
+from barrelcast.sources.warehouse import overwrite_all
+from barrelcast.tables import IN_CATALOG, Tables
 
 type _Load = Callable[[SparkSession, str, JobConfig], object]
 
@@ -93,6 +100,49 @@ def batch_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.predictions.read()
 
 
+def chosen_model_prediction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the testing split twice: with the challenger by alias, and with the previous champion by version."""
+    config, tables = _warehouse_with(spark, data_dir, _testing_rows, _runs, _forests)
+
+    def predict_with(chosen_by: str, choice: selection.Choice) -> DataFrame:
+        chosen = replace(config, predict_with=choice, tables={"predictions": f"ml.predictions_by_{chosen_by}"})
+        report = predict(spark, chosen)
+        predictions = chosen.open_tables(spark).predictions.read()
+        return predictions.select(
+            F.lit(chosen_by).alias("chosen_by"),
+            F.lit(report.model_version).cast("bigint").alias("model_version"),
+            F.lit(report.run_id).cast("string").alias("run_id"),
+            "*",
+        )
+
+    by_alias, by_version = run_together(
+        spark,
+        lambda: predict_with("alias", selection.CHALLENGER),
+        lambda: predict_with("version", selection.previous_champion_version(tables.runs.read(), config.model_name)),
+    )
+    return by_alias.unionByName(by_version)
+
+
+def catalog_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the layers, feature merge, split and scoring on tables of the session's catalog, and describe these.
+
+    The schemas' names begin with `demand_` and a code for `data_dir`, and their files lie in scratch space.
+    """
+    config, _ = _warehouse_with(spark, data_dir, _runs, _forests)
+    prefix = f"{IN_CATALOG}demand_{run_id_for(data_dir)[:8]}_"
+    names = {role: prefix + name for role, name in Tables.names({}).items() if not name.startswith("registry.")}
+    config = replace(config, tables=names, schema_root=scratch_folder(spark).uri)
+    tables = config.open_tables(spark)
+    overwrite_all(
+        {
+            tables.bronze: inputs.records(spark, data_dir).drop(*AUDIT),
+            tables.features: read_dataset(spark, data_dir, "stored_features"),
+        }
+    )
+    refresh_and_predict(spark, config)
+    return materialize(describe_tables(tables))
+
+
 def daily_forecast_job(spark: SparkSession, data_dir: str, settings: ForestSettings = DEFAULT_FOREST) -> DataFrame:
     """Run the whole nightly job on the CSV delivery with an empty registry; returns the predictions table."""
     config, tables = _warehouse_with(spark, data_dir, _delivery, _features, forest=settings)
@@ -101,11 +151,16 @@ def daily_forecast_job(spark: SparkSession, data_dir: str, settings: ForestSetti
 
 
 def missed_nights_catch_up(
-    spark: SparkSession, data_dir: str, missed_nights: int = 2, settings: ForestSettings = DEFAULT_FOREST
+    spark: SparkSession,
+    data_dir: str,
+    first_night: dt.date | None = None,
+    last_night: dt.date | None = None,
+    settings: ForestSettings = DEFAULT_FOREST,
 ) -> DataFrame:
-    """Rerun the last nights of the extract, from the stored feature table and registry; one report per night."""
+    """Rerun a range of nights, by default the extract's last three, from the stored feature table and registry."""
     config, _ = _warehouse_with(spark, data_dir, _features, _runs, _forests, forest=settings)
-    last_night = inputs.last_night(spark, data_dir)
-    nights = [last_night - dt.timedelta(days=back) for back in range(missed_nights)] if last_night else []
-    reports = catch_up(inputs.records(spark, data_dir), config, nights)
+    records = inputs.records(spark, data_dir)
+    last_night = last_night or arrivals.last_night(records)
+    nights = dates_between(first_night or last_night - dt.timedelta(days=2), last_night) if last_night else []
+    reports = catch_up(records, config, nights)
     return reports.select(F.col("run_key").cast("date").alias("night"), "*").drop("run_key")

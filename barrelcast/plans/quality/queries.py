@@ -20,10 +20,10 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_conflicts(inputs.records(spark, data_dir))
 
 
-def transaction_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_validation(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Quarantine the records that break a basic rule, and report the failures per sending system."""
-    warehouse = inputs.scratch_warehouse(spark)
-    valid, quarantine = warehouse.table("bronze.valid_transactions"), warehouse.table("quarantine.invalid_transactions")
+    tables = inputs.open_warehouse(spark, warehouse)
+    valid, quarantine = tables.table("bronze.valid_transactions"), tables.table("quarantine.invalid_transactions")
     return validate_records(inputs.records(spark, data_dir), valid, quarantine)
 
 

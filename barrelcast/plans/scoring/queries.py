@@ -6,11 +6,9 @@ from pyspark.sql import functions as F
 from barrelcast.columns import PREDICTION
 from barrelcast.models import encoder
 from barrelcast.models.experiments import rescore_saved_forests
-from barrelcast.models.scoring import CONTRIBUTIONS, Scorer, forecast_recursively
-from barrelcast.operators import gold, planning
+from barrelcast.models.scoring import CONTRIBUTIONS, Scorer
 from barrelcast.operators.diagnostics import input_report
 from barrelcast.operators.evaluation import with_intervals
-from barrelcast.operators.series_features import series_states
 from barrelcast.operators.splits import TESTING, VALIDATION, rows_of
 from barrelcast.plans import inputs
 from barrelcast.sources.datasets import read_dataset
@@ -58,16 +56,7 @@ def prediction_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explained.select("feature_uid", PREDICTION, "base_value", *CONTRIBUTIONS)
 
 
-def recursive_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def recursive_week_forecast(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the champion's forecast of the next seven days of every series."""
-    states = series_states(inputs.observed_days(spark, data_dir))
-    forecast = forecast_recursively(states, _champion_scorer(spark, data_dir))
-    return inputs.scratch_warehouse(spark).table("serving.week_forecast").overwrite(forecast)
-
-
-def replenishment_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write how much each series should order for the coming week, given the champion's forecast and its stock."""
-    recent = materialize(gold.latest_rows(inputs.observed_days(spark, data_dir), planning.PLANNING_HISTORY_DAYS))
-    forecast = forecast_recursively(series_states(recent), _champion_scorer(spark, data_dir))
-    plan = planning.replenishment_plan(recent, forecast)
-    return inputs.scratch_warehouse(spark).table("serving.replenishment_plan").overwrite(plan)
+    forecast = inputs.week_forecast(spark, data_dir, inputs.observed_days(spark, data_dir))
+    return inputs.open_warehouse(spark, warehouse).table("serving.week_forecast").overwrite(forecast)

@@ -1,4 +1,7 @@
-"""The streaming jobs, each fed a whole dataset in several batches; they return the table at the end."""
+"""The streaming jobs, each fed a whole dataset in several batches; they return the table at the end.
+
+Each batch spans many days, so the tables are divided by month.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from barrelcast.plans import inputs
 from barrelcast.plans.ingestion.queries import bronze_view
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.replay import Replay, play
+from barrelcast.sources.table import by_month
 from barrelcast.streaming.closed_days import ClosedDaysStream
 from barrelcast.streaming.forecasts import RealisedErrorStream, ScoringStream
 from barrelcast.streaming.ingest import BronzeStream
@@ -39,18 +43,18 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the silver table deduplicated while transactions stream in."""
-    return _run(SilverStream(inputs.scratch_warehouse(spark)), _records_as_they_arrived(spark, data_dir))
+    return _run(SilverStream(inputs.scratch_warehouse(spark), by_month), _records_as_they_arrived(spark, data_dir))
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily totals current, taking back records that a later copy displaces."""
-    job = DailyTotalsStream(inputs.scratch_warehouse(spark))
+    job = DailyTotalsStream(inputs.scratch_warehouse(spark), by_month)
     return _run(job, _records_as_they_arrived(spark, data_dir))
 
 
 def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each series' newest feature row current, for serving."""
-    job = LatestFeaturesStream(inputs.scratch_warehouse(spark))
+    job = LatestFeaturesStream(inputs.scratch_warehouse(spark), by_month)
     return _run(job, _records_as_they_arrived(spark, data_dir))
 
 
@@ -79,7 +83,7 @@ def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streaming forecasts with streaming labels, whichever comes first, for each forecast's realised error."""
-    job = RealisedErrorStream(inputs.scratch_warehouse(spark))
+    job = RealisedErrorStream(inputs.scratch_warehouse(spark), by_month)
     forecasts = _in_any_order(spark, data_dir, "forecast_log")
     labels = _in_any_order(spark, data_dir, "stored_labels")
     return _run(job, forecasts, labels)

@@ -14,8 +14,8 @@ from barrelcast.plans import inputs
 log = logging.getLogger(__name__)
 
 
-def _saved_encoder(split_rows: DataFrame) -> DataFrame:
-    table = inputs.scratch_warehouse(split_rows.sparkSession).table("ml.encoder")
+def _saved_encoder(split_rows: DataFrame, warehouse: str | None = None) -> DataFrame:
+    table = inputs.open_warehouse(split_rows.sparkSession, warehouse).table("ml.encoder")
     return table.overwrite(encoder.fit_encoder(splits.rows_of(split_rows, splits.TRAINING)))
 
 
@@ -47,9 +47,9 @@ def approx_split_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_rows.select("feature_uid", "transaction_date", LABEL, "split_name")
 
 
-def onehot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+def onehot_vocabulary(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fit and save the one-hot encoder: the training rows' products and cities with their input positions."""
-    return _saved_encoder(inputs.split_rows(spark, data_dir, SERIES))
+    return _saved_encoder(inputs.split_rows(spark, data_dir, SERIES), warehouse)
 
 
 def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,14 +62,14 @@ def onehot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def onehot_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def onehot_wide_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Write the splits with one 0/1 column per category, and return each column's ones per split."""
     split_rows = inputs.split_rows(spark, data_dir)
-    fitted = _saved_encoder(split_rows)
+    fitted = _saved_encoder(split_rows, warehouse)
     columns = encoder.wide_columns(fitted)
     if collided := [column.name for column in columns if column.collided]:
         log.warning("%d column names collide after cleaning and were numbered: %s", len(collided), collided)
-    table = inputs.scratch_warehouse(spark).table("ml.encoded_splits")
+    table = inputs.open_warehouse(spark, warehouse).table("ml.encoded_splits")
     return encoder.ones_per_split(table.overwrite(encoder.encode_wide(split_rows, fitted, columns)), columns)
 
 

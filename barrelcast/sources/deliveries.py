@@ -1,20 +1,27 @@
-"""CSV deliveries as numbered lines.
+"""CSV deliveries as headers and lines.
 
 The files of one delivery have different headers, and Spark's CSV reader would apply the first
-header it meets to all of them by position. So the files are read as text, split over tasks like
-any other input, and each line is later matched with the header of its own file.
+header it meets to all of them by position. So each file's first line is fetched by itself, the
+files are scanned once as text, split over tasks like any other input, and each line is later
+matched with the header of its own file.
 """
 
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from barrelcast.sources.datasets import frame_of
+from barrelcast.sources.files import first_lines
 from barrelcast.sources.scratch import materialize
-from barrelcast.sources.sizes import broadcast_if_fits
 
 _LINES_PER_PIECE = 250_000
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 @dataclass(frozen=True)
@@ -25,38 +32,29 @@ class Delivery:
     """`file_key`, `file_name` and `line_text` of each file's first line."""
 
     body: DataFrame
-    """`file_key`, `line_no` and `line_text` of all further lines."""
+    """`file_key`, `line_no` and `line_text` of all further lines. Only an archive knows the numbers."""
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
         """All files in a folder and its subfolders."""
-        _pin_file_splits(spark)
-        return cls.from_text(_located(spark.read.option("recursiveFileLookup", True).text(folder)))
+        listing = _listed(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+        return cls._of_files(listing.collect(), spark.read.text(folder, recursiveFileLookup=True))
 
     @classmethod
-    def from_text(cls, located: DataFrame) -> Self:
-        """Number the lines of a batch of `stream_lines`, without shuffling them.
-
-        A first pass notes how many lines each block of each file has and what it starts with.
-        Lines of a block are read in order, so their distance from its start completes the number.
-        """
-        lines = located.withColumn("position", F.monotonically_increasing_id())
-        earlier_blocks = Window.partitionBy("file_key").orderBy("block_start")
-        blocks = materialize(
-            lines.groupBy("file_key", "block_start")
-            .agg(
-                F.count("*").alias("line_count"),
-                F.min("position").alias("first_position"),
-                F.min_by("line_text", "position").alias("first_line"),
-            )
-            .withColumn("lines_before", F.sum("line_count").over(earlier_blocks) - F.col("line_count"))
-        )
-        headers = blocks.where(F.col("lines_before") == 0).select(
-            "file_key", _delivered_name(F.col("file_key")).alias("file_name"), F.col("first_line").alias("line_text")
-        )
-        line_no = F.col("position") - F.col("first_position") + F.col("lines_before") + 1
-        placed = lines.join(broadcast_if_fits(blocks.drop("first_line", "line_count")), ["file_key", "block_start"])
-        return cls(headers, placed.select("file_key", line_no.alias("line_no"), "line_text").where("line_no > 1"))
+    def from_listing(cls, listing: DataFrame) -> Self:
+        """The files in a batch of `stream_files`."""
+        files = listing.collect()
+        exact_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path) for file in files]
+        return cls._of_files(files, listing.sparkSession.read.text(exact_paths))
+
+    @classmethod
+    def _of_files(cls, files: Sequence[Row], text: DataFrame) -> Self:
+        spark = text.sparkSession
+        lines = first_lines(spark, [file.path for file in files])
+        found = [{"uri": file.uri, "line_text": line} for file, line in zip(files, lines, strict=True)]
+        headers = frame_of(spark, found, "uri string, line_text string").dropna()
+        file_name = _delivered_name(F.col("uri")).alias("file_name")
+        return cls(headers.select(F.xxhash64("uri").alias("file_key"), file_name, "line_text"), _after_headers(text))
 
     @classmethod
     def from_archive(cls, lines: DataFrame) -> Self:
@@ -66,9 +64,9 @@ class Delivery:
         return cls(headers, keyed.where("line_no > 1").select("file_key", "line_no", "line_text"))
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that land, whole, in a folder or its subfolders."""
-    return _located(spark.readStream.option("recursiveFileLookup", True).text(folder))
+def stream_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The names of the files that land, whole, in a folder or its subfolders."""
+    return _listed(spark.readStream.load(folder, "binaryFile", _LISTING_SCHEMA, recursiveFileLookup=True))
 
 
 def restore_files(
@@ -93,19 +91,28 @@ def restore_files(
     )
 
 
-def _located(text: DataFrame) -> DataFrame:
-    """Name the file and block that each row of a text source comes from."""
-    return text.select(
-        F.col("_metadata.file_path").alias("file_key"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+def _listed(binary_files: DataFrame) -> DataFrame:
+    """The files of a binary source by name. As their content is not selected, they are not opened."""
+    return binary_files.select("path", F.col("_metadata.file_path").alias("uri"))
+
+
+def _after_headers(text: DataFrame) -> DataFrame:
+    """The lines of a text source but each file's first, which SQL could tell from a repeat of it only by sorting."""
 
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun = set()
+        for batch in batches:
+            in_first_block = np.flatnonzero(batch["block_start"].to_numpy() == 0)
+            files, firsts = np.unique(batch["file_key"].to_numpy()[in_first_block], return_index=True)
+            is_kept = np.ones(batch.num_rows, bool)
+            is_kept[in_first_block[firsts]] = [file in begun for file in files]
+            begun.update(files)
+            yield batch.select(["file_key", "value"]).filter(is_kept)
 
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Keep file blocks the same in both passes; by default they follow the number of live executors."""
-    if spark.conf.get("spark.sql.files.minPartitionNum", None) is None:
-        spark.conf.set("spark.sql.files.minPartitionNum", spark.sparkContext.defaultParallelism)
+    file_key, block_start = F.xxhash64("_metadata.file_path"), F.col("_metadata.file_block_start")
+    located = text.select(file_key.alias("file_key"), block_start.alias("block_start"), "value")
+    lines = located.mapInArrow(drop_first_lines, "file_key bigint, value string")
+    return lines.select("file_key", F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line_text"))
 
 
 def _percent_decode(text: Column) -> Column:

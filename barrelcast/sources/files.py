@@ -2,11 +2,37 @@
 
 import copy
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
 
+_FILES_OPEN_AT_ONCE = 32
+_FILES_PER_THREAD = 16
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """The first line of each UTF-8 file, decompressed as Spark would; None for a file without lines."""
+    jvm, settings = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(settings)
+    hadoop_path = jvm.org.apache.hadoop.fs.Path
+    decoded, by_line = jvm.java.io.InputStreamReader, jvm.java.io.BufferedReader
+
+    def first_line(name: str) -> str | None:
+        path = hadoop_path(name)
+        codec, stream = codecs.getCodec(path), path.getFileSystem(settings).open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            line = by_line(decoded(stream, "UTF-8")).readLine()
+        finally:
+            stream.close()
+        return line and line.removeprefix("\N{BYTE ORDER MARK}")
+
+    with ThreadPoolExecutor(min(len(paths) // _FILES_PER_THREAD + 1, _FILES_OPEN_AT_ONCE)) as pool:
+        return list(pool.map(first_line, paths))
+
+
 class Folder:
     """A folder on shared storage, reached through Hadoop with the session's own credentials."""
 
@@ -47,12 +73,13 @@ class Folder:
         """Make the folder and its parents."""
         self._fs.mkdirs(self._entry())
 
-    def create_temporary(self, prefix: str) -> tuple["Folder", Callable[[], None]]:
-        """Make a uniquely named subfolder, and a function that removes it before the application ends."""
+    def create_temporary(self, prefix: str, survives_exit: bool = False) -> tuple["Folder", Callable[[], None]]:
+        """Make a uniquely named subfolder, and a function that removes it; by default it also goes at exit."""
         name = f"{prefix}-{uuid.uuid4().hex}"
         made = self._entry(name)
         self._fs.mkdirs(made)
-        self._fs.deleteOnExit(made)
+        if not survives_exit:
+            self._fs.deleteOnExit(made)
 
         def remove() -> None:
             self._fs.delete(made, True)

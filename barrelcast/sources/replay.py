@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelcast.sources.deliveries import restore_files, stream_lines
+from barrelcast.sources.deliveries import restore_files, stream_files
 from barrelcast.sources.files import Folder
 from barrelcast.sources.scratch import scratch_folder
 
@@ -53,7 +53,7 @@ class Replay:
         folder = scratch_folder(spark)
         numbered = lines.withColumn("batch", F.pmod(F.xxhash64("file_name"), F.lit(batches)))
         restore_files(numbered, folder.path_of(_WAITING), subfolders=("batch",))
-        return cls(folder, lambda landing: stream_lines(spark, landing))
+        return cls(folder, lambda landing: stream_files(spark, landing))
 
     def release_next(self) -> bool:
         """Let the next batch land; False if none was left."""

@@ -2,11 +2,11 @@
 
 import json
 
-from barrelcast.functions.names import quoted
-from barrelcast.sources.warehouse import Table
+from barrelcast.functions.names import quoted, sql_text
+from barrelcast.sources.warehouse import WarehouseTable
 
 
-def publish_view(table: Table, catalog: str) -> None:
+def publish_view(table: WarehouseTable, catalog: str) -> None:
     """Point the view `<catalog>.<table name>` at the table's current rows, with its description and tags."""
     spark = table.spark
     *namespace, name = table.name.split(".")
@@ -20,7 +20,7 @@ def publish_view(table: Table, catalog: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_current_rows(table)}")
 
 
-def _current_rows(table: Table) -> str:
+def _current_rows(table: WarehouseTable) -> str:
     folders = ",".join(path.removeprefix(f"{table.folder.path}/") for path in table.data_folders())
     if not folders:
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in table.schema)
@@ -30,5 +30,4 @@ def _current_rows(table: Table) -> str:
 
 
 def _text(value: object) -> str:
-    text = value if isinstance(value, str) else json.dumps(value)
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return sql_text(value if isinstance(value, str) else json.dumps(value))

@@ -7,9 +7,8 @@ says which folders make up the table::
     <warehouse>/gold/daily_totals/_versions/00000002.json
     <warehouse>/gold/daily_totals/data/<write>/_part=2024-12-01/*.parquet
 
-A table may be divided into *parts*, such as months, so that a change rewrites only the parts it
-touches. Each table has one writing job at a time. Nothing is ever deleted here;
-`Table.superseded_folders` lists what a retention rule may remove.
+A change rewrites only the parts that it touches. Nothing is ever deleted here;
+`WarehouseTable.superseded_folders` lists what a retention rule may remove.
 """
 
 import json
@@ -20,22 +19,14 @@ from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from barrelcast.session import run_concurrently
 from barrelcast.sources.files import Folder
-
-BY_MONTH = "trunc(transaction_date, 'month')"
-BY_DAY = "transaction_date"
+from barrelcast.sources.table import UNDIVIDED, Properties, Table, part_name
 
 _PART = "_part"
-_UNDIVIDED = "all"
-
-
-class SchemaMismatchError(ValueError):
-    """Rows do not have the columns or types that a table or model expects."""
 
 
 @dataclass(frozen=True)
@@ -46,44 +37,33 @@ class _Version:
     properties: dict[str, Any] = field(default_factory=dict)
 
 
-def _part_name(part_by: str) -> Column:
-    return F.coalesce(F.expr(part_by).cast("string"), F.lit("null"))
-
-
-class Table:
+class WarehouseTable(Table):
     """One table of a `Warehouse`. Readers keep the version that was current when they began."""
 
     def __init__(self, name: str, folder: Folder):
-        self.name = name
-        self.folder = folder
-        self.spark = folder.spark
+        super().__init__(name, folder)
         self._versions = folder / "_versions"
         self._number = 0
         self._lock = threading.RLock()
 
     def exists(self) -> bool:
-        """Whether a write has ever been completed."""
         return self._latest_number() > 0
 
     @property
     def schema(self) -> StructType:
-        """The columns of the current version."""
         return StructType.fromJson(self._current().schema)
 
     @property
     def properties(self) -> dict[str, Any]:
-        """Descriptions, tags and progress marks that were stored together with the rows."""
         return self._current().properties if self.exists() else {}
 
     @property
     def part_by(self) -> str | None:
-        """The SQL expression that names a row's part; None if the table is not divided."""
         return self._current().part_by
 
     @property
-    def parts(self) -> list[str]:
-        """The names of the parts that hold rows."""
-        return sorted(self._current().parts) if self.exists() else []
+    def part_versions(self) -> dict[str, str]:
+        return {part: folders[-1] for part, folders in self._current().parts.items()} if self.exists() else {}
 
     def data_folders(self, parts: Collection[str] | None = None) -> list[str]:
         """The Parquet folders of the current version, or of some of its parts."""
@@ -91,49 +71,23 @@ class Table:
         return [self.folder.path_of(name) for folders in chosen for name in folders]
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some parts."""
         schema, folders = self.schema, self.data_folders(parts)
         if not folders:
             # The limit tells the optimizer that there are no rows, so that it drops the joins with them.
             return self.spark.createDataFrame([], schema.toNullable()).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def parts_of(self, rows: DataFrame) -> list[str]:
-        """The parts in which these rows lie, or would lie: a short list, as parts are months, days or runs."""
-        if (part_by := self.part_by) is None:
-            return [_UNDIVIDED]
-        return [part for (part,) in rows.select(_part_name(part_by)).distinct().collect()]
-
-    def require_schema(self, rows: DataFrame) -> None:
-        """Refuse rows whose column names or types differ from the table's."""
-        stored = {(column.name, column.dataType.simpleString()) for column in self.schema}
-        differing = sorted({name for name, _ in stored ^ set(rows.dtypes)})
-        if differing:
-            raise SchemaMismatchError(f"rows differ from table {self.name} in: {', '.join(differing)}")
-
-    def create_if_absent(
-        self, schema: StructType, part_by: str | None = None, properties: Mapping[str, Any] | None = None
-    ) -> None:
-        """Create the table without rows, unless it exists. `part_by` is a SQL expression."""
+    def create_if_absent(self, schema: StructType, part_by: str | None = None, properties: Properties = None) -> None:
         with self._lock:
             if not self.exists():
                 self._publish(_Version(schema.jsonValue(), part_by), properties)
 
-    def overwrite(
-        self, rows: DataFrame, part_by: str | None = None, properties: Mapping[str, Any] | None = None
-    ) -> DataFrame:
-        """Create the table or replace all its rows and columns; returns the rows as stored."""
+    def overwrite(self, rows: DataFrame, part_by: str | None = None, properties: Properties = None) -> DataFrame:
         self._publish(_Version(rows.schema.jsonValue(), part_by, self._write(rows, part_by)), properties)
         return self.read()
 
-    def append(self, rows: DataFrame, properties: Mapping[str, Any] | None = None) -> None:
-        """Add rows, creating the table if need be. Columns that are new are null in older rows."""
-        self.replace_parts((), rows, properties)
-
-    def replace_parts(
-        self, parts: Collection[str], rows: DataFrame, properties: Mapping[str, Any] | None = None
-    ) -> None:
-        """Drop some parts and add rows, in one step. Other parts are neither read nor rewritten."""
+    def replace_parts(self, parts: Collection[str], rows: DataFrame, properties: Properties = None) -> None:
+        """Other parts are neither read nor rewritten."""
         self.create_if_absent(rows.schema)
         written = self._write(rows, self.part_by)
         with self._lock:
@@ -148,26 +102,18 @@ class Table:
         used = {name for version in versions for folders in version.parts.values() for name in folders}
         return sorted({self.folder.path_of(name) for name in used} - set(self.data_folders())) if used else []
 
-    def _schema_with(self, rows: DataFrame) -> StructType:
-        columns = {column.name.lower(): column for column in self.schema}
-        for column in rows.schema:
-            known = columns.setdefault(column.name.lower(), column)
-            if known.dataType.simpleString() != column.dataType.simpleString():
-                raise SchemaMismatchError(f"rows differ from table {self.name} in: {column.name}")
-        return StructType(list(columns.values()))
-
     def _write(self, rows: DataFrame, part_by: str | None) -> dict[str, list[str]]:
         target = f"data/{uuid.uuid4().hex}"
         if part_by is None:
             rows.write.parquet(self.folder.path_of(target))
-            return {_UNDIVIDED: [target]}
+            return {UNDIVIDED: [target]}
         # Rebalancing gives each part few files and still spreads a very large part over many tasks.
-        divided = rows.withColumn(_PART, _part_name(part_by)).hint("rebalance", _PART)
+        divided = rows.withColumn(_PART, part_name(part_by)).hint("rebalance", _PART)
         divided.write.partitionBy(_PART).parquet(self.folder.path_of(target))
         names = [name for name in (self.folder / target).names() if name.startswith(f"{_PART}=")]
         return {unquote(name.removeprefix(f"{_PART}=")): [f"{target}/{name}"] for name in names}
 
-    def _publish(self, version: _Version, properties: Mapping[str, Any] | None) -> None:
+    def _publish(self, version: _Version, properties: Properties) -> None:
         with self._lock:
             version = replace(version, properties={**self.properties, **(properties or {})})
             self._versions.publish_text(f"{self._latest_number() + 1:08d}.json", json.dumps(asdict(version)))
@@ -206,8 +152,8 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, path)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> WarehouseTable:
         """The table of that name, which need not exist yet."""
         if not all(word.isidentifier() for word in name.split(".")):
             raise ValueError(f"{name!r} is not a table name: use words separated by dots")
-        return Table(name, self.folder / name.replace(".", "/"))
+        return WarehouseTable(name, self.folder / name.replace(".", "/"))

@@ -7,10 +7,11 @@ from pyspark.sql.types import StructType
 
 from barrelcast.columns import LABEL, PREDICTION, SERIES_DAY
 from barrelcast.models.scoring import Forest, Scorer
-from barrelcast.operators.keyed import KeySet
 from barrelcast.sources.scratch import materialize
+from barrelcast.sources.sizes import broadcast_if_fits
+from barrelcast.sources.table import DATE_OF_KEY, by_day
 from barrelcast.sources.warehouse import Warehouse
-from barrelcast.streaming.sinks import KeyedSink, Trigger, append_once, start_stream
+from barrelcast.streaming.sinks import Division, Trigger, append_once, start_stream
 
 
 class ScoringStream:
@@ -39,36 +40,34 @@ class ScoringStream:
 class RealisedErrorStream:
     """Matches each forecast with each distinct label of its key, whichever comes first.
 
-    A match may come at any distance, so nothing can be forgotten, and Spark's stream-stream join
-    would keep all rows of a hot key in one task. The rows seen so far are a table instead, and
-    each batch meets them in ordinary joins, which adaptive execution can split.
+    Spark's state store drops repeated rows. A match may come at any distance, and its stream-stream
+    join would keep all rows of a hot key in one task. So the rows seen so far are a table, divided
+    by the date in their key, and each batch is joined with the dates that it names.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, divide: Division = by_day):
         self._matches = warehouse.table("live.realised_errors.matches")
-        seen_rows = warehouse.table("live.realised_errors.seen_rows")
-        self._seen = KeyedSink(seen_rows, ["feature_uid", "forecast_id", "label_demand"])
+        self._seen = warehouse.table("live.realised_errors.seen_rows")
+        self._part_by = divide(DATE_OF_KEY)
 
     def start(self, forecasts: DataFrame, labels: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of logged forecasts and a stream of labels."""
         usable_labels = labels.select("feature_uid", F.col(LABEL).alias("label_demand")).dropna()
         keyed = forecasts.select("feature_uid", "forecast_id", "run_id", PREDICTION).dropna(subset="feature_uid")
         both = keyed.unionByName(usable_labels, allowMissingColumns=True)
-        self._seen.create_if_absent(both.schema)
-        self._matches.create_if_absent(_match(self._seen.read(), self._seen.read()).schema)
-        return start_stream(both, self._write_batch, self._seen.table, trigger)
+        self._seen.create_if_absent(both.schema, self._part_by)
+        self._matches.create_if_absent(_match(self._seen.read(()), self._seen.read(())).schema)
+        return start_stream(both.dropDuplicates(), self._write_batch, self._seen, trigger)
 
     def read(self) -> DataFrame:
         """All matches so far, each with its `forecast_error`."""
         return self._matches.read()
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        earlier = self._seen.history(KeySet(rows, ["feature_uid"]))
-        stacked = earlier.withColumn("is_new", F.lit(False)).unionByName(rows.withColumn("is_new", F.lit(True)))
-        known = materialize(stacked.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")))
-        new, old = known.where("is_new"), known.where("NOT is_new")
-        append_once(self._matches, _match(new, known).unionByName(_match(old, new)), batch_id)
-        self._seen.upsert(new.drop("is_new"), batch_id)
+        rows = materialize(rows)
+        new, earlier = broadcast_if_fits(rows), self._seen.read(self._seen.parts_of(rows))
+        append_once(self._matches, _match(new, earlier.unionByName(rows)).unionByName(_match(earlier, new)), batch_id)
+        append_once(self._seen, rows, batch_id)
 
 
 def _match(forecast_source: DataFrame, label_source: DataFrame) -> DataFrame:

@@ -19,17 +19,17 @@ class BronzeStream:
         self.refused_files = warehouse.table("live.bronze.refused_files")
         self._table = warehouse.table("live.bronze.transactions")
 
-    def start(self, lines: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        """Follow `deliveries.stream_lines`. A file that lacks a required column is listed and skipped."""
+    def start(self, files: DataFrame, trigger: Trigger = None) -> StreamingQuery:
+        """Follow `deliveries.stream_files`. A file that lacks a required column is listed and skipped."""
         self._table.create_if_absent(StructType.fromDDL(f"file_name string, {TRANSACTION_SCHEMA}"))
-        return start_stream(lines, self._write_batch, self._table, trigger)
+        return start_stream(files, self._write_batch, self._table, trigger)
 
     def read(self) -> DataFrame:
         """The bronze table."""
         return self._table.read()
 
-    def _write_batch(self, lines: DataFrame, batch_id: int) -> None:
-        delivery = Delivery.from_text(lines)
+    def _write_batch(self, files: DataFrame, batch_id: int) -> None:
+        delivery = Delivery.from_listing(files)
         refused = bronze.refused_files(delivery)
         warn_of_refused_files(refused, self.refused_files)
         append_once(self.refused_files, refused, batch_id)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barrelcast.config import JobConfig
 from barrelcast.sources.datasets import stream_parquet
-from barrelcast.sources.deliveries import stream_lines
+from barrelcast.sources.deliveries import stream_files
 from barrelcast.sources.warehouse import Warehouse
 from barrelcast.streaming.closed_days import ClosedDaysStream
 from barrelcast.streaming.forecasts import RealisedErrorStream, ScoringStream
@@ -21,27 +21,28 @@ _UNCONFIGURED = {
     "silver": SilverStream,
     "daily-totals": DailyTotalsStream,
     "latest-features": LatestFeaturesStream,
-    "closed-days": ClosedDaysStream,
     "arrivals": ArrivalMonitor,
     "realised-errors": RealisedErrorStream,
 }
-STREAM_NAMES = (*_UNCONFIGURED, "forecast-errors", "scoring")
+STREAM_NAMES = (*_UNCONFIGURED, "closed-days", "forecast-errors", "scoring")
 
 
 def start_named_stream(
     spark: SparkSession, config: JobConfig, name: str, folders: Sequence[str], trigger: Trigger = None
 ) -> StreamingQuery:
     """Start or resume one of `STREAM_NAMES`. Bronze follows a folder of CSV files, the others Parquet."""
-    follow = stream_lines if name == "bronze" else stream_parquet
+    follow = stream_files if name == "bronze" else stream_parquet
     return _job(spark, config, name).start(*(follow(spark, folder) for folder in folders), trigger=trigger)
 
 
 def _job(spark: SparkSession, config: JobConfig, name: str) -> StreamingJob:
     warehouse = Warehouse(spark, config.warehouse)
+    if name == "closed-days":
+        return ClosedDaysStream(warehouse, config.closing)
     if name == "forecast-errors":
         return ErrorMonitor(warehouse, config.gate)
     if name == "scoring":
         registry = config.open_registry(spark)
-        run_id = registry.champion_run(config.model_name)
+        run_id = registry.resolve(config.model_name, config.predict_with).run_id
         return ScoringStream(warehouse, run_id, registry.load_forest(run_id))
     return _UNCONFIGURED[name](warehouse)

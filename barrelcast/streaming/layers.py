@@ -2,96 +2,123 @@
 
 No record is dropped for lateness: after any batch, the tables equal what the nightly job would
 build from all records so far. `closed_days` is the counterpart that forgets.
+
+Spark's state store holds each id's preferred record and the dates of its copies. A batch therefore
+knows every date that can gain or lose a record, and reads and rewrites only those.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barrelcast.columns import DAILY_TOTALS, SERIES, SERIES_DAY, TRANSACTION, TRANSACTION_VALUES
+from barrelcast.columns import DAILY_TOTALS, SERIES, SERIES_DAY, TRANSACTION_VALUES
 from barrelcast.operators import gold, silver
 from barrelcast.operators.keyed import KeySet
-from barrelcast.operators.ranking import first_per_key
 from barrelcast.sources.scratch import materialize
+from barrelcast.sources.table import Table, by_day, part_name
 from barrelcast.sources.warehouse import Warehouse
-from barrelcast.streaming.sinks import KeyedSink, Trigger, start_stream
+from barrelcast.streaming.sinks import Division, Trigger, append_once, merge_once, start_stream
 
 
 class SilverStream:
     """Keeps the preferred record of each transaction, and the number of `copies_seen`."""
 
-    def __init__(self, warehouse: Warehouse):
-        self._sink = KeyedSink(warehouse.table("live.silver.transactions"), silver.KEY)
+    name = "silver"
+
+    def __init__(self, warehouse: Warehouse, divide: Division = by_day):
+        self._transactions = warehouse.table(f"live.{self.name}.transactions")
+        self._part_by = divide("transaction_date")
 
     def start(self, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        """Follow a stream of records. The state is one record per id, however many copies it has."""
+        """Follow a stream of records. However many copies an id has, its state is one record and a set of dates."""
         per_id = records.groupBy(*silver.KEY).agg(
-            F.min(F.struct(*TRANSACTION_VALUES)).alias("kept"), F.count("*").alias("copies_seen")
+            F.min(F.struct(*TRANSACTION_VALUES)).alias("kept"),
+            F.count("*").alias("copies_seen"),
+            F.collect_set(F.struct("transaction_date")).alias("dates"),
         )
-        return self._sink.follow(per_id.select(*silver.KEY, "kept.*", "copies_seen"), trigger)
+        updates = per_id.select(*silver.KEY, "kept.*", "copies_seen", "dates")
+        self._transactions.create_if_absent(updates.drop("dates").schema, self._part_by)
+        return start_stream(updates, self._write_batch, self._create_tables(), trigger, output_mode="update")
 
     def read(self) -> DataFrame:
         """The silver table."""
-        return self._sink.read()
+        return self._transactions.read()
 
+    def _create_tables(self) -> Table:
+        """Make the tables that `_derive` writes readable before the first batch; returns the one written last."""
+        return self._transactions
 
-class DailyTotalsStream:
-    """Keeps the daily totals, taking back a counted record when a later copy displaces it.
+    def _derive(self, parts: Collection[str], batch_id: int) -> None:
+        """Bring further tables up to date after these parts of the transactions have changed."""
 
-    Spark's own aggregations cannot retract, so the counted records are a table, in which each
-    batch looks up its ids. The totals keep their unrounded sums, and a batch adds its difference.
-    """
+    def _write_batch(self, updates: DataFrame, batch_id: int) -> None:
+        updates = materialize(updates)
+        parts = self._transactions.parts_of(updates.select(F.inline("dates")))
+        merge_once(self._transactions, updates.drop("dates"), silver.KEY, parts, batch_id)
+        self._derive(parts, batch_id)
 
-    def __init__(self, warehouse: Warehouse, name: str = "daily_totals"):
-        self._counted = KeyedSink(warehouse.table(f"live.{name}.counted_records"), silver.KEY)
-        self._totals = KeyedSink(warehouse.table(f"live.{name}.totals"), SERIES_DAY)
 
-    def start(self, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        """Follow a stream of records."""
-        records = records.select(*TRANSACTION)
-        self._counted.create_if_absent(records.schema)
-        self._create_gold()
-        return start_stream(records, self._write_batch, self._counted.table, trigger)
+class DailyTotalsStream(SilverStream):
+    """Keeps the daily totals. The touched dates are summed anew, which takes back any displaced record."""
+
+    name = "daily_totals"
+
+    def __init__(self, warehouse: Warehouse, divide: Division = by_day):
+        super().__init__(warehouse, divide)
+        self._totals = warehouse.table(f"live.{self.name}.totals")
 
     def read(self) -> DataFrame:
         """The daily totals, each with its number of `transactions`."""
-        return self._totals.read().select(*DAILY_TOTALS, "transactions")
+        return self._totals.read()
 
-    def _create_gold(self) -> None:
-        self._totals.create_if_absent(gold.with_totals(gold.daily_sums(self._counted.read())).schema)
+    def _create_tables(self) -> Table:
+        self._totals.create_if_absent(self._totals_of(()).schema, self._transactions.part_by)
+        return self._totals
 
-    def _write_batch(self, records: DataFrame, batch_id: int) -> None:
-        changes = materialize(silver.improvements(records, self._counted.history(KeySet(records, silver.KEY))))
-        self._update_gold(silver.signed_values(changes), batch_id)
-        self._counted.upsert(changes.select(*TRANSACTION), batch_id)
+    def _derive(self, parts: Collection[str], batch_id: int) -> None:
+        append_once(self._totals, self._totals_of(parts), batch_id, parts)
 
-    def _update_gold(self, signed: DataFrame, batch_id: int) -> None:
-        difference = gold.daily_sums(signed, "is_added")
-        stored = self._totals.read(KeySet(signed, SERIES_DAY)).withColumn("is_added", F.lit(True))
-        updated = gold.add_up(stored.select(*difference.columns).unionByName(difference), "is_added")
-        self._totals.upsert(gold.with_totals(updated), batch_id, is_deletion=F.col("transactions") == 0)
+    def _totals_of(self, parts: Collection[str]) -> DataFrame:
+        return gold.with_totals(gold.daily_sums(self._transactions.read(parts))).select(*DAILY_TOTALS, "transactions")
 
 
 class LatestFeaturesStream(DailyTotalsStream):
-    """Also keeps each series' newest feature row, for serving."""
+    """Keeps each series' newest feature row, for serving, together with the few `recent` totals that it stems from."""
+
+    name = "latest_features"
 
-    def __init__(self, warehouse: Warehouse, name: str = "latest_features"):
-        super().__init__(warehouse, name)
-        self._serving = KeyedSink(warehouse.table(f"live.{name}.serving"), SERIES)
+    def __init__(self, warehouse: Warehouse, divide: Division = by_day):
+        super().__init__(warehouse, divide)
+        self._serving = warehouse.table(f"live.{self.name}.serving")
 
     def read(self) -> DataFrame:
-        """The serving table: one row per named series that has a dated row."""
-        return self._serving.read()
-
-    def _create_gold(self) -> None:
-        super()._create_gold()
-        self._serving.create_if_absent(gold.daily_features(self._totals.read()).schema)
-
-    def _update_gold(self, signed: DataFrame, batch_id: int) -> None:
-        super()._update_gold(signed, batch_id)
-        touched = signed.select(*SERIES).dropna()
-        features = gold.daily_features(gold.latest_rows(self._totals.read(KeySet(touched, SERIES)), gold.FEATURE_ROWS))
-        # An undated row per series comes out on top only where no dated one is left, and deletes it.
-        candidates = features.unionByName(touched, allowMissingColumns=True)
-        newest = first_per_key(candidates, SERIES, [F.desc_nulls_last("transaction_date")])
-        self._serving.upsert(newest, batch_id, is_deletion=F.col("transaction_date").isNull())
+        """The serving table: one row per named series that has a dated row. An undated one only feeds lags."""
+        return self._serving.read().dropna(subset="transaction_date").drop("recent")
+
+    def _create_tables(self) -> Table:
+        self._serving.create_if_absent(_newest_features(_named(super()._create_tables().read(()))).schema)
+        return self._serving
+
+    def _derive(self, parts: Collection[str], batch_id: int) -> None:
+        super()._derive(parts, batch_id)
+        fresh, recent = _named(self._totals.read(parts)), self._serving.read().select(F.inline("recent"))
+        is_touched = part_name(self._totals.part_by).isin(*parts)
+        unchanged = recent.where(~is_touched)
+        vanished = materialize(recent.where(is_touched).select(*SERIES_DAY).subtract(fresh.select(*SERIES_DAY)))
+        if not vanished.isEmpty():
+            # Only a series that has lost a whole recent day needs other dates: an older one moves up.
+            short, other_parts = KeySet(vanished, SERIES), {*self._totals.parts} - {*parts}
+            unchanged = short.others(unchanged).unionByName(short.matching(_named(self._totals.read(other_parts))))
+        append_once(self._serving, _newest_features(unchanged.unionByName(fresh)), batch_id, self._serving.parts)
+
+
+def _named(totals: DataFrame) -> DataFrame:
+    return totals.dropna(subset=list(SERIES)).select(*DAILY_TOTALS)
+
+
+def _newest_features(totals: DataFrame) -> DataFrame:
+    latest = gold.latest_rows(totals, gold.FEATURE_ROWS)
+    recent = F.collect_list(F.struct(*DAILY_TOTALS)).over(gold.by_series())
+    return latest.withColumns({**gold.feature_columns(), "recent": recent}).where(F.col("age") == 1).drop("age")

@@ -11,31 +11,32 @@ from barrelcast.columns import LABEL, PREDICTION
 from barrelcast.functions.statistics import error_metrics
 from barrelcast.models.selection import DEFAULT_GATE, QualityGate
 from barrelcast.operators.arrivals import hourly_arrivals
+from barrelcast.sources.table import by_month
 from barrelcast.sources.warehouse import Warehouse
-from barrelcast.streaming.sinks import KeyedSink, Trigger
+from barrelcast.streaming.sinks import Trigger, follow_aggregation
 
 
 class ArrivalMonitor:
     """Keeps `hourly_arrivals` current; its state is one row per hour and sending system."""
 
     def __init__(self, warehouse: Warehouse):
-        table = warehouse.table("live.arrivals.hours")
-        self._sink = KeyedSink(table, ["arrival_date", "arrival_hour", "source_system"])
+        self._table = warehouse.table("live.arrivals.hours")
 
     def start(self, records: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Follow a stream of records."""
-        return self._sink.follow(hourly_arrivals(records), trigger)
+        key = ["arrival_date", "arrival_hour", "source_system"]
+        return follow_aggregation(hourly_arrivals(records), self._table, key, by_month("arrival_date"), trigger)
 
     def read(self) -> DataFrame:
         """The monitoring table."""
-        return self._sink.read()
+        return self._table.read()
 
 
 class ErrorMonitor:
     """Keeps each run's error over every seven consecutive days, and flags windows below the gate."""
 
     def __init__(self, warehouse: Warehouse, gate: QualityGate = DEFAULT_GATE):
-        self._sink = KeyedSink(warehouse.table("live.forecast_errors.weeks"), ["run_id", "window_start"])
+        self._table = warehouse.table("live.forecast_errors.weeks")
         self._gate = gate
 
     def start(self, forecasts: DataFrame, trigger: Trigger = None) -> StreamingQuery:
@@ -55,8 +56,8 @@ class ErrorMonitor:
             "r2",
             (F.col("r2") < self._gate.min_r2).eqNullSafe(True).alias("below_gate"),
         )
-        return self._sink.follow(report, trigger)
+        return follow_aggregation(report, self._table, ["run_id", "window_start"], by_month("window_start"), trigger)
 
     def read(self) -> DataFrame:
         """The monitoring table."""
-        return self._sink.read()
+        return self._table.read()

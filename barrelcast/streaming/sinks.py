@@ -7,20 +7,21 @@ its last batch in the same step as that batch's rows, so it can tell a repeat fr
 from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, Protocol
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from barrelcast.operators.keyed import KeySet
-from barrelcast.operators.ranking import first_per_key
 from barrelcast.session import default_settings
-from barrelcast.sources.scratch import scratch_scope
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.scratch import materialize, scratch_scope
+from barrelcast.sources.table import Table
 
 type Trigger = Mapping[str, Any] | None
 """Arguments of `DataStreamWriter.trigger`, such as `{"processingTime": "5 minutes"}`."""
 
+type Division = Callable[[str], str]
+"""`by_day` or `by_month`. A batch reads and rewrites only the parts that it touches, so days suit a
+live feed, and months a backfill whose batches each span many days."""
+
 # State that grows with the number of keys belongs on disk, not on the executors' heaps.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -80,42 +81,20 @@ def append_once(
         table.replace_parts(drop_parts, rows, {"batch_id": batch_id, **progress})
 
 
-class KeyedSink:
-    """A table with one current row per key, to which a micro-batch writes only the rows it changes.
+def merge_once(table: Table, rows: DataFrame, key: Sequence[str], parts: Collection[str], batch_id: int) -> None:
+    """Let a micro-batch's stored rows replace those with their keys, all of which must lie in `parts`."""
+    if not has_batch(table, batch_id):
+        append_once(table, KeySet(rows, key).others(table.read(parts)).unionByName(rows), batch_id, parts)
 
-    Reading picks each key's newest row. Every `compact_every` batches the outdated rows are dropped.
-    """
 
-    def __init__(self, table: Table, key: Sequence[str], compact_every: int = 100):
-        self.table = table
-        self.key = key
-        self._compact_every = compact_every
-
-    def create_if_absent(self, schema: StructType) -> None:
-        """Make the table readable before the first batch."""
-        self.table.create_if_absent(StructType(list(schema)).add("_batch_id", "long").add("_is_deleted", "boolean"))
-
-    def read(self, only: KeySet | None = None) -> DataFrame:
-        """The current rows; `only` narrows them by some of the key columns."""
-        log = self.table.read()
-        return self._newest(only.matching(log) if only else log).drop("_batch_id", "_is_deleted")
-
-    def history(self, only: KeySet) -> DataFrame:
-        """As `read`, but without its shuffle, so outdated rows may be among the result."""
-        return only.matching(self.table.read()).drop("_batch_id", "_is_deleted")
-
-    def upsert(self, rows: DataFrame, batch_id: int, is_deletion: Column | None = None) -> None:
-        """Let each row replace, or delete, the current row with its key."""
-        is_deleted = F.lit(False) if is_deletion is None else is_deletion
-        stamped = rows.withColumns({"_batch_id": F.lit(batch_id).cast("long"), "_is_deleted": is_deleted})
-        append_once(self.table, stamped, batch_id)
-        if len(self.table.data_folders()) > self._compact_every:
-            self.table.overwrite(self._newest(self.table.read()))
-
-    def follow(self, aggregated: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregation over its key."""
-        self.create_if_absent(aggregated.schema)
-        return start_stream(aggregated, self.upsert, self.table, trigger, output_mode="update")
-
-    def _newest(self, log: DataFrame) -> DataFrame:
-        return first_per_key(log, self.key, [F.desc("_batch_id")]).where(~F.col("_is_deleted"))
+def follow_aggregation(
+    aggregated: DataFrame, table: Table, key: Sequence[str], part_by: str, trigger: Trigger = None
+) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregation. A row's part must follow from its key."""
+
+    def write_batch(updates: DataFrame, batch_id: int) -> None:
+        updates = materialize(updates)
+        merge_once(table, updates, key, table.parts_of(updates), batch_id)
+
+    table.create_if_absent(aggregated.schema, part_by)
+    return start_stream(aggregated, write_batch, table, trigger, output_mode="update")

@@ -1,11 +1,16 @@
 """The tables that the nightly job reads and writes."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field, fields
 from typing import Any, Self
 
+from barrelcast.sources.catalog import CatalogTable
+from barrelcast.sources.table import Table
 from barrelcast.sources.views import publish_view
-from barrelcast.sources.warehouse import Table, Warehouse
+from barrelcast.sources.warehouse import Warehouse, WarehouseTable
+
+IN_CATALOG = "catalog:"
+"""A configured name that begins with this is a table of the session's catalog, not of the warehouse folder."""
 
 
 def _named(default_name: str) -> Any:
@@ -30,6 +35,7 @@ class Tables:
     validation_predictions: Table = _named("ml.validation_predictions")
     predictions: Table = _named("ml.predictions")
     nightly_reports: Table = _named("ml.nightly_reports")
+    catch_up_sets: Table = _named("ml.catch_up_sets")
     runs: Table = _named("registry.runs")
     aliases: Table = _named("registry.aliases")
     encoders: Table = _named("registry.encoders")
@@ -48,15 +54,25 @@ class Tables:
         return names
 
     @classmethod
-    def open(cls, warehouse: Warehouse, overrides: Mapping[str, str] | None = None) -> Self:
-        """Find the tables in a warehouse; they need not exist yet."""
-        return cls(**{role: warehouse.table(name) for role, name in cls.names(overrides or {}).items()})
+    def open(
+        cls, warehouse: Warehouse, overrides: Mapping[str, str] | None = None, schema_root: str | None = None
+    ) -> Self:
+        """Find the tables in a warehouse or the catalog; they need not exist yet."""
+
+        def table(name: str) -> Table:
+            if not name.startswith(IN_CATALOG):
+                return warehouse.table(name)
+            name = name.removeprefix(IN_CATALOG)
+            return CatalogTable(name, warehouse.folder / "catalog-tables" / name, schema_root)
+
+        return cls(**{role: table(name) for role, name in cls.names(overrides or {}).items()})
 
-    def __iter__(self) -> Iterator[Table]:
-        return iter(vars(self).values())
+    def in_warehouse(self) -> list[WarehouseTable]:
+        """The tables that lie in the warehouse folder."""
+        return [table for table in vars(self).values() if isinstance(table, WarehouseTable)]
 
     def publish_views(self, catalog: str | None) -> None:
-        """Show the current rows of every written table in a Spark catalog, if one is given."""
-        for table in self:
+        """Show the current rows of every written warehouse table in a Spark catalog, if one is given."""
+        for table in self.in_warehouse():
             if catalog and table.exists():
                 publish_view(table, catalog)

@@ -6,11 +6,12 @@ from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from barrelcast.columns import TRANSACTION, TRANSACTION_SCHEMA
+from barrelcast.columns import TRANSACTION_SCHEMA
 from barrelcast.models.forest import ForestSettings
 from barrelcast.sources.datasets import frame_of
-from barrelcast.sources.warehouse import Table
+from barrelcast.sources.warehouse import WarehouseTable
 
 SMALL_FOREST = ForestSettings(n_estimators=5, max_depth=5)
 
@@ -27,19 +28,25 @@ def sale(transaction_id, day_no, quantity=1.0, price=1.0, stock=1, product="Dies
 
 def sales(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Transaction rows as a DataFrame."""
-    return frame_of(spark, [dict(zip(TRANSACTION, row, strict=True)) for row in rows], TRANSACTION_SCHEMA)
+    return frame(spark, TRANSACTION_SCHEMA, *rows)
+
+
+def frame(spark: SparkSession, schema: str, *rows: tuple) -> DataFrame:
+    """Tuples as a DataFrame; fields missing at the end are null."""
+    names = StructType.fromDDL(schema).names
+    return frame_of(spark, [dict(zip(names, row, strict=False)) for row in rows], schema).coalesce(2)
 
 
 @contextmanager
 def stop_before_writing(table_name: str) -> Iterator[None]:
     """Expect the block to fail just as a new version of the table would become visible."""
-    publish = Table._publish
+    publish = WarehouseTable._publish
 
-    def publish_or_stop(table: Table, *arguments) -> None:
+    def publish_or_stop(table: WarehouseTable, *arguments) -> None:
         if table.name == table_name:
             raise OSError("stopped on purpose")
         publish(table, *arguments)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(Table, "_publish", publish_or_stop)
+        patch.setattr(WarehouseTable, "_publish", publish_or_stop)
         yield

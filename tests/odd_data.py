@@ -59,6 +59,23 @@ SCHEMAS = {
         **dict.fromkeys(["left_node", "right_node"], _INT),
         "node_value": _DOUBLE,
     },
+    "stock_counts": {
+        "count_id": _BIGINT,
+        "stock_date": _DATE,
+        **dict.fromkeys(["product_name", "destination_city"], _TEXT),
+        "on_hand": _INT,
+        "counted_at": _MOMENT,
+    },
+    "supply_orders": {
+        "order_id": _BIGINT,
+        "order_date": _DATE,
+        **dict.fromkeys(["product_name", "destination_city", "supplier_name"], _TEXT),
+        "ordered_quantity": _INT,
+        "due_date": _DATE,
+        "order_status": _TEXT,
+        "received_date": _DATE,
+        "received_quantity": _INT,
+    },
 }
 
 # Series with a steady level of demand. The last two give the same feature key.
@@ -203,6 +220,23 @@ def _nodes(draw: random.Random) -> Iterator[tuple]:
             yield run_id, tree_no, node_no, *split, draw.uniform(0, 900)
 
 
+def _counts(draw: random.Random) -> Iterator[tuple]:
+    days = _days("2024-12-17", 5)
+    for count_id in range(60):
+        series = draw.choice([*list(_LEVELS)[1:], (None, None)])
+        count = count_id, draw.choice([None, *days]), *series, draw.choice([*_STOCKS, 700]), _at(days[0], count_id % 3)
+        yield from [count] * draw.choice([1, 1, 2])
+
+
+def _orders(draw: random.Random) -> Iterator[tuple]:
+    for order_id in range(200):
+        placed, due, received = (draw.choice([None, *_days("2024-12-14", 15)]) for _ in range(3))
+        names = *draw.choice([*_LEVELS, (None, None)]), draw.choice([None, "Acme", "Acme", "ACME"])
+        status = draw.choice([None, "OPEN", "open", "RECEIVED", "RECEIVED", "RECEIVED", "CANCELLED"])
+        order = order_id, placed, *names, draw.choice(_STOCKS), due, status, received, draw.choice(_STOCKS)
+        yield from [order] * draw.choice([1, 1, 2])
+
+
 def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every dataset: nulls, repeats, ties, colliding names, and one id on a third of the records."""
     draw = random.Random(seed)
@@ -216,6 +250,8 @@ def odd_rows(seed: int = 1) -> dict[str, list[tuple]]:
         "model_runs": list(_runs(draw)),
         "encoder_categories": list(_categories(draw)),
         "forest_nodes": list(_nodes(draw)),
+        "stock_counts": list(_counts(draw)),
+        "supply_orders": list(_orders(draw)),
     }
     return {name: draw.sample(rows, len(rows)) for name, rows in datasets.items()}
 

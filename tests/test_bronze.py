@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from barrelcast.columns import TRANSACTION
 from barrelcast.functions.csv_fields import read_date, read_integer, read_number, split_fields
 from barrelcast.jobs.layers import ingest_delivery, ingest_strictly
+from barrelcast.operators.bronze import infer_column_types, typed_records
 from barrelcast.session import default_settings
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.deliveries import Delivery, restore_files
-from tests.building import day, sale
+from tests.building import day, frame, sale
 from tests.comparing import assert_rows
 
 HEADER = ",".join(TRANSACTION)
@@ -106,13 +107,28 @@ def test_columns_with_clashing_names_are_all_kept(ingest):
     assert extras == {"note": "1", "Note_": "2", "note_10": "3", "_11": "4", "file_name_": "5"}
 
 
-def test_a_file_spread_over_many_tasks_keeps_its_line_numbers(spark, tmp_path):
-    lines = [HEADER, *(f"T{number},2024-01-01,Diesel,Oslo,1,1,1" for number in range(300))]
-    (tmp_path / "long.csv").write_text("\n".join(lines))
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        body = Delivery.from_folder(spark, str(tmp_path)).body
-        assert body.select(F.spark_partition_id()).distinct().count() > 5
-        assert_rows(body.select("line_no", "line_text"), list(enumerate(lines, 1))[1:])
+@pytest.mark.parametrize("split_bytes", ["90", "1000", "1m"])
+def test_a_file_gives_the_same_lines_however_it_is_split_from_one_scan_without_a_sort(
+    spark, tmp_path, capsys, split_bytes
+):
+    lines = [*(f"T{number},2024-01-01,Diesel,Oslo,1,1,1" for number in range(50)), HEADER, "  "]
+    for name in ("a.csv", "b.csv"):
+        (tmp_path / name).write_text("\n".join([HEADER, *lines]))
+    delivery = Delivery.from_folder(spark, str(tmp_path))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert_rows(delivery.body.select("line_text"), [(line,) for line in lines] * 2)
+    typed_records(delivery).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Sort" not in plan
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_a_column_gets_the_first_type_whose_form_all_its_fields_have(spark):
+    texts = ["a,b,c,d,e,f", "007,1,1.5,2024-01-01,1,", " -1 ,2147483648,1e400,2024-01-01 10:00:00,2024-01-01"]
+    lines = frame(spark, "line_no bigint, line_text string", *enumerate(texts, 1)).withColumn("file_name", F.lit("a"))
+    inferred = infer_column_types(Delivery.from_archive(lines)).orderBy("column_no")
+    expected = [("int", 2), ("bigint", 2), ("double", 2), ("timestamp", 2), ("string", 2), ("string", 0)]
+    assert inferred.select("inferred_type", "filled_fields").collect() == expected
 
 
 def test_a_long_archived_file_is_restored_in_pieces_without_changing_its_records(spark, tables, tmp_path):

@@ -10,6 +10,7 @@ from barrelcast.config import JobConfig
 from barrelcast.functions.dates import latest_night
 from barrelcast.plans import inputs
 from barrelcast.plans.catalog import all_queries
+from barrelcast.sources.scratch import scratch_scope
 from barrelcast.streaming.layers import SilverStream
 from barrelcast.tables import Tables
 from tests.comparing import assert_matches_definition, assert_rows
@@ -36,6 +37,7 @@ def test_the_example_configuration_shows_the_defaults():
     ("line", "complaint"),
     [
         ("sorce_folder = 'in'", "sorce_folder"),
+        ("predict_with = 'winner'", "winner"),
         ("tables = {platinum = 'a'}", "platinum"),
         ("tables = {bronze = 'a', silver = 'a'}", "same table"),
     ],
@@ -62,6 +64,11 @@ def test_the_tasks_run_one_by_one_and_their_tables_can_be_queried(spark, config_
     assert not result.isEmpty()
     assert_rows(result, warehouse.table("reports.forecast").read())
 
+    main(["predict", config_option, "--model=challenger"])
+    assert warehouse.table("reports.forecast").read().dropna(subset="predicted_demand").isEmpty()
+    main(["predict", config_option, "--model=1"])
+    assert_rows(result, warehouse.table("reports.forecast").read())
+
 
 def test_a_backfill_leaves_the_folders_it_replaced_for_a_retention_rule(config_option, tables, capsys):
     main(["prepare", config_option])
@@ -83,3 +90,21 @@ def test_queries_are_listed_and_run_by_name(spark, odd_dir, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     main(["query", "champion_current", odd_dir])
     assert "run-b" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("query", "table_name"),
+    [
+        ("csv_quarantine", "quarantine.csv_lines"),
+        ("transaction_validation", "quarantine.invalid_transactions"),
+        ("silver_apply_changes", "silver.current_state"),
+        ("next_day_features", "serving.next_day_features"),
+        ("onehot_wide_table", "ml.encoded_splits"),
+        ("recursive_week_forecast", "serving.week_forecast"),
+        ("replenishment_plan", "serving.replenishment_plan"),
+    ],
+)
+def test_a_query_keeps_its_tables_in_a_given_warehouse(odd_dir, warehouse, query, table_name):
+    with scratch_scope():
+        main(["query", query, odd_dir, f"--warehouse={warehouse.folder.path}"])
+    assert not warehouse.table(table_name).read().isEmpty()

@@ -34,9 +34,10 @@ def test_a_run_is_registered_once_and_tagged_by_the_gate(tables):
     weak = Run("weak", "model", scores=Scores(10, 5.0, 30.0, 0.5))
     strong = Run("strong", "model", scores=Scores(10, 1.0, 2.0, 0.95))
     registry.record([Run("trial", "model", scores=Scores(10, 0.1, 0.1, 0.99))])
-    assert registry.champion_run("model") is None
+    assert registry.resolve("model", "champion") == (None, None)
 
     assert [registry.register(run).model_version for run in (weak, strong, weak)] == [1, 2, 1]
-    assert registry.champion_run("model") == "strong"
+    chosen = [registry.resolve("model", choice) for choice in ("champion", "challenger", 2, 3, None)]
+    assert chosen == [(2, "strong"), (1, "weak"), (2, "strong"), (None, None), (None, None)]
     recorded = registry.runs().select("run_id", "model_version", "model_status")
     assert_rows(recorded, [("trial", None, "accepted"), ("weak", 1, "rejected"), ("strong", 2, "accepted")])

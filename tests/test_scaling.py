@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barrelcast.operators import feature_store, gold, quality, ranking, series_features
+from barrelcast.operators.splits import TESTING, rows_of
 from barrelcast.plans import inputs
 from barrelcast.plans.catalog import all_queries
 from barrelcast.session import default_settings
@@ -81,6 +82,16 @@ def test_a_filter_on_features_reaches_the_scan_through_the_label_join(spark, sam
     assert "EqualTo(product_name,Diesel)" in plan
 
 
+def test_reading_one_split_pushes_its_dates_into_the_scan(spark, sample_dir, plan_of):
+    plan = plan_of(rows_of(inputs.split_rows(spark, sample_dir), TESTING))
+    assert "GreaterThan(transaction_date," in plan
+    assert "LessThan(transaction_date," not in plan
+
+
+def test_null_label_keys_go_around_the_join(spark, sample_dir, plan_of):
+    assert "PushedFilters: [IsNull(feature_uid)]" in plan_of(inputs.training_set(spark, sample_dir))
+
+
 @pytest.mark.parametrize(
     "name", ["time_split", "point_in_time_lookup", "feature_store_audit", "run_head_to_head", "demand_autocorrelation"]
 )

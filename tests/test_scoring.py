@@ -1,6 +1,8 @@
 """Scoring with saved forests, against a walk through the trees one row at a time."""
 
 import datetime as dt
+from collections import Counter
+from itertools import groupby
 from statistics import fmean, pstdev
 
 import pytest
@@ -9,9 +11,10 @@ from pyspark.sql import functions as F
 from barrelcast.columns import NUMERIC_INPUTS, SERIES
 from barrelcast.models.scoring import Forest, Scorer, forest_of_run
 from barrelcast.plans import inputs
-from barrelcast.plans.scoring.queries import recursive_week_forecast, replenishment_plan
-from barrelcast.sources.warehouse import SchemaMismatchError
-from tests.comparing import assert_rows, defined_rows
+from barrelcast.plans.scoring.queries import recursive_week_forecast
+from barrelcast.plans.supply.queries import depot_load_plan, replenishment_plan, stock_projection
+from barrelcast.sources.table import SchemaMismatchError
+from tests.comparing import assert_rows, connect, defined_rows
 
 
 def one_row_predictor(forest: Forest):
@@ -61,19 +64,58 @@ def test_the_week_forecast_feeds_each_prediction_back(spark, odd_dir, week_forec
     assert_rows(recursive_week_forecast(spark, odd_dir), week_forecast)
 
 
-def test_orders_cover_the_forecast_and_a_safety_stock(spark, odd_dir, week_forecast):
+@pytest.fixture(scope="module")
+def supplies(odd_dir, week_forecast) -> tuple[dict, Counter]:
+    """Each series' latest count before the week, and what arrives per series and day."""
+    first_day = min(row[3] for row in week_forecast)
+    with connect(odd_dir) as connection:
+        counts = connection.sql(f"""
+            SELECT product_name, destination_city, stock_date, greatest(on_hand, 0) FROM stock_counts
+            WHERE on_hand IS NOT NULL AND stock_date < '{first_day}' ORDER BY stock_date, counted_at, count_id
+        """).fetchall()
+        orders = connection.sql(f"""
+            SELECT product_name, destination_city, greatest(due_date, '{first_day}'), sum(ordered_quantity)
+            FROM (SELECT DISTINCT * FROM supply_orders)
+            WHERE order_status = 'OPEN' AND ordered_quantity > 0 AND due_date IS NOT NULL GROUP BY ALL
+        """).fetchall()
+    return {row[:2]: row[2:] for row in counts}, Counter({row[:3]: row[3] for row in orders})
+
+
+def test_stock_is_carried_through_the_week_day_by_day(spark, odd_dir, week_forecast, supplies):
+    (counts, arriving), expected = supplies, []
+    for series, days in groupby(week_forecast, lambda row: row[:2]):
+        count_date, stock = counts.get(series, (None, None))
+        for *_, date, demand in days:
+            balance = count_date and stock + arriving[*series, date] - max(demand, 0)
+            stock = count_date and max(balance, 0.0)
+            unmet = count_date and stock - balance
+            expected.append((*series, date, count_date, demand, arriving[*series, date], stock, unmet))
+    assert_rows(stock_projection(spark, odd_dir), expected)
+
+
+def test_orders_cover_the_forecast_and_a_safety_stock_where_stock_is_known(spark, odd_dir, week_forecast, supplies):
     demand_of = {row[:3]: row[3] for row in defined_rows("observed_days", odd_dir)}
-    expected = []
-    for product, city, first_date, _, _, stock, _ in defined_rows("series_states", odd_dir):
-        history = [demand_of.get((first_date - dt.timedelta(days=back), product, city)) for back in range(1, 29)]
-        forecast = sum(row[-1] for row in week_forecast if row[:2] == (product, city))
-        demand = forecast * fmean(sold is not None for sold in history)
+    (counts, arriving), expected = supplies, []
+    for series, days in groupby(week_forecast, lambda row: row[:2]):
+        *_, dates, forecast = zip(*days, strict=True)
+        history = [demand_of.get((dates[0] - dt.timedelta(days=back), *series)) for back in range(1, 29)]
+        demand = sum(forecast) * fmean(sold is not None for sold in history)
         safety = 1.645 * pstdev(sold or 0.0 for sold in history) * 7**0.5
-        order = max(0.0, demand + safety - max(stock or 0, 0))
-        expected.append((product, city, first_date, demand, safety, stock, order))
+        (count_date, stock), coming = counts.get(series, (None, None)), sum(arriving[*series, date] for date in dates)
+        order = count_date and max(0.0, demand + safety - stock - coming)
+        expected.append((*series, dates[0], stock, coming, demand, safety, order))
+    assert {row[-1] and row[-1] > 0 for row in expected} == {None, 0.0, True}
     assert_rows(replenishment_plan(spark, odd_dir), expected)
 
 
+def test_the_depot_loads_add_up_to_the_forecast(spark, odd_dir, week_forecast):
+    totals = Counter()
+    for product, _, _, date, demand in week_forecast:
+        totals[date, product] += demand
+    planned = depot_load_plan(spark, odd_dir).groupBy("forecast_date", "product_name").sum("planned_demand")
+    assert_rows(planned, [(*key, demand) for key, demand in totals.items()])
+
+
 def test_without_a_saved_forest_every_row_stays_with_a_null_prediction(spark, odd_dir):
     rows = inputs.training_set(spark, odd_dir)
     predicted = Scorer(forest_of_run(None, *inputs.saved_forests(spark, odd_dir)), explain=True).predict(rows)

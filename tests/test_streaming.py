@@ -1,6 +1,8 @@
 """Streams that are stopped within a batch, that take back records, and that close days."""
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +12,12 @@ from barrelcast.plans import inputs
 from barrelcast.plans.ingestion.queries import bronze_view
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.replay import Replay, play
-from barrelcast.streaming.closed_days import ClosedDaysStream
+from barrelcast.sources.warehouse import WarehouseTable
+from barrelcast.streaming.closed_days import Clock, ClosedDaysStream, ClosingRules
 from barrelcast.streaming.forecasts import RealisedErrorStream, ScoringStream
 from barrelcast.streaming.ingest import BronzeStream
 from barrelcast.streaming.layers import DailyTotalsStream, LatestFeaturesStream, SilverStream
 from barrelcast.streaming.monitors import ArrivalMonitor, ErrorMonitor
-from barrelcast.streaming.sinks import KeyedSink
 from tests.building import day, sale, stop_before_writing
 from tests.comparing import assert_matches_definition, assert_rows
 
@@ -47,7 +49,7 @@ def run_with_a_stop_in_the_second_batch(make_job, last_table: str, *replays: Rep
     ("definition", "job_class", "last_table", "datasets"),
     [
         ("stream_silver_dedup", SilverStream, "silver.transactions", ["demand_transactions"]),
-        ("stream_daily_totals", DailyTotalsStream, "daily_totals.counted_records", ["demand_transactions"]),
+        ("stream_daily_totals", DailyTotalsStream, "daily_totals.totals", ["demand_transactions"]),
         ("stream_latest_features", LatestFeaturesStream, "latest_features.serving", ["demand_transactions"]),
         ("stream_arrival_windows", ArrivalMonitor, "arrivals.hours", ["demand_transactions"]),
         ("stream_error_monitor", ErrorMonitor, "forecast_errors.weeks", ["forecast_log"]),
@@ -97,16 +99,68 @@ def test_a_series_whose_only_record_is_displaced_leaves_the_serving_table(spark,
     assert_rows(served, [("Oslo", day(9), 4.0, 4.5)])
 
 
-def test_a_closed_day_never_changes_and_its_records_are_forgotten(spark, warehouse):
-    def arriving(day_no: int, *records: tuple) -> list[tuple]:
-        return [(*record, dt.datetime.combine(day(day_no), dt.time(12))) for record in records]
+def test_an_older_day_moves_up_when_a_recent_one_is_taken_back(spark, warehouse):
+    replay = in_batches(spark, [sale(f"T{no}", no, float(no)) for no in range(2, 12)], [sale("T9", 1, city="Bergen")])
+    job = LatestFeaturesStream(warehouse)
+    play(job.start(replay.stream), replay)
+    served = job.read().where("destination_city = 'Oslo'").select("demand_lag_1", "demand_lag_7", "moving_avg_7")
+    assert_rows(served, [(10.0, 3.0, 7.29)])
+
+
+@contextmanager
+def recording_dates_read() -> Iterator[set[str]]:
+    dates, data_folders = set(), WarehouseTable.data_folders
+
+    def record(table: WarehouseTable, parts=None) -> list[str]:
+        folders = data_folders(table, parts)
+        dates.update(folder.split("_part=")[1] for folder in folders if "_part=" in folder)
+        return folders
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(WarehouseTable, "data_folders", record)
+        yield dates
+
+
+def test_a_batch_with_an_old_record_reads_only_the_dates_that_it_touches(spark, warehouse):
+    replay = in_batches(spark, [sale(f"T{no}", no) for no in range(1, 21)], [sale("T5", 2, 3.0), sale("new", 20, 5.0)])
+    job = LatestFeaturesStream(warehouse)
+    run_one_batch(job, replay)
+    with recording_dates_read() as dates:
+        run_one_batch(job, replay)
+    assert dates == {"2024-01-02", "2024-01-05", "2024-01-20"}
+    totals = warehouse.table("live.latest_features.totals").read(dates).select("transaction_date", "total_demand")
+    assert_rows(totals, [(day(2), 4.0), (day(20), 6.0)])
+
 
-    replay = in_batches(
+def test_a_late_label_is_matched_from_the_date_of_its_key_alone(spark, warehouse):
+    logged = [(no, "run", f"{day(no)}_Diesel_Oslo", 5.0) for no in range(1, 9)]
+    schema = "forecast_id bigint, run_id string, feature_uid string, predicted_demand double"
+    forecasts = in_batches(spark, logged, schema=schema)
+    batches = [("orphan", 1.0)], [(f"{day(2)}_Diesel_Oslo", 3.0)] * 2
+    labels = in_batches(spark, *batches, schema="feature_uid string, total_demand double")
+    job = RealisedErrorStream(warehouse)
+    run_one_batch(job, forecasts, labels)
+    with recording_dates_read() as dates:
+        run_one_batch(job, forecasts, labels)
+    assert dates == {"2024-01-02"}
+    assert_rows(job.read().select("forecast_id", "forecast_error"), [(2, 2.0)])
+
+
+def arriving(day_no: int, *records: tuple) -> list[tuple]:
+    return [(*record, dt.datetime.combine(day(day_no), dt.time(12))) for record in records]
+
+
+def as_they_arrive(spark, *batches: list[tuple]) -> Replay:
+    return in_batches(spark, *batches, schema=f"{TRANSACTION_SCHEMA}, ingestion_timestamp timestamp_ntz")
+
+
+def test_a_closed_day_never_changes_and_its_records_are_forgotten(spark, warehouse):
+    after_a_pause = [sale(name, 40) for name in "def"]
+    replay = as_they_arrive(
         spark,
         arriving(2, sale("a", 1, 1.0), sale("undated", None)) + arriving(8, sale("b", 1, 2.0), sale("a", 1, 1.0)),
         arriving(9, sale("late", 1, 50.0), sale("c", 2, 4.0), sale("b", 2, 50.0)),
-        arriving(40, sale("d", 40)) + arriving(3, sale("out of order", 1, 50.0)),
-        schema=f"{TRANSACTION_SCHEMA}, ingestion_timestamp timestamp_ntz",
+        arriving(40, *after_a_pause) + arriving(3, sale("out of order", 1, 50.0)),
     )
     job = ClosedDaysStream(warehouse)
     run_one_batch(job, replay)
@@ -119,13 +173,27 @@ def test_a_closed_day_never_changes_and_its_records_are_forgotten(spark, warehou
     assert_rows(totals, [(day(1), 3.0, 2), (day(2), 4.0, 1)])
     late = job.late_records.read().select("transaction_id", "reason")
     assert_rows(late, [("undated", "no_date"), ("late", "after_closing"), ("out of order", "after_closing")])
-    assert_rows(job.recent_records.read(), [sale("d", 40)])
+    assert_rows(job.recent_records.read(), after_a_pause)
+
+
+def test_a_wrong_year_closes_nothing_and_copies_count_once_up_to_the_memory(spark, warehouse):
+    replay = as_they_arrive(
+        spark,
+        arriving(1, sale("a", 1), sale("b", 1), sale("c", 1)) + arriving(367, sale("wrong year", 1, 50.0)),
+        arriving(2, sale("d", 1), sale("e", 2)),
+        arriving(4, sale("a", 3, 50.0), sale("b", 4, 7.0)),
+        arriving(6, sale("f", 6)),
+    )
+    job = ClosedDaysStream(warehouse, ClosingRules(open_days=1, memory_days=2))
+    play(job.start(replay.stream), replay)
+    assert_rows(job.read().select("transaction_date", "total_demand"), [(day(1), 4.0), (day(2), 1.0), (day(4), 7.0)])
+    assert_rows(job.late_records.read().select("transaction_id", "reason"), [("wrong year", "implausible_arrival")])
 
 
-def test_compacting_a_keyed_table_keeps_its_current_rows_and_its_progress(spark, warehouse):
-    sink = KeyedSink(warehouse.table("keyed"), ["key"], compact_every=2)
-    batches = [[("a", 1), (None, 1), ("gone", 1)], [(None, 2), ("gone", 0)], [("b", 3)]]
-    for batch_id, rows in [*enumerate(batches), (2, [("repeated", 9)])]:
-        sink.upsert(spark.createDataFrame(rows, "key string, value int"), batch_id, is_deletion=F.col("value") == 0)
-    assert_rows(sink.read(), [("a", 1), (None, 2), ("b", 3)])
-    assert sink.table.read().count() == 3
+def test_the_clock_takes_small_steps_on_one_record_and_jumps_on_a_majority():
+    clock = Clock(day(1))
+    assert clock.advanced({day(1): 9, day(4): 1, day(7): 1, day(11): 1}, 3) == Clock(day(7))
+    assert clock.advanced({day(1): 20, day(400): 10}, 3) == Clock(day(1))
+    for day_no, today in [(50, 1), (400, 1), (51, 51)]:
+        clock = clock.advanced({day(day_no): 1}, 3)
+        assert clock.today == day(today)

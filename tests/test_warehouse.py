@@ -8,8 +8,8 @@ import pytest
 
 from barrelcast.jobs.table_checks import check_tables
 from barrelcast.sources.scratch import materialize, scratch_folder, scratch_scope
+from barrelcast.sources.table import BY_MONTH, SchemaMismatchError
 from barrelcast.sources.views import publish_view
-from barrelcast.sources.warehouse import BY_MONTH, SchemaMismatchError
 from tests.building import sale, sales
 from tests.comparing import assert_rows
 

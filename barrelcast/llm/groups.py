@@ -14,6 +14,15 @@ def salt_of(spark: SparkSession, column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))).cast("int")
 
 
+def join_large(left: DataFrame, right: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """Join two sides that both grow with the corpus, by a shuffle at every size.
+
+    Left to itself, Spark broadcasts by the size of compressed files, which can be a hundredth of
+    the memory that their rows take.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def store_numbered(rows: DataFrame) -> DataFrame:
     """Store rows with a `row_no` that is unique and, being written down, stays the same from then on."""
     return materialize(rows.withColumn("row_no", F.monotonically_increasing_id()))

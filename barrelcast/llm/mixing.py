@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barrelcast.llm.documents import document_key, fetch_documents, text_or_empty, words_of
-from barrelcast.llm.groups import store_numbered, with_offsets
+from barrelcast.llm.groups import join_large, store_numbered, with_offsets
 from barrelcast.llm.tasks import Rows, map_rows
 from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.sizes import broadcast_if_fits
@@ -67,7 +67,7 @@ class Mix(NamedTuple):
     def taken_words(self) -> DataFrame:
         """The documents with `taken`: the words that the shards hold of them, repeats counted."""
         taken = self.draws.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
-        return self.documents.join(taken, "row_no", "left").fillna(0, ["taken"]).drop("row_no")
+        return join_large(self.documents, taken, "row_no", "left").fillna(0, ["taken"]).drop("row_no")
 
 
 def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSettings()) -> Mix:
@@ -96,7 +96,7 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     shuffled = Window.partitionBy("shard").orderBy(
         F.xxhash64(F.lit(settings.seed), "source_no", "start"), "source_no", "start"
     )
-    draws = copies.join(blocks, ["source_no", "block"]).withColumn("position", F.row_number().over(shuffled) - 1)
+    draws = join_large(copies, blocks, ["source_no", "block"]).withColumn("position", F.row_number().over(shuffled) - 1)
     return Mix(
         documents.select("row_no", "document_key.doc_id", "source", "size", "source_size", "target"),
         draws.select("shard", "position", "row_no", "document_key", "n_words"),

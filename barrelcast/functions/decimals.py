@@ -36,7 +36,7 @@ def _wide_product(left: str, right: str) -> str:
 
 @dataclass(frozen=True)
 class DecimalSum:
-    """A sum in three additive parts, so that it can be stored, added to and taken back.
+    """A sum in three additive parts, so that sums of small groups can be added up to larger ones.
 
     `exact` is a decimal, `rest` a double for the rare values no decimal type holds, and `count`
     the number of non-null values.

@@ -59,10 +59,11 @@ def challenge_families(split_rows: DataFrame, config: JobConfig, run_key: str) -
     """
     spark = split_rows.sparkSession
     forest, rivals = fit_families(rows_of(split_rows, TRAINING), config.forest)
-    predictions = {
-        family: materialize(model.predict(rows_of(split_rows, VALIDATION)).select("feature_uid", LABEL, PREDICTION))
-        for family, model in {FOREST_FAMILY: Scorer(forest), **rivals}.items()
-    }
+    with Scorer(forest) as scorer:
+        predictions = {
+            family: materialize(model.predict(rows_of(split_rows, VALIDATION)).select("feature_uid", LABEL, PREDICTION))
+            for family, model in {FOREST_FAMILY: scorer, **rivals}.items()
+        }
 
     started = Run.start(config.model_name, run_key, split_sizes=records_per_split(split_rows))
     runs = {

@@ -51,7 +51,8 @@ def checked_records(delivery: Delivery) -> DataFrame:
     """The records of all files, typed, with their line and the `reason` if they are faulty.
 
     The reason is the first that applies of `missing_column` (in the header), `field_count`,
-    `bad_date` and `bad_number`; it is null for a record that was read faithfully.
+    `bad_date` and `bad_number`; it is null for a record that was read faithfully. The line's number
+    is null unless the delivery is an archive.
     """
     # Exploding a one-element array keeps the optimizer from copying the parsing into a later filter.
     return _read_records(delivery, file_layouts(delivery)).withColumn("reason", F.explode(F.array("reason")))

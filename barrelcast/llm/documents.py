@@ -5,6 +5,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelcast.llm.groups import join_large
+
 WORD = r"[^\x20\x09-\x0D]+"
 """A run of anything but ASCII white space. Python's `bytes.split()` cuts UTF-8 at the same places."""
 
@@ -46,4 +48,4 @@ def fetch_documents(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame
     then reuses, so the texts move once.
     """
     keyed = docs.select(key, F.struct("*").alias("document"))
-    return picks.join(keyed.dropDuplicates(["document_key"]), "document_key")
+    return join_large(picks, keyed.dropDuplicates(["document_key"]), "document_key")

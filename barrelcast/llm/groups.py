@@ -38,7 +38,7 @@ def with_group_totals(rows: DataFrame, key: str, spread_by: str, **aggregates: C
     salted = rows.withColumn("_salt", salt_of(rows.sparkSession, spread_by))
     named = (aggregate.alias(name) for name, aggregate in aggregates.items())
     totals = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"), *named)
-    return salted.join(totals.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
+    return join_large(salted, totals.withColumn("_salt", F.explode("_salt")), [key, "_salt"]).drop("_salt")
 
 
 def with_offsets(rows: DataFrame, amount: Column, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from barrelcast.llm import shingles
 from barrelcast.llm.components import connected_components
 from barrelcast.llm.documents import document_key, fetch_documents, utf8
-from barrelcast.llm.groups import store_numbered, with_group_totals
+from barrelcast.llm.groups import join_large, store_numbered, with_group_totals
 from barrelcast.llm.tasks import Rows, map_rows, stored_result
 from barrelcast.llm.tiles import link_within_groups
 from barrelcast.sources.scratch import materialize
@@ -89,7 +89,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     copies = sketched.select(F.col("row_no").alias("vertex"), F.col("vertex").alias("root"))
     roots = connected_components(links.unionByName(copies)).withColumnRenamed("vertex", "row_no")
 
-    rows = sketched.select("row_no", "document_key", "n_shingles").join(roots, "row_no", "left")
+    rows = join_large(sketched.select("row_no", "document_key", "n_shingles"), roots, "row_no", "left")
     rows = materialize(rows.withColumn("root", F.coalesce("root", "row_no")))
     first = F.min(F.struct(F.col("document_key.doc_id").isNull(), "document_key", "row_no"))
     return with_group_totals(rows, "root", "row_no", first=first, group_size=F.count("*")).select(
@@ -184,8 +184,8 @@ def _neighbourhoods(sets: DataFrame, settings: NearDuplicateSettings) -> DataFra
 def _confirm(neighbours: DataFrame, sets: DataFrame, texts: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
     """Links between the neighbours whose full sets reach the threshold."""
     load = F.greatest(F.lit(1 / settings.block_sets), F.least(F.col("n_bytes") / settings.block_bytes, F.lit(1.0)))
-    members = materialize(neighbours.join(sets.select("vertex", "document_key", load.alias("load")), "vertex"))
-    fetched = texts.join(members.select("document_key", "vertex"), "document_key")
+    members = materialize(join_large(neighbours, sets.select("vertex", "document_key", load.alias("load")), "vertex"))
+    fetched = join_large(texts, members.select("document_key", "vertex"), "document_key")
     payloads = materialize(fetched.select("vertex", "payload").dropDuplicates(["vertex"]))
     members = materialize(with_group_totals(members.drop("document_key"), "group", "vertex", group_load=F.sum("load")))
     compare = partial(shingles.similar_texts, width=settings.shingle_words, threshold=settings.threshold)

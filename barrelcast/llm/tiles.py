@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barrelcast.llm.groups import with_group_totals
+from barrelcast.llm.groups import join_large, with_group_totals
 from barrelcast.llm.tasks import Rows, map_rows
 from barrelcast.sources.scratch import materialize
 
@@ -37,11 +37,11 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Compari
     block, n_blocks = F.col("block"), F.col("n_blocks")
     tiles = F.when((block == _HUB) & (n_blocks > 1), F.sequence(F.lit(1), n_blocks - 1)).otherwise(F.array(block))
     has_met_all = (block == _HUB) | (n_blocks <= 2)
-    found = materialize(_compare_tiles(members.join(payloads, "vertex"), tiles, has_met_all, compare))
+    found = materialize(_compare_tiles(join_large(members, payloads, "vertex"), tiles, has_met_all, compare))
 
     strays = found.where("is_stray").select("group", "vertex", "is_stray")
     if not strays.isEmpty():
-        open_members = materialize(members.where(~has_met_all).join(strays, ["group", "vertex"], "left"))
+        open_members = materialize(join_large(members.where(~has_met_all), strays, ["group", "vertex"], "left"))
         found = found.unionByName(_compare_strays(open_members, payloads, compare))
     return found.where(F.col("vertex") != F.col("root")).select("vertex", "root")
 
@@ -58,7 +58,7 @@ def _compare_strays(members: DataFrame, payloads: DataFrame, compare: Comparison
     as_member = F.sequence(F.col("block") * width, (F.col("block") + 1) * width - 1)
     as_stray = F.sequence(width + _deal(width, seed=1), F.col("n_blocks") * width - 1, width)
     tiles = F.when(F.col("is_stray"), F.array_union(as_member, as_stray)).otherwise(as_member)
-    return _compare_tiles(members.join(payloads, "vertex"), tiles, F.lit(True), compare)
+    return _compare_tiles(join_large(members, payloads, "vertex"), tiles, F.lit(True), compare)
 
 
 def _compare_tiles(members: DataFrame, tiles: Column, has_met_all: Column, compare: Comparison) -> DataFrame:

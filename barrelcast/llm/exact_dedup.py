@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.llm.documents import document_key, fetch_documents, fold_ascii, text_or_empty
-from barrelcast.llm.groups import salt_of, store_numbered
+from barrelcast.llm.groups import join_large, salt_of, store_numbered
 from barrelcast.llm.tasks import stored_result
 from barrelcast.sources.scratch import materialize, scratch_folder
 
@@ -66,10 +66,10 @@ def exact_duplicate_groups(
 
     _chain_in_owner_tasks(materialize(with_bucket(links))).write.parquet(f"{index_path}/buckets")
     probes = with_bucket(records.select("key", "salt").distinct())
-    chains = probes.join(spark.read.parquet(f"{index_path}/buckets"), ["bucket", "key"])
+    chains = join_large(probes, spark.read.parquet(f"{index_path}/buckets"), ["bucket", "key"])
     link = F.get(F.filter("chain", lambda candidate: candidate["text"].eqNullSafe(F.col("text"))), 0)
     return (
-        records.join(chains, ["key", "salt"])
+        join_large(records, chains, ["key", "salt"])
         .withColumn("link", link)
         .select(
             "document_key.doc_id",
@@ -96,7 +96,7 @@ def _records(docs: DataFrame, layout: IndexLayout) -> DataFrame:
     uses = keyed.groupBy("key").agg(F.count("*").alias("n_rows"), F.collect_set("salt").alias("salts"))
     shared = materialize(uses.where("n_rows > 1").select("key", "n_rows", F.explode("salts").alias("salt")))
     return store_numbered(
-        keyed.join(shared, ["key", "salt"], "left").select(
+        join_large(keyed, shared, ["key", "salt"], "left").select(
             *("document_key", "key", "salt"),
             F.sha2("text", 256).alias("text_sha256"),
             F.when(F.col("n_rows").isNotNull(), F.col("text")).alias("text"),

@@ -4,8 +4,12 @@ Every stage takes `(spark, docs, sf_dir)`, works on all rows of `docs`, and need
 All but the last return rows of `docs` unchanged, with every column that they came with, whatever
 it is called. Texts of any length are treated whole, a null in any column is a value like another,
 and an empty table gives an empty one.
+
+    spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <datasets> <output>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barrelcast.llm import queries
@@ -13,6 +17,7 @@ from barrelcast.llm.exact_dedup import drop_exact_duplicates
 from barrelcast.llm.mixing import mix_documents
 from barrelcast.llm.near_dedup import drop_near_duplicates
 from barrelcast.llm.quality import drop_rejected
+from barrelcast.session import build_session
 from barrelcast.sources.datasets import read_dataset
 from barrelcast.sources.scratch import materialize
 
@@ -60,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("datasets", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.datasets).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

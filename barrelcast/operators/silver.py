@@ -43,11 +43,10 @@ def improvements(batch: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def signed_values(changes: DataFrame) -> DataFrame:
-    """The values that `improvements` bring in, with `is_added` true, and those they push out, with false."""
-    added = changes.select(*TRANSACTION_VALUES, F.lit(True).alias("is_added"))
-    removed = changes.where(F.col("displaced").isNotNull()).select("displaced.*", F.lit(False).alias("is_added"))
-    return added.unionByName(removed)
+def touched_values(changes: DataFrame) -> DataFrame:
+    """The values that `improvements` bring in, and those that they push out."""
+    displaced = changes.where(F.col("displaced").isNotNull()).select("displaced.*")
+    return changes.select(*TRANSACTION_VALUES).unionByName(displaced)
 
 
 def apply_change_feed(records: DataFrame) -> DataFrame:

@@ -148,3 +148,7 @@ def test_strict_loading_puts_each_record_in_exactly_one_place(spark, odd_dir, wa
     assert sound.read().count() + faulty.read().count() == lines.where("line_no > 1 AND line_text != ''").count()
     reasons = {row.reason for row in faulty.read().collect()}
     assert reasons == {"missing_column", "field_count", "bad_date", "bad_number"}
+
+
+def test_a_batch_of_empty_files_gives_no_records(spark):
+    assert typed_records(Delivery.from_listing(frame(spark, "path string, uri string"))).isEmpty()

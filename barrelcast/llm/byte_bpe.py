@@ -6,6 +6,7 @@ every byte is spelled as one printable character, and all normalisation is switc
 """
 
 import struct
+import unicodedata
 from collections.abc import Sequence
 from functools import lru_cache
 
@@ -13,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from barrelcast.llm.vocabularies import broadcast_file, tokens_by_rank
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 """The pre-tokens that GPT-2 style vocabularies were trained on; no token spans two of them."""
 
+_NOT_LATIN = regex.compile(r"[^\x00-\u024f]+")
+
 # Byte b is spelled as the letter U+0100 + b, none of which is white space or a control character.
 _SPELLING = {byte: 0x100 + byte for byte in range(256)}
 _INVERSE_SPELLING = {letter: byte for byte, letter in _SPELLING.items()}
@@ -105,18 +109,25 @@ class ByteCodec:
     def __init__(self, tokens: Sequence[bytes], pattern: str = SPLIT_PATTERN):
         self._model = sentencepiece.SentencePieceProcessor(model_proto=serialize_model(tokens))
         self._pattern = regex.compile(pattern)
+        self._slow_splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
         self._packed_ids = Memo(self._encode_pre_token)
         pieces = self._model.id_to_piece(list(range(len(tokens))))
         self._bytes = pa.array([piece.translate(_INVERSE_SPELLING).encode("latin-1") for piece in pieces])
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of every match of the pattern, one after the other."""
-        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._pattern.findall(text))), np.int32)
+        return np.frombuffer(b"".join(map(self._packed_ids.__getitem__, self._split(text))), np.int32)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that the ids stand for; they need not be whole UTF-8 characters."""
         return self._bytes.take(ids).buffers()[2].to_pybytes() if len(ids) else b""
 
+    def _split(self, text: str) -> list[str]:
+        """The pattern's matches. `regex` is fast, but takes the newest characters for letters before tokenizers do."""
+        if any(unicodedata.category(character) == "Cn" for character in set("".join(_NOT_LATIN.findall(text)))):
+            return [pre_token for pre_token, _ in self._slow_splitter.pre_tokenize_str(text)]
+        return self._pattern.findall(text)
+
     def _encode_pre_token(self, pre_token: str) -> bytes:
         spelled = _spell(pre_token.encode())
         # A pre-token that is a token itself stands for itself, even if no sequence of merges leads to it.

@@ -15,6 +15,7 @@ _MULTIPLIERS = np.array([xxhash.xxh32_intdigest(b"", seed) | 1 for seed in range
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 2048
 _SKETCHES_AT_ONCE = 64
+_CELLS_AT_ONCE = 2**21
 
 
 def shingle_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
@@ -71,9 +72,10 @@ def similar_texts(texts: Sequence[bytes], width: int, threshold: Fraction) -> np
     columns = (np.cumsum(is_shared) - 1)[shingles[is_shared[shingles]]]
 
     shared, n_columns = np.zeros((len(sets), len(sets)), np.int64), np.count_nonzero(is_shared)
-    for first in range(0, n_columns, _SHINGLES_AT_ONCE):
-        inside = (columns >= first) & (columns < first + _SHINGLES_AT_ONCE)
-        holds = np.zeros((len(sets), min(_SHINGLES_AT_ONCE, n_columns - first)), np.float32)
+    step = _CELLS_AT_ONCE // len(sets)
+    for first in range(0, n_columns, step):
+        inside = (columns >= first) & (columns < first + step)
+        holds = np.zeros((len(sets), min(step, n_columns - first)), np.float32)
         holds[rows[inside], columns[inside] - first] = 1
         shared += (holds @ holds.T).astype(np.int64)
     np.fill_diagonal(shared, sizes)

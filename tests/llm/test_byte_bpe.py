@@ -45,7 +45,8 @@ def test_odd_rows_are_encoded_as_by_the_library_and_come_back(odd_docs, no_docs,
 def test_random_characters_are_encoded_as_by_the_library(name):
     draw, tokens = random.Random(0), tokens_by_rank(Path(vocabulary_path(name)).read_bytes())
     codec, library = ByteCodec(tokens), library_for(tokens)
-    characters = [*sorted(set("".join(filter(None, ODD_TEXTS)))), *"   eeaa''", *map(chr, range(128, 256, 5))]
+    odd_characters = sorted(set("".join(filter(None, ODD_TEXTS))))
+    characters = [*odd_characters, "'s", *"   eeaa''\u0558\U00011de0", *map(chr, range(128, 256, 5))]
     for number in range(2000):
         text = "".join(draw.choices(characters, k=number % 40))
         ids = codec.encode(text)

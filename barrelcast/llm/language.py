@@ -4,13 +4,15 @@ Each language has its own probabilities for the pieces of a public byte-level vo
 likelihood of a word, in lower case and after one blank, is the sum over all ways to spell it with
 pieces, and that of a text the product over its words. The probabilities are learned by
 expectation-maximisation on the word counts of all labelled documents.
+
+So that memory stays bounded, a run without white space counts as a new word every 1024 bytes.
 """
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from pathlib import Path
 
@@ -29,8 +31,12 @@ from barrelcast.sources.sizes import fits_broadcast
 
 UNDETERMINED = "und"
 
+_STRETCH_BYTES = 1024
 _LATTICE_BYTES = 2**16
-_SCORE_BYTES_AT_ONCE = 2**23
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
+# A text's word scores take about one byte per language for each byte of it.
+_SCORE_BYTES_AT_ONCE = 32 * 2**20
+_ROW_BYTES = 100
 _COUNTED_BYTES = 2**25
 _COUNTED_WORDS = 500_000
 
@@ -45,7 +51,7 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, ranks_path: str, n_iterations: int = 3, smoothing: float = 1e-3
+    docs: DataFrame, ranks_path: str, n_iterations: int = 2, smoothing: float = 1e-3
 ) -> LanguageModel:
     """Learn from the whole `text` of every row with a `lang`; repeated rows count as often as they occur.
 
@@ -98,8 +104,10 @@ def _trie_for(ranks_file: bytes) -> PieceTrie:
     return PieceTrie(tokens_by_rank(ranks_file))
 
 
-def _lattice_of(model: LanguageModel, words: list[bytes]) -> Lattice:
-    return Lattice(_trie_for(model.ranks_file), [b" " + word for word in words])
+def _stretches_of(word: bytes) -> list[bytes]:
+    """A word with its leading blank, in several stretches if it is longer than any natural word."""
+    spaced = b" " + word
+    return [spaced[first : first + _STRETCH_BYTES] for first in range(0, len(spaced), _STRETCH_BYTES)]
 
 
 def _count_words(rows: Rows) -> Rows:
@@ -137,9 +145,10 @@ def _expect_pieces(shared: Broadcast, rows: Rows) -> Rows:
         language = model.languages.index(lang)
         log_probabilities = np.ascontiguousarray(model.log_probabilities[:, language])
         expected = np.zeros(len(log_probabilities))
-        for batch in batched_by_size(own_rows, lambda row: len(row[1]), _LATTICE_BYTES):
-            _, words, counts = zip(*batch, strict=True)
-            expected += _lattice_of(model, words).expected_counts(log_probabilities, np.array(counts))
+        stretches = ((stretch, n) for _, word, n in own_rows for stretch in _stretches_of(word))
+        for batch in batched_by_size(stretches, lambda counted: len(counted[0]), _LATTICE_BYTES):
+            words, counts = zip(*batch, strict=True)
+            expected += Lattice(_trie_for(model.ranks_file), words).expected_counts(log_probabilities, np.array(counts))
         yield from ((piece, language, float(expected[piece])) for piece in np.flatnonzero(expected).tolist())
 
 
@@ -147,18 +156,23 @@ def _expect_pieces(shared: Broadcast, rows: Rows) -> Rows:
 def _scorer_for(model: LanguageModel) -> WordTranslator:
     """Turns words into their log likelihood under each language. It is one per process, to serve later tasks too."""
 
-    def score(words: list[bytes]) -> Iterator[bytes]:
-        for batch in batched_by_size(words, len, _LATTICE_BYTES):
-            scores = _lattice_of(model, batch).log_likelihoods(model.log_probabilities)
+    def score_stretches(stretches: Iterator[bytes]) -> Iterator[bytes]:
+        for batch in batched_by_size(stretches, len, _LATTICE_BYTES):
+            scores = Lattice(_trie_for(model.ranks_file), batch).log_likelihoods(model.log_probabilities)
             yield from map(np.ndarray.tobytes, scores.astype(np.float32))
 
-    return WordTranslator(score)
+    def score_words(words: list[bytes]) -> Iterator[bytes]:
+        scores = score_stretches(chain.from_iterable(map(_stretches_of, words)))
+        return (b"".join(islice(scores, len(word) // _STRETCH_BYTES + 1)) for word in words)
+
+    return WordTranslator(score_words)
 
 
 def _identify_rows(shared: Broadcast, rows: Rows) -> Rows:
     model = shared.value
     n_languages = len(model.languages)
-    for batch in batched_by_size(rows, lambda row: (len(row[1]) + 1) * max(n_languages, 4), _SCORE_BYTES_AT_ONCE):
+    text_bytes = min(_TEXT_BYTES_AT_ONCE, _SCORE_BYTES_AT_ONCE // max(n_languages, 1))
+    for batch in batched_by_size(rows, lambda row: len(row[1]) + _ROW_BYTES, text_bytes):
         word_scores = _scorer_for(model).translate([_lowered(text) if n_languages else b"" for _, text in batch])
         for (identifier, _), packed in zip(batch, word_scores, strict=True):
             if packed:

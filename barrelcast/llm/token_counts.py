@@ -3,21 +3,25 @@
 import heapq
 import json
 import re
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
 from itertools import pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from barrelcast.llm.documents import doc_id, utf8
-from barrelcast.llm.memos import Memo
-from barrelcast.llm.tasks import Rows, map_rows
+from barrelcast.llm.memos import Memo, WordTranslator
+from barrelcast.llm.tasks import Rows, batched_by_size, map_rows
 from barrelcast.llm.vocabularies import broadcast_file, drops_white_space, load_tokenizer
 
 # Options of a tokenizer file that would change the count in ways that `TokenCounter` does not follow.
 _MODEL_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
-_PRE_TOKEN_MEMO_BYTES = 48 * 2**20
+_TEXT_BYTES_AT_ONCE = 6 * 2**20
+_ROW_BYTES = 100
+_PLACES = 2**31
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -32,7 +36,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count_rows(rows: Rows) -> Rows:
         counter = _counter_for(tokenizer_file.value)
-        return ((identifier, len(text), counter.count(text)) for identifier, text in rows)
+        for batch in batched_by_size(rows, lambda row: len(row[1]) + _ROW_BYTES, _TEXT_BYTES_AT_ONCE):
+            identifiers, texts = zip(*batch, strict=True)
+            yield from zip(identifiers, map(len, texts), counter.count(texts), strict=True)
 
     return map_rows(docs.select(doc_id(), utf8().alias("text")), count_rows, "doc_id long, n_bytes long, n_tokens long")
 
@@ -41,16 +47,17 @@ def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> in
     """How often the adjacent pair of lowest rank, the leftmost on a tie, can be merged.
 
     The symbols are a doubly linked list and the pairs wait in a heap, so n symbols take n log n
-    steps. A popped pair whose symbols have changed since it was pushed is passed over.
+    steps. A popped pair whose symbols have changed since it was pushed is passed over. A heap
+    entry is one integer, the rank and then the left symbol's place, to keep very long words small.
     """
-    heap = [(ranks[pair], left) for left, pair in enumerate(pairwise(symbols)) if pair in ranks]
+    heap = [ranks[pair] * _PLACES + left for left, pair in enumerate(pairwise(symbols)) if pair in ranks]
     heapq.heapify(heap)
     # The None at the end stands after the last symbol and, as place -1, before the first.
     symbols = [*symbols, None]
-    before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
+    before, after = array("i", range(-1, len(symbols) - 1)), array("i", range(1, len(symbols) + 1))
     merges = 0
     while heap:
-        rank, left = heapq.heappop(heap)
+        rank, left = divmod(heapq.heappop(heap), _PLACES)
         right = after[left]
         if ranks.get((symbols[left], symbols[right])) != rank:
             continue
@@ -60,7 +67,7 @@ def count_merges(symbols: list[str], ranks: Mapping[tuple[str, str], int]) -> in
         merges += 1
         for first, second in ((before[left], left), (left, after[left])):
             if (rank := ranks.get((symbols[first], symbols[second]))) is not None:
-                heapq.heappush(heap, (rank, first))
+                heapq.heappush(heap, rank * _PLACES + first)
     return merges
 
 
@@ -85,14 +92,17 @@ class TokenCounter:
 
         tokenizer = load_tokenizer(content)
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._by_word = Memo(self._count_text) if drops_white_space(tokenizer) else None
-        self._by_pre_token = Memo(self._count_pre_token, _PRE_TOKEN_MEMO_BYTES)
+        self._by_word = WordTranslator(self._count_words) if drops_white_space(tokenizer) else None
+        self._by_pre_token = Memo(self._count_pre_token)
 
-    def count(self, text: bytes) -> int:
-        """The number of tokens in a UTF-8 text."""
+    def count(self, texts: Sequence[bytes]) -> list[int]:
+        """The number of tokens in each UTF-8 text."""
         if self._by_word is None:
-            return self._count_text(text)
-        return sum(map(self._by_word.__getitem__, text.split()))
+            return list(map(self._count_text, texts))
+        return [int(np.frombuffer(per_word, "<u4").sum()) for per_word in self._by_word.translate(texts)]
+
+    def _count_words(self, words: list[bytes]) -> list[bytes]:
+        return [self._count_text(word).to_bytes(4, "little") for word in words]
 
     def _count_text(self, text: bytes) -> int:
         passages = self._special.split(text.decode(errors="replace"))

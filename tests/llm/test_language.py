@@ -56,6 +56,7 @@ def test_short_new_texts_are_identified_in_any_case_and_by_their_whole_length(sp
     assert np.exp(model.log_probabilities).sum(axis=0, dtype=float) == pytest.approx(1, abs=1e-4)
     cases = [(prose(seed, 4, lang).upper(), lang) for seed in range(100, 120) for lang in LANGUAGES]
     cases.append((f"{prose(0, 5000, 'north')} {prose(0, 15_000, 'south')}", "south"))
+    cases.append(("".join(cases[-1][0].split()), "south"))
     predicted = identify_languages(table_of(spark, enumerate(text for text, _ in cases)), model)
     assert_rows(predicted.where("score > 0.9").drop("score"), enumerate(lang for _, lang in cases))
 

@@ -39,7 +39,7 @@ def test_random_characters_are_counted_as_by_the_library(name):
     characters = [*sorted(set("".join(filter(None, ODD_TEXTS)))), *"   eeaa''", "<|endoftext|>"]
     rows = [(number, "".join(draw.choices(characters, k=number % 40))) for number in range(2000)]
     counter = TokenCounter(Path(path).read_bytes())
-    assert [counter.count(text.encode()) for _, text in rows] == [row[-1] for row in by_library(rows, path)]
+    assert counter.count([text.encode() for _, text in rows]) == [row[-1] for row in by_library(rows, path)]
 
 
 def test_the_lowest_rank_merges_first_and_the_leftmost_on_a_tie():
@@ -61,4 +61,5 @@ def test_memos_stay_small_and_right():
     assert [memo[word] for word in words] == list(map(int, words))
     assert 0 < len(memo) < 20
     translator = WordTranslator(lambda new: (word + b"," for word in new), max_bytes=2000)
-    assert translator.translate([b" ".join(words), b"", b" \n7\t"]) == [b",".join(words) + b",", b"", b"7,"]
+    for some in (words[:9], words, words[8::-1], words[20::-1]):
+        assert translator.translate([b" ".join(some), b"", b" \n7\t"]) == [b",".join(some) + b",", b"", b"7,"]

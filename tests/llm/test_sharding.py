@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from barrelcast.llm import queries
+from barrelcast.llm.groups import range_of
 from barrelcast.llm.sharding import assign_shards
 from tests.comparing import assert_rows
 from tests.llm.corpus import odd_rows, prose, table_of
@@ -68,3 +69,10 @@ def test_an_empty_table_gives_no_rows_and_no_shards_are_refused(no_docs):
     assert assign_shards(no_docs, 4).isEmpty()
     with pytest.raises(ValueError, match="at least 1"):
         assign_shards(no_docs, 0)
+
+
+def test_cuts_are_searched_in_a_table_that_is_parsed_once(spark, capsys):
+    placed = spark.range(9).select(range_of(F.col("id"), [2, 5, 7]))
+    assert [number for (number,) in placed.collect()] == [0, 0, 1, 1, 1, 2, 2, 3, 3]
+    placed.explain()
+    assert "[2,5,7][" in capsys.readouterr().out

@@ -26,7 +26,7 @@ _RUN_SCHEMA = """
     total_records bigint, training_records bigint, validation_records bigint, testing_records bigint,
     validation_mae double, validation_mse double, validation_r2 double,
     model_family string, model_folder string, model_status string,
-    seed bigint, max_features string, max_bins int, partitions int, excluded_inputs array<string>
+    seed bigint, max_features string, max_bins int, partitions int, histogram_mb int, excluded_inputs array<string>
 """
 _ENCODER_SCHEMA = "input_index int, source_column string, category string"
 _NODE_SCHEMA = """

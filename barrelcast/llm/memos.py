@@ -1,22 +1,27 @@
-"""Remembering per-word results within a process. Most words of a corpus are few words, repeated."""
+"""Remembering per-word results within a process. Most words of a corpus are few words, repeated.
+
+Both memos are of limited size. When full they forget their newest quarter, as common words turn up early.
+"""
 
 from collections.abc import Callable, Iterable, Sequence, Sized
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_MAX_BYTES = 128 * 2**20
-_ENTRY_BYTES = 110
+_MAX_BYTES = 64 * 2**20
+_DICTIONARY_ENTRY_BYTES = 110
+_BYTES = pa.large_binary()
 
 
-class _Bounded[K: Sized, V](dict[K, V]):
-    """A dictionary of limited size. When full it forgets its newest entries, as common words turn up early."""
+class Memo[K: Sized, V](dict[K, V]):
+    """A function of a word that is called by indexing, at the speed of a dictionary for words it has met."""
 
-    def __init__(self, max_bytes: int):
-        self._max_bytes, self._bytes = max_bytes, 0
+    def __init__(self, compute: Callable[[K], V], max_bytes: int = _MAX_BYTES):
+        self._compute, self._max_bytes, self._bytes = compute, max_bytes, 0
 
-    def remember(self, word: K, result: V) -> V:
-        self[word] = result
+    def __missing__(self, word: K) -> V:
+        self[word] = result = self._compute(word)
         self._bytes += self._room_for(word, result)
         if self._bytes > self._max_bytes:
             while self._bytes > self._max_bytes * 3 // 4:
@@ -25,35 +30,40 @@ class _Bounded[K: Sized, V](dict[K, V]):
 
     @staticmethod
     def _room_for(word: K, result: V) -> int:
-        return _ENTRY_BYTES + len(word) + (len(result) if isinstance(result, bytes) else 0)
-
-
-class Memo[K: Sized, V](_Bounded[K, V]):
-    """A function of a word that is called by indexing, at the speed of a dictionary for words it has met."""
-
-    def __init__(self, compute: Callable[[K], V], max_bytes: int = _MAX_BYTES):
-        super().__init__(max_bytes)
-        self._compute = compute
-
-    def __missing__(self, word: K) -> V:
-        return self.remember(word, self._compute(word))
+        return _DICTIONARY_ENTRY_BYTES + len(word) + (len(result) if isinstance(result, bytes) else 0)
 
 
 class WordTranslator:
-    """Replaces every word of some texts by bytes, which a function computes for many new words at once."""
+    """Replaces every word of some texts by bytes, which a function computes for many new words at once.
+
+    Known words never become Python objects. Every call looks through all of them, so pass megabytes at a time.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = _MAX_BYTES):
-        self._compute, self._known = compute, _Bounded(max_bytes)
+        self._compute, self._max_bytes = compute, max_bytes
+        # White space at either end of a text leaves an empty word, which stands for nothing.
+        self._known = pa.table({"word": pa.array([b""], _BYTES), "result": pa.array([b""], _BYTES)})
 
     def translate(self, texts: Sequence[bytes]) -> list[bytes]:
         """For each UTF-8 text, the bytes of its words one after the other."""
-        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
-        numbered = words.flatten().view(pa.large_binary()).dictionary_encode()
-        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        # White space at either end of a text leaves an empty word, which stands for nothing.
-        results = [word and self._known.get(word) for word in distinct]
-        new = [place for place, result in enumerate(results) if result is None]
-        for place, result in zip(new, self._compute([distinct[place] for place in new]), strict=True):
-            results[place] = self._known.remember(distinct[place], result)
-        in_order = pa.ListArray.from_arrays(words.offsets, pa.array(results, pa.large_binary()).take(numbered.indices))
-        return pc.binary_join(in_order, pa.scalar(b"", pa.large_binary())).to_pylist()
+        words = pc.ascii_split_whitespace(pa.array(texts, _BYTES).view(pa.large_string()))
+        numbered = words.flatten().view(_BYTES).dictionary_encode()
+        in_order = pa.ListArray.from_arrays(words.offsets, self._look_up(numbered.dictionary).take(numbered.indices))
+        return pc.binary_join(in_order, pa.scalar(b"", _BYTES)).to_pylist()
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        places = pc.index_in(self._known["word"], value_set=distinct)
+        known_places, known_results = places.drop_null().to_numpy(), self._known["result"].filter(places.is_valid())
+        new_places = np.delete(np.arange(len(distinct)), known_places)
+        new_words = distinct.take(new_places)
+        new_results = pa.array(self._compute(new_words.to_numpy(zero_copy_only=False).tolist()), _BYTES)
+        self._remember(pa.table({"word": new_words, "result": new_results}))
+        results = pa.concat_arrays([*known_results.chunks, new_results])
+        return results.take(np.argsort(np.concatenate([known_places, new_places])))
+
+    def _remember(self, new: pa.Table) -> None:
+        if new.num_rows:
+            self._known = pa.concat_tables([self._known, new])
+        if self._known.nbytes > self._max_bytes:
+            while self._known.nbytes > self._max_bytes * 3 // 4 and self._known.num_rows > 1:
+                self._known = pa.Table.from_batches(self._known.to_batches()[:-1])

@@ -47,5 +47,7 @@ def fetch_documents(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame
     Of several rows with one key, one is taken. They are reduced before the shuffle, which the join
     then reuses, so the texts move once.
     """
+    # A stored key's fields are all nullable. Without this cast the join would add one, and with it a shuffle.
+    key = key.cast(picks.schema["document_key"].dataType).alias("document_key")
     keyed = docs.select(key, F.struct("*").alias("document"))
     return join_large(picks, keyed.dropDuplicates(["document_key"]), "document_key")

@@ -5,6 +5,8 @@ import hashlib
 import pytest
 
 import corpus_pipeline
+from barrelcast.llm.documents import document_key, fetch_documents
+from barrelcast.sources.scratch import materialize
 from tests.comparing import assert_rows
 from tests.llm.corpus import edited, odd_rows, prose, table_of
 
@@ -42,3 +44,8 @@ def test_a_filter_returns_the_other_odd_rows_with_all_their_columns(spark, odd_d
 @pytest.mark.parametrize("stage", STAGES)
 def test_an_empty_table_gives_an_empty_one(spark, no_docs, stage):
     assert STAGES[stage](spark, no_docs, "").collect() == []
+
+
+def test_applying_decisions_shuffles_each_side_once(odd_docs, capsys):
+    fetch_documents(odd_docs, materialize(odd_docs.select(document_key())), document_key()).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2

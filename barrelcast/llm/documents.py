@@ -5,6 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barrelcast.functions.names import exact_column
 from barrelcast.llm.groups import join_large
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -36,18 +37,20 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("long").alias("doc_id")
 
 
-def document_key(*more_columns: str) -> Column:
-    """The id with a hash of the text, which tells documents apart even where ids are null or repeat."""
-    return F.struct(doc_id(), F.xxhash64("text", *more_columns).alias("content_hash")).alias("document_key")
+def document_key(docs: DataFrame) -> Column:
+    """The id with a hash of the whole row, which tells rows apart even where both id and text repeat."""
+    # Hashing skips nulls and refuses maps, hence the flags and the casts.
+    parts = (part for column in map(exact_column, docs.columns) for part in (column.isNull(), column.cast("string")))
+    return F.struct(doc_id(), F.xxhash64(*parts).alias("content_hash")).alias("document_key")
 
 
-def fetch_documents(docs: DataFrame, picks: DataFrame, key: Column) -> DataFrame:
+def fetch_documents(docs: DataFrame, picks: DataFrame) -> DataFrame:
     """Add to each pick the whole row that its `document_key` names, as the struct `document`.
 
-    Of several rows with one key, one is taken. They are reduced before the shuffle, which the join
-    then reuses, so the texts move once.
+    Repeats of a row share its key. They are reduced to one before the shuffle, which the join then
+    reuses, so the texts move once.
     """
     # A stored key's fields are all nullable. Without this cast the join would add one, and with it a shuffle.
-    key = key.cast(picks.schema["document_key"].dataType).alias("document_key")
+    key = document_key(docs).cast(picks.schema["document_key"].dataType).alias("document_key")
     keyed = docs.select(key, F.struct("*").alias("document"))
     return join_large(picks, keyed.dropDuplicates(["document_key"]), "document_key")

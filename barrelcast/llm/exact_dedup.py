@@ -83,15 +83,15 @@ def exact_duplicate_groups(
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows that `exact_duplicate_groups` keeps, with all their columns."""
+    """The rows that `exact_duplicate_groups` keeps, with all their columns; a hash of these breaks ties on the id."""
     kept = exact_duplicate_groups(docs).where("kept").select("document_key")
-    return fetch_documents(docs, kept, document_key()).select("document.*")
+    return fetch_documents(docs, kept).select("document.*")
 
 
 def _records(docs: DataFrame, layout: IndexLayout) -> DataFrame:
     """Every document's key, salt and digest, and its normalised `text` if another document has the same key."""
     salt = salt_of(docs.sparkSession, "doc_id").alias("salt")
-    keyed = docs.select(document_key(), salt, fold_ascii(text_or_empty()).cast("binary").alias("text"))
+    keyed = docs.select(document_key(docs), salt, fold_ascii(text_or_empty()).cast("binary").alias("text"))
     keyed = keyed.withColumn("key", F.shiftrightunsigned(F.xxhash64("text"), 64 - layout.key_bits))
     uses = keyed.groupBy("key").agg(F.count("*").alias("n_rows"), F.collect_set("salt").alias("salts"))
     shared = materialize(uses.where("n_rows > 1").select("key", "n_rows", F.explode("salts").alias("salt")))

@@ -80,7 +80,7 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
     """
     spark = docs.sparkSession
     size = F.size(words_of(text_or_empty())).cast("long").alias("size")
-    sized = store_numbered(docs.select(document_key("source"), F.col("source").cast("string").alias("source"), size))
+    sized = store_numbered(docs.select(document_key(docs), F.col("source").cast("string").alias("source"), size))
     sources = _plan_sources(dict(sized.groupBy("source").sum("size").collect()), weights, settings)
     source_table = broadcast_if_fits(frame_of(spark, sources, _SOURCE_SCHEMA))
     documents = sized.join(source_table, F.col("source").eqNullSafe(F.col("name")))
@@ -108,7 +108,7 @@ def mix_documents(docs: DataFrame, weights: Weights, settings: MixSettings = Mix
     if not settings.whole_documents:
         raise ValueError("rows are copied whole; use plan_mix to cut documents")
     draws = plan_mix(docs, weights, settings).draws
-    rows = fetch_documents(docs, draws, document_key("source"))
+    rows = fetch_documents(docs, draws)
     return rows.repartition("shard").sortWithinPartitions("shard", "position").select("document.*")
 
 

@@ -81,7 +81,7 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
     take part like any others: exactly one row of each component is kept, and one with a null id
     only if none has an id. An empty table gives no rows.
     """
-    texts = docs.select(document_key(), utf8().alias("payload"))
+    texts = docs.select(document_key(docs), utf8().alias("payload"))
     sketched = _sketch(texts, settings.shingle_words)
     sets = sketched.where((F.col("row_no") == F.col("vertex")) & (F.col("n_shingles") > 0))
 
@@ -103,9 +103,9 @@ def near_duplicate_groups(docs: DataFrame, settings: NearDuplicateSettings = Nea
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
-    """The rows that `near_duplicate_groups` keeps, with all their columns."""
+    """The rows that `near_duplicate_groups` keeps, with all their columns; a hash of these breaks ties on the id."""
     kept = near_duplicate_groups(docs, settings).where("kept").select("document_key")
-    return fetch_documents(docs, kept, document_key()).select("document.*")
+    return fetch_documents(docs, kept).select("document.*")
 
 
 @stored_result

@@ -34,8 +34,8 @@ def source_weight(place: int) -> int:
     return (3, 1, 2)[place % 3]
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "documents")
+def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    return read_dataset(spark, data_dir, "documents").select("doc_id", "text", *more_columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,8 @@ def compressed_tokens(spark: SparkSession, data_dir: str, output: str | None = N
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix the sources to their targets, exact to the word, and give the words taken from each document."""
-    mix = mixing.plan_mix(_documents(spark, data_dir), source_weight, replace(MIX_SETTINGS, whole_documents=False))
+    docs = _documents(spark, data_dir, "source")
+    mix = mixing.plan_mix(docs, source_weight, replace(MIX_SETTINGS, whole_documents=False))
     return mix.taken_words().select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -117,6 +118,6 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and predict them for all."""
-    docs, held_out = _documents(spark, data_dir), language.is_in_fold(2, n_folds=4)
+    docs, held_out = _documents(spark, data_dir, "lang"), language.is_in_fold(2, n_folds=4)
     model = language.fit_language_model(docs.where(~held_out), vocabulary_path(MULTILINGUAL_RANKS))
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

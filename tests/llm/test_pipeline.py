@@ -41,11 +41,31 @@ def test_a_filter_returns_the_other_odd_rows_with_all_their_columns(spark, odd_d
     assert_rows(result, table_of(spark, kept))
 
 
+@pytest.mark.parametrize(("stage", "text"), [("near_dedup", None), ("source_mix", "same words")])
+def test_rows_that_differ_only_in_another_column_are_not_taken_for_each_other(spark, stage, text):
+    languages = ["north", "south", "null", None]
+    docs = table_of(spark, [(None, text, lang, "web") for lang in languages])
+    assert {row.lang for row in STAGES[stage](spark, docs, "").collect()} == set(languages)
+
+
+@pytest.mark.parametrize("stage", ["exact_dedup", "near_dedup"])
+def test_the_order_of_rows_does_not_decide_a_tie_on_the_id(spark, stage):
+    rows = [(1, "same words", None, source) for source in ("books", "news", "web")]
+    forwards, backwards = (STAGES[stage](spark, table_of(spark, some), "").collect() for some in (rows, rows[::-1]))
+    assert len(forwards) == 1
+    assert forwards == backwards
+
+
+def test_a_key_tells_which_column_is_null(spark):
+    docs = table_of(spark, [(1, "web", None, None), (1, None, "web", None), (1, None, None, "web")])
+    assert docs.select(document_key(docs)).distinct().count() == 3
+
+
 @pytest.mark.parametrize("stage", STAGES)
 def test_an_empty_table_gives_an_empty_one(spark, no_docs, stage):
     assert STAGES[stage](spark, no_docs, "").collect() == []
 
 
 def test_applying_decisions_shuffles_each_side_once(odd_docs, capsys):
-    fetch_documents(odd_docs, materialize(odd_docs.select(document_key())), document_key()).explain()
+    fetch_documents(odd_docs, materialize(odd_docs.select(document_key(odd_docs)))).explain()
     assert capsys.readouterr().out.count("Exchange") == 2

@@ -12,18 +12,16 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, NUMERIC_INPUTS, PREDICTION, PREDICTIONS
 from barrelcast.config import JobConfig
 from barrelcast.models import tree_walk
-from barrelcast.models.forest import ForestSettings, fit_trees, node_table
+from barrelcast.models.forest import ForestSettings, fit_trees, node_table, run_fits
 from barrelcast.models.registry import Run
 from barrelcast.models.scoring import NODE_COLUMNS, Forest, numeric_inputs
 from barrelcast.models.vectors import Vectorizer, median_of
 from barrelcast.operators.ranking import largest_group, with_position
 from barrelcast.operators.splits import TESTING, TRAINING, VALIDATION, rows_of
-from barrelcast.session import run_concurrently
 from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.scratch import materialize, scratch_folder
 from barrelcast.sources.sizes import broadcast_if_fits
 
-_CONCURRENT_FITS = 6
 _SCORED_ROWS_PER_TASK = 500_000
 _CITY = "destination_city"
 
@@ -109,7 +107,7 @@ def _fit_each(training: DataFrame, encoders: DataFrame, products: list[Row], set
         with vectorizer.training_vectors(rows, settings.partitions) as vectors:
             fit_trees(vectors, settings).save(folder.path_of(f"models/{product.part}"))
 
-    run_concurrently(spark, fit, products, _CONCURRENT_FITS)
+    run_fits(spark, fit, products, settings)
     part = F.element_at(F.split("_metadata.file_path", "/"), -3)
     return spark.read.parquet(folder.path_of("models/*/data")).withColumn("part", part)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, PREDICTION, PREDICTIONS
 from barrelcast.functions.dates import month_start
 from barrelcast.functions.reports import aggregate_lines
-from barrelcast.models.forest import ForestSettings, fit_forest, grow_forest
+from barrelcast.models.forest import ForestSettings, fit_forest, grow_forest, run_fits
 from barrelcast.models.scoring import Forest, Scorer, forest_of_run
 from barrelcast.models.vectors import Vectorizer
 from barrelcast.operators.evaluation import Scores, score
@@ -20,7 +20,7 @@ from barrelcast.sources.datasets import frame_of
 from barrelcast.sources.scratch import materialize
 
 _SHUFFLE_BUCKET_ROWS = 20_000
-_CONCURRENT_FORESTS = 4
+_FORESTS_SCORED_AT_ONCE = 4
 _RESCORE_SCHEMA = "run_id string, is_champion boolean, scored_rows bigint, mae double, mse double, r2 double"
 
 
@@ -50,7 +50,7 @@ def tune_forest(
             with Scorer(forest) as scorer:
                 return Trial(settings, forest, score(scorer.predict(validation)))
 
-        trials = run_concurrently(training.sparkSession, try_out, simplest_first, _CONCURRENT_FORESTS)
+        trials = run_fits(training.sparkSession, try_out, simplest_first, base)
     return sorted(trials, key=lambda trial: trial.scores.mae or 0.0)
 
 
@@ -73,7 +73,7 @@ def rolling_backtest(training_set: DataFrame, settings: ForestSettings, folds: i
         return as_fold(rows, training_rows)
 
     latest_months = sorted(labelled_per_month)[-folds:]
-    predicted = run_concurrently(dated.sparkSession, predict_fold, latest_months, _CONCURRENT_FORESTS)
+    predicted = run_fits(dated.sparkSession, predict_fold, latest_months, settings)
     return reduce(DataFrame.unionByName, predicted) if predicted else as_fold(unpredicted, 0)
 
 
@@ -141,5 +141,5 @@ def rescore_saved_forests(
         return {"run_id": run_id, "is_champion": run_id == champion_run, **scores._asdict()}
 
     run_ids = [run_id for (run_id,) in nodes.select("run_id").distinct().collect()]
-    results = run_concurrently(spark, rescore, run_ids, _CONCURRENT_FORESTS)
+    results = run_concurrently(spark, rescore, run_ids, _FORESTS_SCORED_AT_ONCE)
     return frame_of(spark, results, _RESCORE_SCHEMA)

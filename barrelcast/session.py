@@ -30,6 +30,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def heap_mb(spark: SparkSession) -> int:
+    """The most heap that the application's own JVM may take, whichever way it was set."""
+    return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the duration of the block, those settings that the user has not chosen."""

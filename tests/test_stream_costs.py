@@ -2,7 +2,27 @@
 
 from pyspark.sql import functions as F
 
+from barrelcast.operators.keyed import KeySet
 from barrelcast.sources.replay import Replay, play
+from barrelcast.streaming import sinks
+from barrelcast.streaming.layers import DailyTotalsStream
+from tests.building import day, sale
+from tests.comparing import assert_rows
+from tests.test_streaming import in_batches, run_with_a_stop_in_the_second_batch
+
+
+def test_only_repeated_ids_are_looked_up_and_a_copy_between_two_others_is_taken_back(spark, warehouse, monkeypatch):
+    looked_up = set()
+
+    def record(rows, key) -> KeySet:
+        looked_up.update(row.transaction_id for row in rows.collect())
+        return KeySet(rows, key)
+
+    monkeypatch.setattr(sinks, "KeySet", record)
+    replay = in_batches(spark, [sale("a", 5), sale("a", 9), sale("b", 7, 2.0)], [sale("a", 2, 4.0), sale("c", 7)])
+    totals = run_with_a_stop_in_the_second_batch(lambda: DailyTotalsStream(warehouse), "daily_totals.totals", replay)
+    assert_rows(totals.select("transaction_date", "total_demand"), [(day(2), 4.0), (day(7), 3.0)])
+    assert looked_up == {"a"}
 
 
 def test_a_replay_deals_rows_into_batches_without_sorting_them(spark, monkeypatch):

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from barrelcast.operators.keyed import KeySet
 from barrelcast.sources.replay import Replay, play
 from barrelcast.streaming import sinks
-from barrelcast.streaming.layers import DailyTotalsStream
+from barrelcast.streaming.layers import DailyTotalsStream, LatestFeaturesStream
 from tests.building import day, sale
 from tests.comparing import assert_rows
-from tests.test_streaming import in_batches, run_with_a_stop_in_the_second_batch
+from tests.test_streaming import in_batches, recording_dates_read, run_one_batch, run_with_a_stop_in_the_second_batch
 
 
 def test_only_repeated_ids_are_looked_up_and_a_copy_between_two_others_is_taken_back(spark, warehouse, monkeypatch):
@@ -25,6 +25,17 @@ def test_only_repeated_ids_are_looked_up_and_a_copy_between_two_others_is_taken_
     assert looked_up == {"a"}
 
 
+def test_no_older_totals_are_read_when_a_new_day_makes_up_for_a_lost_one(spark, warehouse):
+    history = [sale(f"T{no}", no, float(no)) for no in range(2, 12)]
+    replay = in_batches(spark, history, [sale("T9", 1), sale("new", 12, 12.0)])
+    job = LatestFeaturesStream(warehouse)
+    run_one_batch(job, replay)
+    with recording_dates_read() as dates:
+        run_one_batch(job, replay)
+    assert dates == {"2024-01-01", "2024-01-09", "2024-01-12"}
+    assert_rows(job.read().select("demand_lag_1", "demand_lag_7", "moving_avg_7"), [(11.0, 4.0, 8.43)])
+
+
 def test_a_replay_deals_rows_into_batches_without_sorting_them(spark, monkeypatch):
     rows, open_files, batches = spark.range(9), [], []
     write = type(rows.write).parquet

@@ -1,8 +1,8 @@
 """One forest per product instead of a single one.
 
-Encoders and medians are learned for all products in grouped passes, all forests are saved in one
-write, and all rows are scored in one pass. Only the fits are a job each: they are distributed, so
-that a product with most of the rows needs no large task.
+Encoders and medians are learned for all products in grouped passes, all forests are grown in the
+same jobs and saved in one write, and all rows are scored in one pass. A product with most of the
+rows needs no large task.
 """
 
 import pyarrow as pa
@@ -12,14 +12,16 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, NUMERIC_INPUTS, PREDICTION, PREDICTIONS
 from barrelcast.config import JobConfig
 from barrelcast.models import tree_walk
-from barrelcast.models.forest import ForestSettings, fit_trees, node_table, run_fits
+from barrelcast.models.binning import ForestInputs, binned_rows
+from barrelcast.models.encoder import INPUT_COLUMNS
+from barrelcast.models.forest import ForestSettings, grow_forests
 from barrelcast.models.registry import Run
 from barrelcast.models.scoring import NODE_COLUMNS, Forest, numeric_inputs
-from barrelcast.models.vectors import Vectorizer, median_of
+from barrelcast.models.vectors import median_of
 from barrelcast.operators.ranking import largest_group, with_position
 from barrelcast.operators.splits import TESTING, TRAINING, VALIDATION, rows_of
 from barrelcast.sources.datasets import frame_of
-from barrelcast.sources.scratch import materialize, scratch_folder
+from barrelcast.sources.scratch import materialize
 from barrelcast.sources.sizes import broadcast_if_fits
 
 _SCORED_ROWS_PER_TASK = 500_000
@@ -39,13 +41,12 @@ def train_per_product(split_rows: DataFrame, config: JobConfig, run_key: str, mi
     results = _as_results(testing.where(~has_model).withColumn(PREDICTION, F.col("demand_lag_1")), "last_demand")
 
     modelled = profiles.where(has_model)
-    products = modelled.orderBy(F.desc("training_rows")).collect()
+    products = modelled.orderBy(F.desc("training_rows"), "part").collect()
     if not products:
         return results
     training = rows_of(split_rows, TRAINING).join(sizes.where(has_model).select("product_name", "part"), "product_name")
     encoders = _fit_encoders(training, settings)
-    saved = _fit_each(training, encoders, products, settings).join(modelled, "part")
-    nodes = materialize(node_table(saved, F.col("medians"), settings, by=["part", "n_tasks"]))
+    nodes = _fit_each(training, encoders, products, settings)
 
     runs = {
         product.part: Run.start(
@@ -90,26 +91,28 @@ def _fit_encoders(training: DataFrame, settings: ForestSettings) -> DataFrame:
 
 
 def _fit_each(training: DataFrame, encoders: DataFrame, products: list[Row], settings: ForestSettings) -> DataFrame:
-    """Fit every product on a folder of its own rows; returns the nodes as MLlib saves them, with their `part`."""
-    spark = training.sparkSession
-    folder = scratch_folder(spark)
-    training.hint("rebalance", "part").write.partitionBy("part").parquet(folder.path_of("rows"))
+    """Fit every product on its own rows; returns the nodes with their product's `part` and `n_tasks`."""
     city_counts = dict(encoders.groupBy("part").count().collect())
-
-    def fit(product: Row) -> None:
-        medians = dict(zip(NUMERIC_INPUTS, product.medians, strict=True))
-        vectorizer = Vectorizer(
-            encoders.where(F.col("part") == product.part),
-            {_CITY: city_counts.get(product.part, 0)},
-            {name: median for name, median in medians.items() if name not in settings.excluded_inputs},
-        )
-        rows = spark.read.schema(training.drop("part").schema).parquet(folder.path_of(f"rows/part={product.part}"))
-        with vectorizer.training_vectors(rows, settings.partitions) as vectors:
-            fit_trees(vectors, settings).save(folder.path_of(f"models/{product.part}"))
-
-    run_fits(spark, fit, products, settings)
-    part = F.element_at(F.split("_metadata.file_path", "/"), -3)
-    return spark.read.parquet(folder.path_of("models/*/data")).withColumn("part", part)
+    forests = [
+        ForestInputs(product.training_rows, len(NUMERIC_INPUTS) + city_counts.get(product.part, 0), product.medians)
+        for product in products
+    ]
+    records = [{**product.asDict(), "forest": place} for place, product in enumerate(products)]
+    schema = "part string, forest int, n_tasks bigint, medians array<double>"
+    numbered = F.broadcast(frame_of(training.sparkSession, records, schema))
+    cities = encoders.select("part", F.col("category").alias(_CITY), F.col("input_index").alias(INPUT_COLUMNS[_CITY]))
+    numbers = {
+        name: F.lit(0.0) if name in settings.excluded_inputs else F.coalesce(name, F.col("medians")[place])
+        for place, name in enumerate(NUMERIC_INPUTS)
+    }
+    rows = (
+        training.where(F.col(LABEL).isNotNull())
+        .join(numbered, "part")
+        .join(broadcast_if_fits(cities), ["part", _CITY], "left")
+        .withColumns({**numbers, INPUT_COLUMNS["product_name"]: F.lit(None).cast("int")})
+    )
+    with binned_rows(rows, forests, settings.max_bins, settings.seed, settings.partitions) as binned:
+        return grow_forests(binned, settings).join(numbered.drop("medians"), "forest")
 
 
 def _predict(rows: DataFrame, nodes: DataFrame, encoders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barrelcast.columns import LABEL, MODEL_INPUTS, NUMERIC_INPUTS, PREDICTION, PREDICTIONS
 from barrelcast.functions.dates import month_start
 from barrelcast.functions.reports import aggregate_lines
-from barrelcast.models.forest import ForestSettings, fit_forest, grow_forest, run_fits
+from barrelcast.models.forest import ForestSettings, fit_forest, grow_forests, run_fits, training_bins
 from barrelcast.models.scoring import Forest, Scorer, forest_of_run
 from barrelcast.models.vectors import Vectorizer
 from barrelcast.operators.evaluation import Scores, score
@@ -43,10 +43,10 @@ def tune_forest(
         for leaf_size in sorted(leaf_sizes, reverse=True)
     ]
     vectorizer = Vectorizer.fit(training, base.excluded_inputs)
-    with vectorizer.training_vectors(training, base.partitions) as vectors:
+    with training_bins(training, vectorizer, base) as binned:
 
         def try_out(settings: ForestSettings) -> Trial:
-            forest = grow_forest(vectors, vectorizer, settings)
+            forest = Forest(vectorizer.encoder, grow_forests(binned, settings))
             with Scorer(forest) as scorer:
                 return Trial(settings, forest, score(scorer.predict(validation)))
 

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barrelcast.columns import LABEL, PREDICTION
-from barrelcast.models.forest import ForestSettings, grow_forest
+from barrelcast.models.boosting import BoostedTrees
+from barrelcast.models.forest import ForestSettings, grow_forests, training_bins
 from barrelcast.models.scoring import Forest
 from barrelcast.models.vectors import VECTOR, Vectorizer
 from barrelcast.operators.diagnostics import require_inputs
@@ -20,7 +21,7 @@ from barrelcast.sources.files import Folder
 
 
 def rival_estimators(seed: int) -> dict[str, Estimator]:
-    """The unfitted rivals by family name."""
+    """The unfitted rivals as MLlib has them, by family name. `BoostedTrees` fits the first without dense rows."""
     columns = {"featuresCol": VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION}
     return {
         "boosted_trees": GBTRegressor(
@@ -68,14 +69,19 @@ class RivalModel:
         return cls(vectorizer, PipelineModel.load(folder.path_of("model")), tuple(saved["label_range"]))
 
 
-def fit_families(training: DataFrame, settings: ForestSettings) -> tuple[Forest, dict[str, RivalModel]]:
-    """Fit the forest and, by family name, its rivals, side by side on the same vectors."""
-    estimators = rival_estimators(settings.seed)
+def fit_families(training: DataFrame, settings: ForestSettings) -> tuple[Forest, dict[str, BoostedTrees | RivalModel]]:
+    """Fit the forest and, by family name, its rivals, side by side on the same inputs."""
     vectorizer = Vectorizer.fit(training, settings.excluded_inputs)
-    with vectorizer.training_vectors(training, settings.partitions) as vectors:
-        forest, *rivals = run_together(
-            training.sparkSession,
-            partial(grow_forest, vectors, vectorizer, settings),
-            *(partial(RivalModel.fit, estimator, vectors, vectorizer) for estimator in estimators.values()),
-        )
-    return forest, dict(zip(estimators, rivals, strict=True))
+
+    def fit_random_forest() -> Forest:
+        with training_bins(training, vectorizer, settings) as binned:
+            return Forest(vectorizer.encoder, grow_forests(binned, settings))
+
+    def fit_linear() -> RivalModel:
+        tasks = max(settings.partitions, training.sparkSession.sparkContext.defaultParallelism)
+        with vectorizer.training_vectors(training, tasks) as vectors:
+            return RivalModel.fit(rival_estimators(settings.seed)["linear"], vectors, vectorizer)
+
+    fit_boosted = partial(BoostedTrees.fit, training, vectorizer, settings)
+    forest, boosted, linear = run_together(training.sparkSession, fit_random_forest, fit_boosted, fit_linear)
+    return forest, {"boosted_trees": boosted, "linear": linear}

@@ -37,10 +37,16 @@ class WordTranslator:
     """Replaces every word of some texts by bytes, which a function computes for many new words at once.
 
     Known words never become Python objects. Every call looks through all of them, so pass megabytes at a time.
+    With `split`, which cuts every word into parts whose bytes add up to the word's, the parts are remembered instead.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = _MAX_BYTES):
-        self._compute, self._max_bytes = compute, max_bytes
+    def __init__(
+        self,
+        compute: Callable[[list[bytes]], Iterable[bytes]],
+        max_bytes: int = _MAX_BYTES,
+        split: Callable[[pa.Array], Sequence[pa.Array]] | None = None,
+    ):
+        self._compute, self._max_bytes, self._split = compute, max_bytes, split
         # White space at either end of a text leaves an empty word, which stands for nothing.
         self._known = pa.table({"word": pa.array([b""], _BYTES), "result": pa.array([b""], _BYTES)})
 
@@ -48,9 +54,17 @@ class WordTranslator:
         """For each UTF-8 text, the bytes of its words one after the other."""
         words = pc.ascii_split_whitespace(pa.array(texts, _BYTES).view(pa.large_string()))
         numbered = words.flatten().view(_BYTES).dictionary_encode()
-        in_order = pa.ListArray.from_arrays(words.offsets, self._look_up(numbered.dictionary).take(numbered.indices))
+        look_up = self._look_up_by_parts if self._split else self._look_up
+        in_order = pa.ListArray.from_arrays(words.offsets, look_up(numbered.dictionary).take(numbered.indices))
         return pc.binary_join(in_order, pa.scalar(b"", _BYTES)).to_pylist()
 
+    def _look_up_by_parts(self, distinct: pa.Array) -> pa.Array:
+        parts = self._split(distinct.view(pa.large_string()))
+        numbered = pa.concat_arrays(parts).view(_BYTES).dictionary_encode()
+        results = self._look_up(numbered.dictionary).take(numbered.indices)
+        by_part = (results.slice(place * len(distinct), len(distinct)) for place in range(len(parts)))
+        return pc.binary_join_element_wise(*by_part, pa.scalar(b"", _BYTES))
+
     def _look_up(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._known["word"], value_set=distinct)
         known_places, known_results = places.drop_null().to_numpy(), self._known["result"].filter(places.is_valid())

@@ -25,6 +25,8 @@ _PAIR_MULTIPLIER = 40503
 _COUNT_STEP = 32
 _REFRESH_STEPS = 128
 _N_SITUATIONS = 32
+_SIGN_BIT = 31
+_TILE_LINES = 64
 
 _WORD_BITS = np.uint64(32)
 _WORD = np.uint64(2**32)
@@ -36,9 +38,9 @@ def encode_ids(ids: np.ndarray, vocabulary_size: int) -> bytes:
     if not 0 <= ids.min() <= ids.max() < vocabulary_size <= MAX_VOCABULARY:
         raise ValueError(f"ids must lie in a vocabulary of at most {MAX_VOCABULARY}")
     n_lanes, n_steps = _shape_of(len(ids))
-    steps = np.pad(ids.astype(np.int32, copy=False), (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps).T
+    lanes = np.pad(ids.astype(np.int32, copy=False), (0, n_lanes * n_steps - len(ids))).reshape(n_lanes, n_steps)
     model, encoder = _MixingModel(vocabulary_size, n_lanes), _Encoder(n_lanes, n_steps)
-    for step in map(np.ascontiguousarray, steps):
+    for step in _transposed(lanes):
         model.predict()
         encoder.narrow(*model.interval_of(step))
         model.learn(step)
@@ -55,7 +57,7 @@ def decode_ids(coded: bytes, n_ids: int, vocabulary_size: int) -> np.ndarray:
         step[:] = model.id_at(decoder.point())
         decoder.narrow(*model.interval_of(step))
         model.learn(step)
-    return steps.T.ravel()[:n_ids]
+    return _transposed(steps).ravel()[:n_ids]
 
 
 def _shape_of(n_ids: int) -> tuple[int, int]:
@@ -63,24 +65,54 @@ def _shape_of(n_ids: int) -> tuple[int, int]:
     return n_lanes, math.ceil(n_ids / n_lanes)
 
 
+def _transposed(matrix: np.ndarray) -> np.ndarray:
+    """A transposed copy, made from a few lines at a time so that they stay in the processor's cache."""
+    result = np.empty(matrix.shape[::-1], matrix.dtype)
+    for start in range(0, len(matrix), _TILE_LINES):
+        result[:, start : start + _TILE_LINES] = matrix[start : start + _TILE_LINES].T
+    return result
+
+
+def _pick(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The entries at places that are known to exist. Checking them would take twice as long."""
+    return table.take(places, mode="wrap")
+
+
 class _Successors:
-    """For each context the id that usually follows it, found by majority vote, with a confidence from 0 to 3."""
+    """For each context the id that usually follows it, found by majority vote, with a confidence from 0 to 3.
+
+    Conditions are masks of all or no bits, made from a sign: mixing booleans with integers costs conversions.
+    """
 
     def __init__(self, n_contexts: int):
         self._table = np.zeros(n_contexts, np.int32)
 
     def predict(self, contexts: np.ndarray) -> None:
         self._contexts = contexts
-        self._entries = self._table[contexts]
-        self.ids, self.confidence = self._entries >> 2, self._entries & 3
-
-    def learn(self, ids: np.ndarray) -> np.ndarray:
-        """A hit raises the confidence and a miss lowers it; at 0 the new id takes over. Gives the hits."""
-        is_hit, is_sure = ids == self.ids, self.confidence > 0
-        change = (is_hit & (self.confidence < 3)).view(np.int8) - (is_sure & ~is_hit).view(np.int8)
+        self.ids = _pick(self._table, contexts)
+        self.confidence = self.ids & 3
+        self.ids >>= 2
+
+    def compare(self, ids: np.ndarray) -> None:
+        """Mask the lanes whose successor is `below` their id, and those in which it is a `hit`."""
+        self._excess = self.ids - ids
+        self.below, self.hit = self._excess >> _SIGN_BIT, self._excess - 1
+        self.hit >>= _SIGN_BIT
+        self.hit ^= self.below
+
+    def learn(self) -> None:
+        """A hit raises the confidence and a miss lowers it; at 0 the compared id takes over."""
+        entries, confidence = self.ids, self.confidence
+        confidence -= 1
+        self._excess &= confidence >> _SIGN_BIT
+        entries -= self._excess
+        entries <<= 2
+        confidence += self.hit & 2
+        # Brings -1 back to 0, and 4 back to 3.
+        confidence -= confidence >> 2
+        entries += confidence
         # Of several lanes in one context, the last decides.
-        self._table[self._contexts] = self._entries + change + ~is_sure * ((ids - self.ids) << 2)
-        return is_hit
+        self._table[self._contexts] = entries
 
 
 class _MixingModel:
@@ -90,60 +122,80 @@ class _MixingModel:
         self._counts = np.ones(vocabulary_size, np.int64)
         self._credit = np.tile([8, 1, 1], (_N_SITUATIONS, 1))
         self._order1, self._order2 = _Successors(vocabulary_size), _Successors(_PAIR_SLOTS)
-        self._last = self._second_last = np.zeros(n_lanes, np.int64)
-        self._new_ids, self._new_outcomes, self._n_steps = [], [], 0
+        self._last = self._last_pair = np.zeros(n_lanes, np.intp)
+        self._pair_start, self._n_steps = np.zeros(n_lanes, np.int32), 0
         self._refresh()
 
     def predict(self) -> None:
         """Look up both successors, and the weights that suit their confidence and whether they agree."""
         order1, order2 = self._order1, self._order2
         order1.predict(self._last)
-        order2.predict((self._second_last * _PAIR_MULTIPLIER + self._last) & (_PAIR_SLOTS - 1))
-        self._situation = (order2.confidence * 8 + order1.confidence * 2 + (order1.ids == order2.ids)).astype(np.int64)
-        self._weight0, self._mass1, self._mass2 = (row[self._situation] for row in self._weights)
+        order2.predict(self._last_pair)
+        self._situation = (order1.ids == order2.ids).view(np.int8).astype(np.int32)
+        self._situation += order1.confidence << 1
+        self._situation += order2.confidence << 3
+        weight1 = _pick(self._weights, self._situation.astype(np.intp))
+        weight2 = weight1 >> _WEIGHT_BITS
+        weight1 &= 2**_WEIGHT_BITS - 1
+        self._weight0 = 2**_WEIGHT_BITS - weight1
+        self._weight0 -= weight2
+        self._mass1, self._mass2 = (np.left_shift(weight, _FREQUENCY_BITS, out=weight) for weight in (weight1, weight2))
 
     def interval_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and width of each id's share: its weighted frequency, plus the mass of each successor that names it."""
-        places = ids.astype(np.intp)
-        start, width = self._weight0 * self._starts[places], self._weight0 * self._frequencies[places]
+        self._last = ids.astype(np.intp)
+        start, width = _pick(self._starts, self._last), _pick(self._starts[1:], self._last)
+        width -= start
+        start *= self._weight0
+        width *= self._weight0
         for successors, mass in ((self._order1, self._mass1), (self._order2, self._mass2)):
-            start += mass * (successors.ids < ids)
-            width += mass * (successors.ids == ids)
+            successors.compare(ids)
+            start += mass & successors.below
+            width += mass & successors.hit
         return start.astype(np.uint64), width.astype(np.uint64)
 
     def id_at(self, point: np.ndarray) -> np.ndarray:
         """The id whose share holds the point: take out the successors' mass below it, then look up by frequency."""
-        ids1, ids2 = self._order1.ids, self._order2.ids
-        start1 = self._weight0 * self._starts.take(ids1) + self._mass2 * (ids2 < ids1)
-        start2 = self._weight0 * self._starts.take(ids2) + self._mass1 * (ids1 <= ids2)
-        below1 = np.minimum(np.maximum(point, start1) - start1, self._mass1)
-        below2 = np.minimum(np.maximum(point, start2) - start2, self._mass2)
+        ids1, ids2, rest = self._order1.ids, self._order2.ids, point.copy()
+        second_is_lower = (ids2 - ids1) >> _SIGN_BIT
+        before1, before2 = self._mass2 & second_is_lower, self._mass1 & ~second_is_lower
+        for ids, mass, before in ((ids1, self._mass1, before1), (ids2, self._mass2, before2)):
+            start = _pick(self._starts, ids.astype(np.intp))
+            start *= self._weight0
+            start += before
+            below = np.maximum(point, start, out=before)
+            below -= start
+            rest -= np.minimum(below, mass, out=below)
         if self._owners is None:
-            self._owners = np.repeat(np.arange(len(self._counts), dtype=np.int32), self._frequencies)
-        return self._owners.take((point - below1 - below2).view(np.uint32) // self._weight0.view(np.uint32))
+            size = len(self._counts)
+            self._owners = np.repeat(np.arange(size, dtype=np.min_scalar_type(size)), np.diff(self._starts))
+        # Doubles give the whole part of such a quotient exactly, and faster than integers do.
+        return _pick(self._owners, (rest / self._weight0).astype(np.intp))
 
     def learn(self, ids: np.ndarray) -> None:
-        """Update the successors at once; frequencies and weights follow after 1, 2, 4, ... steps, then regularly."""
-        hit1, hit2 = self._order1.learn(ids), self._order2.learn(ids)
-        self._last, self._second_last = ids.astype(np.int64), self._last
-        self._new_ids.append(self._last)
-        self._new_outcomes.append(self._situation * 3 + np.maximum(hit1.view(np.int8), hit2.view(np.int8) * 2))
+        """Update the successors at once; frequencies and weights follow after 1, 2, 4, ... steps, then regularly.
+
+        The ids must be those last given to `interval_of`.
+        """
+        self._order1.learn()
+        self._order2.learn()
+        self._last_pair = ((self._pair_start + ids) & (_PAIR_SLOTS - 1)).astype(np.intp)
+        np.multiply(ids, _PAIR_MULTIPLIER, out=self._pair_start)
+        outcome = self._situation * 3
+        outcome += np.maximum(self._order1.hit & 1, self._order2.hit & 2)
+        np.add.at(self._counts, self._last, _COUNT_STEP)
+        self._credit += np.bincount(outcome, minlength=self._credit.size).reshape(-1, 3)
         self._n_steps += 1
         if self._n_steps.bit_count() == 1 or self._n_steps % _REFRESH_STEPS == 0:
-            self._counts += _COUNT_STEP * np.bincount(np.concatenate(self._new_ids), minlength=len(self._counts))
-            self._credit += np.bincount(np.concatenate(self._new_outcomes), minlength=self._credit.size).reshape(-1, 3)
-            self._new_ids, self._new_outcomes = [], []
             self._refresh()
 
     def _refresh(self) -> None:
         """Scale counts and credit to integers such that every id keeps a share."""
         spare = 2**_FREQUENCY_BITS - len(self._counts)
-        self._frequencies = (1 + self._counts * spare // self._counts.sum()).astype(np.int32)
-        self._starts = np.cumsum(self._frequencies, dtype=np.int32) - self._frequencies
-        self._owners = None
+        frequencies = 1 + self._counts * spare // self._counts.sum()
+        self._starts, self._owners = np.append(0, frequencies).cumsum(dtype=np.int32), None
         _, weight1, weight2 = (self._credit.T << _WEIGHT_BITS) // self._credit.sum(axis=1)
-        weight0 = 2**_WEIGHT_BITS - weight1 - weight2
-        self._weights = np.array([weight0, weight1 << _FREQUENCY_BITS, weight2 << _FREQUENCY_BITS], np.int32)
+        self._weights = (weight2 << _WEIGHT_BITS | weight1).astype(np.int32)
 
 
 class _Encoder:
@@ -156,10 +208,10 @@ class _Encoder:
         self._next = np.arange(n_lanes) * self._room
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
-        unit = self._range >> _TOTAL_BITS
-        skipped = unit * start
+        self._range >>= _TOTAL_BITS
+        skipped = np.multiply(self._range, start, out=start)
         self._low += skipped
-        self._range = unit * width
+        self._range *= width
         carried = self._next[np.flatnonzero(self._low < skipped)] - 1
         while carried.size:
             self._words[carried] += 1
@@ -175,10 +227,10 @@ class _Encoder:
         return lengths.astype("<u2").tobytes() + self._words[is_used.ravel()].tobytes()
 
     def _shift_out(self, lanes: np.ndarray) -> None:
-        low, places = self._low[lanes], self._next[lanes]
+        low, places = _pick(self._low, lanes), _pick(self._next, lanes)
         self._words[places] = (low >> _WORD_BITS).astype("<u4")
         self._low[lanes], self._next[lanes] = low << _WORD_BITS, places + 1
-        self._range[lanes] <<= _WORD_BITS
+        self._range[lanes] = _pick(self._range, lanes) << _WORD_BITS
 
 
 class _Decoder:
@@ -195,11 +247,11 @@ class _Decoder:
         return (self._above // (self._range >> _TOTAL_BITS)).astype(np.int32)
 
     def narrow(self, start: np.ndarray, width: np.ndarray) -> None:
-        unit = self._range >> _TOTAL_BITS
-        self._above -= unit * start
-        self._range = unit * width
+        self._range >>= _TOTAL_BITS
+        self._above -= np.multiply(self._range, start, out=start)
+        self._range *= width
         lanes = np.flatnonzero(self._range < _WORD)
-        places = self._next[lanes]
-        self._above[lanes] = self._above[lanes] << _WORD_BITS | self._words[places]
+        places = _pick(self._next, lanes)
+        self._above[lanes] = _pick(self._above, lanes) << _WORD_BITS | _pick(self._words, places)
         self._next[lanes] = places + 1
-        self._range[lanes] <<= _WORD_BITS
+        self._range[lanes] = _pick(self._range, lanes) << _WORD_BITS

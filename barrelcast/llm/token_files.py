@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from barrelcast.llm.documents import doc_id, utf8
 from barrelcast.llm.file_sets import Chunks, FileSizes, range_cuts, read_file_set, write_file_set
 from barrelcast.llm.memos import WordTranslator
+from barrelcast.llm.plain_words import isolates_letters, letter_encoder, split_off_letters
 from barrelcast.llm.range_coder import decode_ids, encode_ids
 from barrelcast.llm.tasks import Rows, batched_by_size
 from barrelcast.llm.vocabularies import broadcast_file, drops_white_space, load_tokenizer
@@ -106,7 +107,18 @@ def _tokenizer_for(content: bytes) -> Callable[[Sequence[bytes]], list[bytes]]:
             packed, bounds = _pack(encoding.ids), np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
             yield from (packed[start:end] for start, end in pairwise((bounds * ID_TYPE.itemsize).tolist()))
 
-    return WordTranslator(tokenize_words).translate if drops_white_space(tokenizer) else tokenize_texts
+    if not drops_white_space(tokenizer):
+        return tokenize_texts
+    if not isolates_letters(tokenizer):
+        return WordTranslator(tokenize_words).translate
+    encode_letters = letter_encoder(tokenizer)
+
+    def tokenize_parts(parts: list[bytes]) -> list[bytes]:
+        direct = [ids and _pack(ids) for ids in (encode_letters(part.decode(errors="replace")) for part in parts)]
+        others = tokenize_words([part for part, packed in zip(parts, direct, strict=True) if not packed])
+        return [packed or next(others) for packed in direct]
+
+    return WordTranslator(tokenize_parts, split=split_off_letters).translate
 
 
 def _encode_block(documents: list[tuple[int | None, bytes]], vocabulary_size: int) -> tuple[bytes, int]:

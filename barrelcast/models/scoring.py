@@ -21,6 +21,7 @@ from barrelcast.columns import LAGS, MODEL_INPUTS, NUMERIC_INPUTS, PREDICTION, S
 from barrelcast.models import tree_walk
 from barrelcast.operators.diagnostics import require_inputs
 from barrelcast.operators.series_features import advance_one_day, with_forecast_inputs
+from barrelcast.session import run_together
 from barrelcast.sources.scratch import materialize
 
 cloudpickle.register_pickle_by_value(tree_walk)
@@ -123,10 +124,12 @@ class Scorer:
     def _broadcast(self, first_tree: int, last_tree: int) -> Broadcast:
         nodes = self._forest.nodes.where(F.col("tree_no").between(first_tree, last_tree)).select(*NODE_COLUMNS)
         # Only categories that a node tests are needed, which bounds them by the number of nodes.
-        tested = self._forest.encoder.join(F.broadcast(nodes), "input_index", "left_semi").toArrow()
+        positions = nodes.select("input_index").distinct()
+        used = self._forest.encoder.join(F.broadcast(positions), "input_index", "left_semi")
+        tested, collected = run_together(nodes.sparkSession, used.toArrow, nodes.toArrow)
         encoders = [tested.filter(pc.field("source_column") == name) for name in SERIES]
         credit_groups = [CONTRIBUTIONS.index(part) for part in _CREDITED_TO] if self._explain else []
-        trees = tree_walk.build_trees(nodes.toArrow(), encoders, len(NUMERIC_INPUTS), credit_groups)
+        trees = tree_walk.build_trees(collected, encoders, len(NUMERIC_INPUTS), credit_groups)
         return nodes.sparkSession.sparkContext.broadcast(tuple(trees))
 
     @staticmethod

@@ -4,7 +4,7 @@ This module travels to the executors with the functions that use it, so it impor
 of the package.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,27 +13,28 @@ import pyarrow.compute as pc
 
 LEAF = -1
 
-# Rows are walked in blocks of a few megabytes, however many trees or inputs there are.
-_WALKS_PER_BLOCK = 50_000
-_CELLS_PER_BLOCK = 500_000
+# Many rows are walked through few trees at a time, so that the nodes stay in the processor's cache.
+_WALKS_AT_ONCE = 16_384
+_UNKNOWN_NAME = -1
 
 
 class Trees(NamedTuple):
-    """The nodes of some trees as flat arrays.
+    """The nodes of some trees as flat arrays; a leaf is its own child.
 
     A node compares one column of the input matrix with its threshold. The matrix holds every
     numeric input twice, with nulls as minus and as plus infinity, so that the choice of column
-    sends nulls the node's way. The one-hot inputs that any node tests follow.
+    sends nulls the node's way. Each name follows as the position of its one-hot input, which a node
+    tests for equality, and last come any `shared_inputs` that more than one name column can set.
     """
 
     roots: np.ndarray
+    depth: int
     children: np.ndarray
-    is_inner: np.ndarray
     column: np.ndarray
     threshold: np.ndarray
     outputs: np.ndarray
     categories: list[tuple[list[str], np.ndarray]]
-    width: int
+    shared_inputs: np.ndarray
 
 
 def build_trees(
@@ -45,42 +46,57 @@ def build_trees(
     last that of all one-hot inputs, there is one more output per group: how much the steps that
     tested the group's inputs have moved the value since the root.
     """
-    nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    field = {name: nodes.column(name).to_numpy() for name in nodes.column_names}
-    tree_base = field["tree_no"].astype(np.int64) << 32
-    children = np.column_stack(
-        [np.searchsorted(tree_base + field["node_no"], tree_base + field[side]) for side in ("left_node", "right_node")]
-    )
+    key = (nodes["tree_no"].to_numpy().astype(np.int64) << 32) + nodes["node_no"].to_numpy()
+    order = np.argsort(key, kind="stable")
+    key, field = key[order], {name: nodes.column(name).to_numpy()[order] for name in nodes.column_names}
     roots, is_inner = np.flatnonzero(field["node_no"] == 0), field["left_node"] != LEAF
+    inner, children = np.flatnonzero(is_inner), np.arange(len(key), dtype=np.int32).repeat(2).reshape(-1, 2)
+    for side, name in enumerate(("left_node", "right_node")):
+        children[inner, side] = np.searchsorted(key, key[inner] - field["node_no"][inner] + field[name][inner])
+    levels = list(_inner_levels(roots, children, is_inner))
 
-    tested = field["input_index"]
-    one_hot = np.unique(tested[is_inner & (tested >= numeric_count)])
-    numeric_column = tested + numeric_count * ~field["missing_left"]
-    column = np.where(tested < numeric_count, numeric_column, 2 * numeric_count + np.searchsorted(one_hot, tested))
-    categories = []
-    for encoder in encoders:
-        used = encoder.filter(np.isin(encoder["input_index"], one_hot))
-        columns = 2 * numeric_count + np.searchsorted(one_hot, used["input_index"])
-        categories.append((used["category"].to_pylist(), columns))
-
-    outputs = field["node_value"][:, np.newaxis]
+    tested, outputs = field["input_index"], field["node_value"][:, np.newaxis]
     if credit_groups:
         tests_group = np.eye(max(credit_groups) + 1)[np.take(credit_groups, np.minimum(tested, numeric_count))]
-        outputs = np.hstack([outputs, _path_credits(field["node_value"], tests_group, roots, children, is_inner)])
-    width = 2 * numeric_count + len(one_hot)
-    return Trees(roots, children.ravel(), is_inner, column, field["threshold"], outputs, categories, width)
+        outputs = np.hstack([outputs, _path_credits(field["node_value"], tests_group, levels, children)])
+
+    named = np.flatnonzero(is_inner & (tested >= numeric_count))
+    one_hot = np.unique(tested[named])
+    used = [encoder.filter(np.isin(encoder["input_index"], one_hot)) for encoder in encoders]
+    categories = [(encoder["category"].to_pylist(), encoder["input_index"].to_numpy()) for encoder in used]
+    source, sources = np.zeros((2, len(one_hot)), int)
+    for place, (_, positions) in enumerate(categories):
+        is_set = np.isin(one_hot, positions)
+        source[is_set], sources = place, sources + is_set
+    shared_inputs = one_hot[sources > 1]
+    source[sources > 1] = len(encoders) + np.arange(len(shared_inputs))
+
+    column = np.where(is_inner, tested + numeric_count * ~field["missing_left"], 0)
+    column[named] = 2 * numeric_count + source[np.searchsorted(one_hot, tested[named])]
+    threshold = field["threshold"].astype(float, copy=False)
+    # The children of a name's node become those that an input of 0 and an input of 1 lead to.
+    ways = (np.arange(2) > threshold[named, np.newaxis]).astype(int)
+    children[named], threshold[named] = np.take_along_axis(children[named], ways, axis=1), tested[named]
+    column = column.astype(np.min_scalar_type(column.max(initial=0)))
+    return Trees(roots, len(levels), children.ravel(), column, threshold, outputs, categories, shared_inputs)
+
+
+def _inner_levels(roots: np.ndarray, children: np.ndarray, is_inner: np.ndarray) -> Iterator[np.ndarray]:
+    """The nodes that have children, depth by depth."""
+    level = roots
+    while (parents := level[is_inner[level]]).size:
+        yield parents
+        level = children[parents].ravel()
 
 
 def _path_credits(
-    value: np.ndarray, tests_group: np.ndarray, roots: np.ndarray, children: np.ndarray, is_inner: np.ndarray
+    value: np.ndarray, tests_group: np.ndarray, levels: Sequence[np.ndarray], children: np.ndarray
 ) -> np.ndarray:
     """Per node and group, the change in value over the steps since the root that tested the group."""
     credits = np.zeros(tests_group.shape)
-    level = roots
-    while (parents := level[is_inner[level]]).size:
+    for parents in levels:
         for child in children[parents].T:
             credits[child] = credits[parents] + tests_group[parents] * (value[child] - value[parents])[:, np.newaxis]
-        level = children[parents].ravel()
     return credits
 
 
@@ -88,39 +104,40 @@ def sum_leaf_outputs(trees: Trees, numbers: Sequence[pa.Array], names: Sequence[
     """Per row, the outputs of the leaves that it reaches, summed over the trees in their order."""
     row_count = len(numbers[0])
     sums = np.zeros((row_count, trees.outputs.shape[1]))
-    block_rows = max(1, min(_WALKS_PER_BLOCK // len(trees.roots), _CELLS_PER_BLOCK // trees.width))
-    for start in range(0, row_count, block_rows):
-        block = slice(start, start + block_rows)
+    for start in range(0, row_count, _WALKS_AT_ONCE):
+        block = slice(start, start + _WALKS_AT_ONCE)
         matrix = _input_matrix(trees, [values[block] for values in numbers], [values[block] for values in names])
-        for leaves in _reach_leaves(trees, matrix):
-            sums[block] += trees.outputs.take(leaves, axis=0)
+        trees_at_once = _WALKS_AT_ONCE // len(matrix)
+        for roots in np.split(trees.roots, range(trees_at_once, len(trees.roots), trees_at_once)):
+            for leaves in _reach_leaves(trees, roots, matrix, 2 * len(numbers)):
+                sums[block] += trees.outputs.take(leaves, axis=0)
     return sums
 
 
 def _input_matrix(trees: Trees, numbers: Sequence[pa.Array], names: Sequence[pa.Array]) -> np.ndarray:
-    matrix = np.zeros((len(numbers[0]), trees.width))
-    for index, values in enumerate(numbers):
-        matrix[:, index] = values.fill_null(-np.inf)
-        matrix[:, index + len(numbers)] = values.fill_null(np.inf)
-    for values, (known, columns) in zip(names, trees.categories, strict=True):
-        found = pc.index_in(values, value_set=pa.array(known, values.type))
-        matrix[np.flatnonzero(found.is_valid()), columns[found.drop_null().to_numpy()]] = 1.0
-    return matrix
-
-
-def _reach_leaves(trees: Trees, matrix: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches in each tree, as a trees-by-rows array."""
-    cells = matrix.ravel()
-    reached = np.repeat(trees.roots, len(matrix))
-    row_start = np.tile(np.arange(len(matrix)) * trees.width, len(trees.roots))
-    walking = np.flatnonzero(trees.is_inner[reached])
-    while walking.size:
-        node = reached[walking]
-        goes_right = cells[row_start[walking] + trees.column[node]] > trees.threshold[node]
-        node = trees.children[2 * node + goes_right]
-        reached[walking] = node
-        walking = walking[trees.is_inner[node]]
-    return reached.reshape(len(trees.roots), len(matrix))
+    filled = [values.fill_null(missing) for missing in (-np.inf, np.inf) for values in numbers]
+    positions = []
+    for values, (known, inputs) in zip(names, trees.categories, strict=True):
+        found = pc.index_in(values, value_set=pa.array(known, values.type)).fill_null(len(known))
+        positions.append(np.append(inputs, _UNKNOWN_NAME)[found.to_numpy()])
+    shared = [np.where(np.equal(positions, one).any(axis=0), one, _UNKNOWN_NAME) for one in trees.shared_inputs]
+    return np.column_stack([*filled, *positions, *shared])
+
+
+def _reach_leaves(trees: Trees, roots: np.ndarray, matrix: np.ndarray, first_name: int) -> np.ndarray:
+    """The leaf that each row reaches from each of some roots, as a trees-by-rows array."""
+    cells, node = matrix.ravel(), np.repeat(roots, len(matrix))
+    row_start = np.tile(np.arange(len(matrix)) * matrix.shape[1], len(roots))
+    # All places exist, and wrapping them is twice as fast as checking them.
+    for _ in range(trees.depth):
+        column, threshold = trees.column.take(node, mode="wrap"), trees.threshold.take(node, mode="wrap")
+        value = cells.take(row_start + column, mode="wrap")
+        # Above the threshold for a number, equal to it for a name.
+        goes_right = (value > threshold) ^ ((value >= threshold) & (column >= first_name))
+        node += node
+        node += goes_right
+        node[:] = trees.children.take(node, mode="wrap")
+    return node.reshape(len(roots), len(matrix))
 
 
 def node_depths(tree: pa.Table) -> pa.Table:
